@@ -9,7 +9,7 @@ from revloom.models.ltv import final_ltv
 from revloom.operators.dedupe import keep_least
 from revloom.operators.graph import connected_components, find_roots
 from revloom.operators.joins import salted_join
-from revloom.sources.scratch import materialize_measuring
+from revloom.sources.scratch import materialize_counting
 
 
 def purchase_chain_roots(events: DataFrame) -> DataFrame:
@@ -47,27 +47,23 @@ def account_links(events: DataFrame, subscriptions: DataFrame) -> DataFrame:
         is_purchase().alias("holds"),
         is_refund().alias("claims"),
     )
-    parties, seen = materialize_measuring(holders.unionByName(traders), "parties", rows=F.count("*"))
-    shared = (
-        parties.groupBy("kind", "shared_id")
-        .agg(F.min("user_id").alias("hub"), F.max("user_id").alias("other"), (F.max("holds") & F.max("claims")).alias("joint"))
-        .where(F.col("joint") & (F.col("hub") != F.col("other")))
+    parties, party_count = materialize_counting(holders.unionByName(traders), "parties")
+    joint = F.max("holds") & F.max("claims") & (F.min("user_id") != F.max("user_id"))
+    shared = parties.groupBy("kind", "shared_id").agg(F.min("user_id").alias("hub"), joint.alias("joint"))
+    return salted_join(parties, shared.where("joint"), ["kind", "shared_id"], row_count=party_count).select(
+        "user_id", "hub"
     )
-    return salted_join(parties, shared, ["kind", "shared_id"], row_count=seen["rows"]).select("user_id", "hub")
 
 
 def linked_account_ltv(events: DataFrame, subscriptions: DataFrame, amounts: DataFrame) -> DataFrame:
     """Every user with the group of accounts that links connect them to, and its size and lifetime value."""
     groups = connected_components(account_links(events, subscriptions)).withColumnRenamed("node", "user_id")
-    everyone = events.select("user_id").union(subscriptions.select("user_id")).distinct()
-    members, seen = materialize_measuring(
+    everyone = events.select("user_id").distinct().union(subscriptions.select("user_id").distinct()).distinct()
+    members, member_count = materialize_counting(
         everyone.join(groups, "user_id", "left")
         .join(final_ltv(amounts), "user_id", "left")
         .select("user_id", F.coalesce("component", "user_id").alias("group_id"), "ltv"),
         "members",
-        rows=F.count("*"),
     )
     totals = members.groupBy("group_id").agg(F.count("*").alias("group_size"), total_or_zero("ltv").alias("group_ltv"))
-    return salted_join(members.drop("ltv"), totals, ["group_id"], row_count=seen["rows"]).select(
-        "user_id", "group_id", "group_size", "group_ltv"
-    )
+    return salted_join(members.drop("ltv"), totals, ["group_id"], row_count=member_count)

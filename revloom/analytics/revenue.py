@@ -13,7 +13,7 @@ from revloom.operators.calendar import side_by_side, so_far
 from revloom.operators.dedupe import keep_least
 from revloom.operators.joins import salted_join
 from revloom.period import DateWindow
-from revloom.sources.scratch import materialize, materialize_measuring
+from revloom.sources.scratch import materialize, materialize_counting
 
 
 def daily_kpi_summary(events: DataFrame, amounts: DataFrame, spend: DataFrame, window: DateWindow) -> DataFrame:
@@ -109,48 +109,38 @@ def match_refunds(events: DataFrame, rates: DataFrame) -> DataFrame:
     candidates are cut to one per id and one per id and user, so no refund meets more than two.
     """
     money = convert(events.where(moves_money()), euro_rates(rates))
-    reference = F.nullif(F.col("refers_to_event_id"), F.lit("")).alias("reference")
-    refunds, seen = materialize_measuring(
-        money.where(is_refund()).select("event_id", "user_id", "o_ts", "refers_to_event_id", "amount_in_euros", reference),
-        "refunds",
-        rows=F.count("*"),
-    )
+    named_id = F.nullif(F.col("refers_to_event_id"), F.lit("")).alias("purchase_id")
+    kept = ["event_id", "user_id", "o_ts", "refers_to_event_id", "amount_in_euros"]
+    refunds, refund_count = materialize_counting(money.where(is_refund()).select(*kept, named_id), "refunds")
 
-    purchase = F.struct("o_ts", "user_id", "amount_in_euros").alias("own")
-    named = money.where(is_purchase()).select(F.col("event_id").alias("reference"), "user_id", purchase)
     by_user = materialize(
-        keep_least(named.join(refunds.select("reference").distinct(), "reference"), ["reference", "user_id"], ["own"]),
+        money.where(is_purchase())
+        .groupBy(F.col("event_id").alias("purchase_id"), "user_id")
+        .agg(F.min(F.struct("o_ts", "user_id", "amount_in_euros")).alias("own")),
         "purchases",
     )
-    by_id = by_user.groupBy("reference").agg(F.min("own").alias("earliest"))
+    by_id = by_user.groupBy("purchase_id").agg(F.min("own").alias("earliest"))
 
-    with_own = salted_join(refunds, by_user, ["reference", "user_id"], "left", seen["rows"])
+    with_own = salted_join(refunds, by_user, ["purchase_id", "user_id"], "left", refund_count)
     chosen = F.coalesce("own", "earliest")
-    matched = salted_join(with_own, by_id, ["reference"], "left", seen["rows"]).withColumns(
-        {
-            "purchase_user_id": chosen["user_id"],
-            "purchase_ts": chosen["o_ts"],
-            "purchase_in_euros": chosen["amount_in_euros"],
-        }
+    matched = materialize(
+        salted_join(with_own, by_id, ["purchase_id"], "left", refund_count).select(
+            *refunds.columns,
+            chosen["user_id"].alias("purchase_user_id"),
+            chosen["o_ts"].alias("purchase_ts"),
+            chosen["amount_in_euros"].alias("purchase_in_euros"),
+        ),
+        "matches",
     )
-    purchase_key = ["reference", "purchase_user_id", "purchase_ts"]
+    purchase_key = ["purchase_id", "purchase_user_id", "purchase_ts"]
     claims = matched.groupBy(*purchase_key).agg(F.count("*").alias("refunds_of_purchase"))
     outcome = (
-        F.when(F.col("reference").isNull(), "no_reference")
+        F.when(F.col("purchase_id").isNull(), "no_reference")
         .when(F.col("purchase_ts").isNull(), "no_purchase")
         .when(F.col("purchase_user_id") != F.col("user_id"), "other_user")
         .when(F.col("o_ts") < F.col("purchase_ts"), "before_purchase")
         .otherwise("matched")
     )
-    return salted_join(matched, claims, purchase_key, "left", seen["rows"]).select(
-        "event_id",
-        "user_id",
-        "o_ts",
-        "refers_to_event_id",
-        "amount_in_euros",
-        outcome.alias("outcome"),
-        "purchase_user_id",
-        "purchase_ts",
-        "purchase_in_euros",
-        "refunds_of_purchase",
+    return salted_join(matched, claims, purchase_key, "left", refund_count).select(
+        *kept, outcome.alias("outcome"), "purchase_user_id", "purchase_ts", "purchase_in_euros", "refunds_of_purchase"
     )

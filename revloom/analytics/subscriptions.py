@@ -1,22 +1,27 @@
 """Recurring revenue, and how subscriptions change, end and overlap."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from revloom.functions.dates import each_day
-from revloom.functions.money import TOTAL, in_euros, to_cents, total_or_zero
+from revloom.functions.dates import DAY, each_day, week_start
+from revloom.functions.money import TOTAL, in_euros, or_zero, ratio, to_cents, total, total_or_zero
 from revloom.models.currency import is_purchase, last_known_rates
 from revloom.models.subscriptions import SUBSCRIPTION_KEY, current_records, running_spans
-from revloom.operators.calendar import so_far
+from revloom.operators.calendar import carry_forward, so_far
 from revloom.operators.dedupe import keep_least
 from revloom.operators.joins import salted_join
 from revloom.operators.ordered import following, previous, running_sum, scan, time_slice
 from revloom.period import DateWindow
-from revloom.sources.scratch import materialize_measuring
+from revloom.sources.scratch import materialize_counting
 
 # The values whose change opens a new version of a subscription.
 TERMS = ("status", "plan_id", "price", "currency", "start_date", "end_date")
 
+# Recurring revenue is followed per user and currency, since prices are not converted for that.
+CUSTOMER = ("user_id", "currency")
+
 
 def status_history(subscriptions: DataFrame) -> DataFrame:
     """Numbered versions of each subscription, valid from one change of its terms until the next."""
@@ -57,27 +62,32 @@ def mrr_by_plan_in_euros(subscriptions: DataFrame, rates: DataFrame, calendar: D
     )
 
 
-def mrr_movements(subscriptions: DataFrame, calendar: DateWindow) -> DataFrame:
-    """Each day's change in recurring revenue per currency, split by what happened to each user.
+def customer_mrr(subscriptions: DataFrame, through: date) -> DataFrame:
+    """Per user and currency, each ``day`` on which a paid subscription starts or stops to run.
 
-    A subscription appears only on the day it starts to run and the day after it stops, so the work
-    grows with the changes and not with subscriptions times days.
+    ``change`` is what that does to their recurring revenue, and ``mrr`` is where it leaves it. The
+    work grows with the changes and not with subscriptions times days.
     """
-    paying = running_spans(subscriptions, calendar.last).withColumn("price", to_cents("price")).where(F.col("price") > 0)
+    paying = running_spans(subscriptions, through).withColumn("price", to_cents("price")).where(F.col("price") > 0)
     ends = F.array(
         F.struct(F.col("runs_from").alias("day"), F.col("price").alias("change")),
         F.struct(F.date_add("runs_to", 1).alias("day"), (-F.col("price")).alias("change")),
     )
-    changes = (
-        paying.select("user_id", "currency", F.inline(ends))
-        .where(F.col("day") <= calendar.last)
-        .groupBy("user_id", "currency", "day")
-        .agg(F.sum("change").alias("change"))
+    return (
+        paying.select(*CUSTOMER, F.inline(ends))
+        .where(F.col("day") <= through)
+        .groupBy(*CUSTOMER, "day")
+        .agg(total("change").alias("change"))
+        .withColumn("mrr", F.sum("change").over(so_far("day", *CUSTOMER)).cast(TOTAL))
     )
-    history = so_far("day", "user_id", "currency")
-    users = changes.withColumns({"after": F.sum("change").over(history), "returning": F.count("*").over(history) > 1})
 
-    change, from_zero, to_zero = F.col("change"), F.col("after") == F.col("change"), F.col("after") == 0
+
+def mrr_movements(subscriptions: DataFrame, calendar: DateWindow) -> DataFrame:
+    """Each day's change in recurring revenue per currency, split by what happened to each user."""
+    returning = F.count("*").over(so_far("day", *CUSTOMER)) > 1
+    users = customer_mrr(subscriptions, calendar.last).withColumn("returning", returning)
+
+    change, from_zero, to_zero = F.col("change"), F.col("mrr") == F.col("change"), F.col("mrr") == 0
     kinds = {
         "new_mrr": (change > 0) & from_zero & ~F.col("returning"),
         "reactivated_mrr": (change > 0) & from_zero & F.col("returning"),
@@ -85,31 +95,87 @@ def mrr_movements(subscriptions: DataFrame, calendar: DateWindow) -> DataFrame:
         "contraction_mrr": (change < 0) & ~to_zero,
         "churned_mrr": (change < 0) & to_zero,
     }
-    moves = users.groupBy("currency", "day").agg(
-        F.sum("change").alias("change"), *(F.sum(F.when(kind, F.abs(change))).alias(name) for name, kind in kinds.items())
-    )
-
-    next_move = F.lead("day").over(Window.partitionBy("currency").orderBy("day"))
-    levels = moves.withColumns(
-        {
-            "closing": F.sum("change").over(so_far("day", "currency")),
-            "holds_to": F.coalesce(F.date_sub(next_move, 1), F.lit(calendar.last)),
-        }
-    )
+    sizes = (total(F.when(kind, F.abs(change))).alias(name) for name, kind in kinds.items())
+    moves = users.groupBy("currency", "day").agg(total("change").alias("change"), *sizes)
+    levels = moves.withColumn("closing_mrr", F.sum("change").over(so_far("day", "currency")).cast(TOTAL))
 
     def on_the_day(name: str) -> Column:
-        return F.coalesce(F.when(F.col("date_day") == F.col("day"), F.col(name)), F.lit(0)).cast(TOTAL)
+        return or_zero(F.when(F.col("date_day") == F.col("day"), F.col(name)))
 
-    days = levels.withColumn("date_day", each_day(F.greatest("day", F.lit(calendar.first)), F.col("holds_to"))).select(
+    days = carry_forward(levels, ["currency"], "day", calendar, "date_day").select(
         "date_day",
         "currency",
-        (F.col("closing").cast(TOTAL) - on_the_day("change")).cast(TOTAL).alias("opening_mrr"),
+        (F.col("closing_mrr") - on_the_day("change")).cast(TOTAL).alias("opening_mrr"),
         *(on_the_day(name).alias(name) for name in kinds),
-        F.col("closing").cast(TOTAL).alias("closing_mrr"),
+        "closing_mrr",
     )
     return days.where((F.col("opening_mrr") > 0) | (F.col("closing_mrr") > 0))
 
 
+def revenue_retention(subscriptions: DataFrame, calendar: DateWindow) -> DataFrame:
+    """How much of their starting recurring revenue the customers won in each week still pay, day by day.
+
+    A customer is a user in one currency, and starts on their first paying day. Net retention counts
+    their growth. Gross retention counts each for at most what they started with, so it never exceeds 1.
+    """
+    history = so_far("day", *CUSTOMER)
+    customers = customer_mrr(subscriptions, calendar.last).withColumns(
+        {"won_on": F.first("day").over(history), "start": F.first("mrr").over(history)}
+    )
+    after, before, is_won = F.col("mrr"), F.col("mrr") - F.col("change"), F.col("day") == F.col("won_on")
+    changes = {
+        "customers": is_won.cast("int"),
+        "paying_customers": (after > 0).cast("int") - (before > 0).cast("int"),
+        "starting_mrr": or_zero(F.when(is_won, after)),
+        "mrr": F.col("change"),
+        "retained_mrr": F.least(after, "start") - F.least(before, "start"),
+    }
+    cohort = ["cohort_week", "currency"]
+    levels = (
+        customers.groupBy(week_start("won_on").alias("cohort_week"), "currency", "day")
+        .agg(*(F.sum(change).alias(name) for name, change in changes.items()))
+        .withColumns({name: F.sum(name).over(so_far("day", *cohort)) for name in changes})
+    )
+    return carry_forward(levels, cohort, "day", calendar, "date_day").select(
+        *cohort,
+        "date_day",
+        "customers",
+        "paying_customers",
+        *(F.col(name).cast(TOTAL) for name in ("starting_mrr", "mrr", "retained_mrr")),
+        ratio("mrr", "starting_mrr").alias("net_retention"),
+        ratio("retained_mrr", "starting_mrr").alias("gross_retention"),
+    )
+
+
+def trial_conversion(subscriptions: DataFrame) -> DataFrame:
+    """What became of the trials begun in each week on each plan: converted, lost or still undecided.
+
+    A trial begins with a subscription's first trialing record, and the first later record that is
+    active or canceled decides it. ``conversion`` is the converted share of the decided ones.
+    """
+    status = F.col("status")
+    trials = keep_least(subscriptions.where(status == "trialing"), SUBSCRIPTION_KEY, ["created_at"]).select(
+        *SUBSCRIPTION_KEY, "plan_id", week_start("event_date").alias("trial_week"), F.col("created_at").alias("begun_at")
+    )
+    records = subscriptions.where(status.isin("trialing", "active", "canceled"))
+    decides = (status != "trialing") & (F.col("created_at") > F.col("begun_at"))
+    decided = (
+        salted_join(records.select(*SUBSCRIPTION_KEY, "created_at", "status"), trials, SUBSCRIPTION_KEY)
+        .groupBy(*trials.columns)
+        .agg(F.min(F.when(decides, F.struct("created_at", "status"))).alias("outcome"))
+    )
+    converted, lost = F.col("outcome.status") == "active", F.col("outcome.status") == "canceled"
+    waited = (F.unix_micros("outcome.created_at") - F.unix_micros("begun_at")) / DAY
+    return decided.groupBy("trial_week", "plan_id").agg(
+        F.count("*").alias("trials"),
+        F.count_if(converted).alias("converted"),
+        F.count_if(lost).alias("lost"),
+        F.count_if(F.col("outcome").isNull()).alias("undecided"),
+        ratio(F.count_if(converted), F.count("outcome")).alias("conversion"),
+        F.avg(F.when(converted, waited)).alias("mean_days_to_convert"),
+    )
+
+
 def survival(subscriptions: DataFrame, window: DateWindow) -> DataFrame:
     """The Kaplan-Meier curve, per plan, of the subscriptions that started in the window.
 
@@ -140,9 +206,7 @@ def overlaps(subscriptions: DataFrame) -> DataFrame:
     start, and both counts are read off a timeline that has one row per user and day.
     """
     paid = current_records(subscriptions).where((F.col("price") > 0) & (F.col("start_date") <= F.col("end_date")))
-    spans, seen = materialize_measuring(
-        paid.select(*SUBSCRIPTION_KEY, "start_date", "end_date"), "spans", rows=F.count("*")
-    )
+    spans, span_count = materialize_counting(paid.select(*SUBSCRIPTION_KEY, "start_date", "end_date"), "spans")
 
     days = (
         spans.select("user_id", F.posexplode(F.array("start_date", "end_date")).alias("side", "day"))
@@ -161,8 +225,8 @@ def overlaps(subscriptions: DataFrame) -> DataFrame:
 
     at_start = timeline.select("user_id", F.col("day").alias("start_date"), "ended_before", "first_shared_day")
     at_end = timeline.select("user_id", F.col("day").alias("end_date"), "started")
-    located = salted_join(spans, at_start, ["user_id", "start_date"], row_count=seen["rows"])
-    located = salted_join(located, at_end, ["user_id", "end_date"], row_count=seen["rows"])
+    located = salted_join(spans, at_start, ["user_id", "start_date"], row_count=span_count)
+    located = salted_join(located, at_end, ["user_id", "end_date"], row_count=span_count)
     others = (F.col("started") - F.col("ended_before") - 1).alias("overlap_count")
     return located.select(*spans.columns, others, "first_shared_day").where(F.col("overlap_count") > 0)
 

@@ -4,13 +4,11 @@ Rates are reduced to one row per currency and day before they meet the events, s
 never multiplies rows. The joins carry no hint: Spark broadcasts the rates when their size allows.
 """
 
-from datetime import timedelta
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from revloom.functions.dates import each_day
 from revloom.functions.money import HOME_CURRENCY, in_euros
+from revloom.operators.calendar import carry_forward
 from revloom.period import DateWindow
 
 
@@ -41,18 +39,9 @@ def euro_rates(rates: DataFrame) -> DataFrame:
 
 
 def last_known_rates(rates: DataFrame, window: DateWindow) -> DataFrame:
-    """For each foreign currency and day of the window, the latest ``rate`` and its ``rate_date``.
-
-    Each rate is spread over the days until the next one, which turns the as-of lookup into an
-    equi-join. A currency has at most one row per calendar day here.
-    """
-    quotes = euro_rates(rates).withColumnRenamed("event_date", "rate_date")
-    next_quote = F.lead("rate_date").over(Window.partitionBy("currency").orderBy("rate_date"))
-    spans = quotes.where((F.col("currency") != HOME_CURRENCY) & (F.col("rate_date") <= window.last)).withColumn(
-        "replaced_on", F.coalesce(next_quote, F.lit(window.last + timedelta(1)))
-    )
-    days = each_day(F.greatest("rate_date", F.lit(window.first)), F.date_sub("replaced_on", 1))
-    return spans.select("currency", days.alias("event_date"), "rate_date", "rate")
+    """For each foreign currency and day of the window, the latest ``rate`` and its ``rate_date``."""
+    quotes = euro_rates(rates).where(F.col("currency") != HOME_CURRENCY).withColumnRenamed("event_date", "rate_date")
+    return carry_forward(quotes, ["currency"], "rate_date", window, "event_date")
 
 
 def convert(events: DataFrame, daily_rates: DataFrame) -> DataFrame:

@@ -27,7 +27,11 @@ def daily_revenue_gross(amounts: DataFrame) -> DataFrame:
     return amounts.where(is_purchase()).groupBy("event_date").agg(total("amount_in_euros").alias("gross_revenue"))
 
 
-def daily_revenue_net(amounts: DataFrame) -> DataFrame:
-    """Each day's purchases less tax and less that day's refunds, in euros."""
-    days = amounts.groupBy("event_date").agg(total(net_amount()).alias("net_revenue"))
+def daily_revenue_net(amounts: DataFrame, unknown_tax_is_zero: bool = False) -> DataFrame:
+    """Each day's purchases less tax and less that day's refunds, in euros.
+
+    A purchase of unknown tax is left out, or with ``unknown_tax_is_zero`` counts in full.
+    """
+    net = F.coalesce(net_amount(), gross_amount()) if unknown_tax_is_zero else net_amount()
+    days = amounts.groupBy("event_date").agg(total(net).alias("net_revenue"))
     return days.select(F.col("event_date").alias("date_day"), "net_revenue", "event_date")

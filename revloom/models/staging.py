@@ -15,8 +15,9 @@ from revloom.period import DateWindow, midnight
 UNKNOWN_CHANNEL = "unknown"
 DEFAULT_CURRENCY = "USD"
 
-# What makes two rows the same record, and the columns that decide in turn which of them stays.
-EVENT_KEY = ("event_id", "user_id", "event_type", "o_ts")
+# What makes two rows the same record, and the columns that decide in turn which of them stays. The
+# instant leads the event key because events arrive nearly in its order, which makes sorting them cheap.
+EVENT_KEY = ("o_ts", "event_id", "user_id", "event_type")
 EVENT_PREFERENCE = ("refers_to_event_id", "channel", "page", "schema_version", "amount", "currency", "tax")
 SUBSCRIPTION_RECORD_KEY = ("subscription_id", "user_id", "status", "created_at")
 SUBSCRIPTION_PREFERENCE = ("plan_id", "price", "currency", "start_date", "end_date")

@@ -1,6 +1,6 @@
 """Who was active when, and how each user was acquired."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from revloom.models.staging import UNKNOWN_CHANNEL
@@ -34,14 +34,17 @@ def users_first_event(events: DataFrame) -> DataFrame:
     return events.groupBy("user_id").agg(F.min("event_date").alias("first_event_date"))
 
 
-def daily_active_users(events: DataFrame, first_events: DataFrame) -> DataFrame:
-    """One row per user and active day, with ``is_new_user`` 1 on the user's first."""
-    is_new = F.col("event_date").eqNullSafe(F.col("first_event_date"))
-    return (
-        active_days(events)
-        .join(first_events.select("user_id", "first_event_date"), "user_id", "left")
-        .withColumn("is_new_user", is_new.cast("int"))
-    )
+def daily_active_users(events: DataFrame, first_events: DataFrame | None = None) -> DataFrame:
+    """One row per user and active day, with ``is_new_user`` 1 on the user's first.
+
+    Events that do not reach back to every user's first day need the stored ``first_events``.
+    """
+    days = active_days(events)
+    if first_events is None:
+        days = days.withColumn("first_event_date", F.min("event_date").over(Window.partitionBy("user_id")))
+    else:
+        days = days.join(first_events.select("user_id", "first_event_date"), "user_id", "left")
+    return days.withColumn("is_new_user", F.col("event_date").eqNullSafe(F.col("first_event_date")).cast("int"))
 
 
 def earliest_signup() -> Column:

@@ -1,7 +1,11 @@
 """Gap-free daily tables."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
 
+from revloom.functions.dates import each_day
 from revloom.period import DateWindow
 
 
@@ -16,3 +20,14 @@ def side_by_side(window: DateWindow, *figures: DataFrame) -> DataFrame:
 def so_far(order: str, *key: str) -> WindowSpec:
     """The rows up to the current one, for tables already reduced to one row per day of a key."""
     return Window.partitionBy(*key).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
+def carry_forward(steps: DataFrame, key: Sequence[str], since: str, window: DateWindow, name: str) -> DataFrame:
+    """Repeat each row for the window's days, ``name``, from its day ``since`` until its key's next row.
+
+    ``steps`` has at most one row per key and day. Looking a day up in the result is an as-of join.
+    """
+    next_step = F.lead(since).over(Window.partitionBy(*key).orderBy(since))
+    spans = steps.withColumn("_holds_to", F.least(F.date_sub(next_step, 1), F.lit(window.last)))
+    days = each_day(F.greatest(since, F.lit(window.first)), F.col("_holds_to"))
+    return spans.withColumn(name, days).drop("_holds_to")

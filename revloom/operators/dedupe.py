@@ -39,11 +39,3 @@ def keep_least(rows: DataFrame, key: Sequence[str], order: Order) -> DataFrame:
     rest = [name for name in rows.columns if name not in named]
     least = rows.groupBy(*key).agg(F.min(F.struct(*ranking(order), *rest)).alias("_least"))
     return least.select(*(name if name in key else f"_least.{name}" for name in rows.columns))
-
-
-def improvements(incoming: DataFrame, stored: DataFrame, key: Sequence[str], order: Order) -> DataFrame:
-    """The incoming rows, one per key, that are new or come before the stored row in ``order``."""
-    rank = F.struct(*ranking(order))
-    to_beat = stored.groupBy(*key).agg(F.max(rank).alias("_stored"))
-    compared = incoming.join(to_beat, list(key), "left")
-    return compared.where(F.col("_stored").isNull() | (rank < F.col("_stored"))).select(*incoming.columns)

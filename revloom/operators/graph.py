@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revloom.operators.joins import salted_join
-from revloom.sources.scratch import materialize_measuring
+from revloom.sources.scratch import materialize_counting, materialize_measuring
 
 
 def find_roots(nodes: DataFrame) -> DataFrame:
@@ -19,10 +19,10 @@ def find_roots(nodes: DataFrame) -> DataFrame:
     a loop or leads into one. By pointer jumping, each pass doubles how far every open node looks
     ahead. A pass that brings no node to its root proves that the open ones never get there.
     """
-    nodes, seen = materialize_measuring(nodes, "nodes", rows=F.count("*"))
+    nodes, node_count = materialize_counting(nodes, "nodes")
     known = nodes.select(F.col("node").alias("parent"), F.lit(True).alias("_known"))
     has_parent = F.col("_known").isNotNull()
-    state = salted_join(nodes, known, ["parent"], "left", seen["rows"]).select(
+    state = salted_join(nodes, known, ["parent"], "left", node_count).select(
         "node",
         F.when(has_parent, F.col("parent")).otherwise(F.col("node")).alias("ancestor"),
         has_parent.cast("long").alias("depth"),

@@ -2,11 +2,11 @@
 
 import logging
 from collections.abc import Mapping, Sequence
-from concurrent.futures import Future, ThreadPoolExecutor
+from concurrent.futures import Future
 from dataclasses import dataclass
 from functools import reduce
+from itertools import chain
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +14,8 @@ from revloom.period import Run
 from revloom.plans.catalog import MODELS, Model
 from revloom.plans.journal import Journal
 from revloom.plans.warehouse import Tables, Warehouse
-from revloom.quality.suite import Outcome, run_tests
+from revloom.quality.suite import Outcome, all_passed, run_tests
+from revloom.session import in_parallel
 from revloom.sources.bronze import check_schemas
 
 log = logging.getLogger(__name__)
@@ -33,7 +34,7 @@ class BuildReport:
 
     @property
     def passed(self) -> bool:
-        return all(outcome.passed for outcome in self.tests)
+        return all_passed(self.tests)
 
 
 def build(
@@ -47,7 +48,7 @@ def build(
     resume: bool = True,
     test: bool = True,
 ) -> BuildReport:
-    """Merge the run's window into each model's table, then run the models' data tests.
+    """Merge the run's window into each model's table, and run the model's data tests.
 
     Days outside the window stay untouched, and repeating a run changes nothing. ``full_refresh``
     replaces the tables instead, leaving what a first build would. Models that are read but not built
@@ -61,10 +62,11 @@ def build(
     tables = Tables(warehouse.spark, bronze.__getitem__, run, warehouse, stored, fresh=full_refresh)
     journal = Journal.open(warehouse, repr((run, names, full_refresh, store_upstream)), resume)
     finished = journal.finished()
+    published = {name: Future() for name in names}
 
-    def publish(model: Model, upstream: list[Future]) -> None:
-        for dependency in upstream:
-            dependency.result()
+    def publish(model: Model) -> None:
+        for name in published.keys() & model.reads:
+            published[name].result()
         table, rows = warehouse.model(model.name), model.rows(tables)
         if full_refresh:
             table.replace(rows)
@@ -73,19 +75,21 @@ def build(
         journal.finish(model.name)
         log.info("built %s for %s", model.name, run.window)
 
-    # A thread per model lets Spark run the jobs of independent models side by side.
-    jobs: dict[str, Future] = {}
-    with ThreadPoolExecutor(len(MODELS)) as pool:
-        for model in sorted(models, key=lambda model: list(MODELS).index(model.name)):
+    def publish_and_test(model: Model) -> list[Outcome]:
+        try:
             if model.name not in finished:
-                upstream = [jobs[name] for name in model.reads if name in jobs]
-                jobs[model.name] = pool.submit(inheritable_thread_target(warehouse.spark)(publish), model, upstream)
-    for job in jobs.values():
-        job.result()
-
-    outcomes = run_tests(tables, names) if test else []
+                publish(model)
+        except BaseException as error:
+            published[model.name].set_exception(error)
+            raise
+        published[model.name].set_result(None)
+        return run_tests(tables, [model.name]) if test else []
+
+    # Each model waits only for those it reads, so Spark runs the jobs of all the others side by side.
+    outcomes = in_parallel(warehouse.spark, publish_and_test, models)
     journal.close()
-    return BuildReport(list(jobs), [name for name in names if name in finished], outcomes, tables)
+    built = [name for name in names if name not in finished]
+    return BuildReport(built, [name for name in names if name in finished], list(chain(*outcomes)), tables)
 
 
 def published_totals(tables: Tables, models: Sequence[Model] = ALL_MODELS) -> DataFrame:

@@ -9,9 +9,8 @@ from typing import TYPE_CHECKING
 from pyspark.sql import DataFrame
 
 from revloom.models import acquisition, currency, ltv, retention, revenue, staging, subscriptions, users
-from revloom.operators.dedupe import improvements
 from revloom.period import DateWindow, Run
-from revloom.sources.tables import Table
+from revloom.sources.tables import Layout, Table
 
 if TYPE_CHECKING:
     from revloom.plans.warehouse import Tables
@@ -34,7 +33,7 @@ def _swap_scope(table: Table, rows: DataFrame, scope: DateWindow | None) -> None
 
 def _keep_earliest(table: Table, rows: DataFrame, scope: DateWindow | None) -> None:
     """Insert unseen users and lower first days. A stored user is never lost."""
-    table.upsert(improvements(rows, table.read(), ["user_id"], ["first_event_date"]), ["user_id"])
+    table.upsert_better(rows, ["user_id"], ["first_event_date"])
 
 
 @dataclass(frozen=True)
@@ -52,7 +51,8 @@ class Model:
     columns: str
     rows: Callable[[Tables], DataFrame]
     partition_by: str | None = "event_date"
-    summary: bool = False
+    layout: Layout = Layout.BALANCED
+    cluster_by: str | None = None
     scope: Callable[[Run], DateWindow | None] = _run_window
     merge: Callable[[Table, DataFrame, DateWindow | None], None] = _swap_scope
     control_column: str | None = None
@@ -64,6 +64,12 @@ def _retention(tables: Tables) -> DataFrame:
     return retention.retention_of_cohorts(tables.during("stage_events", retention.deciding_days(cohorts)), cohorts)
 
 
+def _ledger(tables: Tables) -> DataFrame:
+    """Records are cut into even runs of days before they are expanded, so the ledger is never shuffled."""
+    records = tables["stage_subscriptions"].repartitionByRange("event_date", "subscription_id", "user_id", "created_at")
+    return subscriptions.mrr_daily(records, tables["date_spine"])
+
+
 def _lifetime_value(tables: Tables) -> DataFrame:
     """Snapshots leave no user out, so the last stored day before the window is all the history."""
     opening = tables.last_day_before_window("ltv_per_user")
@@ -78,6 +84,7 @@ STAGE_EVENTS = Model(
         page string, schema_version string, amount double, currency string, tax double, o_ts timestamp,
         event_date date""",
     rows=lambda tables: staging.stage_events(tables["raw_events"], tables.run.window),
+    cluster_by="event_type",
 )
 STAGE_SUBSCRIPTIONS = Model(
     "stage_subscriptions",
@@ -96,7 +103,7 @@ STAGE_MARKETING_SPEND = Model(
         tables["marketing_spend"], tables.run.window, tables.run.run_date
     ),
     partition_by="spend_date",
-    summary=True,
+    layout=Layout.SUMMARY,
 )
 STAGE_CURRENCY_RATES = Model(
     "stage_currency_rates",
@@ -143,7 +150,7 @@ DAILY_ACTIVE_USERS = Model(
     "gold",
     reads=("stage_events", "users_first_event"),
     columns="user_id string, event_date date, first_event_date date, is_new_user int",
-    rows=lambda tables: users.daily_active_users(tables["stage_events"], tables["users_first_event"]),
+    rows=lambda tables: users.daily_active_users(tables["stage_events"], tables.if_stored("users_first_event")),
 )
 DAILY_REVENUE_GROSS = Model(
     "daily_revenue_gross",
@@ -151,7 +158,7 @@ DAILY_REVENUE_GROSS = Model(
     reads=("amounts_to_euros",),
     columns="event_date date, gross_revenue decimal(18,2)",
     rows=lambda tables: revenue.daily_revenue_gross(tables["amounts_to_euros"]),
-    summary=True,
+    layout=Layout.SUMMARY,
     control_column="gross_revenue",
 )
 DAILY_REVENUE_NET = Model(
@@ -160,7 +167,7 @@ DAILY_REVENUE_NET = Model(
     reads=("amounts_to_euros",),
     columns="date_day date, net_revenue decimal(18,2), event_date date",
     rows=lambda tables: revenue.daily_revenue_net(tables["amounts_to_euros"]),
-    summary=True,
+    layout=Layout.SUMMARY,
     control_column="net_revenue",
 )
 MRR_DAILY = Model(
@@ -169,7 +176,8 @@ MRR_DAILY = Model(
     reads=("stage_subscriptions", "date_spine"),
     columns="""date_day date, subscription_id string, user_id string, mrr_value double, status string,
         event_date date""",
-    rows=lambda tables: subscriptions.mrr_daily(tables["stage_subscriptions"], tables["date_spine"]),
+    rows=_ledger,
+    layout=Layout.AS_GIVEN,
 )
 WEEKLY_COHORT_RETENTION = Model(
     "weekly_cohort_retention",
@@ -179,7 +187,7 @@ WEEKLY_COHORT_RETENTION = Model(
         week_3 decimal(10,2), week_4 decimal(10,2)""",
     rows=_retention,
     partition_by="cohort_week",
-    summary=True,
+    layout=Layout.SUMMARY,
     scope=lambda run: retention.open_cohorts(run.window),
 )
 CAC_BY_CHANNEL = Model(
@@ -192,7 +200,7 @@ CAC_BY_CHANNEL = Model(
         tables.whole("stage_events"),
         tables.during("users_first_event", tables.run.window),
     ),
-    summary=True,
+    layout=Layout.SUMMARY,
 )
 LTV_PER_USER = Model(
     "ltv_per_user",
@@ -209,7 +217,7 @@ LTV_CAC_RATIO = Model(
     columns="""event_date date, channel string, total_ltv decimal(22,4), cac decimal(12,4),
         ltv_cac_ratio decimal(24,2)""",
     rows=lambda tables: acquisition.ltv_cac_ratio(tables["ltv_per_user"], tables["cac_by_channel"]),
-    summary=True,
+    layout=Layout.SUMMARY,
     control_column="total_ltv",
 )
 

@@ -33,13 +33,19 @@ def open_delivery(spark: SparkSession, source: str, path: str) -> DataFrame:
     return read_files(spark, path).where(~by_line).unionByName(lines)
 
 
+def _on_every_core(delivery: DataFrame) -> DataFrame:
+    """Deal out a delivery that comes in fewer pieces than there are cores: parsing costs more than moving text."""
+    cores = delivery.sparkSession.sparkContext.defaultParallelism
+    return delivery.repartition(cores) if delivery.rdd.getNumPartitions() < cores else delivery
+
+
 def load(warehouse: Warehouse, source: str, delivery: DataFrame, append: bool = False) -> Table:
     """Parse a delivery into the source's bronze table, replacing it unless told to ``append``.
 
     Corrupt input is stored as flagged rows, which keeps it countable and out of the models.
     """
     table = warehouse.bronze(source)
-    rows = PARSERS[source](delivery).withColumn("loaded_at", F.current_timestamp())
+    rows = PARSERS[source](_on_every_core(delivery)).withColumn("loaded_at", F.current_timestamp())
     if append:
         table.append(rows)
     else:
@@ -59,6 +65,6 @@ def append_events(warehouse: Warehouse, lines: DataFrame, load_number: int, adde
     Stored files are not rewritten. The returned table has the added columns, null on older rows.
     """
     table = warehouse.bronze("raw_events", *(f"{field} string" for field in added_fields), "load_number int")
-    events = records.parse_event_lines(lines, added_fields)
+    events = records.parse_event_lines(_on_every_core(lines), added_fields)
     table.append(events.withColumns({"loaded_at": F.current_timestamp(), "load_number": F.lit(load_number)}))
     return table

@@ -11,11 +11,11 @@ from revloom.models.retention import open_cohorts, retention_of_cohorts
 from revloom.models.staging import EVENT_PREFERENCE, clean_events
 from revloom.models.subscriptions import SUBSCRIPTION_KEY, current_records, newest_record
 from revloom.models.users import users_first_event
-from revloom.operators.dedupe import improvements, keep_least, latest_first
+from revloom.operators.dedupe import keep_least, latest_first
 from revloom.period import DateWindow
 from revloom.plans.catalog import STAGE_EVENTS, STAGE_SUBSCRIPTIONS
 from revloom.plans.warehouse import Warehouse
-from revloom.sources.tables import Partition, Table
+from revloom.sources.tables import Layout, Partition, Table
 
 _SPEND_KEY = ["spend_date", "channel"]
 
@@ -43,14 +43,13 @@ def current_subscriptions(warehouse: Warehouse) -> Table:
 def merge_subscription_records(warehouse: Warehouse, records: DataFrame) -> Table:
     """Keep each subscription's newest record, so that the order of the merges does not matter."""
     table = current_subscriptions(warehouse)
-    newer = improvements(current_records(records), table.read(), SUBSCRIPTION_KEY, newest_record())
-    table.upsert(newer, SUBSCRIPTION_KEY)
+    table.upsert_better(current_records(records), SUBSCRIPTION_KEY, newest_record())
     return table
 
 
 def restated_spend(warehouse: Warehouse) -> Table:
     columns = "spend_date date, channel string, spend double, original_spend double, file_id bigint"
-    return warehouse.table("silver", "restated_spend", columns, "spend_date", summary=True)
+    return warehouse.table("silver", "restated_spend", columns, "spend_date", layout=Layout.SUMMARY)
 
 
 def start_spend(warehouse: Warehouse, spend: DataFrame) -> Table:
@@ -63,8 +62,8 @@ def start_spend(warehouse: Warehouse, spend: DataFrame) -> Table:
 def merge_spend_file(warehouse: Warehouse, spend: DataFrame, file_id: int) -> Table:
     """Apply one file's staged spend: its figures replace the stored ones, even with smaller ones."""
     table = restated_spend(warehouse)
-    originals = table.read().select(*_SPEND_KEY, "original_spend")
-    table.upsert(spend.join(originals, _SPEND_KEY, "left").withColumn("file_id", F.lit(file_id)), _SPEND_KEY)
+    restated = table.look_up(spend, _SPEND_KEY, original_spend=F.col("original_spend"))
+    table.upsert(restated.withColumn("file_id", F.lit(file_id)), _SPEND_KEY)
     return table
 
 
@@ -76,15 +75,12 @@ def first_event_audit(warehouse: Warehouse) -> Table:
 def merge_new_users(warehouse: Warehouse, events: DataFrame, run_number: int) -> Table:
     """Insert the events' unseen users and lower first days, recording which run did which."""
     table = first_event_audit(warehouse)
-    stored = table.read().groupBy("user_id").agg(
-        F.max("first_event_date").alias("stored_date"), F.min("inserted_run").alias("inserted_run")
+    users = table.look_up(
+        users_first_event(events), ["user_id"], stored_date=F.col("first_event_date"), stored_run=F.col("inserted_run")
     )
     known = F.col("stored_date").isNotNull()
-    changes = (
-        users_first_event(events)
-        .join(stored, "user_id", "left")
-        .where(~known | (F.col("first_event_date") < F.col("stored_date")))
-        .withColumns({"inserted_run": F.coalesce("inserted_run", F.lit(run_number)), "was_lowered": known})
+    changes = users.where(~known | (F.col("first_event_date") < F.col("stored_date"))).withColumns(
+        {"inserted_run": F.coalesce("stored_run", F.lit(run_number)), "was_lowered": known}
     )
     table.upsert(changes, ["user_id"])
     return table

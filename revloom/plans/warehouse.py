@@ -30,20 +30,22 @@ class Warehouse:
         """The warehouse in ``root``, or a new one in the shared folder."""
         return cls(spark, root or new_folder(spark, "warehouse"))
 
-    def table(
-        self, layer: str, name: str, columns: str, partition_by: str | None = None, summary: bool = False
-    ) -> Table:
-        return Table(self.spark, f"{self.root}/{layer}/{name}", columns, partition_by, summary)
+    def is_built(self) -> bool:
+        return folders.exists(self.spark, f"{self.root}/silver")
+
+    def table(self, layer: str, name: str, columns: str, partition_by: str | None = None, **storage) -> Table:
+        return Table(self.spark, f"{self.root}/{layer}/{name}", columns, partition_by, **storage)
 
     def model(self, name: str) -> Table:
         """The table of a silver or gold model."""
         model = MODELS[name]
-        return self.table(model.layer, name, model.columns, model.partition_by, model.summary)
+        storage = {"layout": model.layout, "cluster_by": model.cluster_by}
+        return self.table(model.layer, name, model.columns, model.partition_by, **storage)
 
     def bronze(self, name: str, *added_columns: str) -> Table:
         """The table that a source's files are loaded into, corrupt rows included."""
-        fields = text_columns(("file_name", *SOURCE_FIELDS[name]))
-        return self.table("bronze", name, ", ".join((fields, "is_corrupt boolean, loaded_at timestamp", *added_columns)))
+        columns = (text_columns(("file_name", *SOURCE_FIELDS[name])), "is_corrupt boolean", "loaded_at timestamp")
+        return self.table("bronze", name, ", ".join((*columns, *added_columns)))
 
     def source(self, name: str) -> DataFrame:
         """The readable rows of a bronze table."""
@@ -79,8 +81,8 @@ class Tables:
     @classmethod
     def open(cls, spark: SparkSession, data_dir: str, run: Run) -> Tables:
         """The tables of a folder: stored ones if it is a built warehouse, else made from its inputs."""
-        if folders.exists(spark, f"{data_dir}/silver"):
-            warehouse = Warehouse(spark, data_dir)
+        warehouse = Warehouse(spark, data_dir)
+        if warehouse.is_built():
             return cls(spark, warehouse.source, run, warehouse, MODELS)
         return cls(spark, partial(read_input, spark, data_dir), run)
 
@@ -97,6 +99,10 @@ class Tables:
         """All of a model, whichever run wrote it."""
         return self._model(name, None)
 
+    def if_stored(self, name: str) -> DataFrame | None:
+        """All of a stored model. One that is computed on the fly knows nothing beyond the window."""
+        return self.whole(name) if name in self._stored else None
+
     def during(self, name: str, days: DateWindow) -> DataFrame:
         """The partitions of a model that fall in ``days``."""
         return self._model(name, days).where(days.covers(MODELS[name].partition_by))

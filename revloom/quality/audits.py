@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from revloom.functions.dates import each_day, utc_date
 from revloom.functions.money import HOME_CURRENCY
-from revloom.functions.parsing import parse_instant
+from revloom.functions.parsing import once, parse_instant, parse_number
 from revloom.models.acquisition import cac_matches_spend
 from revloom.models.currency import euro_rates, moves_money
 from revloom.models.staging import EVENT_KEY, SUBSCRIPTION_RECORD_KEY, clean_events
@@ -16,7 +16,7 @@ from revloom.models.users import is_signup
 from revloom.operators.calendar import so_far
 from revloom.period import DateWindow
 from revloom.quality import checks
-from revloom.sources.bronze import SOURCE_FIELDS
+from revloom.sources.bronze import EVENT_FIELDS, SOURCE_FIELDS
 
 TablesByName = Mapping[str, DataFrame]
 
@@ -153,6 +153,30 @@ def rejection_reason(window: DateWindow) -> Column:
     )
 
 
+def faulty_events(raw: DataFrame, window: DateWindow) -> DataFrame:
+    """The raw events, untouched, that staging drops or whose money it cannot read, with the first ``fault``.
+
+    ``is_dropped`` tells the two apart. An event with unreadable money is staged with a null in its place.
+    """
+
+    def unreadable(field: str) -> Column:
+        return moves_money() & F.col(field).isNotNull() & parse_number(field).isNull()
+
+    money_fault = (
+        F.when(moves_money() & F.col("amount").isNull(), "no_amount")
+        .when(unreadable("amount"), "bad_amount")
+        .when(unreadable("tax"), "bad_tax")
+    )
+    judged = raw.withColumn("_rejected", once(rejection_reason(window))).select(
+        *EVENT_FIELDS,
+        "loaded_at",
+        F.coalesce("_rejected", money_fault).alias("fault"),
+        F.col("_rejected").isNotNull().alias("is_dropped"),
+        utc_date("loaded_at").alias("load_date"),
+    )
+    return judged.where(F.col("fault").isNotNull())
+
+
 def _first_arrivals(raw: DataFrame, window: DateWindow) -> DataFrame:
     events = clean_events(raw, window, carry=["loaded_at"])
     return events.groupBy(*EVENT_KEY, "event_date").agg(utc_date(F.min("loaded_at")).alias("load_date"))

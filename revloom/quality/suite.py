@@ -98,5 +98,9 @@ def run_tests(tables: Tables, models: Collection[str] = TESTED_MODELS) -> list[O
     return outcomes
 
 
+def all_passed(outcomes: Sequence[Outcome]) -> bool:
+    return all(outcome.passed for outcome in outcomes)
+
+
 def outcome_table(spark: SparkSession, outcomes: Sequence[Outcome]) -> DataFrame:
     return small_table(spark, outcomes, "model string, test string, subject string, failures bigint, passed boolean")

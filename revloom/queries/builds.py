@@ -2,11 +2,15 @@
 
 from collections.abc import Sequence
 from dataclasses import replace
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from revloom.period import DateWindow, Run
+from revloom.functions.dates import each_day, utc_date
+from revloom.period import DateWindow, Day, Run, as_date, midnight
 from revloom.plans import catalog, ingest
+from revloom.plans.backfill import absorb_new_loads, load_log
 from revloom.plans.build import build, published_totals
 from revloom.plans.figures import daily_figures
 from revloom.plans.warehouse import Warehouse
@@ -77,6 +81,29 @@ def backfill_late_events(
     return before.join(after, "event_date").select("event_date", *paired)
 
 
+def absorb_late_loads(
+    spark: SparkSession,
+    data_dir: str,
+    run: Run = DEFAULT_RUN,
+    run_days: Sequence[Day] = ("2026-01-21", "2026-02-11", "2026-03-01"),
+    output: str | None = None,
+) -> DataFrame:
+    """Run on some mornings, each time reaching back just as far as the new loads do, and report daily figures.
+
+    ``last_built_on`` is the latest of those mornings on which a day was rebuilt.
+    """
+    models = catalog.select("daily_active_users", "daily_revenue_net", "ltv_per_user", upstream=True)
+    bronze, warehouse = read_bronze(spark, data_dir, catalog.sources_of(models)), Warehouse.at(spark, output)
+    for day in map(as_date, run_days):
+        history = DateWindow(run.window.first, min(day - timedelta(1), run.window.last))
+        absorb_new_loads(bronze, warehouse, replace(run, window=history, loaded_before=midnight(day)), models, test=False)
+
+    rebuilt = load_log(warehouse).read().withColumn("event_date", each_day(F.col("first_day"), F.col("last_day")))
+    latest = rebuilt.groupBy("event_date").agg(utc_date(F.max("loaded_before")).alias("last_built_on"))
+    figures = ("staged_events", "active_users", "new_users", "net_revenue", "total_ltv")
+    return daily_figures(warehouse, run.window, *figures).join(latest, "event_date", "left")
+
+
 def ltv_incremental_merge(
     spark: SparkSession,
     data_dir: str,

@@ -6,6 +6,7 @@ from revloom.analytics import engagement, sketches
 from revloom.period import Run
 from revloom.plans.warehouse import Tables, Warehouse
 from revloom.queries import DEFAULT_RUN
+from revloom.sources.tables import Layout
 
 
 def rolling_active_users(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
@@ -44,7 +45,7 @@ def approx_active_users(
     """Store a sketch per day and channel, and estimate from those the users of the last 1, 7 and 28 days."""
     tables = Tables.open(spark, data_dir, run)
     stored = Warehouse.at(spark, output).table(
-        "gold", "activity_sketches", sketches.ACTIVITY_SKETCH_COLUMNS, "event_date", summary=True
+        "gold", "activity_sketches", sketches.ACTIVITY_SKETCH_COLUMNS, "event_date", layout=Layout.SUMMARY
     )
     stored.merge_window(sketches.activity_sketches(tables["stage_events"], tables.whole("stage_events")), run.window)
     reach = run.window.widened(before=max(sketches.TRAILING_SPANS))

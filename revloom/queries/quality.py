@@ -4,15 +4,16 @@ import logging
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from revloom.models.staging import stage_currency_rates
-from revloom.period import Run
+from revloom.period import DateWindow, Run
 from revloom.plans import catalog
 from revloom.plans.build import build
 from revloom.plans.warehouse import Tables, Warehouse
 from revloom.quality import audits, checks, reconcile, suite
 from revloom.queries import DEFAULT_RUN
-from revloom.sources.bronze import read_bronze, read_input
+from revloom.sources.bronze import SCHEMAS, read_bronze, read_input
 from revloom.sources.records import parse_rate_files, sound
 from revloom.sources.scratch import materialize
 
@@ -20,18 +21,23 @@ log = logging.getLogger(__name__)
 
 
 def run_data_tests(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN, model: str | None = None) -> DataFrame:
-    """Build the tested models, or one of them, and count the failures of each declared test."""
-    models = catalog.select(*([model] if model else suite.TESTED_MODELS))
-    bronze = read_bronze(spark, data_dir, catalog.sources_of(models))
-    report = build(bronze, Warehouse.at(spark), run, models, store_upstream=False)
-    log.log(logging.INFO if report.passed else logging.WARNING, "data tests %s", "passed" if report.passed else "failed")
-    return suite.outcome_table(spark, report.tests)
+    """Count the failures of each declared test, or of one model's. Unbuilt models are built for it."""
+    names = [model] if model else suite.TESTED_MODELS
+    models = catalog.select(*names)
+    if Warehouse(spark, data_dir).is_built():
+        outcomes = suite.run_tests(Tables.open(spark, data_dir, run), names)
+    else:
+        bronze = read_bronze(spark, data_dir, catalog.sources_of(models))
+        outcomes = build(bronze, Warehouse.at(spark), run, models, store_upstream=False).tests
+    log.info("data tests %s", "passed" if suite.all_passed(outcomes) else "failed")
+    return suite.outcome_table(spark, outcomes)
 
 
 def check_ltv_matches_source(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Users whose lifetime value, as published when the window ended, is off now that late rows are in."""
-    published = Tables.open(spark, data_dir, replace(run, loaded_before=run.window.end))["ltv_per_user"]
-    amounts = Tables.open(spark, data_dir, run)["amounts_to_euros"]
+    last_day = DateWindow.of(run.window.last, 0)
+    published = Tables.open(spark, data_dir, replace(run, loaded_before=run.window.end)).during("ltv_per_user", last_day)
+    amounts = Tables.open(spark, data_dir, run).whole("amounts_to_euros").where(F.col("event_date") <= last_day.last)
     mismatches = materialize(reconcile.ltv_mismatches(published, amounts), "ltv-mismatches")
     reconcile.verdict("ltv_matches_source", mismatches)
     return mismatches
@@ -84,6 +90,16 @@ def staging_loss_report(spark: SparkSession, data_dir: str, run: Run = DEFAULT_R
     return audits.staging_losses(Tables.open(spark, data_dir, run)["raw_events"], run.window)
 
 
+def quarantine_faulty_events(
+    spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN, output: str | None = None
+) -> DataFrame:
+    """Store by load day the raw events that staging drops or cannot fully read, so that senders can fix them."""
+    columns = f"{SCHEMAS['raw_events']}, fault string, is_dropped boolean, load_date date"
+    table = Warehouse.at(spark, output).table("control", "quarantined_events", columns, "load_date")
+    table.replace(audits.faulty_events(Tables.open(spark, data_dir, run)["raw_events"], run.window))
+    return table.read()
+
+
 def late_arrival_profile(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """How many days late events arrive, which says how far back each run must reach."""
     return audits.arrival_lags(Tables.open(spark, data_dir, run)["raw_events"], run.window)

@@ -28,6 +28,18 @@ def mrr_movements(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) ->
     return subscriptions.mrr_movements(tables["stage_subscriptions"], run.ledger_days)
 
 
+def recurring_revenue_retention(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
+    """Net and gross retention of recurring revenue, per weekly cohort of customers and day."""
+    tables = Tables.open(spark, data_dir, run)
+    return subscriptions.revenue_retention(tables["stage_subscriptions"], run.ledger_days)
+
+
+def trial_conversion(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
+    """How many of each week's trials on each plan turn into paid subscriptions, and how soon."""
+    tables = Tables.open(spark, data_dir, run)
+    return subscriptions.trial_conversion(tables["stage_subscriptions"])
+
+
 def subscription_survival(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """How long new subscriptions last on each plan, allowing for those still running."""
     tables = Tables.open(spark, data_dir, run)

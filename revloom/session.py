@@ -1,4 +1,4 @@
-"""Starting a local Spark session, and running several jobs on a session at once."""
+"""Starting a Spark session, and running several jobs on a session at once."""
 
 from collections.abc import Callable, Collection
 from concurrent.futures import ThreadPoolExecutor
@@ -6,19 +6,35 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# No result depends on these. A build runs many short queries, which share much of their generated code.
+SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.codegen.cache.maxEntries": 2_000,
+    "spark.ui.enabled": False,
+}
+
+# On one machine, folders are listed faster than a job starts, files need no checksum files beside them,
+# and tasks are cheap enough to give every core a share of a small table.
+LOCAL_SETTINGS = {
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": 10_000,
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
+    "spark.sql.artifact.isolation.enabled": False,
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+    "spark.ui.showConsoleProgress": False,
+}
+
+
+def submitted_session() -> SparkSession:
+    """The session of an application whose master and resources were given to ``spark-submit``."""
+    return SparkSession.builder.appName("revloom").config(map=SETTINGS).getOrCreate()
+
 
 def local_session(cores: int | str = "*", partitions: int = 8, memory: str = "8g") -> SparkSession:
-    """A session on this machine. On a cluster, pass the library the session you already have."""
-    spark = (
-        SparkSession.builder.master(f"local[{cores}]")
-        .appName("revloom")
-        .config("spark.driver.memory", memory)
-        .config("spark.sql.shuffle.partitions", partitions)
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .getOrCreate()
-    )
+    """A session on this machine."""
+    sizes = {"spark.driver.memory": memory, "spark.sql.shuffle.partitions": partitions}
+    builder = SparkSession.builder.master(f"local[{cores}]").appName("revloom")
+    spark = builder.config(map=SETTINGS | LOCAL_SETTINGS | sizes).getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark
 

@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -44,6 +45,12 @@ def materialize_measuring(
     return materialize(observed, label), observation.get
 
 
+def materialize_counting(rows: DataFrame, label: str) -> tuple[DataFrame, int]:
+    """As ``materialize``, also returning the number of rows."""
+    stored, seen = materialize_measuring(rows, label, rows=F.count("*"))
+    return stored, seen["rows"]
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors while several jobs use them. A lost part is recomputed."""

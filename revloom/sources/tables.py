@@ -10,36 +10,53 @@ from __future__ import annotations
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
+from enum import Enum, auto
 from functools import cached_property
 
-from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
+from revloom.operators.dedupe import Order, ranking
 from revloom.period import DateWindow
 from revloom.sources import folders
 from revloom.sources.scratch import cached
 
 Partition = date | int
 
+_STORED_IN = "_stored_in"
 
-def distinct_values(rows: DataFrame, partition_column: str) -> set[Partition]:
-    """The partitions that rows belong to: one value per day or bucket, however many the rows."""
-    return {row[0] for row in rows.select(partition_column).distinct().collect()}
+
+class Layout(Enum):
+    """How each partition's rows are brought together before a write, so that it gets few files."""
+
+    # Tasks are sized by the data: a heavy day is split over many, and light days share one.
+    BALANCED = auto()
+    # A partition holds a few aggregated rows whatever the size of the input.
+    SUMMARY = auto()
+    # The rows were brought together earlier, before they were multiplied.
+    AS_GIVEN = auto()
+
+
+def distinct_values(rows: DataFrame, *partition_columns: str) -> set[Partition]:
+    """The partitions that rows name: one value per day or bucket, however many the rows."""
+    found = rows.select(*partition_columns).distinct().collect()
+    return {value for row in found for value in row if value is not None}
 
 
 @dataclass(frozen=True)
 class Table:
     """A table at ``path`` with the declared ``columns``, partitioned by a date or a number.
 
-    ``summary`` says that a partition holds a few aggregated rows whatever the size of the input.
+    Files are sorted by ``cluster_by``, so that a filter on that column skips most of their pages.
     """
 
     spark: SparkSession
     path: str
     columns: str
     partition_by: str | None = None
-    summary: bool = False
+    layout: Layout = Layout.BALANCED
+    cluster_by: str | None = None
 
     @cached_property
     def schema(self) -> StructType:
@@ -64,20 +81,23 @@ class Table:
         if partitions is None:
             paths = [self.path] if self.exists() else []
         else:
-            paths = [self._folder(value) for value in self.partitions() if value in partitions]
+            stored = self.partitions()
+            paths = [self._folder(value) for value in stored if value in partitions]
+            if stored and len(paths) == len(stored):
+                paths = [self.path]
         if not paths:
-            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
-            return self.spark.range(1).select(*nulls).limit(0)
+            nulls = self.spark.range(1).selectExpr(*(f"null as {name}" for name in self.schema.names))
+            return self._typed(nulls).limit(0)
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         return reader.parquet(*paths).select(*self.schema.names)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. They must not be derived from it."""
-        self._writer(self._arranged(rows), "overwrite", "static").parquet(self.path)
+        self._write(self._arranged(rows), "overwrite", "static")
 
     def append(self, rows: DataFrame) -> None:
         """Add rows and leave the stored files as they are."""
-        self._writer(self._arranged(rows), "append", "static").parquet(self.path)
+        self._write(self._arranged(rows), "append", "static")
 
     def merge_window(self, rows: DataFrame, window: DateWindow) -> set[Partition]:
         """Merge all the rows of a window's days into a table whose key includes the day.
@@ -87,59 +107,71 @@ class Table:
         """
         return self.replace_partitions(rows.where(window.covers(self.partition_by)), window.days())
 
-    def replace_partitions(self, rows: DataFrame, scope: Collection[Partition]) -> set[Partition]:
+    def replace_partitions(self, rows: DataFrame, scope: Collection[Partition] = ()) -> set[Partition]:
         """Swap in the partitions that ``rows`` fill, empty the rest of ``scope``, return the former."""
         stored = set(self.partitions()).intersection(scope)
         observation = Observation()
-        observed = self._arranged(rows).observe(
-            observation, F.collect_set(self.partition_by).alias("filled")
-        )
-        self._writer(observed, "overwrite", "dynamic").parquet(self.path)
+        observed = self._arranged(rows).observe(observation, F.collect_set(self.partition_by).alias("filled"))
+        self._write(observed, "overwrite", "dynamic")
         filled = set(observation.get["filled"])
         for value in stored - filled:
             nothing = self.read(()).drop(self.partition_by)
             nothing.write.mode("overwrite").parquet(self._folder(value))
         return filled
 
+    def look_up(self, rows: DataFrame, key: Sequence[str], **values: Column) -> DataFrame:
+        """``rows`` with ``values`` of the stored row that has their key, null where there is none.
+
+        The result remembers where that row lies, which spares ``upsert`` a second search.
+        """
+        wanted = {_STORED_IN: F.col(self.partition_by)} | values
+        stored = self.read().select(*key, *(value.alias(name) for name, value in wanted.items()))
+        return rows.join(stored, list(key), "left")
+
     def upsert(self, changes: DataFrame, key: Sequence[str]) -> None:
         """Insert each row of ``changes``, or let it replace the stored row with its key.
 
         ``changes`` has one row per key. The stored row may lie in another partition, and leaves no
         copy there. Only partitions that gain or lose a row are rewritten.
         """
-        key = list(key)
-        if not self.exists():
-            self.replace_partitions(changes, ())
+        stored = set(self.partitions())
+        if not stored:
+            self.replace_partitions(changes)
             return
-        with cached(self._typed(changes)) as changes:
-            touched = distinct_values(changes, self.partition_by)
-            if touched and self.partition_by not in key:
-                elsewhere = self.read(set(self.partitions()) - touched)
-                touched |= distinct_values(elsewhere.join(changes, key, "left_semi"), self.partition_by)
-            if touched:
-                kept = self.read(touched).join(changes, key, "left_anti")
-                self.replace_partitions(kept.unionByName(changes), touched)
+        origin = [_STORED_IN] if _STORED_IN in changes.columns else []
+        with cached(self._typed(changes, *origin)) as changes:
+            touched = distinct_values(changes, self.partition_by, *origin)
+            if not touched:
+                return
+            if not origin and self.partition_by not in key:
+                displaced = self.read(stored - touched).join(changes, list(key), "left_semi")
+                touched |= distinct_values(displaced, self.partition_by)
+            kept = self.read(touched).join(changes, list(key), "left_anti")
+            self.replace_partitions(kept.unionByName(changes.drop(_STORED_IN)), touched)
+
+    def upsert_better(self, rows: DataFrame, key: Sequence[str], order: Order) -> None:
+        """As ``upsert``, but a stored row only gives way to one that comes before it in ``order``."""
+        rank = F.struct(*ranking(order))
+        compared = self.look_up(rows, key, _to_beat=rank)
+        self.upsert(compared.where(F.col("_to_beat").isNull() | (rank < F.col("_to_beat"))), key)
 
     def _folder(self, value: Partition) -> str:
         return f"{self.path}/{self.partition_by}={value}"
 
-    def _typed(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr(
-            *(f"cast({field.name} as {field.dataType.simpleString()}) as {field.name}" for field in self.schema)
-        )
+    def _typed(self, rows: DataFrame, *others: str) -> DataFrame:
+        casts = (f"cast({field.name} as {field.dataType.simpleString()}) as {field.name}" for field in self.schema)
+        return rows.selectExpr(*casts, *others)
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
-        """Bring each partition's rows together, so that it gets few files.
-
-        A rebalance sizes tasks by the data: it splits a heavy day over many and packs light ones.
-        """
         rows = self._typed(rows)
-        if self.partition_by is None:
+        if self.partition_by is None or self.layout is Layout.AS_GIVEN:
             return rows
-        if self.summary:
-            return rows.repartition(self.spark.sparkContext.defaultParallelism, self.partition_by)
+        if self.layout is Layout.SUMMARY:
+            return rows.repartition(self.spark.sparkContext.defaultParallelism, F.xxhash64(self.partition_by))
         return rows.hint("rebalance", self.partition_by)
 
-    def _writer(self, rows: DataFrame, mode: str, overwrite: str) -> DataFrameWriter:
-        writer = rows.write.mode(mode).option("partitionOverwriteMode", overwrite)
-        return writer.partitionBy(self.partition_by) if self.partition_by else writer
+    def _write(self, rows: DataFrame, mode: str, overwrite: str) -> None:
+        partitioning = [self.partition_by] if self.partition_by else []
+        if self.cluster_by:
+            rows = rows.sortWithinPartitions(*partitioning, self.cluster_by)
+        rows.write.mode(mode).option("partitionOverwriteMode", overwrite).partitionBy(partitioning).parquet(self.path)

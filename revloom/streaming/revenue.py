@@ -1,4 +1,4 @@
-"""Daily revenue, lifetime value and refund matching, kept current from the staged event stream."""
+"""Daily revenue, lifetime value and refund matching, kept current from a feed of staged events."""
 
 from datetime import date, timedelta
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from revloom.functions.dates import HOUR
+from revloom.functions.dates import DAY
 from revloom.functions.money import total
 from revloom.models.currency import convert, euro_rates, is_purchase, is_refund, moves_money
 from revloom.models.revenue import gross_amount, lifetime_amount, net_amount
@@ -14,9 +14,9 @@ from revloom.models.staging import UNKNOWN_CHANNEL
 from revloom.models.users import earliest_signup, is_signup
 from revloom.operators.joins import salted_join
 from revloom.plans.warehouse import Warehouse
-from revloom.sources.tables import Table
+from revloom.sources.tables import Layout, Table
 from revloom.streaming.runner import for_each_batch
-from revloom.streaming.staging import follow_live_events, live_events
+from revloom.streaming.staging import Feed
 
 USER_BUCKETS = 16
 REFUND_DAYS = 14
@@ -25,20 +25,20 @@ REFUND_DAYS = 14
 def daily_revenue(warehouse: Warehouse) -> Table:
     columns = """event_date date, purchases bigint, refunds bigint, gross_revenue decimal(18,2),
         net_revenue decimal(18,2)"""
-    return warehouse.table("gold", "live_daily_revenue", columns, "event_date", summary=True)
+    return warehouse.table("gold", "live_daily_revenue", columns, "event_date", layout=Layout.SUMMARY)
 
 
-def update_daily_revenue(warehouse: Warehouse, rates: DataFrame) -> DataStreamWriter:
+def update_daily_revenue(feed: Feed, rates: DataFrame) -> DataStreamWriter:
     """Keep ``daily_revenue`` current. The state is a row per day, and a changed day is rewritten."""
-    amounts = convert(follow_live_events(warehouse).where(moves_money()), euro_rates(rates))
+    amounts = convert(feed.follow().where(moves_money()), euro_rates(rates))
     days = amounts.groupBy("event_date").agg(
         F.count_if(is_purchase()).alias("purchases"),
         F.count_if(is_refund()).alias("refunds"),
         total(gross_amount()).alias("gross_revenue"),
         total(net_amount()).alias("net_revenue"),
     )
-    table = daily_revenue(warehouse)
-    return for_each_batch(days, warehouse, "daily_revenue", lambda changed, _: table.replace_partitions(changed, ()))
+    table = daily_revenue(feed.warehouse)
+    return for_each_batch(days, feed.warehouse, "daily_revenue", lambda changed, _: table.replace_partitions(changed))
 
 
 def user_ltv(warehouse: Warehouse) -> Table:
@@ -47,9 +47,13 @@ def user_ltv(warehouse: Warehouse) -> Table:
     return warehouse.table("gold", "live_user_ltv", columns, "user_bucket")
 
 
-def update_user_ltv(warehouse: Warehouse, rates: DataFrame) -> DataStreamWriter:
-    """Keep ``user_ltv`` current. The state is a row per user, so a late signup still sets the channel."""
-    events = convert(follow_live_events(warehouse).where(moves_money() | is_signup()), euro_rates(rates))
+def update_user_ltv(feed: Feed, rates: DataFrame, buckets: int = USER_BUCKETS) -> DataStreamWriter:
+    """Keep ``user_ltv`` current. The state is a row per user, so a late signup still sets the channel.
+
+    A batch rewrites the ``buckets`` that hold a changed user. Their number is fixed for the life of
+    the table.
+    """
+    events = convert(feed.follow().where(moves_money() | is_signup()), euro_rates(rates))
     users = events.groupBy("user_id").agg(
         F.coalesce(earliest_signup()["channel"], F.lit(UNKNOWN_CHANNEL)).alias("channel"),
         total(lifetime_amount()).alias("ltv"),
@@ -58,10 +62,10 @@ def update_user_ltv(warehouse: Warehouse, rates: DataFrame) -> DataStreamWriter:
         F.max(F.when(moves_money(), F.col("o_ts"))).alias("last_money_ts"),
     )
     buyers = users.where(F.col("last_money_ts").isNotNull()).withColumn(
-        "user_bucket", F.pmod(F.xxhash64("user_id"), F.lit(USER_BUCKETS))
+        "user_bucket", F.pmod(F.xxhash64("user_id"), F.lit(buckets))
     )
-    table, key = user_ltv(warehouse), ["user_bucket", "user_id"]
-    return for_each_batch(buyers, warehouse, "user_ltv", lambda changed, _: table.upsert(changed, key))
+    table, key = user_ltv(feed.warehouse), ["user_bucket", "user_id"]
+    return for_each_batch(buyers, feed.warehouse, "user_ltv", lambda changed, _: table.upsert(changed, key))
 
 
 def refund_matches(warehouse: Warehouse) -> Table:
@@ -81,27 +85,27 @@ def pair_refunds(refunds: DataFrame, purchases: DataFrame) -> DataFrame:
         F.col("o_ts").alias("refund_ts"),
         F.col("amount").alias("refund_amount"),
         F.col("event_date").alias("refund_date"),
-        F.col("refers_to_event_id").alias("reference"),
+        F.col("refers_to_event_id").alias("named_id"),
     )
     candidates = purchases.select(
-        F.col("event_id").alias("reference"),
+        F.col("event_id").alias("named_id"),
         "user_id",
         F.col("event_id").alias("purchase_id"),
         F.col("o_ts").alias("purchase_ts"),
         F.col("amount").alias("purchase_amount"),
     )
-    in_time = (F.unix_micros("refund_ts") - F.unix_micros("purchase_ts")).between(0, REFUND_DAYS * 24 * HOUR)
-    return salted_join(claims, candidates, ["reference", "user_id"], "left", condition=in_time).drop("reference")
+    in_time = (F.unix_micros("refund_ts") - F.unix_micros("purchase_ts")).between(0, REFUND_DAYS * DAY)
+    return salted_join(claims, candidates, ["named_id", "user_id"], "left", condition=in_time).drop("named_id")
 
 
-def update_refund_matches(warehouse: Warehouse) -> DataStreamWriter:
+def update_refund_matches(feed: Feed) -> DataStreamWriter:
     """Keep ``refund_matches`` current, whichever of a refund and its purchase arrives first.
 
     A batch rematches the refund days that its events bear on. A refund thus shows as unmatched at
     once and is corrected when its purchase comes, where a stream-stream outer join would withhold it
     until a watermark passed, and for ever at the end of the stream.
     """
-    events, matches = live_events(warehouse), refund_matches(warehouse)
+    events, matches = feed.table, refund_matches(feed.warehouse)
 
     def reach(day: date, direction: int) -> set[date]:
         return {day + timedelta(direction * offset) for offset in range(REFUND_DAYS + 1)}
@@ -110,7 +114,8 @@ def update_refund_matches(warehouse: Warehouse) -> DataStreamWriter:
         arrived = batch.groupBy("event_date").agg(F.max(is_purchase())).collect()
         refund_days = set().union(*(reach(day, +1) if has_purchase else {day} for day, has_purchase in arrived))
         purchase_days = set().union(*(reach(day, -1) for day in refund_days))
-        pairs = pair_refunds(events.read(refund_days).where(is_refund()), events.read(purchase_days).where(is_purchase()))
-        matches.replace_partitions(pairs, refund_days)
+        refunds = events.read(refund_days).where(is_refund())
+        purchases = events.read(purchase_days).where(is_purchase())
+        matches.replace_partitions(pair_refunds(refunds, purchases), refund_days)
 
-    return for_each_batch(follow_live_events(warehouse).where(moves_money()), warehouse, "refund_matches", rematch)
+    return for_each_batch(feed.follow().where(moves_money()), feed.warehouse, "refund_matches", rematch)

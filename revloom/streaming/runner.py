@@ -25,6 +25,7 @@ def for_each_batch(
     return checkpointed(stream, warehouse, job).outputMode("update").foreachBatch(store)
 
 
-def catch_up(writer: DataStreamWriter) -> None:
-    """Process all that has arrived since the job last ran, then stop."""
-    writer.trigger(availableNow=True).start().awaitTermination()
+def catch_up(*writers: DataStreamWriter) -> None:
+    """Let each job in turn process all that has arrived since it last ran, and stop."""
+    for writer in writers:
+        writer.trigger(availableNow=True).start().awaitTermination()

@@ -1,9 +1,13 @@
-"""Cleaning and deduplicating events as they arrive, into a silver table that gold streams follow.
+"""Cleaning and deduplicating events as they arrive, into silver tables that gold streams follow.
 
 Lateness is judged row by row, against the row's own load time. An event-time watermark cannot do
 that: one event from a clock that runs ahead would push it forward and drop sound rows.
 """
 
+from __future__ import annotations
+
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -16,7 +20,7 @@ from revloom.plans.catalog import STAGE_EVENTS
 from revloom.plans.warehouse import Warehouse
 from revloom.sources import folders
 from revloom.sources.scratch import cached
-from revloom.sources.tables import Table, distinct_values
+from revloom.sources.tables import Table
 from revloom.streaming.runner import for_each_batch
 
 ALLOWED_DELAY = 72 * HOUR
@@ -24,51 +28,59 @@ ALLOWED_DELAY = 72 * HOUR
 _COLUMNS = f"{STAGE_EVENTS.columns}, loaded_at timestamp"
 
 
-def live_events(warehouse: Warehouse) -> Table:
-    return warehouse.table("silver", "live_events", _COLUMNS, "event_date")
-
-
-def late_events(warehouse: Warehouse) -> Table:
-    """Clean rows that came too late for the stream. Their days are the ones to backfill."""
-    return warehouse.table("silver", "late_events", f"{_COLUMNS}, batch_id bigint", "batch_id")
-
-
-def stage_events(
-    raw: DataFrame, warehouse: Warehouse, window: DateWindow, allowed_delay: int = ALLOWED_DELAY
-) -> DataStreamWriter:
-    """Append the first arrival of every event to ``live_events``. Loads must come whole and in order."""
-
-    def store(batch: DataFrame, batch_id: int) -> None:
-        store_arrivals(batch, batch_id, warehouse, allowed_delay)
-
-    return for_each_batch(clean_events(raw, window, carry=["loaded_at"]), warehouse, "stage_events", store)
-
-
-def store_arrivals(events: DataFrame, batch_id: int, warehouse: Warehouse, allowed_delay: int = ALLOWED_DELAY) -> None:
-    """Store one batch of clean events.
-
-    The table itself remembers what was seen: only keys that it lacks are appended, so a replay adds
-    nothing twice. Only the batch's own days are looked at, which the allowed delay keeps few.
-    """
-    too_late = F.unix_micros("loaded_at") - F.unix_micros("o_ts") > allowed_delay
-    table = live_events(warehouse)
-    with cached(events):
-        set_aside = events.where(too_late).withColumn("batch_id", F.lit(batch_id))
-        late_events(warehouse).replace_partitions(set_aside, [batch_id])
-
-        on_time = events.where(~too_late)
-        arrivals = keep_least(on_time, EVENT_KEY, ["loaded_at", *EVENT_PREFERENCE])
-        stored = table.read(distinct_values(on_time, "event_date"))
-        table.append(arrivals.join(stored, [arrivals[name].eqNullSafe(stored[name]) for name in EVENT_KEY], "left_anti"))
-
-
-def follow_live_events(warehouse: Warehouse) -> DataFrame:
-    """``live_events`` as a stream, in which every event appears once.
-
-    The day is taken from the instant and not from folder names, so that a job may start before the
-    table has any.
-    """
-    table = live_events(warehouse)
-    folders.make(warehouse.spark, table.path)
-    reader = warehouse.spark.readStream.schema(table.schema).option("recursiveFileLookup", "true")
-    return reader.parquet(table.path).withColumn("event_date", utc_date("o_ts"))
+@dataclass(frozen=True)
+class Feed:
+    """A silver table of events that a stream appends to: all of them, or those of some ``event_types``."""
+
+    warehouse: Warehouse
+    name: str = "live_events"
+    event_types: tuple[str, ...] | None = None
+    allowed_delay: int = ALLOWED_DELAY
+
+    @classmethod
+    def of_sales(cls, warehouse: Warehouse) -> Feed:
+        """Just what the revenue jobs read, which is a small part of all events."""
+        return cls(warehouse, "live_sales_events", ("signup", "purchase", "refund"))
+
+    @property
+    def table(self) -> Table:
+        return self.warehouse.table("silver", self.name, _COLUMNS, "event_date")
+
+    @property
+    def too_late(self) -> Table:
+        """Clean rows that came too late for the stream. Their days are the ones to backfill."""
+        return self.warehouse.table("silver", f"{self.name}_too_late", f"{_COLUMNS}, batch_id bigint", "batch_id")
+
+    def fill(self, raw: DataFrame, window: DateWindow) -> DataStreamWriter:
+        """Append the first arrival of every event to the table. Loads must come whole and in order."""
+        if self.event_types is not None:
+            raw = raw.where(F.col("event_type").isin(*self.event_types))
+        return for_each_batch(clean_events(raw, window, carry=["loaded_at"]), self.warehouse, self.name, self.store)
+
+    def store(self, events: DataFrame, batch_id: int) -> None:
+        """Store one batch of clean events.
+
+        The table itself remembers what was seen: only keys that it lacks are appended, so a replay
+        adds nothing twice. Only the batch's own days are looked at, which the allowed delay keeps few.
+        """
+        is_late = F.unix_micros("loaded_at") - F.unix_micros("o_ts") > self.allowed_delay
+        with cached(events):
+            days = events.select("event_date", is_late).distinct().collect()
+            if any(late for _, late in days):
+                self.too_late.replace_partitions(events.where(is_late).withColumn("batch_id", F.lit(batch_id)))
+
+            arrivals = keep_least(events.where(~is_late), EVENT_KEY, ["loaded_at", *EVENT_PREFERENCE])
+            stored = self.table.read({day for day, late in days if not late})
+            same_event = [arrivals[name].eqNullSafe(stored[name]) for name in EVENT_KEY]
+            self.table.append(arrivals.join(stored, same_event, "left_anti"))
+
+    def follow(self) -> DataFrame:
+        """The table as a stream, in which every event appears once.
+
+        The day is taken from the instant and not from folder names, so that a job may start before
+        the table has any.
+        """
+        spark, table = self.warehouse.spark, self.table
+        folders.make(spark, table.path)
+        reader = spark.readStream.schema(table.schema).option("recursiveFileLookup", "true")
+        return reader.parquet(table.path).withColumn("event_date", utc_date("o_ts"))

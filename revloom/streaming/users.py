@@ -10,13 +10,13 @@ from revloom.period import DateWindow
 from revloom.plans.catalog import USERS_FIRST_EVENT
 from revloom.plans.warehouse import Warehouse
 from revloom.sources.scratch import cached
-from revloom.sources.tables import Table
+from revloom.sources.tables import Layout, Table
 from revloom.streaming.runner import for_each_batch
 
 
 def daily_users(warehouse: Warehouse) -> Table:
     columns = "event_date date, active_users bigint, new_users bigint"
-    return warehouse.table("gold", "live_daily_users", columns, "event_date", summary=True)
+    return warehouse.table("gold", "live_daily_users", columns, "event_date", layout=Layout.SUMMARY)
 
 
 def update_daily_users(raw: DataFrame, warehouse: Warehouse, window: DateWindow) -> DataStreamWriter:
@@ -34,13 +34,14 @@ def store_user_days(new_days: DataFrame, batch_id: int, warehouse: Warehouse) ->
     A replay overwrites its batch's increments and lowers no first day further. New users are
     recounted from the first days, so a late event moves its user to the earlier day.
     """
-    increments = warehouse.table("silver", "live_activity", "event_date date, users bigint, batch_id bigint", "batch_id")
+    columns = "event_date date, users bigint, batch_id bigint"
+    increments = warehouse.table("silver", "live_activity", columns, "batch_id")
     first_days = warehouse.table("silver", "live_first_event", USERS_FIRST_EVENT.columns, "first_event_date")
     with cached(new_days):
         added = new_days.groupBy("event_date").agg(F.count("*").alias("users"), F.lit(batch_id).alias("batch_id"))
         increments.replace_partitions(added, [batch_id])
-        USERS_FIRST_EVENT.merge(first_days, users_first_event(new_days), None)
+        first_days.upsert_better(users_first_event(new_days), ["user_id"], ["first_event_date"])
 
     active = increments.read().groupBy("event_date").agg(F.sum("users").alias("active_users"))
     new = first_days.read().groupBy(F.col("first_event_date").alias("event_date")).agg(F.count("*").alias("new_users"))
-    daily_users(warehouse).replace_partitions(active.join(new, "event_date", "left").fillna(0), ())
+    daily_users(warehouse).replace_partitions(active.join(new, "event_date", "left").fillna(0))
