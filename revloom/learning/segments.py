@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,15 +38,20 @@ def segment_users(events: DataFrame, amounts: DataFrame, last_day: date, segment
     if spread["ltv"][0] is None:
         return users.withColumn("segment", F.lit(0))
 
-    scaled = {f"{trait}_scaled": (logs[trait] - mean) / (deviation or 1.0) for trait, (mean, deviation) in spread.items()}
-    points = users.groupBy(*(value.alias(name) for name, value in scaled.items())).count()
-    with cached(points.select(as_vector(list(scaled)), "count")) as points:
-        fits = in_parallel(
-            users.sparkSession, lambda seed: KMeans(k=segments, seed=seed, weightCol="count", tol=1e-2).fit(points), SEEDS
-        )
-    best = min(fits, key=lambda fit: fit.summary.trainingCost)
-    centres = sorted((centre.tolist() for centre in best.clusterCenters()), key=lambda centre: centre[::-1])
-    return users.withColumn("segment", _nearest(list(scaled.values()), centres))
+    point = [(logs[trait] - mean) / (deviation or 1.0) for trait, (mean, deviation) in spread.items()]
+    return users.withColumn("segment", _nearest(point, _centres(users, point, segments)))
+
+
+def _centres(users: DataFrame, point: list[Column], segments: int) -> list[list[float]]:
+    weighted = users.groupBy(*(axis.alias(trait) for axis, trait in zip(point, _TRAITS))).count()
+    with cached(weighted.select(as_vector(_TRAITS), "count")) as points:
+
+        def fit(seed: int) -> KMeansModel:
+            # Unlike the default solver, this one copes with fewer distinct points than segments.
+            return KMeans(k=segments, seed=seed, weightCol="count", tol=1e-2, solver="row").fit(points)
+
+        best = min(in_parallel(users.sparkSession, fit, SEEDS), key=lambda model: model.summary.trainingCost)
+    return sorted((centre.tolist() for centre in best.clusterCenters()), key=lambda centre: centre[::-1])
 
 
 def _nearest(point: list[Column], centres: list[list[float]]) -> Column:

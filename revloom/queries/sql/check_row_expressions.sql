@@ -1,12 +1,14 @@
 -- The rows for which each rule is true, false or unknown.
-with outcomes (rule_name, holds) as (
-    select 'amount_not_negative', amount >= 0 from ${amounts_to_euros}
-    union all select 'tax_within_amount', tax <= amount from ${amounts_to_euros}
-    union all select 'price_not_negative', price >= 0 from ${stage_subscriptions}
-    union all select 'starts_before_end', start_date <= end_date from ${stage_subscriptions}
-    union all select 'cac_matches_spend', abs(cac::double - spend / new_user_count) < 0.0001 from ${cac_by_channel}
+with rules (rule_name, outcomes) as (
+    select 'amount_not_negative', list(amount >= 0) from ${amounts_to_euros}
+    union all select 'tax_within_amount', list(tax <= amount) from ${amounts_to_euros}
+    union all select 'price_not_negative', list(price >= 0) from ${stage_subscriptions}
+    union all select 'starts_before_end', list(start_date <= end_date) from ${stage_subscriptions}
+    union all select 'cac_matches_spend', list(abs(cac::double - spend / new_user_count) < 0.0001) from ${cac_by_channel}
 )
-select rule_name, count(*) filter (holds) as true_rows, count(*) filter (not holds) as false_rows,
-    count(*) filter (holds is null) as unknown_rows, false_rows = 0 as passed
-from outcomes
-group by rule_name
+select rule_name,
+    coalesce(len([holds for holds in outcomes if holds]), 0) as true_rows,
+    coalesce(len([holds for holds in outcomes if not holds]), 0) as false_rows,
+    coalesce(len([holds for holds in outcomes if holds is null]), 0) as unknown_rows,
+    false_rows = 0 as passed
+from rules
