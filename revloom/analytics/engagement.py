@@ -83,7 +83,7 @@ def retention_by_channel(events: DataFrame, window: DateWindow) -> DataFrame:
 
 def signup_to_purchase_funnel(events: DataFrame) -> DataFrame:
     """Per signup channel, who goes on to a first and a later purchase, and the exact median wait."""
-    signed_up = signups(events).select("user_id", "channel", "signup_ts")
+    signed_up = materialize(signups(events).select("user_id", "channel", "signup_ts"), "signups")
     purchases = events.where(is_purchase()).select("user_id", "o_ts").distinct()
     waited = F.unix_micros(F.min("o_ts")) - F.unix_micros("signup_ts")
     buyers = materialize(
@@ -124,7 +124,7 @@ def user_sessions(events: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
     No session can break inside a time slot as wide as the gap. Events are therefore summed up per
     slot before the shuffle, and only those summaries are chained.
     """
-    slots = events.groupBy("user_id", time_slot("o_ts", gap).alias("slot")).agg(
+    slots = events.groupBy(time_slot("o_ts", gap).alias("slot"), "user_id").agg(
         F.min(F.struct(*ranking(["o_ts", "event_id", "event_type"]), "page")).alias("entry"),
         F.max("o_ts").alias("last_ts"),
         F.count("*").alias("events"),

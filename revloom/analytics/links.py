@@ -47,7 +47,7 @@ def account_links(events: DataFrame, subscriptions: DataFrame) -> DataFrame:
         is_purchase().alias("holds"),
         is_refund().alias("claims"),
     )
-    parties, party_count = materialize_counting(holders.unionByName(traders), "parties")
+    parties, party_count = materialize_counting(holders.unionByName(traders).distinct(), "parties")
     joint = F.max("holds") & F.max("claims") & (F.min("user_id") != F.max("user_id"))
     shared = parties.groupBy("kind", "shared_id").agg(F.min("user_id").alias("hub"), joint.alias("joint"))
     return salted_join(parties, shared.where("joint"), ["kind", "shared_id"], row_count=party_count).select(

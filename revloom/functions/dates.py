@@ -31,5 +31,4 @@ def week_start(day: str | Column) -> Column:
 
 def each_day(first: Column, last: Column) -> Column:
     """A generator of the days from ``first`` through ``last``; none if they are reversed or null."""
-    offsets = F.sequence(F.unix_date(first), F.unix_date(last))
-    return F.explode(F.when(first <= last, F.transform(offsets, F.date_from_unix_date)))
+    return F.explode(F.when(first <= last, F.sequence(first, last)))

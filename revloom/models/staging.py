@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from revloom.functions.dates import OPEN_END, utc_date
 from revloom.functions.parsing import once, parse_date, parse_instant, parse_number
 from revloom.operators.dedupe import keep_least
-from revloom.period import DateWindow, midnight
+from revloom.period import DateWindow
 
 # What an event means when it names no channel or no currency.
 UNKNOWN_CHANNEL = "unknown"
@@ -34,7 +34,7 @@ def _dated(raw: DataFrame, text: str, name: str, window: DateWindow) -> DataFram
     return (
         raw.where(nearby | spelled.startswith(" "))
         .withColumn(name, once(parse_instant(text)))
-        .where((F.col(name) >= midnight(window.first)) & (F.col(name) < window.end))
+        .where(window.covers_instant(name))
         .withColumn("event_date", utc_date(name))
     )
 
@@ -60,9 +60,15 @@ def clean_events(raw: DataFrame, window: DateWindow, carry: Sequence[str] = ())
     )
 
 
-def stage_events(raw: DataFrame, window: DateWindow) -> DataFrame:
-    """One clean row per event id, user, type and instant."""
-    return keep_least(clean_events(raw, window), (*EVENT_KEY, "event_date"), EVENT_PREFERENCE)
+def stage_events(raw: DataFrame, window: DateWindow, through: str = EVENT_PREFERENCE[-1]) -> DataFrame:
+    """One clean row per event id, user, type and instant.
+
+    The columns that decide later than ``through`` cannot change the earlier ones. They are left out,
+    which saves a job that does not need them from reading and shuffling them.
+    """
+    deciding = EVENT_PREFERENCE.index(through) + 1
+    events = clean_events(raw, window).drop(*EVENT_PREFERENCE[deciding:])
+    return keep_least(events, (*EVENT_KEY, "event_date"), EVENT_PREFERENCE[:deciding])
 
 
 def clean_subscriptions(raw: DataFrame, window: DateWindow) -> DataFrame:

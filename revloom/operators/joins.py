@@ -25,8 +25,9 @@ def salted_join(
 
     Adaptive execution cannot split a skewed join whose other side was just aggregated by the same
     key, which is the usual case here. So the busiest keys are counted, their rows are dealt out by
-    a hash, and only their ``lookup`` rows are copied to every share. A caller that knows the
-    ``row_count`` saves that count when no key can be busy.
+    a hash, and only their ``lookup`` rows are copied to every share. Equal rows get the same share,
+    so merge exact copies first. A caller that knows the ``row_count`` saves the counting when no key
+    can be busy.
     """
     if row_count is not None and row_count <= rows_per_salt:
         return _join(rows, lookup, on, how, condition)

@@ -63,6 +63,10 @@ class DateWindow:
         """Whether a date column falls in the window; it prunes the partitions of a dated table."""
         return F.col(column).between(self.first, self.last)
 
+    def covers_instant(self, column: str) -> Column:
+        """Whether a timestamp column falls on one of the window's days."""
+        return (F.col(column) >= midnight(self.first)) & (F.col(column) < self.end)
+
     def calendar(self, spark: SparkSession, name: str = "event_date") -> DataFrame:
         """One row per day of the window."""
         offsets = spark.range(self.length, numPartitions=1)

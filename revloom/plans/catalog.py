@@ -73,7 +73,7 @@ def _ledger(tables: Tables) -> DataFrame:
 def _lifetime_value(tables: Tables) -> DataFrame:
     """Snapshots leave no user out, so the last stored day before the window is all the history."""
     opening = tables.last_day_before_window("ltv_per_user")
-    return ltv.ltv_per_user(tables["amounts_to_euros"], tables.whole("stage_events"), tables.run.window, opening)
+    return ltv.ltv_per_user(tables["amounts_to_euros"], tables.signup_events, tables.run.window, opening)
 
 
 STAGE_EVENTS = Model(
@@ -84,6 +84,7 @@ STAGE_EVENTS = Model(
         page string, schema_version string, amount double, currency string, tax double, o_ts timestamp,
         event_date date""",
     rows=lambda tables: staging.stage_events(tables["raw_events"], tables.run.window),
+    layout=Layout.SHUFFLED,
     cluster_by="event_type",
 )
 STAGE_SUBSCRIPTIONS = Model(
@@ -151,6 +152,7 @@ DAILY_ACTIVE_USERS = Model(
     reads=("stage_events", "users_first_event"),
     columns="user_id string, event_date date, first_event_date date, is_new_user int",
     rows=lambda tables: users.daily_active_users(tables["stage_events"], tables.if_stored("users_first_event")),
+    layout=Layout.SHUFFLED,
 )
 DAILY_REVENUE_GROSS = Model(
     "daily_revenue_gross",
@@ -197,7 +199,7 @@ CAC_BY_CHANNEL = Model(
     columns="event_date date, channel string, new_user_count bigint, spend double, cac decimal(12,4)",
     rows=lambda tables: acquisition.cac_by_channel(
         tables["stage_marketing_spend"],
-        tables.whole("stage_events"),
+        tables.signup_events,
         tables.during("users_first_event", tables.run.window),
     ),
     layout=Layout.SUMMARY,
@@ -208,6 +210,7 @@ LTV_PER_USER = Model(
     reads=("amounts_to_euros", "stage_events"),
     columns="user_id string, channel string, event_date date, ltv decimal(18,2)",
     rows=_lifetime_value,
+    layout=Layout.SHUFFLED,
     control_column="ltv",
 )
 LTV_CAC_RATIO = Model(

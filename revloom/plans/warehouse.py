@@ -4,17 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from revloom.models.staging import stage_events
+from revloom.models.users import is_signup
 from revloom.period import DateWindow, Run
 from revloom.plans.catalog import MODELS
 from revloom.sources import folders
 from revloom.sources.bronze import SOURCE_FIELDS, read_input, text_columns
 from revloom.sources.records import sound
-from revloom.sources.scratch import new_folder
+from revloom.sources.scratch import materialize, new_folder
 from revloom.sources.tables import Table
 
 
@@ -99,6 +101,23 @@ class Tables:
         """All of a model, whichever run wrote it."""
         return self._model(name, None)
 
+    def events(self, through: str) -> DataFrame:
+        """The window's staged events, with their key and at least the columns up to ``through``."""
+        if "stage_events" in self._stored:
+            return self["stage_events"]
+        return stage_events(self["raw_events"], self.run.window, through)
+
+    @cached_property
+    def signup_events(self) -> DataFrame:
+        """Every known signup with its channel, whichever run staged it."""
+        stored = self.if_stored("stage_events")
+        return (self.events(through="channel") if stored is None else stored).where(is_signup())
+
+    def share(self, name: str) -> None:
+        """Compute a model that is not stored just once, for several plans that are about to read it."""
+        if name not in self._stored:
+            self._opened[name, None] = materialize(self[name], name)
+
     def if_stored(self, name: str) -> DataFrame | None:
         """All of a stored model. One that is computed on the fly knows nothing beyond the window."""
         return self.whole(name) if name in self._stored else None

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from revloom.functions.dates import each_day, utc_date
+from revloom.functions.dates import utc_date
 from revloom.functions.money import HOME_CURRENCY
 from revloom.functions.parsing import once, parse_instant, parse_number
 from revloom.models.acquisition import cac_matches_spend
@@ -17,6 +17,7 @@ from revloom.operators.calendar import so_far
 from revloom.period import DateWindow
 from revloom.quality import checks
 from revloom.sources.bronze import EVENT_FIELDS, SOURCE_FIELDS
+from revloom.sources.scratch import materialize
 
 TablesByName = Mapping[str, DataFrame]
 
@@ -113,18 +114,22 @@ def row_rule_offenders(models: TablesByName) -> dict[str, DataFrame]:
 
 
 def reused_event_ids(events: DataFrame) -> DataFrame:
-    """Event ids that staging leaves on several rows, because users, types or instants differ."""
-    uses = events.groupBy("event_id", "user_id", "event_type").agg(
-        F.count("*").alias("n_records"), F.min("o_ts").alias("first_ts"), F.max("o_ts").alias("last_ts")
-    )
-    ids = uses.groupBy("event_id").agg(
-        F.sum("n_records").alias("n_records"),
-        F.count_distinct("user_id").alias("n_users"),
-        F.count_distinct(F.struct("event_type")).alias("n_types"),
-        F.min("first_ts").alias("first_ts"),
-        F.max("last_ts").alias("last_ts"),
+    """Event ids that staging leaves on several rows, because users, types or instants differ.
+
+    They are found by a plain count first, so that only their few rows go into the distinct counts.
+    """
+    reused = materialize(checks.repeated_keys(events, ["event_id"]), "reused-ids")
+    return (
+        events.join(reused, "event_id", "left_semi")
+        .groupBy("event_id")
+        .agg(
+            F.count("*").alias("n_records"),
+            F.count_distinct("user_id").alias("n_users"),
+            F.count_distinct(F.struct("event_type")).alias("n_types"),
+            F.min("o_ts").alias("first_ts"),
+            F.max("o_ts").alias("last_ts"),
+        )
     )
-    return ids.where(F.col("n_records") > 1)
 
 
 def repeated_business_keys(bronze: TablesByName) -> DataFrame:
@@ -142,15 +147,15 @@ def repeated_business_keys(bronze: TablesByName) -> DataFrame:
     return reduce(DataFrame.union, (repeats(source, key) for source, key in BUSINESS_KEYS.items()))
 
 
-def rejection_reason(window: DateWindow) -> Column:
-    """Why staging drops a raw event before it looks for repeats, or null if it does not."""
-    day = utc_date(parse_instant("event_time"))
-    return (
+def with_rejection(raw: DataFrame, window: DateWindow) -> DataFrame:
+    """Add the ``rejection`` for which staging drops a raw event before it looks for repeats, if any."""
+    rejection = (
         F.when(F.col("event_id").isNull(), "no_event_id")
         .when(F.col("user_id").isNull(), "no_user_id")
-        .when(day.isNull(), "bad_time")
-        .when(~day.between(window.first, window.last), "outside_window")
+        .when(F.col("_instant").isNull(), "bad_time")
+        .when(~window.covers_instant("_instant"), "outside_window")
     )
+    return raw.withColumn("_instant", once(parse_instant("event_time"))).select(*raw.columns, rejection.alias("rejection"))
 
 
 def faulty_events(raw: DataFrame, window: DateWindow) -> DataFrame:
@@ -167,11 +172,11 @@ def faulty_events(raw: DataFrame, window: DateWindow) -> DataFrame:
         .when(unreadable("amount"), "bad_amount")
         .when(unreadable("tax"), "bad_tax")
     )
-    judged = raw.withColumn("_rejected", once(rejection_reason(window))).select(
+    judged = with_rejection(raw, window).select(
         *EVENT_FIELDS,
         "loaded_at",
-        F.coalesce("_rejected", money_fault).alias("fault"),
-        F.col("_rejected").isNotNull().alias("is_dropped"),
+        F.coalesce("rejection", money_fault).alias("fault"),
+        F.col("rejection").isNotNull().alias("is_dropped"),
         utc_date("loaded_at").alias("load_date"),
     )
     return judged.where(F.col("fault").isNotNull())
@@ -187,8 +192,11 @@ def staging_losses(raw: DataFrame, window: DateWindow) -> DataFrame:
 
     All usable rows are first counted as repeats, and then one per event is moved to the kept.
     """
-    outcome = F.coalesce(rejection_reason(window), F.lit("repeat"))
-    counted = raw.select(utc_date("loaded_at").alias("load_date"), outcome.alias("outcome"), F.lit(1).alias("rows"))
+    counted = with_rejection(raw, window).select(
+        utc_date("loaded_at").alias("load_date"),
+        F.coalesce("rejection", F.lit("repeat")).alias("outcome"),
+        F.lit(1).alias("rows"),
+    )
     moves = F.create_map(F.lit("kept"), F.lit(1), F.lit("repeat"), F.lit(-1))
     moved = _first_arrivals(raw, window).select("load_date", F.explode(moves).alias("outcome", "rows"))
     totals = counted.unionByName(moved).groupBy("load_date", "outcome").agg(F.sum("rows").alias("row_count"))
@@ -205,39 +213,51 @@ def arrival_lags(raw: DataFrame, window: DateWindow) -> DataFrame:
 
 
 def calendar_gaps(events: DataFrame, rates: DataFrame, spend: DataFrame, window: DateWindow) -> DataFrame:
-    """Unbroken runs of days on which a currency in use has no rate, or a paid channel no spend figure."""
-
-    def facts(rows: DataFrame, kind: str, subject: str, day: str, **flags: int) -> DataFrame:
-        marks = {"watched": 0, "covered": 0, "affected": 0} | flags
-        return rows.select(
-            F.lit(kind).alias("gap_kind"),
-            F.col(subject).alias("subject"),
-            F.col(day).alias("day"),
-            *(F.lit(mark).alias(name) for name, mark in marks.items()),
-        )
+    """Unbroken runs of days on which a currency in use has no rate, or a paid channel no spend figure.
 
-    foreign = events.where(moves_money() & (F.col("currency") != HOME_CURRENCY))
-    parts = [
-        facts(foreign, "rate", "currency", "event_date", watched=1, affected=1),
-        facts(euro_rates(rates), "rate", "currency", "event_date", covered=1),
-        facts(spend, "spend", "channel", "spend_date", watched=1, covered=1),
-        facts(events.where(is_signup()), "spend", "channel", "event_date", affected=1),
-    ]
+    Gaps lie between covered days. A covered day names the gaps on both its sides, if they have any
+    length, and any other day adds its events to the gap that it lies in.
+    """
     subject = ["gap_kind", "subject"]
-    sums = (F.sum(name).alias(name) for name in ("watched", "covered", "affected"))
-    daily = reduce(DataFrame.union, parts).groupBy(*subject, "day").agg(*sums)
+    needs_rate = moves_money() & (F.col("currency") != HOME_CURRENCY)
+    uses = events.where(moves_money() | is_signup()).where(needs_rate | is_signup()).select(
+        F.when(needs_rate, "rate").otherwise("spend").alias("gap_kind"),
+        F.when(needs_rate, F.col("currency")).otherwise(F.col("channel")).alias("subject"),
+        F.col("event_date").alias("day"),
+        F.lit(False).alias("covers"),
+    )
+    rated = euro_rates(rates).select(F.lit("rate"), "currency", "event_date", F.lit(True))
+    paid = spend.select(F.lit("spend"), "channel", "spend_date", F.lit(True))
+    days = (
+        uses.union(rated)
+        .union(paid)
+        .where(window.covers("day"))
+        .groupBy(*subject, "day")
+        .agg(F.max("covers").alias("covered"), F.count_if(~F.col("covers")).alias("events"))
+    )
 
-    watched = daily.groupBy(*subject).agg(F.sum("watched").alias("uses")).where(F.col("uses") > 0)
-    calendar = watched.select(*subject, each_day(F.lit(window.first), F.lit(window.last)).alias("day"))
-    missing = calendar.join(daily, [*subject, "day"], "left").where(F.coalesce("covered", F.lit(0)) == 0)
-    run = F.unix_date("day") - F.row_number().over(Window.partitionBy(*subject).orderBy("day"))
+    def nearest_covered(order: Column) -> Column:
+        passed = Window.partitionBy(*subject).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        return F.last(F.when(F.col("covered"), F.col("day")), ignorenulls=True).over(passed)
+
+    matters = F.when(F.col("gap_kind") == "rate", F.col("events") > 0).otherwise(F.col("covered"))
+    bounded = days.withColumns(
+        {
+            "watched": F.max(matters).over(Window.partitionBy(*subject)),
+            "since": F.coalesce(F.date_add(nearest_covered(F.asc("day")), 1), F.lit(window.first)),
+            "until": F.coalesce(F.date_sub(nearest_covered(F.desc("day")), 1), F.lit(window.last)),
+        }
+    )
+
+    def gap(start: Column, end: Column) -> Column:
+        return F.struct(start.alias("gap_start"), end.alias("gap_end"))
+
+    since, until = F.col("since"), F.col("until")
+    beside = F.array(gap(since, F.date_sub("day", 1)), gap(F.date_add("day", 1), until))
     return (
-        missing.withColumn("run", run)
-        .groupBy(*subject, "run")
-        .agg(
-            F.min("day").alias("gap_start"),
-            F.max("day").alias("gap_end"),
-            F.coalesce(F.sum("affected"), F.lit(0)).alias("affected_events"),
-        )
-        .drop("run")
+        bounded.where("watched")
+        .select("*", F.inline(F.when(F.col("covered"), beside).otherwise(F.array(gap(since, until)))))
+        .where(F.col("gap_start") <= F.col("gap_end"))
+        .groupBy(*subject, "gap_start", "gap_end")
+        .agg(F.sum(F.when(F.col("covered"), 0).otherwise(F.col("events"))).alias("affected_events"))
     )

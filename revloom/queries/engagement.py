@@ -24,19 +24,19 @@ def weekly_growth_accounting(spark: SparkSession, data_dir: str, run: Run = DEFA
 def retention_by_channel(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Weekly retention compared across signup channels."""
     tables = Tables.open(spark, data_dir, run)
-    return engagement.retention_by_channel(tables["stage_events"], run.window)
+    return engagement.retention_by_channel(tables.events(through="channel"), run.window)
 
 
 def signup_to_purchase_funnel(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """How many signups of each channel go on to buy, and to buy again, and how soon."""
     tables = Tables.open(spark, data_dir, run)
-    return engagement.signup_to_purchase_funnel(tables["stage_events"])
+    return engagement.signup_to_purchase_funnel(tables.events(through="channel"))
 
 
 def user_sessions(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Each user's visits, with their entry page and purchases."""
     tables = Tables.open(spark, data_dir, run)
-    return engagement.user_sessions(tables["stage_events"])
+    return engagement.user_sessions(tables.events(through="page"))
 
 
 def approx_active_users(
@@ -47,7 +47,7 @@ def approx_active_users(
     stored = Warehouse.at(spark, output).table(
         "gold", "activity_sketches", sketches.ACTIVITY_SKETCH_COLUMNS, "event_date", layout=Layout.SUMMARY
     )
-    stored.merge_window(sketches.activity_sketches(tables["stage_events"], tables.whole("stage_events")), run.window)
+    stored.merge_window(sketches.activity_sketches(tables["stage_events"], tables.signup_events), run.window)
     reach = run.window.widened(before=max(sketches.TRAILING_SPANS))
     return sketches.trailing_active_users(stored.read(reach.days()), run.window)
 

@@ -26,7 +26,7 @@ def predict_user_churn(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RU
 def predict_user_ltv(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """The revenue of each user's second to fourth week, predicted from their first."""
     tables = Tables.open(spark, data_dir, run)
-    return predictions.predict_user_ltv(tables["stage_events"], tables["amounts_to_euros"], run.window.last)
+    return predictions.predict_user_ltv(tables.events(through="channel"), tables["amounts_to_euros"], run.window.last)
 
 
 def predict_subscription_cancel(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
@@ -56,4 +56,5 @@ def spend_response_by_channel(spark: SparkSession, data_dir: str, run: Run = DEF
 def plan_channel_budget(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """The division of the daily marketing budget that is expected to bring the most lifetime value."""
     tables = Tables.open(spark, data_dir, run)
-    return marketing.plan_channel_budget(tables["cac_by_channel"], tables["stage_events"], tables["amounts_to_euros"])
+    events = tables.events(through="channel")
+    return marketing.plan_channel_budget(tables["cac_by_channel"], events, tables["amounts_to_euros"])

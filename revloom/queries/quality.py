@@ -54,8 +54,9 @@ def check_week0_retention(spark: SparkSession, data_dir: str, run: Run = DEFAULT
 def reconcile_net_revenue_with_ltv(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Why net revenue and the growth of total lifetime value differ, day by day."""
     tables = Tables.open(spark, data_dir, run)
-    snapshots = tables.during("ltv_per_user", run.window.widened(before=1))
-    return reconcile.net_revenue_against_ltv(tables["daily_revenue_net"], snapshots, tables["amounts_to_euros"], run.window)
+    tables.share("amounts_to_euros")
+    net, snapshots = tables["daily_revenue_net"], tables.during("ltv_per_user", run.window.widened(before=1))
+    return reconcile.net_revenue_against_ltv(net, snapshots, tables["amounts_to_euros"], run.window)
 
 
 def check_required_values(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:

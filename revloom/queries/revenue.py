@@ -22,7 +22,7 @@ def daily_kpi_summary(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN
 def revenue_rollup(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Revenue, refunds and buyers by week, signup channel and currency, with subtotals."""
     tables = Tables.open(spark, data_dir, run)
-    return revenue.revenue_rollup(tables["amounts_to_euros"], tables.whole("stage_events"))
+    return revenue.revenue_rollup(tables["amounts_to_euros"], tables.signup_events)
 
 
 def amounts_at_last_known_rate(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
@@ -48,16 +48,16 @@ def match_refunds_to_purchases(spark: SparkSession, data_dir: str, run: Run = DE
 def purchase_chain_roots(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """The purchase that started each chain of repeat purchases and refunds."""
     tables = Tables.open(spark, data_dir, run)
-    return links.purchase_chain_roots(tables["stage_events"])
+    return links.purchase_chain_roots(tables.events(through="refers_to_event_id"))
 
 
 def revenue_attribution(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Purchase revenue credited to channels by first touch, last touch and equal shares."""
     tables = Tables.open(spark, data_dir, run)
-    return attribution.revenue_attribution(tables["stage_events"], tables["amounts_to_euros"])
+    return attribution.revenue_attribution(tables.events(through="channel"), tables["amounts_to_euros"])
 
 
 def markov_channel_attribution(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """The share of first purchases that would be lost without each channel."""
     tables = Tables.open(spark, data_dir, run)
-    return attribution.markov_attribution(tables["stage_events"])
+    return attribution.markov_attribution(tables.events(through="channel"))

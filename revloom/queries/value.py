@@ -18,14 +18,14 @@ def ltv_revenue_days(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN)
 def cohort_ltv_curve(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """How average lifetime value builds up with age, per signup week and channel."""
     tables = Tables.open(spark, data_dir, run)
-    return value.cohort_ltv_curve(tables["stage_events"], tables["amounts_to_euros"], run.window)
+    return value.cohort_ltv_curve(tables.events(through="channel"), tables["amounts_to_euros"], run.window)
 
 
 def cac_payback(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """How many days each day's new users take to earn back their channel's spend."""
     tables = Tables.open(spark, data_dir, run)
     return value.cac_payback(
-        tables["stage_events"],
+        tables.events(through="channel"),
         tables["users_first_event"],
         tables["amounts_to_euros"],
         tables["stage_marketing_spend"],
@@ -37,7 +37,7 @@ def channel_unit_economics(spark: SparkSession, data_dir: str, run: Run = DEFAUL
     """Each channel's lifetime value per user against its cost per user."""
     tables = Tables.open(spark, data_dir, run)
     return value.channel_unit_economics(
-        tables["stage_events"], tables["amounts_to_euros"], tables["stage_marketing_spend"]
+        tables.events(through="channel"), tables["amounts_to_euros"], tables["stage_marketing_spend"]
     )
 
 
@@ -50,7 +50,7 @@ def ltv_deciles(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> D
 def top_users_by_ltv(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """The ten most valuable users of each signup channel."""
     tables = Tables.open(spark, data_dir, run)
-    return value.top_users_by_ltv(tables["amounts_to_euros"], tables.whole("stage_events"))
+    return value.top_users_by_ltv(tables["amounts_to_euros"], tables.signup_events)
 
 
 def approx_ltv_quantiles(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
@@ -62,4 +62,5 @@ def approx_ltv_quantiles(spark: SparkSession, data_dir: str, run: Run = DEFAULT_
 def linked_account_ltv(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Accounts grouped into customers by shared subscriptions and refunds, with their joint value."""
     tables = Tables.open(spark, data_dir, run)
-    return links.linked_account_ltv(tables["stage_events"], tables["stage_subscriptions"], tables["amounts_to_euros"])
+    events = tables.events(through="refers_to_event_id")
+    return links.linked_account_ltv(events, tables["stage_subscriptions"], tables["amounts_to_euros"])

@@ -44,3 +44,8 @@ def in_parallel(spark: SparkSession, job: Callable, items: Collection) -> list:
     with ThreadPoolExecutor(max(len(items), 1)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
     return [future.result() for future in futures]
+
+
+def together(spark: SparkSession, *jobs: Callable) -> list:
+    """Run a few independent jobs at the same time."""
+    return in_parallel(spark, lambda job: job(), jobs)

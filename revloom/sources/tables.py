@@ -25,6 +25,7 @@ from revloom.sources.scratch import cached
 Partition = date | int
 
 _STORED_IN = "_stored_in"
+_FEW_PARTITIONS = 3
 
 
 class Layout(Enum):
@@ -32,6 +33,9 @@ class Layout(Enum):
 
     # Tasks are sized by the data: a heavy day is split over many, and light days share one.
     BALANCED = auto()
+    # The rows come from a shuffle that has sized the tasks. They are balanced only if they are for more
+    # than a few partitions, which spares the daily run a second shuffle.
+    SHUFFLED = auto()
     # A partition holds a few aggregated rows whatever the size of the input.
     SUMMARY = auto()
     # The rows were brought together earlier, before they were multiplied.
@@ -111,7 +115,7 @@ class Table:
         """Swap in the partitions that ``rows`` fill, empty the rest of ``scope``, return the former."""
         stored = set(self.partitions()).intersection(scope)
         observation = Observation()
-        observed = self._arranged(rows).observe(observation, F.collect_set(self.partition_by).alias("filled"))
+        observed = self._arranged(rows, scope).observe(observation, F.collect_set(self.partition_by).alias("filled"))
         self._write(observed, "overwrite", "dynamic")
         filled = set(observation.get["filled"])
         for value in stored - filled:
@@ -162,10 +166,12 @@ class Table:
         casts = (f"cast({field.name} as {field.dataType.simpleString()}) as {field.name}" for field in self.schema)
         return rows.selectExpr(*casts, *others)
 
-    def _arranged(self, rows: DataFrame) -> DataFrame:
+    def _arranged(self, rows: DataFrame, scope: Collection[Partition] = ()) -> DataFrame:
         rows = self._typed(rows)
         if self.partition_by is None or self.layout is Layout.AS_GIVEN:
             return rows
+        if self.layout is Layout.SHUFFLED and 0 < len(scope) <= _FEW_PARTITIONS:
+            return rows
         if self.layout is Layout.SUMMARY:
             return rows.repartition(self.spark.sparkContext.defaultParallelism, F.xxhash64(self.partition_by))
         return rows.hint("rebalance", self.partition_by)

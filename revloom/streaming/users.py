@@ -1,4 +1,8 @@
-"""Exact daily counts of active and new users, from events in any order."""
+"""Exact daily counts of active and new users, from events in any order.
+
+No event is too late, so nothing that was seen may ever be forgotten. That memory is kept in two
+silver tables and not as stream state, which would grow on the executors without end.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,8 +13,9 @@ from revloom.models.users import active_days, users_first_event
 from revloom.period import DateWindow
 from revloom.plans.catalog import USERS_FIRST_EVENT
 from revloom.plans.warehouse import Warehouse
+from revloom.session import together
 from revloom.sources.scratch import cached
-from revloom.sources.tables import Layout, Table
+from revloom.sources.tables import Layout, Table, distinct_values
 from revloom.streaming.runner import for_each_batch
 
 
@@ -20,28 +25,29 @@ def daily_users(warehouse: Warehouse) -> Table:
 
 
 def update_daily_users(raw: DataFrame, warehouse: Warehouse, window: DateWindow) -> DataStreamWriter:
-    """Keep ``daily_users`` current. No event is too late, so the state holds the window's user days."""
-
-    def store(new_days: DataFrame, batch_id: int) -> None:
-        store_user_days(new_days, batch_id, warehouse)
+    """Keep ``daily_users`` current."""
+    events = clean_events(raw, window).select("user_id", "event_date")
+    return for_each_batch(events, warehouse, "daily_users", lambda batch, _: store_activity(batch, warehouse))
 
-    return for_each_batch(active_days(clean_events(raw, window)), warehouse, "daily_users", store)
 
+def store_activity(events: DataFrame, warehouse: Warehouse) -> None:
+    """Add a batch's unseen user days, lower first days, and count the days anew from what is stored.
 
-def store_user_days(new_days: DataFrame, batch_id: int, warehouse: Warehouse) -> None:
-    """Store one batch of user days that were not seen before, and total the daily counts anew.
-
-    A replay overwrites its batch's increments and lowers no first day further. New users are
-    recounted from the first days, so a late event moves its user to the earlier day.
+    A replay finds nothing to add or lower. A late event moves its user from one day's new users to
+    an earlier day's.
     """
-    columns = "event_date date, users bigint, batch_id bigint"
-    increments = warehouse.table("silver", "live_activity", columns, "batch_id")
+    activity = warehouse.table("silver", "live_activity", "user_id string, event_date date", "event_date")
     first_days = warehouse.table("silver", "live_first_event", USERS_FIRST_EVENT.columns, "first_event_date")
-    with cached(new_days):
-        added = new_days.groupBy("event_date").agg(F.count("*").alias("users"), F.lit(batch_id).alias("batch_id"))
-        increments.replace_partitions(added, [batch_id])
-        first_days.upsert_better(users_first_event(new_days), ["user_id"], ["first_event_date"])
-
-    active = increments.read().groupBy("event_date").agg(F.sum("users").alias("active_users"))
+    with cached(active_days(events)) as days:
+        touched = distinct_values(days, "event_date")
+        together(
+            warehouse.spark,
+            lambda: activity.append(days.join(activity.read(touched), days.columns, "left_anti")),
+            lambda: first_days.upsert_better(users_first_event(days), ["user_id"], ["first_event_date"]),
+        )
+
+    counts = daily_users(warehouse)
+    recounted = activity.read(touched).groupBy("event_date").agg(F.count("*").alias("active_users"))
+    active = recounted.union(counts.read(set(counts.partitions()) - touched).select(*recounted.columns))
     new = first_days.read().groupBy(F.col("first_event_date").alias("event_date")).agg(F.count("*").alias("new_users"))
-    daily_users(warehouse).replace_partitions(active.join(new, "event_date", "left").fillna(0))
+    counts.replace_partitions(active.join(new, "event_date", "left").fillna(0))
