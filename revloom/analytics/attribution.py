@@ -114,7 +114,9 @@ def path_steps(events: DataFrame) -> DataFrame:
     )
 
     def step(source: Column, target: Column, converts: Column, steps: Column) -> Column:
-        return F.struct(source.alias("source"), target.alias("target"), converts.alias("converts"), steps.alias("steps"))
+        return F.struct(
+            source.alias("source"), target.alias("target"), converts.alias("converts"), steps.alias("steps")
+        )
 
     channel, no = F.col("channel"), F.lit(False)
     moves = F.array(

@@ -130,7 +130,8 @@ def user_sessions(events: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
         F.count("*").alias("events"),
         F.count_if(is_purchase()).alias("purchases"),
     )
-    idle = F.unix_micros("entry.o_ts") - F.unix_micros(F.lag("last_ts").over(Window.partitionBy("user_id").orderBy("slot")))
+    last_seen = F.lag("last_ts").over(Window.partitionBy("user_id").orderBy("slot"))
+    idle = F.unix_micros("entry.o_ts") - F.unix_micros(last_seen)
     numbered = slots.withColumn("opens", F.coalesce(idle > gap, F.lit(True))).withColumn(
         "session", F.count_if("opens").over(so_far("slot", "user_id"))
     )

@@ -10,7 +10,6 @@ from revloom.models.currency import convert, euro_rates, is_euro_rate, is_purcha
 from revloom.models.revenue import gross_amount, net_amount
 from revloom.models.users import user_calendars, with_signup_channel
 from revloom.operators.calendar import side_by_side, so_far
-from revloom.operators.dedupe import keep_least
 from revloom.operators.joins import salted_join
 from revloom.period import DateWindow
 from revloom.sources.scratch import materialize, materialize_counting

@@ -25,7 +25,8 @@ def activity_sketches(events: DataFrame, signup_events: DataFrame) -> DataFrame:
     Ids are hashed first, because the sketch would skip the empty one.
     """
     days = with_signup_channel(active_days(events), signup_events)
-    return days.groupBy("event_date", "channel").agg(F.hll_sketch_agg(F.xxhash64("user_id"), HLL_PRECISION).alias("users"))
+    sketch = F.hll_sketch_agg(F.xxhash64("user_id"), HLL_PRECISION)
+    return days.groupBy("event_date", "channel").agg(sketch.alias("users"))
 
 
 def trailing_active_users(sketches: DataFrame, window: DateWindow, spans: Sequence[int] = TRAILING_SPANS) -> DataFrame:

@@ -155,7 +155,10 @@ def trial_conversion(subscriptions: DataFrame) -> DataFrame:
     """
     status = F.col("status")
     trials = keep_least(subscriptions.where(status == "trialing"), SUBSCRIPTION_KEY, ["created_at"]).select(
-        *SUBSCRIPTION_KEY, "plan_id", week_start("event_date").alias("trial_week"), F.col("created_at").alias("begun_at")
+        *SUBSCRIPTION_KEY,
+        "plan_id",
+        week_start("event_date").alias("trial_week"),
+        F.col("created_at").alias("begun_at"),
     )
     records = subscriptions.where(status.isin("trialing", "active", "canceled"))
     decides = (status != "trialing") & (F.col("created_at") > F.col("begun_at"))
@@ -181,7 +184,8 @@ def survival(subscriptions: DataFrame, window: DateWindow) -> DataFrame:
 
     One that is still running on the last day is at risk up to its age then, without having ended.
     """
-    started = current_records(subscriptions).where(window.covers("start_date") & (F.col("end_date") >= F.col("start_date")))
+    in_order = F.col("end_date") >= F.col("start_date")
+    started = current_records(subscriptions).where(window.covers("start_date") & in_order)
     duration = F.datediff(F.least("end_date", F.lit(window.last)), "start_date").alias("duration")
     durations = started.groupBy("plan_id", duration).agg(
         F.count("*").alias("lasting"), F.count_if(F.col("end_date") <= window.last).alias("ended")
@@ -193,7 +197,10 @@ def survival(subscriptions: DataFrame, window: DateWindow) -> DataFrame:
         {"at_risk": F.sum("lasting").over(longer), "from_age": F.lag("duration", default=-1).over(by_duration) + 1}
     )
     ages = steps.withColumn("age_days", F.explode(F.sequence("from_age", "duration"))).select(
-        "plan_id", "age_days", "at_risk", F.when(F.col("age_days") == F.col("duration"), F.col("ended")).otherwise(0).alias("ended")
+        "plan_id",
+        "age_days",
+        "at_risk",
+        F.when(F.col("age_days") == F.col("duration"), F.col("ended")).otherwise(0).alias("ended"),
     )
     surviving = 1 - F.col("ended") / F.col("at_risk")
     return ages.withColumn("survival", F.product(surviving).over(so_far("age_days", "plan_id")))

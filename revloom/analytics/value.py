@@ -30,7 +30,9 @@ def _value_by_age(members: DataFrame, amounts: DataFrame, window: DateWindow) ->
     cohort = ["event_date", "channel"]
     revenue = daily_user_revenue(amounts).withColumnRenamed("event_date", "paid_on")
     age = F.greatest(F.datediff("paid_on", "event_date"), F.lit(0))
-    payments = members.join(revenue, "user_id").select(*cohort, age.alias("age_days"), F.lit(0).alias("users"), "revenue")
+    payments = members.join(revenue, "user_id").select(
+        *cohort, age.alias("age_days"), F.lit(0).alias("users"), "revenue"
+    )
     arrivals = members.select(*cohort, F.lit(0).alias("age_days"), F.lit(1).alias("users"), F.lit(0).alias("revenue"))
     steps = (
         payments.unionByName(arrivals)

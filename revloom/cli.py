@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 from importlib import import_module
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from revloom import queries
@@ -96,7 +97,8 @@ def _build(spark: SparkSession, options: argparse.Namespace) -> int:
 def _test(spark: SparkSession, options: argparse.Namespace) -> int:
     warehouse = Warehouse(spark, options.warehouse)
     tables = Tables(spark, _sources(spark, options), _run(options), warehouse, stored=catalog.MODELS)
-    outcomes = suite.run_tests(tables, options.select)
+    declared = suite.DATA_TESTS + (suite.RECONCILIATIONS if options.reconcile else ())
+    outcomes = suite.run_tests(tables, options.select, declared)
     suite.outcome_table(spark, outcomes).show(len(outcomes), truncate=False)
     return int(not suite.all_passed(outcomes))
 
@@ -120,7 +122,15 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> int:
     query = all_queries()[options.name]
     if options.start and not _takes(query, "run"):
         raise ValueError(f"{options.name} runs over windows of its own, so it takes no --start")
-    rows = query(spark, options.data, **({"run": _run(options)} if options.start else {}))
+    return _deliver(query(spark, options.data, **({"run": _run(options)} if options.start else {})), options)
+
+
+def _sql(spark: SparkSession, options: argparse.Namespace) -> int:
+    Warehouse(spark, options.warehouse).create_views()
+    return _deliver(spark.sql(options.statement), options)
+
+
+def _deliver(rows: DataFrame, options: argparse.Namespace) -> int:
     if options.save:
         rows.write.parquet(options.save)
     else:
@@ -167,6 +177,7 @@ def _parser() -> argparse.ArgumentParser:
     extent.add_argument("--only-stale", action="store_true", help="begin at the first day that new loads change")
 
     testing = command("test", _test, "run the data tests over stored tables, and exit with 1 if any fails")
+    testing.add_argument("--reconcile", action="store_true", help="also recompute lifetime value and week 0")
 
     refreshing = command("refresh", _refresh, "bring a live table up to date with the Parquet files in a folder")
     refreshing.add_argument("table", choices=LIVE_TABLES)
@@ -175,10 +186,14 @@ def _parser() -> argparse.ArgumentParser:
     querying = command("query", _query, "show or save the result of a ready-made job or report")
     querying.add_argument("name", choices=sorted(all_queries()), metavar="NAME", help="one of: %(choices)s")
     querying.add_argument("data", help="a built warehouse, or a folder of input tables")
-    querying.add_argument("--save", metavar="PATH", help="write the result to this new Parquet folder")
     _add_run_options(querying, required=False)
 
-    for each in (loading, ingesting, building, testing, refreshing):
+    selecting = command("sql", _sql, "show or save the result of Spark SQL over the built models")
+    selecting.add_argument("statement")
+
+    for each in (querying, selecting):
+        each.add_argument("--save", metavar="PATH", help="write the result to this new Parquet folder")
+    for each in (loading, ingesting, building, testing, refreshing, selecting):
         each.add_argument("--warehouse", required=True, metavar="FOLDER", help="where the tables are stored")
     for each in (building, testing, refreshing):
         each.add_argument("--bronze", metavar="FOLDER", help="read <source>.parquet here, not the warehouse's bronze")
@@ -197,6 +212,6 @@ def main(arguments: Sequence[str] | None = None) -> int:
     spark = local_session(options.local) if options.local else submitted_session()
     try:
         return options.action(spark, options)
-    except (FileNotFoundError, ValueError) as error:
+    except (AnalysisException, FileNotFoundError, ValueError) as error:
         log.error("%s", error)
         return 2

@@ -36,7 +36,10 @@ def forecast_daily_revenue(amounts: DataFrame, window: DateWindow) -> DataFrame:
 
     week_before = F.lag("revenue", 7).over(Window.partitionBy("currency").orderBy("event_date"))
     outcomes = days.select(
-        "currency", "event_date", F.col("revenue").alias("actual_revenue"), or_zero(week_before).alias("baseline_revenue")
+        "currency",
+        "event_date",
+        F.col("revenue").alias("actual_revenue"),
+        or_zero(week_before).alias("baseline_revenue"),
     )
     return outcomes.join(project(days.where(F.col("event_date") <= cutoff), cutoff), ["currency", "event_date"])
 
@@ -63,7 +66,8 @@ def project(history: DataFrame, cutoff: date) -> DataFrame:
         F.coalesce(F.regr_slope("level", "day"), F.lit(0.0)).alias("slope"),
     )
 
-    ahead = trends.withColumn("event_date", each_day(F.lit(cutoff + timedelta(1)), F.lit(cutoff + timedelta(HORIZON_DAYS))))
+    next_week = each_day(F.lit(cutoff + timedelta(1)), F.lit(cutoff + timedelta(HORIZON_DAYS)))
+    ahead = trends.withColumn("event_date", next_week)
     trend = F.col("latest") + DAMPING * F.col("slope") * F.datediff("event_date", F.lit(cutoff))
     return (
         ahead.select("*", weekday)
@@ -77,5 +81,6 @@ def _weekday_pattern(history: DataFrame) -> DataFrame:
     totals = history.groupBy("event_date").agg(F.sum("revenue").alias("revenue"))
     week_around = Window.orderBy("event_date").rowsBetween(-3, 3)
     usual = F.when(F.count("*").over(week_around) == 7, F.avg("revenue").over(week_around))
-    ratios = totals.select(F.weekday("event_date").alias("weekday"), F.try_divide("revenue", F.when(usual > 0, usual)).alias("ratio"))
+    excess = F.try_divide("revenue", F.when(usual > 0, usual))
+    ratios = totals.select(F.weekday("event_date").alias("weekday"), excess.alias("ratio"))
     return ratios.groupBy("weekday").agg(F.median(F.col("ratio").cast("double")).alias("factor"))

@@ -3,6 +3,8 @@
 The inputs have one row per day and channel, so every fit here is a Spark aggregate over few rows.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -57,8 +59,10 @@ def response_curves(cac: DataFrame) -> DataFrame:
         F.collect_list(F.struct("event_date", "spend")).over(recent).alias("recent"),
     ).withColumn("carryover", F.explode(F.lit(list(CARRYOVERS))))
 
-    def weighted(value) -> Column:
-        weight = lambda day: F.pow("carryover", F.datediff("event_date", day["event_date"]))
+    def weight(day: Column) -> Column:
+        return F.pow("carryover", F.datediff("event_date", day["event_date"]))
+
+    def weighted(value: Callable[[Column], Column | float]) -> Column:
         return F.aggregate("recent", F.lit(0.0), lambda so_far, day: so_far + weight(day) * value(day))
 
     pressed = days.withColumn("pressure", weighted(lambda day: day["spend"]) / weighted(lambda day: 1.0))
@@ -109,10 +113,11 @@ def divide_budget(curves: DataFrame) -> DataFrame:
     size = F.col("current_spend") * SPEND_STEP
     start = F.col("current_spend") * LEAST_SPEND + F.col("step") * size
     gain = F.col("lift") * (F.pow(start + size, "elasticity") - F.pow(start, "elasticity")) * F.col("value_per_user")
+    spent_now = F.col("step") < round((1 - LEAST_SPEND) / SPEND_STEP)
     steps = (
         curves.where(movable & (F.col("current_spend") > 0))
         .withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(step_count - 1))))
-        .select("channel", "step", size.alias("size"), (gain / size).alias("gain"), (start - F.col("current_spend") < -size / 2).alias("spent_now"))
+        .select("channel", "step", size.alias("size"), (gain / size).alias("gain"), spent_now.alias("spent_now"))
     )
 
     best_first = Window.orderBy(F.desc("gain"), "step", "channel")
@@ -126,7 +131,8 @@ def divide_budget(curves: DataFrame) -> DataFrame:
 
 def plan_channel_budget(cac: DataFrame, events: DataFrame, amounts: DataFrame) -> DataFrame:
     """Each paid channel's response curve, with its daily spend, users and value now and as proposed."""
-    curves = response_curves(cac).join(value_per_user(events, amounts), "channel", "left").fillna(0.0, ["value_per_user"])
+    values = value_per_user(events, amounts)
+    curves = response_curves(cac).join(values, "channel", "left").fillna(0.0, ["value_per_user"])
     plan = divide_budget(materialize(curves, "response-curves"))
     outcomes = []
     for state in ("current", "proposed"):

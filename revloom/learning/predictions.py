@@ -22,6 +22,9 @@ from revloom.sources.scratch import materialize
 LAST_EARLY_DAY = 6
 LAST_LATER_DAY = 27
 
+# The past statuses of a running subscription that bear on whether it will be canceled.
+TELLING_STATUSES = ("trialing", "past_due", "canceled")
+
 
 def _activity_through(events: DataFrame, cutoff: date) -> DataFrame:
     known = events.where(F.col("event_date") <= cutoff)
@@ -49,13 +52,16 @@ def predict_user_ltv(events: DataFrame, amounts: DataFrame, last_day: date) -> D
     """
     members = signups(events).where(F.col("signup_date") <= last_day - timedelta(LAST_LATER_DAY))
     members = members.select("user_id", "signup_date", F.date_add("signup_date", LAST_EARLY_DAY).alias("as_of"))
-    age = F.datediff("event_date", "signup_date")
+
+    def revenue_between(first: int, last: int) -> Column:
+        return total_or_zero(F.when(F.datediff("event_date", "signup_date").between(first, last), F.col("revenue")))
+
     revenue = (
         members.join(daily_user_revenue(amounts), "user_id", "left")
         .groupBy("user_id")
         .agg(
-            total_or_zero(F.when(age.between(0, LAST_EARLY_DAY), F.col("revenue"))).alias("early_revenue"),
-            total_or_zero(F.when(age.between(LAST_EARLY_DAY + 1, LAST_LATER_DAY), F.col("revenue"))).alias("later_revenue"),
+            revenue_between(0, LAST_EARLY_DAY).alias("early_revenue"),
+            revenue_between(LAST_EARLY_DAY + 1, LAST_LATER_DAY).alias("later_revenue"),
         )
         .withColumn("early_spend", F.log1p(F.greatest("early_revenue", F.lit(0))))
     )
@@ -97,10 +103,11 @@ def predict_subscription_cancel(subscriptions: DataFrame, events: DataFrame, cut
     )
     history = known.groupBy(*key).agg(
         F.log(F.count("*")).alias("records"),
-        *(F.log1p(F.count_if(F.col("status") == status)).alias(f"was_{status}") for status in ("trialing", "past_due", "canceled")),
+        *(F.log1p(F.count_if(F.col("status") == status)).alias(f"was_{status}") for status in TELLING_STATUSES),
     )
     cancellations = subscriptions.where((F.col("event_date") > cutoff) & (F.col("status") == "canceled"))
-    running = terms.join(history, key).join(cancellations.select(*key, F.lit(1).alias("canceled")).distinct(), key, "left")
+    canceled = cancellations.select(*key, F.lit(1).alias("canceled")).distinct()
+    running = terms.join(history, key).join(canceled, key, "left")
 
     activity = materialize(_activity_through(events, cutoff).withColumn("has_events", F.lit(1.0)), "activity")
     examples = materialize(salted_join(running, activity, ["user_id"], "left").fillna(0), "cancel-examples")

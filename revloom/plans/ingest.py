@@ -24,6 +24,8 @@ def open_delivery(spark: SparkSession, source: str, path: str) -> DataFrame:
 
     Files with a record per line are read line by line, so that a large one is shared by many tasks.
     """
+    if source not in PARSERS:
+        raise ValueError(f"unknown source {source!r}; choose from {list(PARSERS)}")
     if source == "raw_events":
         return read_lines(spark, path)
     if source != "raw_subscriptions":

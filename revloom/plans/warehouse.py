@@ -55,6 +55,12 @@ class Warehouse:
             raise FileNotFoundError(f"{name} has not been loaded into {self.root}")
         return sound(self.bronze(name).read()).drop("file_name")
 
+    def create_views(self) -> None:
+        """Let the session's SQL read every built model under its name."""
+        for name in MODELS:
+            if self.model(name).exists():
+                self.model(name).read().createOrReplaceTempView(name)
+
 
 class Tables:
     """The sources and models that one run reads, by name.

@@ -155,7 +155,8 @@ def with_rejection(raw: DataFrame, window: DateWindow) -> DataFrame:
         .when(F.col("_instant").isNull(), "bad_time")
         .when(~window.covers_instant("_instant"), "outside_window")
     )
-    return raw.withColumn("_instant", once(parse_instant("event_time"))).select(*raw.columns, rejection.alias("rejection"))
+    timed = raw.withColumn("_instant", once(parse_instant("event_time")))
+    return timed.select(*raw.columns, rejection.alias("rejection"))
 
 
 def faulty_events(raw: DataFrame, window: DateWindow) -> DataFrame:

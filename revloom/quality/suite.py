@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revloom.models.acquisition import cac_matches_spend
+from revloom.models.retention import deciding_days, open_cohorts
 from revloom.models.staging import SUBSCRIPTION_RECORD_KEY, stage_currency_rates
+from revloom.period import DateWindow
 from revloom.plans.warehouse import Tables
-from revloom.quality import checks
+from revloom.quality import checks, reconcile
 from revloom.sources.literals import small_table
 
 log = logging.getLogger(__name__)
@@ -58,6 +60,19 @@ def _wrong_cac(tables: Tables) -> DataFrame:
     return checks.broken_rows(tables["cac_by_channel"], cac_matches_spend())
 
 
+def drifted_ltv(published: Tables, current: Tables) -> DataFrame:
+    """Users whose ``published`` value on the window's last day is off from all their ``current`` amounts."""
+    last_day = DateWindow.of(published.run.window.last, 0)
+    amounts = current.whole("amounts_to_euros").where(F.col("event_date") <= last_day.last)
+    return reconcile.ltv_mismatches(published.during("ltv_per_user", last_day), amounts)
+
+
+def week0(tables: Tables) -> DataFrame:
+    """The cohorts that the window can change, each beside a recount of its week 0."""
+    cohort_days = deciding_days(open_cohorts(tables.run.window))
+    return reconcile.week0_recount(tables["weekly_cohort_retention"], tables.during("stage_events", cohort_days))
+
+
 DATA_TESTS = (
     *_not_null("stage_events", "event_id", "user_id"),
     _unique("stage_events", "event_id"),
@@ -75,15 +90,21 @@ DATA_TESTS = (
     _unique("ltv_per_user", "user_id", "event_date"),
 )
 
+# These recompute a model from all its history, so they are run on request and not with every build.
+RECONCILIATIONS = (
+    DataTest("ltv_per_user", "reconciliation", "ltv", lambda tables: drifted_ltv(tables, tables)),
+    DataTest("weekly_cohort_retention", "reconciliation", "week_0", lambda tables: week0(tables).where("failed")),
+)
+
 TESTED_MODELS = tuple(dict.fromkeys(test.model for test in DATA_TESTS))
 
 
-def run_tests(tables: Tables, models: Collection[str] = TESTED_MODELS) -> list[Outcome]:
+def run_tests(tables: Tables, models: Collection[str], declared: Sequence[DataTest] = DATA_TESTS) -> list[Outcome]:
     """Count the failures of the models' tests in the run's window, and log the tests that fail.
 
     All the tests run as one Spark query, which returns one count for each.
     """
-    tests = [test for test in DATA_TESTS if test.model in models]
+    tests = [test for test in declared if test.model in models]
     if not tests:
         return []
     offenders = (test.offenders(tables).select(F.lit(number).alias("test")) for number, test in enumerate(tests))

@@ -32,12 +32,16 @@ def _as_it_was(window: DateWindow) -> Run:
     return replace(DEFAULT_RUN, window=window, loaded_before=window.end)
 
 
-def build_all_layers(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN, output: str | None = None) -> DataFrame:
+def build_all_layers(
+    spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN, output: str | None = None
+) -> DataFrame:
     """Build and test all fifteen models, and report each one's stored rows and control total."""
     return published_totals(build(read_bronze(spark, data_dir), Warehouse.at(spark, output), run).tables)
 
 
-def build_from_files(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN, output: str | None = None) -> DataFrame:
+def build_from_files(
+    spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN, output: str | None = None
+) -> DataFrame:
     """Go from delivered JSON and CSV files through bronze and silver to gold, and report daily figures."""
     warehouse = Warehouse.at(spark, output)
     deliveries = {source: read_input(spark, data_dir, files) for source, files in DELIVERIES.items()}
@@ -96,7 +100,8 @@ def absorb_late_loads(
     bronze, warehouse = read_bronze(spark, data_dir, catalog.sources_of(models)), Warehouse.at(spark, output)
     for day in map(as_date, run_days):
         history = DateWindow(run.window.first, min(day - timedelta(1), run.window.last))
-        absorb_new_loads(bronze, warehouse, replace(run, window=history, loaded_before=midnight(day)), models, test=False)
+        that_morning = replace(run, window=history, loaded_before=midnight(day))
+        absorb_new_loads(bronze, warehouse, that_morning, models, test=False)
 
     rebuilt = load_log(warehouse).read().withColumn("event_date", each_day(F.col("first_day"), F.col("last_day")))
     latest = rebuilt.groupBy("event_date").agg(utc_date(F.max("loaded_before")).alias("last_built_on"))

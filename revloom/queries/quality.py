@@ -4,10 +4,9 @@ import logging
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from revloom.models.staging import stage_currency_rates
-from revloom.period import DateWindow, Run
+from revloom.period import Run
 from revloom.plans import catalog
 from revloom.plans.build import build
 from revloom.plans.warehouse import Tables, Warehouse
@@ -35,18 +34,15 @@ def run_data_tests(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN, m
 
 def check_ltv_matches_source(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Users whose lifetime value, as published when the window ended, is off now that late rows are in."""
-    last_day = DateWindow.of(run.window.last, 0)
-    published = Tables.open(spark, data_dir, replace(run, loaded_before=run.window.end)).during("ltv_per_user", last_day)
-    amounts = Tables.open(spark, data_dir, run).whole("amounts_to_euros").where(F.col("event_date") <= last_day.last)
-    mismatches = materialize(reconcile.ltv_mismatches(published, amounts), "ltv-mismatches")
+    published = Tables.open(spark, data_dir, replace(run, loaded_before=run.window.end))
+    mismatches = materialize(suite.drifted_ltv(published, Tables.open(spark, data_dir, run)), "ltv-mismatches")
     reconcile.verdict("ltv_matches_source", mismatches)
     return mismatches
 
 
 def check_week0_retention(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Every cohort's week 0 retention beside an independent recount from the events."""
-    tables = Tables.open(spark, data_dir, run)
-    cohorts = materialize(reconcile.week0_recount(tables["weekly_cohort_retention"], tables["stage_events"]), "week-0")
+    cohorts = materialize(suite.week0(Tables.open(spark, data_dir, run)), "week-0")
     reconcile.verdict("week0_retention", cohorts.where("failed"))
     return cohorts
 

@@ -1,12 +1,13 @@
 """A stored Parquet table, and the ways in which a run may change it.
 
 Tables are plain partitioned folders that any Parquet reader can open. Every change goes through
-Spark's own writer, which commits nothing until all tasks have succeeded, and every change but
-``append`` may be repeated with the same outcome. A table has one writer at a time.
+Spark's own writer, which adds no file until all tasks have succeeded, and every change but ``append``
+may be repeated with the same outcome. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -96,7 +97,7 @@ class Table:
         return reader.parquet(*paths).select(*self.schema.names)
 
     def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table. They must not be derived from it."""
+        """Make ``rows`` the whole table. It is cleared first, so they must not be derived from it."""
         self._write(self._arranged(rows), "overwrite", "static")
 
     def append(self, rows: DataFrame) -> None:
@@ -180,4 +181,6 @@ class Table:
         partitioning = [self.partition_by] if self.partition_by else []
         if self.cluster_by:
             rows = rows.sortWithinPartitions(*partitioning, self.cluster_by)
-        rows.write.mode(mode).option("partitionOverwriteMode", overwrite).partitionBy(partitioning).parquet(self.path)
+        # Under an attempt number of its own, a write does not commit what a killed one left behind.
+        options = {"partitionOverwriteMode": overwrite, "mapreduce.job.application.attempt.id": secrets.randbits(31)}
+        rows.write.mode(mode).options(**options).partitionBy(partitioning).parquet(self.path)

@@ -17,7 +17,7 @@ from revloom.sources.bronze import SCHEMAS
 START = datetime(2026, 1, 1, tzinfo=UTC)
 
 # One account holds about a third of the rows. The last two ids sort differently as UTF-16.
-USERS = ["shared"] * 20 + [f"u{number}" for number in range(32)] + ["", " u1", "U1", "é", None, "￮", "😀"]
+USERS = ["shared"] * 20 + [f"u{number}" for number in range(32)] + ["", " u1", "U1", "é", None, "\uffee", "😀"]
 CHANNELS = [None] * 5 + ["Search", "Search", " Search ", "search", "Social", "video", "", " ", "unknown", "Search\t"]
 TYPES = ["signup"] * 2 + ["purchase"] * 5 + ["refund"] * 3 + ["login"] * 4 + [None, "", "Purchase", "signup "]
 CURRENCIES = ["EUR", "EUR", "USD", "USD", "GBP", " usd ", "eur", "", " ", None, "XXX", "USD\t"]
@@ -97,7 +97,9 @@ class Draw(random.Random):
         return records
 
     def spend(self, count: int) -> list[dict]:
-        return [{"spend_date": self.day(), "channel": self.choice(CHANNELS), "spend": self.number()} for _ in range(count)]
+        return [
+            {"spend_date": self.day(), "channel": self.choice(CHANNELS), "spend": self.number()} for _ in range(count)
+        ]
 
     def rates(self, count: int) -> list[dict]:
         return [
@@ -115,8 +117,11 @@ class Draw(random.Random):
             cells = [self.choice(["{}", '"{}"']).format(value or "") for value in row.values()]
             return ",".join(self.choices([cells, cells[1:], [*cells, "more"], []], [20, 1, 1, 1])[0])
 
-        texts = (self.choice(["\n", "\r\n"]).join(["﻿" + header, *map(line, rows), ""]) for rows in files)
-        return [{"file_id": 9 - number, "file_name": f"{number}.csv", "file_text": text} for number, text in enumerate(texts)]
+        texts = (self.choice(["\n", "\r\n"]).join(["\ufeff" + header, *map(line, rows), ""]) for rows in files)
+        return [
+            {"file_id": 9 - number, "file_name": f"{number}.csv", "file_text": text}
+            for number, text in enumerate(texts)
+        ]
 
 
 def tables(seed: int) -> dict[str, list[dict]]:

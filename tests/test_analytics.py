@@ -44,7 +44,8 @@ def test_a_user_counts_as_active_for_seven_and_28_days(spark):
 
 def test_the_funnel_takes_the_lower_of_two_middle_waits(spark):
     signups = [event(user, "signup", at(2)) for user in "abc"]
-    purchases = [event(user, "purchase", at(2, hours)) for user, hours in [("a", 1), ("a", 1), ("b", 2), ("b", 3), ("c", -1)]]
+    waits = [("a", 1), ("a", 1), ("b", 2), ("b", 3), ("c", -1)]
+    purchases = [event(user, "purchase", at(2, hours)) for user, hours in waits]
     funnel = engagement.signup_to_purchase_funnel(staged_events(spark, *signups, *purchases))
     assert rows_of(funnel) == [("unknown", 3, 2, 1, 2 / 3, 3600)]
 
@@ -133,7 +134,8 @@ def test_every_kind_of_movement_and_what_it_does_to_retention(spark):
         (day(7), 0, 0, 8, 0, 0, 0, 8),
     ]
     retained = subscriptions.revenue_retention(records, calendar)
-    assert [row[1:] for row in rows_of(retained, "date_day", "paying_customers", "net_retention", "gross_retention")] == [
+    days = rows_of(retained, "date_day", "paying_customers", "net_retention", "gross_retention")
+    assert [row[1:] for row in days] == [
         (1, 1.0, 1.0),
         (1, 1.5, 1.0),
         (1, 0.6, 0.6),
@@ -149,13 +151,21 @@ def test_the_first_decision_after_a_trial_counts(spark):
         "is lost": ["trialing", "canceled", "active"],
         "is undecided": ["active", "trialing", "trialing"],
     }
-    records = (record(name, "a", n, status=status) for name, history in histories.items() for n, status in enumerate(history, 5))
-    assert rows_of(subscriptions.trial_conversion(staged_records(spark, *records))) == [(day(5), "basic", 3, 1, 1, 1, 0.5, 2.0)]
+    records = (
+        record(name, "a", number, status=status)
+        for name, history in histories.items()
+        for number, status in enumerate(history, 5)
+    )
+    trials = subscriptions.trial_conversion(staged_records(spark, *records))
+    assert rows_of(trials) == [(day(5), "basic", 3, 1, 1, 1, 0.5, 2.0)]
 
 
 def test_subscriptions_overlap_if_they_share_one_day(spark):
     spans = {"first": (1, 5), "touching": (5, 9), "inside": (7, 7), "apart": (10, 12)}
-    records = (record(name, "a", 1, start_date=str(day(first)), end_date=str(day(last))) for name, (first, last) in spans.items())
+    records = (
+        record(name, "a", 1, start_date=str(day(first)), end_date=str(day(last)))
+        for name, (first, last) in spans.items()
+    )
     overlaps = subscriptions.overlaps(staged_records(spark, *records, record("free", "a", 1, price="0")))
     assert rows_of(overlaps, "subscription_id", "overlap_count", "first_shared_day") == [
         ("first", 1, day(5)),

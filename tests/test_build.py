@@ -32,7 +32,9 @@ def bronze(spark):
     return {
         "raw_events": source(spark, "raw_events", *EVENTS),
         "raw_subscriptions": source(spark, "raw_subscriptions", record("s", "a", 2), record("s", "a", 5)),
-        "marketing_spend": source(spark, "marketing_spend", ("2026-01-01", "Search", "3"), ("2026-01-03", "Email", "8")),
+        "marketing_spend": source(
+            spark, "marketing_spend", ("2026-01-01", "Search", "3"), ("2026-01-03", "Email", "8")
+        ),
         "currency_rates": source(spark, "currency_rates", ("2026-01-02", "USD", "EUR", "0.9")),
     }
 
@@ -57,7 +59,8 @@ def test_a_failed_test_is_reported_and_stops_nothing(built):
     _, report = built
     assert report.built == list(catalog.MODELS)
     assert len(report.tests) == 22
-    assert [outcome[:4] for outcome in report.tests if not outcome.passed] == [("stage_events", "unique", "event_id", 1)]
+    failed = [outcome[:4] for outcome in report.tests if not outcome.passed]
+    assert failed == [("stage_events", "unique", "event_id", 1)]
     assert not report.passed
 
 
@@ -110,7 +113,8 @@ def test_a_stopped_build_goes_on_where_it_was(bronze, warehouse, built):
 def test_a_full_refresh_leaves_nothing_of_withdrawn_rows(spark, bronze, warehouse):
     build(bronze, warehouse, RUN, VALUE_MODELS, test=False)
     remaining = bronze | {"raw_events": source(spark, "raw_events", EVENTS[4])}
-    build(remaining, warehouse, replace(RUN, window=DateWindow(day(4), day(5))), VALUE_MODELS, full_refresh=True, test=False)
+    shorter = replace(RUN, window=DateWindow(day(4), day(5)))
+    build(remaining, warehouse, shorter, VALUE_MODELS, full_refresh=True, test=False)
     stored = contents(warehouse, VALUE_MODELS)
     assert stored["users_first_event"] == [("a", day(5))]
     assert stored["daily_active_users"] == [("a", day(5), day(5), 1)]
@@ -123,5 +127,9 @@ def test_runs_reach_back_as_far_as_new_loads_do(bronze, warehouse, built):
         return absorb_new_loads(bronze, warehouse, run, VALUE_MODELS, test=False)
 
     assert [run_on(number) is not None for number in (5, 7, 8, 10)] == [True, True, False, True]
-    assert rows_of(load_log(warehouse).read()) == [(at(5), day(1), day(4)), (at(7), day(5), day(6)), (at(10), day(3), day(6))]
+    assert rows_of(load_log(warehouse).read()) == [
+        (at(5), day(1), day(4)),
+        (at(7), day(5), day(6)),
+        (at(10), day(3), day(6)),
+    ]
     assert contents(warehouse, VALUE_MODELS) == contents(built[0], VALUE_MODELS)

@@ -1,6 +1,7 @@
 """The command line, from files on disk to gold tables and reports. The files are made up for the tests."""
 
 import json
+import shlex
 
 import pytest
 
@@ -9,7 +10,13 @@ from revloom.plans.warehouse import Warehouse
 from tests.rows import day, event, rows_of, source
 
 EVENTS = [
-    {"event_id": "1", "user_id": "a", "event_type": "signup", "acquisition_channel": "Search", "timestamp": "2026-01-01"},
+    {
+        "event_id": "1",
+        "user_id": "a",
+        "event_type": "signup",
+        "acquisition_channel": "Search",
+        "timestamp": "2026-01-01",
+    },
     {"event_id": "2", "user_id": "a", "event_type": "purchase", "amount": 100, "tax": 20, "timestamp": "2026-01-01"},
     {"event_id": "2", "user_id": "a", "event_type": "login", "timestamp": "2026-01-03"},
 ]
@@ -18,7 +25,7 @@ FILES = {
     "raw_events": ("events.ndjson", "\n".join([*map(json.dumps, EVENTS), "{broken"])),
     "raw_subscriptions": ("subscriptions.json", json.dumps(SUBSCRIPTIONS, indent=1)),
     "marketing_spend": ("spend.csv", "date,channel,spend\n2026-01-01,Search,8\n"),
-    "currency_rates": ("rates.csv", "﻿date,from_currency,to_currency,rate\r\n2026-01-01,USD,EUR,0.5\r\n"),
+    "currency_rates": ("rates.csv", "\ufeffdate,from_currency,to_currency,rate\r\n2026-01-01,USD,EUR,0.5\r\n"),
 }
 
 
@@ -27,7 +34,7 @@ def revloom(spark):
     """Run a command line in the tests' session, and return its exit status."""
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(cli, "submitted_session", lambda: spark)
-        yield lambda line: cli.main(line.split())
+        yield lambda line: cli.main(shlex.split(line))
 
 
 @pytest.fixture(scope="module")
@@ -41,7 +48,10 @@ def built(spark, revloom, tmp_path_factory) -> Warehouse:
 
 
 def test_files_become_gold_tables(built):
-    assert rows_of(built.model("ltv_cac_ratio").read()) == [(day(1), "Search", 40, 8, 5), (day(2), "Search", 40, None, None)]
+    assert rows_of(built.model("ltv_cac_ratio").read()) == [
+        (day(1), "Search", 40, 8, 5),
+        (day(2), "Search", 40, None, None),
+    ]
     assert rows_of(built.model("mrr_daily").read(), "date_day", "subscription_id") == [(day(2), "s")]
 
 
@@ -53,6 +63,16 @@ def test_the_exit_status_tells_whether_data_tests_passed(revloom, built):
     assert revloom(f"build {place} --interval 2 --strict") == 1
 
 
+def test_lifetime_value_and_retention_reconcile(revloom, built, capsys):
+    assert revloom(f"test --warehouse {built.root} --start 20260102 --interval 0 --reconcile") == 0
+    assert capsys.readouterr().out.count("reconciliation") == 2
+
+
+def test_models_can_be_read_with_sql(revloom, built, capsys):
+    assert revloom(f"sql 'select sum(ltv) from ltv_per_user' --warehouse {built.root}") == 0
+    assert "80.00" in capsys.readouterr().out
+
+
 def test_a_report_is_saved(spark, revloom, built, tmp_path):
     assert revloom(f"query daily_kpi_summary {built.root} --start 20260101 --save {tmp_path}/report") == 0
     report = spark.read.parquet(f"{tmp_path}/report")
@@ -60,7 +80,8 @@ def test_a_report_is_saved(spark, revloom, built, tmp_path):
 
 
 def test_a_live_table_is_refreshed(spark, revloom, built, tmp_path, capsys):
-    source(spark, "raw_events", event("b", "purchase", 1, amount="24.68", currency="USD")).write.parquet(f"{tmp_path}/new")
+    purchase = event("b", "purchase", 1, amount="24.68", currency="USD")
+    source(spark, "raw_events", purchase).write.parquet(f"{tmp_path}/new")
     assert revloom(f"refresh daily_revenue {tmp_path}/new --warehouse {built.root} --start 20260101") == 0
     assert "12.34" in capsys.readouterr().out
 

@@ -66,7 +66,8 @@ def test_heavy_users_are_all_found_and_light_ones_never(spark, data):
 
 
 def test_heavy_users_are_found_among_more_users_than_are_tracked(spark):
-    user = "case when id % 3 = 0 then 'shared' when id % 180 = 1 then 'heavy' when id % 450 = 2 then 'light' else string(id) end"
+    user = """case when id % 3 = 0 then 'shared' when id % 180 = 1 then 'heavy' when id % 450 = 2 then 'light'
+        else string(id) end"""
     events = spark.range(360_000).selectExpr("date'2026-01-01' as event_date", f"{user} as user_id")
     found = dict(rows_of(sketches.heavy_users(events), "user_id", "estimated_events"))
     assert found == pytest.approx({"shared": 120_000, "heavy": 2_000}, abs=900)
@@ -89,7 +90,8 @@ def test_removal_effects_equal_those_of_solving_a_chain_per_channel(spark, data)
 
     def chance(without=None):
         states = [state for state in steps if state != without]
-        moves = np.array([[steps[state][to] / steps[state].total() for to in (*states, conversion)] for state in states])
+        counts = np.array([[steps[state][to] for to in (*states, conversion)] for state in states])
+        moves = counts / np.array([[steps[state].total()] for state in states])
         return np.linalg.solve(np.eye(len(states)) - moves[:, :-1], moves[:, -1])[states.index(start)]
 
     effects = {channel: 1 - chance(channel) / chance() for channel in sorted(touches)}

@@ -98,7 +98,8 @@ def test_a_groups_own_outcomes_never_change_its_scores(spark):
 def test_activity_after_the_cutoff_is_no_feature(spark, inputs):
     events = Tables.open(spark, inputs["sf0.001"], DEFAULT_RUN)["stage_events"]
     busier = events.union(events.where(F.col("event_date") > day(27)).withColumn("event_date", F.lit(day(28))))
-    plain, changed = (dict(rows_of(predictions.predict_user_churn(rows, day(27)), "user_id", "churn_score")) for rows in (events, busier))
+    scored = (predictions.predict_user_churn(rows, day(27)) for rows in (events, busier))
+    plain, changed = (dict(rows_of(users, "user_id", "churn_score")) for users in scored)
     assert changed == pytest.approx(plain, abs=1e-6)
 
 
@@ -123,7 +124,8 @@ def test_a_planted_response_curve_is_recovered(spark):
     spend = [draw.uniform(100, 5000) for _ in range(41)]
     pressure = pd.Series(spend).ewm(alpha=1 - 0.4).mean()
     days = [(day(n + 1), "Search", round(50 + 40 * pressure[n] ** 0.6), spend[n]) for n in range(41)]
-    cac = small_table(spark, [*days, (day(1), "Rare", None, 9.0)], "event_date date, channel string, new_user_count bigint, spend double")
+    columns = "event_date date, channel string, new_user_count bigint, spend double"
+    cac = small_table(spark, [*days, (day(1), "Rare", None, 9.0)], columns)
     rare, search = rows_of(marketing.response_curves(cac), "channel", "lift", "carryover", "elasticity")
     assert rare[1] == 0
     assert search[1:] == pytest.approx((40, 0.4, 0.6), rel=0.01)

@@ -78,7 +78,7 @@ def test_repeated_spend_is_restated_and_never_added(spark):
 
 def test_a_missing_rate_gives_null_unless_the_last_known_one_is_wanted(spark):
     events = staged_events(spark, *(event("a", "purchase", n, amount="10", currency="USD") for n in (1, 2, 4)))
-    rates = [("2026-01-02", "USD", "EUR", "0.8"), ("2026-01-02", "USD", "EUR", "0.9"), ("2026-01-04", "USD", "GBP", "2")]
+    rates = [("2026-01-02", "USD", "EUR", rate) for rate in ("0.8", "0.9")] + [("2026-01-04", "USD", "GBP", "2")]
     assert rows_of(euro_amounts(events, *rates), "event_date", "amount_in_euros") == [
         (day(1), None),
         (day(2), 9.0),
@@ -179,7 +179,7 @@ def test_lifetime_value_is_carried_forward_from_its_opening(spark):
 
 
 def test_value_over_cost_is_null_without_a_cost(spark):
-    values = spark.sql("values ('paid', -0.25), ('paid', 0.20), ('free', 1.00), ('organic', 1.00)").toDF("channel", "ltv")
+    values = spark.sql("values ('paid', -0.25), ('paid', 0.20), ('free', 1.00), ('organic', 1.00) t(channel, ltv)")
     costs = spark.sql("values ('paid', 2.0000), ('free', 0.0000), ('unused', 1.0000)").toDF("channel", "cac")
     dated = (rows.selectExpr("*", "date'2026-01-01' as event_date") for rows in (values, costs))
     assert rows_of(acquisition.ltv_cac_ratio(*dated), "channel", "ltv_cac_ratio") == [

@@ -18,11 +18,13 @@ from revloom.sources.literals import small_table
 from tests.rows import day, rows_of
 
 KEYS = ["hot"] * 4 + ["a", "b", "c", "", None]
+TEXTS = [None, "B", "a", "\uffee", "😀"]
 
 
-@given(st.lists(st.tuples(st.sampled_from(KEYS), st.sampled_from([None, "B", "a", "￮", "😀"]), st.integers(0, 3)), min_size=20))
+@given(st.lists(st.tuples(st.sampled_from(KEYS), st.sampled_from(TEXTS), st.integers(0, 3)), min_size=20))
 def test_the_least_row_is_kept_with_nulls_last_and_text_by_code_point(spark, rows):
-    kept = keep_least(small_table(spark, rows, "key string, text string, number int"), ["key"], ["text", -F.col("number")])
+    table = small_table(spark, rows, "key string, text string, number int")
+    kept = keep_least(table, ["key"], ["text", -F.col("number")])
     worst_first = sorted(rows, key=lambda row: (row[1] is None, row[1], -row[2]), reverse=True)
     assert set(rows_of(kept)) == set({row[0]: row for row in worst_first}.values())
 
@@ -68,7 +70,8 @@ def test_a_scan_in_slices_equals_one_window(spark, slice_width):
 
 @given(st.lists(st.one_of(st.integers(-3, 3), st.integers(-(10**15), 10**15)), min_size=20))
 def test_value_ranks_are_positions_in_sorted_order(spark, values):
-    ranked = ordered.value_ranks(small_table(spark, [(value,) for value in [*values, None]], "value bigint"), [], "value")
+    table = small_table(spark, [(value,) for value in [*values, None]], "value bigint")
+    ranked = ordered.value_ranks(table, [], "value")
     assert rows_of(ranked, "value", "first_position", "last_position", "row_count") == [
         (value, sum(other < value for other in values) + 1, sum(other <= value for other in values), len(values))
         for value in sorted(set(values))
@@ -78,7 +81,12 @@ def test_value_ranks_are_positions_in_sorted_order(spark, values):
 def test_rows_are_carried_forward_until_the_next(spark):
     steps = small_table(spark, [(None, day(n)) for n in (1, 2, 5, 9)] + [("late", day(6))], "key string, since date")
     days = carry_forward(steps, ["key"], "since", DateWindow(day(4), day(6)), "day")
-    assert rows_of(days) == [("late", day(6), day(6)), (None, day(2), day(4)), (None, day(5), day(5)), (None, day(5), day(6))]
+    assert rows_of(days) == [
+        ("late", day(6), day(6)),
+        (None, day(2), day(4)),
+        (None, day(5), day(5)),
+        (None, day(5), day(6)),
+    ]
 
 
 def test_roots_equal_those_found_by_walking(spark):

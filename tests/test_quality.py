@@ -67,11 +67,16 @@ def test_a_wrong_week_0_fails_its_recount(spark):
 
 
 def test_lost_net_revenue_shows_as_unexplained(spark):
-    events = staged_events(spark, event("a", "purchase", 1, amount="10"), event("a", "purchase", 2, amount="6", tax="1"))
+    untaxed, taxed = event("a", "purchase", 1, amount="10"), event("a", "purchase", 2, amount="6", tax="1")
+    events = staged_events(spark, untaxed, taxed)
     amounts, window = euro_amounts(events), DateWindow(day(1), day(3))
     net = revenue.daily_revenue_net(amounts).where(F.col("event_date") != day(2))
     days = reconcile.net_revenue_against_ltv(net, ltv.ltv_per_user(amounts, events, window), amounts, window)
-    assert rows_of(days, "event_date", "untaxed_amount", "unexplained") == [(day(1), 10, 0), (day(2), 0, 5), (day(3), 0, 0)]
+    assert rows_of(days, "event_date", "untaxed_amount", "unexplained") == [
+        (day(1), 10, 0),
+        (day(2), 0, 5),
+        (day(3), 0, 0),
+    ]
 
 
 def test_a_faulty_event_is_given_its_first_fault(spark):

@@ -75,7 +75,8 @@ def test_the_first_arrival_wins_and_late_rows_are_set_aside(deliver, deliver_wit
 def test_a_late_event_moves_a_new_user_to_an_earlier_day(deliver, deliver_with_crash):
     assert rows_of(deliver(refresh.daily_users, event("a", "login", 30), event("a", None, 30))) == [(day(30), 1, 1)]
     late = [event("a", "login", 2, loaded_at=at(50)), event("a", "login", 30)]
-    assert rows_of(deliver_with_crash("live_first_event", refresh.daily_users, *late)) == [(day(2), 1, 1), (day(30), 1, 0)]
+    days = deliver_with_crash("live_first_event", refresh.daily_users, *late)
+    assert rows_of(days) == [(day(2), 1, 1), (day(30), 1, 0)]
 
 
 def test_revenue_jobs_share_a_feed_and_count_nothing_twice(spark, deliver, deliver_with_crash):
@@ -85,10 +86,12 @@ def test_revenue_jobs_share_a_feed_and_count_nothing_twice(spark, deliver, deliv
     assert rows_of(deliver(refresh.daily_revenue, purchase, rates=rates)) == [(day(2), 1, 0, 20, 18)]
     assert rows_of(deliver(refresh.user_ltv, rates=rates)) == [("a", "unknown", 18, 1, 0, at(2, 12))]
 
-    later = [purchase, event("a", "refund", at(2, 20), amount="3"), event("a", "signup", 3, acquisition_channel="Email")]
+    signup = event("a", "signup", 3, acquisition_channel="Email")
+    later = [purchase, event("a", "refund", at(2, 20), amount="3"), signup]
     buyers = deliver_with_crash("live_user_ltv", refresh.user_ltv, *later, rates=rates)
     assert rows_of(buyers) == [("a", "Email", 15, 1, 1, at(2, 20))]
-    assert rows_of(deliver_with_crash("live_daily_revenue", refresh.daily_revenue, rates=rates)) == [(day(2), 1, 1, 20, 15)]
+    days = deliver_with_crash("live_daily_revenue", refresh.daily_revenue, rates=rates)
+    assert rows_of(days) == [(day(2), 1, 1, 20, 15)]
 
 
 def test_a_refund_is_matched_when_its_purchase_arrives(deliver, deliver_with_crash):
@@ -114,5 +117,6 @@ def test_a_newer_record_empties_its_old_group_and_an_older_one_changes_nothing(d
     assert rows_of(first) == [("basic", "active", "EUR", 1, 10)]
     newer = record("s", "a", 9, status="canceled", price=None)
     expected = [("basic", "canceled", "EUR", 1, 0)]
-    assert rows_of(deliver_with_crash("current_subscriptions", refresh.current_mrr, newer, name="raw_subscriptions")) == expected
+    totals = deliver_with_crash("current_subscriptions", refresh.current_mrr, newer, name="raw_subscriptions")
+    assert rows_of(totals) == expected
     assert rows_of(deliver(refresh.current_mrr, record("s", "a", 7), name="raw_subscriptions")) == expected

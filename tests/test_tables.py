@@ -79,6 +79,14 @@ def test_a_failed_merge_leaves_the_table_as_it_was(table):
     assert rows_of(table.read()) == before
 
 
+def test_files_that_a_killed_append_left_are_never_committed(table, frame):
+    rows = frame(("e", 5, 5))
+    finished_task = f"{table.path}/_temporary/0/task_202601010000000000_0001_m_000000"
+    rows.write.partitionBy("event_date").parquet(finished_task)
+    table.append(rows)
+    assert rows_of(table.read([day(5)])) == [("e", 5, day(5))]
+
+
 def test_working_tables_lie_in_the_shared_folder(spark, frame):
     stored, count = scratch.materialize_counting(frame(("a", 1, 1), ("b", 2, 2)), "things")
     assert count == 2
