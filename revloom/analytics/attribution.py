@@ -1,21 +1,21 @@
 """Crediting purchases to the marketing channels that touched the buyer."""
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revloom.functions.dates import HOUR
-from revloom.functions.money import total_or_zero
+from revloom.functions.money import ratio, total_or_zero
 from revloom.models.currency import is_purchase
 from revloom.models.staging import UNKNOWN_CHANNEL
+from revloom.operators.markov import expected_visits
 from revloom.operators.ordered import Measure, following, previous, running_least, running_sum, scan, time_slice
-from revloom.sources.literals import small_table
-from revloom.sources.scratch import materialize
+from revloom.sources.scratch import materialize, materialize_measuring
 
 LOOKBACK = 168 * HOUR
+BUSY_CHANNELS = 300
 
-# The chain is solved as a dense matrix with a row per channel, which takes 200 MB at this size.
-MAX_CHANNELS = 5_000
+# The states of a path. A channel's state is its name after a prefix, so no name is taken for another state.
+_START, _CONVERSION, _LOSS, _CHANNEL = "start", "conversion", "loss", "channel "
 
 # The order of the things that happen at one instant of a user's timeline.
 _LOOKBACK_OPENS, _TOUCH, _PURCHASE = range(3)
@@ -99,66 +99,64 @@ def revenue_attribution(events: DataFrame, amounts: DataFrame, lookback: int = L
 
 
 def path_steps(events: DataFrame) -> DataFrame:
-    """The ``steps`` from one channel to the next on users' paths to their first purchase.
+    """The ``steps`` from a ``source`` state to a ``target`` on users' paths to their first purchase.
 
-    A null ``source`` is the start of a path. A null ``target`` is its end, a purchase if ``converts``.
+    A path leads from the start over the channels that touched the user to conversion, or to loss.
     """
     first_purchases = events.where(is_purchase()).groupBy("user_id").agg(F.min("o_ts").alias("o_ts"))
     is_conversion = F.col("step") == _PURCHASE
+    state = F.when(is_conversion, _CONVERSION).otherwise(F.concat(F.lit(_CHANNEL), "channel"))
     timeline = _along_timeline(
         touches(events),
         first_purchases.withColumn("step", F.lit(_PURCHASE)),
         bought=running_sum(is_conversion.cast("int")),
         before=previous("channel"),
-        after=following(F.struct("channel", is_conversion.alias("converts"))),
+        after=following(state),
     )
 
-    def step(source: Column, target: Column, converts: Column, steps: Column) -> Column:
-        return F.struct(
-            source.alias("source"), target.alias("target"), converts.alias("converts"), steps.alias("steps")
-        )
+    def step(source: Column, target: Column, steps: Column) -> Column:
+        return F.struct(source.alias("source"), target.alias("target"), steps.cast("long").alias("steps"))
 
-    channel, no = F.col("channel"), F.lit(False)
     moves = F.array(
-        step(F.lit(None).cast("string"), channel, no, F.col("before").isNull().cast("long")),
-        step(channel, channel, no, F.col("touches") - 1),
-        step(channel, F.col("after.channel"), F.coalesce("after.converts", no), F.lit(1).cast("long")),
+        step(F.lit(_START), state, F.col("before").isNull()),
+        step(state, state, F.col("touches") - 1),
+        step(state, F.coalesce("after", F.lit(_LOSS)), F.lit(1)),
     )
     return (
         timeline.where(F.col("bought") == 0)
         .select(F.inline(moves))
         .where(F.col("steps") > 0)
-        .groupBy("source", "target", "converts")
+        .groupBy("source", "target")
         .agg(F.sum("steps").alias("steps"))
     )
 
 
-def markov_attribution(events: DataFrame) -> DataFrame:
+def markov_attribution(events: DataFrame, busy_channels: int = BUSY_CHANNELS) -> DataFrame:
     """Per channel, the share of first purchases that a Markov chain of the paths loses without it.
 
-    Spark reduces all paths to counts of steps between channels. The conversions lost with a channel
-    are those that pass through it, so a single inverse of that small matrix serves every channel.
+    The conversions lost with a channel are those that pass through it, so the chain is solved once
+    and not once per channel. The paths that ever reach a channel are its touches over the visits that
+    each of them makes to it. ``busy_channels`` only decides how the work is divided.
     """
-    steps = materialize(path_steps(events), "steps")
-    names = steps.select("source").distinct().dropna().limit(MAX_CHANNELS + 1).collect()
-    if len(names) > MAX_CHANNELS:
-        raise ValueError(f"more than {MAX_CHANNELS} channels: map them to a cleaner list first")
-    channels = sorted(row.source for row in names)
-    state = {name: number for number, name in enumerate([None, *channels])}
-
-    moving, converting, leaving = np.zeros((len(state), len(state))), np.zeros(len(state)), np.zeros(len(state), int)
-    for source, target, converts, count in steps.toLocalIterator():
-        leaving[state[source]] += count
-        if target is not None:
-            moving[state[source], state[target]] += count
-        elif converts:
-            converting[state[source]] += count
-
-    effects = shares = [None] * len(channels)
-    if converting.any():
-        visits = np.linalg.inv(np.eye(len(state)) - moving / leaving[:, None])
-        conversion = visits @ (converting / leaving)
-        lost = (visits[0] / visits.diagonal() * conversion / conversion[0])[1:]
-        effects, shares = lost.tolist(), (lost / lost.sum()).tolist()
-    rows = list(zip(channels, leaving[1:].tolist(), effects, shares))
-    return small_table(events.sparkSession, rows, "channel string, touches bigint, removal_effect double, share double")
+    source, target = F.col("source"), F.col("target")
+    conversions = F.sum(F.when(target == _CONVERSION, F.col("steps")))
+    steps, counted = materialize_measuring(path_steps(events), "steps", conversions=conversions)
+    leaving = materialize(steps.groupBy("source").agg(F.sum("steps").alias("touches")), "states")
+    channels = leaving.where(source != _START)
+    busiest = channels.orderBy(F.desc("touches"), "source").limit(busy_channels).collect()
+    moves = steps.where(target != _LOSS).join(leaving, "source")
+    visits = expected_visits(
+        moves.select("source", "target", (F.col("steps") / F.col("touches")).alias("weight")),
+        [_START, _CONVERSION, *(channel.source for channel in busiest)],
+        _CONVERSION,
+    )
+
+    lost = F.col("touches") / F.col("own_visits") * F.col("goal_visits") / F.lit(counted["conversions"]).cast("long")
+    effects, summed = materialize_measuring(
+        channels.join(visits, source == F.col("state")).select(
+            F.substr(source, F.lit(len(_CHANNEL) + 1)).alias("channel"), "touches", lost.alias("removal_effect")
+        ),
+        "effects",
+        total=F.sum("removal_effect"),
+    )
+    return effects.withColumn("share", ratio("removal_effect", F.lit(summed["total"])))

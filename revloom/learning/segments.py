@@ -11,7 +11,7 @@ from revloom.learning.crossfit import as_vector
 from revloom.models.ltv import final_ltv
 from revloom.models.users import active_days
 from revloom.session import in_parallel
-from revloom.sources.scratch import cached, materialize_measuring
+from revloom.sources.scratch import materialize, materialize_measuring
 
 SEGMENTS = 5
 SEEDS = (1, 2, 3)
@@ -44,13 +44,13 @@ def segment_users(events: DataFrame, amounts: DataFrame, last_day: date, segment
 
 def _centres(users: DataFrame, point: list[Column], segments: int) -> list[list[float]]:
     weighted = users.groupBy(*(axis.alias(trait) for axis, trait in zip(point, _TRAITS))).count()
-    with cached(weighted.select(as_vector(_TRAITS), "count")) as points:
+    points = materialize(weighted, "points").select(as_vector(_TRAITS), "count")
 
-        def fit(seed: int) -> KMeansModel:
-            # Unlike the default solver, this one copes with fewer distinct points than segments.
-            return KMeans(k=segments, seed=seed, weightCol="count", tol=1e-2, solver="row").fit(points)
+    def fit(seed: int) -> KMeansModel:
+        # Unlike the default solver, this one copes with fewer distinct points than segments.
+        return KMeans(k=segments, seed=seed, weightCol="count", tol=1e-2, solver="row").fit(points)
 
-        best = min(in_parallel(users.sparkSession, fit, SEEDS), key=lambda model: model.summary.trainingCost)
+    best = min(in_parallel(users.sparkSession, fit, SEEDS), key=lambda model: model.summary.trainingCost)
     return sorted((centre.tolist() for centre in best.clusterCenters()), key=lambda centre: centre[::-1])
 
 

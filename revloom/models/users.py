@@ -15,6 +15,11 @@ def active_days(events: DataFrame) -> DataFrame:
     return events.select("user_id", "event_date").distinct()
 
 
+def daily_digest(events: DataFrame) -> DataFrame:
+    """Events cut down to all that ``user_calendars`` needs: per user and day, one signup and one other."""
+    return events.select("user_id", "event_date", F.when(is_signup(), "signup").alias("event_type")).distinct()
+
+
 def user_calendars(events: DataFrame) -> DataFrame:
     """Each user's ``active_days`` and ``signup_days``, arrays of at most one entry per calendar day."""
     days = events.groupBy("user_id", "event_date").agg(F.max(is_signup()).alias("signed_up"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass, field
 from datetime import UTC, date, datetime, time, timedelta
 
@@ -44,6 +45,11 @@ class DateWindow:
     def between(cls, first: Day, last: Day) -> DateWindow:
         return cls(as_date(first), as_date(last))
 
+    @classmethod
+    def spanning(cls, windows: Collection[DateWindow]) -> DateWindow:
+        """The shortest window that holds all the given ones."""
+        return cls(min(window.first for window in windows), max(window.last for window in windows))
+
     @property
     def length(self) -> int:
         return (self.last - self.first).days + 1

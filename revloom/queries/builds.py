@@ -23,10 +23,6 @@ from revloom.sources.scratch import materialize
 TEN_DAY_WINDOWS = tuple(DateWindow.of(start, 10) for start in ("2026-01-01", "2026-01-11", "2026-01-21", "2026-01-31"))
 
 
-def _span(windows: Sequence[DateWindow]) -> DateWindow:
-    return DateWindow(min(window.first for window in windows), max(window.last for window in windows))
-
-
 def _as_it_was(window: DateWindow) -> Run:
     """The run made when a window's last day ended, which saw nothing that was loaded later."""
     return replace(DEFAULT_RUN, window=window, loaded_before=window.end)
@@ -59,7 +55,7 @@ def incremental_window_runs(
     for window in windows:
         build(bronze, warehouse, _as_it_was(window), models, test=False)
     figures = ("staged_events", "active_users", "new_users", "gross_revenue", "net_revenue")
-    return daily_figures(warehouse, _span(windows), *figures)
+    return daily_figures(warehouse, DateWindow.spanning(windows), *figures)
 
 
 def backfill_late_events(
@@ -76,7 +72,7 @@ def backfill_late_events(
 
     def figures_after(run: Run, suffix: str) -> DataFrame:
         build(bronze, warehouse, run, models, test=False)
-        days = daily_figures(warehouse, _span([first_build, backfill]), *figures)
+        days = daily_figures(warehouse, DateWindow.spanning([first_build, backfill]), *figures)
         return days.withColumnsRenamed({name: f"{name}_{suffix}" for name in figures})
 
     before = materialize(figures_after(_as_it_was(first_build), "before"), "before-backfill")
@@ -118,7 +114,7 @@ def ltv_incremental_merge(
     """Extend lifetime value from its own stored history, window by window, with one window run twice."""
     inputs = catalog.select("amounts_to_euros", upstream=True)
     bronze, warehouse = read_bronze(spark, data_dir, catalog.sources_of(inputs)), Warehouse.at(spark, output)
-    build(bronze, warehouse, replace(DEFAULT_RUN, window=_span(windows)), inputs, test=False)
+    build(bronze, warehouse, replace(DEFAULT_RUN, window=DateWindow.spanning(windows)), inputs, test=False)
     for window in windows:
         build(bronze, warehouse, replace(DEFAULT_RUN, window=window), catalog.select("ltv_per_user"), test=False)
     return warehouse.model("ltv_per_user").read()

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revloom.models import staging
+from revloom.models.users import daily_digest
 from revloom.period import DateWindow, Run, midnight
 from revloom.plans import merges
 from revloom.plans.warehouse import Tables, Warehouse
@@ -94,10 +95,11 @@ def retention_incremental_merge(
 ) -> DataFrame:
     """The cohort retention table after each of a series of runs, and which cohorts each run rewrote."""
     warehouse = Warehouse.at(spark, output)
+    events = Tables.open(spark, data_dir, Run(DateWindow.spanning(windows)))["stage_events"]
+    days = materialize(daily_digest(events), "user-days")
     states = []
     for number, window in enumerate(windows, start=1):
-        seen = Tables.open(spark, data_dir, Run(DateWindow(windows[0].first, window.last)))["stage_events"]
-        rewritten = merges.merge_retention(warehouse, seen, window)
+        rewritten = merges.merge_retention(warehouse, days.where(F.col("event_date") <= window.last), window)
         stored = warehouse.model("weekly_cohort_retention").read()
         state = stored.select(
             F.lit(number).alias("run_number"), "*", F.col("cohort_week").isin(sorted(rewritten)).alias("rewritten")

@@ -4,6 +4,7 @@ The parsers take DataFrames, batch or streaming, and keep the columns they do no
 cannot be read never fails them: it gives one row with ``is_corrupt`` true and null fields.
 """
 
+import secrets
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -21,7 +22,7 @@ from revloom.sources.bronze import (
 _EVENT_FEED_NAMES = {"event_time": "timestamp"}
 
 _CORRUPT = "_corrupt_record"
-_END = "_end_of_text"
+_END = f"_end_{secrets.token_hex(8)}"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -30,6 +31,7 @@ _STRICT_JSON = {
 _CSV = {"escape": '"', "columnNameOfCorruptRecord": _CORRUPT}
 
 _NOT_BLANK = r"(?U)\S"
+_CSV_FIELD = r'(?:"(?:[^"]++|"")*+")?+[^,]*+'
 _JSON_ARRAY = r"\A\s*\["
 _JSON_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
 
@@ -74,8 +76,8 @@ def _json_records(
     """One row per object in the JSON text; ``fields`` maps output columns to top-level names.
 
     ``from_json`` stops after the first value and ignores what follows it. The text is therefore
-    parsed inside an envelope that closes with an end mark, which only a single whole value leaves
-    in its place.
+    parsed inside an envelope that closes with an end mark that no sender can guess. Only a single
+    whole value leaves that mark in its place.
     """
     text = _with_numbers_quoted(F.col(column), fields.values())
     is_array = may_be_array & F.col(column).rlike(_JSON_ARRAY)
@@ -111,13 +113,16 @@ def _with_numbers_quoted(text: Column, names) -> Column:
 
 
 def _csv_records(files: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """One row per non-empty line after the header, which takes any byte order mark with it."""
+    """One row per non-empty line after the header, which takes any byte order mark with it.
+
+    A line's fields are counted before it is parsed, since thousands of them would fail the parser.
+    """
     kept = [name for name in files.columns if name != "file_text"]
     lines = files.select(*kept, F.posexplode(F.split("file_text", r"\r?\n")).alias("_number", "_line"))
-    schema = text_columns((*fields, _CORRUPT))
-    records = lines.where((F.col("_number") > 0) & (F.col("_line") != "")).select(
-        *kept, F.from_csv("_line", schema, _CSV).alias("_record")
-    )
+    line = F.col("_line")
+    complete = line.rlike(rf"\A{','.join([_CSV_FIELD] * len(fields))}\z")
+    record = F.from_csv(F.when(complete, line), text_columns((*fields, _CORRUPT)), _CSV)
+    records = lines.where((F.col("_number") > 0) & (line != "")).select(*kept, record.alias("_record"))
     readable = F.col("_record").isNotNull() & F.col("_record")[_CORRUPT].isNull()
     return records.select(
         *kept,

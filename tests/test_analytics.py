@@ -66,6 +66,11 @@ def test_touches_count_from_exactly_a_week_before_a_purchase(spark):
     ]
 
 
+def test_channels_have_no_removal_effect_where_nobody_buys(spark):
+    events = staged_events(spark, *(event("a", "login", n, acquisition_channel="start") for n in (1, 2)))
+    assert rows_of(attribution.markov_attribution(events)) == [("start", 2, None, None)]
+
+
 def test_a_refund_prefers_its_own_users_purchase(spark):
     refunds = [("b", 9, "p"), ("b", 2, "p"), ("c", 9, "p"), ("d", 9, "gone"), ("e", 9, "")]
     events = staged_events(

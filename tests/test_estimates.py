@@ -7,8 +7,9 @@ from itertools import pairwise
 import numpy as np
 import pytest
 
-from revloom.analytics import sketches
-from revloom.queries import engagement, revenue, value
+from revloom.analytics import attribution, sketches
+from revloom.plans.warehouse import Tables
+from revloom.queries import DEFAULT_RUN, engagement, value
 from revloom.queries.statements import SQL_FOLDER, Statements
 from tests.comparing import run_sql
 from tests.rows import rows_of
@@ -73,7 +74,8 @@ def test_heavy_users_are_found_among_more_users_than_are_tracked(spark):
     assert found == pytest.approx({"shared": 120_000, "heavy": 2_000}, abs=900)
 
 
-def test_removal_effects_equal_those_of_solving_a_chain_per_channel(spark, data):
+@pytest.mark.parametrize("busy_channels", [attribution.BUSY_CHANNELS, 2])
+def test_removal_effects_equal_those_of_solving_a_chain_per_channel(spark, data, busy_channels):
     paths = f"""
         with events as ({SQL["stage_events"]}),
             bought as (select user_id, min(o_ts) as at from events where event_type = 'purchase' group by all)
@@ -95,7 +97,8 @@ def test_removal_effects_equal_those_of_solving_a_chain_per_channel(spark, data)
         return np.linalg.solve(np.eye(len(states)) - moves[:, :-1], moves[:, -1])[states.index(start)]
 
     effects = {channel: 1 - chance(channel) / chance() for channel in sorted(touches)}
-    assert rows_of(revenue.markov_channel_attribution(spark, data)) == [
+    events = Tables.open(spark, data, DEFAULT_RUN)["stage_events"]
+    assert rows_of(attribution.markov_attribution(events, busy_channels)) == [
         (channel, touches[channel], pytest.approx(effect), pytest.approx(effect / sum(effects.values())))
         for channel, effect in effects.items()
     ]

@@ -93,13 +93,13 @@ def test_subscription_files_are_documents_or_lines(spark):
 
 def test_csv_fields_are_unquoted_and_otherwise_untouched(spark):
     lines = ["\ufeffdate,channel,spend", 'a,"Search, ""brand""", 5 ', "", 'b,,""', "c,back\\slash,null", "#d,x,1"]
-    delivered = files(spark, spend_csv="\r\n".join([*lines, "too,few", "far,too,many,", " "]))
+    delivered = files(spark, spend_csv="\r\n".join([*lines, "too,few", "too,many,of,", "," * 30_000, " "]))
     assert rows_of(records.parse_spend_files(delivered).drop("file_name")) == [
         ("#d", "x", "1", False),
         ("a", 'Search, "brand"', " 5 ", False),
         ("b", None, None, False),
         ("c", "back\\slash", "null", False),
-        *[(None, None, None, True)] * 3,
+        *[(None, None, None, True)] * 4,
     ]
 
 
