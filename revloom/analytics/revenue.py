@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revloom.functions.dates import week_start
-from revloom.functions.money import TOTAL, in_euros, ratio, to_cents, total, total_or_zero
+from revloom.functions.money import HOME_CURRENCY, TOTAL, in_euros, ratio, to_cents, total, total_or_zero
 from revloom.models.acquisition import daily_spend
-from revloom.models.currency import convert, euro_rates, is_euro_rate, is_purchase, is_refund, moves_money
+from revloom.models.currency import convert, cross_rates, euro_rates, is_euro_rate, is_purchase, is_refund, moves_money
 from revloom.models.revenue import gross_amount, net_amount
 from revloom.models.users import user_calendars, with_signup_channel
 from revloom.operators.calendar import side_by_side, so_far
@@ -101,6 +101,23 @@ def restate_revenue(amounts: DataFrame, delivered_rates: DataFrame) -> DataFrame
     )
 
 
+def revenue_without_rate(amounts: DataFrame, rates: DataFrame) -> DataFrame:
+    """Per day and currency that lacks a rate to euros, the revenue that the models are missing for it.
+
+    It is valued at a cross rate, and is null where there is none either.
+    """
+    unrated = amounts.where(F.col("rate").isNull() & (F.col("currency") != HOME_CURRENCY))
+    return (
+        convert(unrated.drop("rate"), cross_rates(rates))
+        .groupBy("event_date", "currency", "via", F.col("rate").alias("cross_rate"))
+        .agg(
+            F.count("*").alias("events"),
+            total(gross_amount()).alias("gross_revenue"),
+            total(net_amount()).alias("net_revenue"),
+        )
+    )
+
+
 def match_refunds(events: DataFrame, rates: DataFrame) -> DataFrame:
     """Every refund with the purchase it names, and an ``outcome`` that says whether the two fit.
 

@@ -7,8 +7,9 @@ never multiplies rows. The joins carry no hint: Spark broadcasts the rates when
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from revloom.functions.money import HOME_CURRENCY, in_euros
+from revloom.functions.money import HOME_CURRENCY, RATE, in_euros
 from revloom.operators.calendar import carry_forward
+from revloom.operators.dedupe import keep_least
 from revloom.period import DateWindow
 
 
@@ -38,6 +39,24 @@ def euro_rates(rates: DataFrame) -> DataFrame:
     )
 
 
+def cross_rates(rates: DataFrame) -> DataFrame:
+    """A ``rate`` to euros per ``currency`` and ``event_date`` by way of another currency, ``via``.
+
+    Both legs are rates of that same day. Where several currencies could serve, the least one does.
+    """
+    first_legs = rates.groupBy(
+        F.col("from_currency").alias("currency"),
+        F.col("to_currency").alias("via"),
+        F.col("rate_date").alias("event_date"),
+    ).agg(F.max("rate").alias("to_via"))
+    second_legs = euro_rates(rates).withColumnRenamed("currency", "via").where(F.col("via") != HOME_CURRENCY)
+    product = (F.col("to_via").try_cast(RATE) * F.col("rate").try_cast(RATE)).try_cast(RATE)
+    routes = first_legs.join(second_legs, ["via", "event_date"]).select(
+        "currency", "event_date", "via", product.cast("double").alias("rate")
+    )
+    return keep_least(routes.dropna(), ["currency", "event_date"], ["via"])
+
+
 def last_known_rates(rates: DataFrame, window: DateWindow) -> DataFrame:
     """For each foreign currency and day of the window, the latest ``rate`` and its ``rate_date``."""
     quotes = euro_rates(rates).where(F.col("currency") != HOME_CURRENCY).withColumnRenamed("event_date", "rate_date")

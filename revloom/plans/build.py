@@ -93,11 +93,11 @@ def build(
 
 
 def published_totals(tables: Tables, models: Sequence[Model] = ALL_MODELS) -> DataFrame:
-    """For each model its layer, its stored ``row_count`` and the total of its control column."""
+    """For each model its layer, and the ``row_count`` and control total of what is stored for the run."""
 
     def totals(model: Model) -> DataFrame:
         control = F.sum(model.control_column) if model.control_column else F.lit(None)
-        return tables.whole(model.name).agg(
+        return tables[model.name].agg(
             F.lit(model.name).alias("model"),
             F.lit(model.layer).alias("layer"),
             F.count("*").alias("row_count"),

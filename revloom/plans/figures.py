@@ -45,9 +45,12 @@ def daily_figures(warehouse: Warehouse, window: DateWindow, *names: str) -> Data
     def origin(name: str) -> tuple[str, str]:
         return FIGURES[name].model, FIGURES[name].day
 
+    def stored(model: str, day: str) -> DataFrame:
+        table = warehouse.model(model)
+        return table.read(window.days() if day == table.partition_by else None)
+
     per_model = [
-        warehouse.model(model)
-        .read()
+        stored(model, day)
         .groupBy(F.col(day).alias("event_date"))
         .agg(*(FIGURES[name].aggregate().alias(name) for name in group))
         for (model, day), group in groupby(sorted(names, key=origin), origin)

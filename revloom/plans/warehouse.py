@@ -14,7 +14,7 @@ from revloom.models.users import is_signup
 from revloom.period import DateWindow, Run
 from revloom.plans.catalog import MODELS
 from revloom.sources import folders
-from revloom.sources.bronze import SOURCE_FIELDS, read_input, text_columns
+from revloom.sources.bronze import SOURCE_FIELDS, TIME_FIELDS, read_input, text_columns
 from revloom.sources.records import sound
 from revloom.sources.scratch import materialize, new_folder
 from revloom.sources.tables import Table
@@ -45,9 +45,13 @@ class Warehouse:
         return self.table(model.layer, name, model.columns, model.partition_by, **storage)
 
     def bronze(self, name: str, *added_columns: str) -> Table:
-        """The table that a source's files are loaded into, corrupt rows included."""
+        """The table that a source's files are loaded into, corrupt rows included.
+
+        Files are sorted by their time as it is written. A run then skips the pages of other days,
+        which a single wrong clock in each would otherwise prevent.
+        """
         columns = (text_columns(("file_name", *SOURCE_FIELDS[name])), "is_corrupt boolean", "loaded_at timestamp")
-        return self.table("bronze", name, ", ".join((*columns, *added_columns)))
+        return self.table("bronze", name, ", ".join((*columns, *added_columns)), cluster_by=TIME_FIELDS.get(name))
 
     def source(self, name: str) -> DataFrame:
         """The readable rows of a bronze table."""

@@ -1,4 +1,4 @@
-"""Audits of what the sources deliver: missing values, repeats, lateness and gaps."""
+"""Audits of what the sources deliver: missing values, repeats, lateness, volumes and gaps."""
 
 from collections.abc import Callable, Mapping
 from functools import reduce
@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from revloom.functions.dates import utc_date
+from revloom.functions.dates import HOUR, time_slot, utc_date
 from revloom.functions.money import HOME_CURRENCY
 from revloom.functions.parsing import once, parse_instant, parse_number
 from revloom.models.acquisition import cac_matches_spend
@@ -213,6 +213,34 @@ def arrival_lags(raw: DataFrame, window: DateWindow) -> DataFrame:
     return counts.withColumn("share_arrived", arrived)
 
 
+def load_volumes(raw: DataFrame, window: DateWindow) -> DataFrame:
+    """The rows loaded in every hour of the window, beside the median of that hour over the week before.
+
+    An hour is low or high if it is off by more than a factor of two and by more than chance explains,
+    which for a count is four times its square root. The first three days have too little to go by.
+    """
+    loads = raw.where(window.covers_instant("loaded_at")).groupBy(time_slot("loaded_at", HOUR).alias("hour"))
+    first_hour = F.unix_date("event_date").cast("long") * 24
+    hours = (
+        window.calendar(raw.sparkSession)
+        .select(F.explode(F.sequence(first_hour, first_hour + 23)).alias("hour"))
+        .join(loads.agg(F.count("*").alias("row_count")), "hour", "left")
+        .fillna(0)
+    )
+    week_before = Window.partitionBy(F.pmod("hour", F.lit(24))).orderBy("hour").rowsBetween(-7, -1)
+    median = F.when(F.count("*").over(week_before) >= 3, F.percentile("row_count", 0.5).over(week_before))
+    rows, usual = F.col("row_count"), F.col("usual_rows")
+    status = (
+        F.when(usual.isNull(), "unknown")
+        .when((rows - usual) ** 2 <= 16 * F.greatest(usual, F.lit(1)), "normal")
+        .when(rows * 2 < usual, "low")
+        .when(rows > usual * 2, "high")
+        .otherwise("normal")
+    )
+    load_hour = F.timestamp_micros(F.col("hour") * HOUR).alias("load_hour")
+    return hours.select(load_hour, rows, median.alias("usual_rows")).withColumn("status", status)
+
+
 def calendar_gaps(events: DataFrame, rates: DataFrame, spend: DataFrame, window: DateWindow) -> DataFrame:
     """Unbroken runs of days on which a currency in use has no rate, or a paid channel no spend figure.
 

@@ -102,6 +102,11 @@ def late_arrival_profile(spark: SparkSession, data_dir: str, run: Run = DEFAULT_
     return audits.arrival_lags(Tables.open(spark, data_dir, run)["raw_events"], run.window)
 
 
+def hourly_load_volumes(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
+    """Each hour's load of raw events against its usual size, which shows outages and double deliveries."""
+    return audits.load_volumes(Tables.open(spark, data_dir, run)["raw_events"], run.window)
+
+
 def source_calendar_gaps(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Stretches of days without an exchange rate or a spend figure, and the events they affect."""
     tables = Tables.open(spark, data_dir, run)

@@ -39,6 +39,12 @@ def restate_revenue_for_new_rates(spark: SparkSession, data_dir: str, run: Run =
     return revenue.restate_revenue(tables["amounts_to_euros"], staging.stage_currency_rates(lines, carry=["file_id"]))
 
 
+def missing_revenue_at_cross_rates(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
+    """The revenue that is left out for want of a rate to euros, valued by way of a third currency."""
+    tables = Tables.open(spark, data_dir, run)
+    return revenue.revenue_without_rate(tables["amounts_to_euros"], tables["stage_currency_rates"])
+
+
 def match_refunds_to_purchases(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Every refund traced to its purchase, with orphaned, misplaced and repeated ones flagged."""
     tables = Tables.open(spark, data_dir, run)

@@ -39,6 +39,9 @@ SOURCE_FIELDS = {
     "currency_rates": RATE_FIELDS,
 }
 
+# The field that dates a row, in the sources that grow.
+TIME_FIELDS = {"raw_events": "event_time", "raw_subscriptions": "created_at"}
+
 
 def text_columns(fields: Iterable[str]) -> str:
     return ", ".join(f"{field} string" for field in fields)

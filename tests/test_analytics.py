@@ -88,6 +88,14 @@ def test_a_refund_prefers_its_own_users_purchase(spark):
     ]
 
 
+def test_revenue_without_a_rate_is_valued_through_a_third_currency(spark):
+    sales = [(1, "CHF"), (2, "CHF"), (1, "USD"), (1, "EUR")]
+    events = staged_events(spark, *(event("a", "purchase", n, amount="10", tax="1", currency=c) for n, c in sales))
+    rates = [("2026-01-01", "USD", "EUR", "0.9"), *((str(day(n)), "CHF", "USD", "1.2") for n in (1, 2))]
+    missing = revenue.revenue_without_rate(euro_amounts(events, *rates), staged_rates(spark, *rates))
+    assert rows_of(missing) == [(day(1), "CHF", "USD", 1.08, 1, 10.8, 9.72), (day(2), "CHF", None, None, 1, None, None)]
+
+
 def test_buyers_of_equal_value_are_split_between_deciles(spark):
     events = staged_events(spark, *(event(f"u{n}", "purchase", 1, amount="5" if n else "9") for n in range(15)))
     deciles = rows_of(value.ltv_deciles(euro_amounts(events)), "decile", "users", "total_ltv")

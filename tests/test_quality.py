@@ -6,7 +6,7 @@ from revloom.models import ltv, retention, revenue
 from revloom.period import DateWindow
 from revloom.quality import audits, checks, reconcile, suite
 from revloom.sources.literals import small_table
-from tests.rows import PERIOD, day, euro_amounts, event, record, rows_of, source, staged_events, staged_records
+from tests.rows import PERIOD, at, day, euro_amounts, event, record, rows_of, source, staged_events, staged_records
 
 
 def test_generic_checks_return_the_offending_rows(spark):
@@ -79,6 +79,14 @@ def test_lost_net_revenue_shows_as_unexplained(spark):
     ]
 
 
+def test_an_outage_and_a_double_delivery_stand_out(spark):
+    sizes = [30, 34, 28, 0, 31, 70, 55]
+    raw = source(spark, "raw_events", *(event("a", None, n) for n, size in enumerate(sizes, 1) for _ in range(size)))
+    hours = audits.load_volumes(raw, DateWindow(day(1), day(7)))
+    assert hours.count() == 7 * 24
+    assert rows_of(hours.where("status in ('low', 'high')")) == [(at(4, 13), 0, 30, "low"), (at(6, 13), 70, 30, "high")]
+
+
 def test_a_faulty_event_is_given_its_first_fault(spark):
     raw = source(
         spark,
