@@ -1,7 +1,7 @@
 """Who will go silent, who will cancel, and what new users will spend.
 
-Each job rebuilds what was known on a past day, learns from what happened next, and returns the
-outcome beside a held-out score, so that its accuracy can be read off its own result.
+Each job rebuilds what was known on a past day and learns from what happened next. The ``predict`` jobs
+return that outcome beside a held-out score, so that their accuracy can be read off their own result.
 """
 
 from datetime import date, timedelta
@@ -9,10 +9,10 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from revloom.functions.money import total_or_zero
+from revloom.functions.money import or_zero, total_or_zero
 from revloom.learning.crossfit import fit_amount, fit_probability, held_out
 from revloom.learning.features import activity_features, daily_counts
-from revloom.models.ltv import daily_user_revenue
+from revloom.models.ltv import daily_user_revenue, final_ltv
 from revloom.models.subscriptions import SUBSCRIPTION_KEY, running_spans
 from revloom.models.users import signups
 from revloom.operators.joins import salted_join
@@ -35,14 +35,30 @@ def _features_of(examples: DataFrame, *others: str) -> list[str]:
     return [name for name in examples.columns if name not in others]
 
 
-def predict_user_churn(events: DataFrame, cutoff: date) -> DataFrame:
-    """For each user seen by the cutoff, whether they ``churned``, having no later event, and its chance."""
+def _churn_examples(events: DataFrame, cutoff: date) -> DataFrame:
     returned = events.where(F.col("event_date") > cutoff).select("user_id", F.lit(0).alias("churned")).distinct()
     labelled = _activity_through(events, cutoff).join(returned, "user_id", "left").fillna(1, ["churned"])
-    examples = materialize(labelled, "churn-examples")
-    features = _features_of(examples, "user_id", "churned")
-    score = held_out(examples, "user_id", lambda fold: fit_probability(fold, features, F.col("churned") == 1))
-    return examples.select("user_id", "churned", score.alias("churn_score"))
+    return materialize(labelled, "churn-examples")
+
+
+def _fit_churn(examples: DataFrame) -> Column:
+    return fit_probability(examples, _features_of(examples, "user_id", "churned"), F.col("churned") == 1)
+
+
+def predict_user_churn(events: DataFrame, cutoff: date) -> DataFrame:
+    """For each user seen by the cutoff, whether they ``churned``, having no later event, and its chance."""
+    examples = _churn_examples(events, cutoff)
+    return examples.select("user_id", "churned", held_out(examples, "user_id", _fit_churn).alias("churn_score"))
+
+
+def current_churn_risk(events: DataFrame, amounts: DataFrame, cutoff: date, today: date) -> DataFrame:
+    """Every user's ``ltv``, and their chance of now going silent for as long as the cutoff lies back.
+
+    The model learns from who went silent after the cutoff, and is applied to what is known today.
+    """
+    score = _fit_churn(_churn_examples(events, cutoff))
+    users = _activity_through(events, today).join(final_ltv(amounts), "user_id", "left")
+    return users.select("user_id", or_zero("ltv").alias("ltv"), score.alias("churn_score"))
 
 
 def predict_user_ltv(events: DataFrame, amounts: DataFrame, last_day: date) -> DataFrame:

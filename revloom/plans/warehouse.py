@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from functools import cached_property, partial
@@ -19,6 +20,8 @@ from revloom.sources.records import sound
 from revloom.sources.scratch import materialize, new_folder
 from revloom.sources.tables import Table
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -142,7 +145,11 @@ class Tables:
             return None
         table = self._warehouse.model(name)
         earlier = [day for day in table.partitions() if day < self.run.window.first]
-        return table.read(earlier[-1:]) if earlier else None
+        if not earlier:
+            return None
+        if (self.run.window.first - earlier[-1]).days > 1:
+            log.warning("%s stops on %s, so the days until %s are left out", name, earlier[-1], self.run.window.first)
+        return table.read(earlier[-1:])
 
     def _model(self, name: str, days: DateWindow | None) -> DataFrame:
         key = (name, days if name in self._stored else None)

@@ -23,6 +23,13 @@ def predict_user_churn(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RU
     return predictions.predict_user_churn(Tables.open(spark, data_dir, run)["stage_events"], _cutoff(run))
 
 
+def current_churn_risk(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
+    """Each user's chance of going silent for the two weeks after the window, beside what they are worth."""
+    tables = Tables.open(spark, data_dir, run)
+    events, amounts = tables["stage_events"], tables["amounts_to_euros"]
+    return predictions.current_churn_risk(events, amounts, _cutoff(run), run.window.last)
+
+
 def predict_user_ltv(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """The revenue of each user's second to fourth week, predicted from their first."""
     tables = Tables.open(spark, data_dir, run)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revloom.learning import crossfit, forecast, marketing, predictions, segments
+from revloom.period import DateWindow, Run
 from revloom.plans.warehouse import Tables
 from revloom.queries import DEFAULT_RUN, learning
 from revloom.queries.statements import SQL_FOLDER, Statements
@@ -39,6 +40,14 @@ def test_churn_is_predicted(spark, inputs):
     assert users.churn_score.mean() == pytest.approx(users.churned.mean(), abs=0.05)
 
 
+def test_the_current_risk_foretells_weeks_that_the_job_never_saw(spark, inputs):
+    scores = learning.current_churn_risk(spark, inputs["sf0.1"], Run(DateWindow(day(1), day(27)))).toPandas()
+    users = run_sql(SQL["churn_outcomes"], inputs["sf0.1"]).to_pandas().merge(scores, how="outer", validate="1:1")
+    assert not users.isna().any(axis=None)
+    assert area_under_curve(users.churn_score, users.churned == 1) >= 0.80
+    assert users.churn_score.mean() == pytest.approx(users.churned.mean(), abs=0.05)
+
+
 def test_later_revenue_is_predicted(spark, inputs):
     users = checked(learning.predict_user_ltv(spark, inputs["sf0.1"]), "early_and_later_revenue", inputs["sf0.1"])
     later = users.later_revenue.astype(float)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from revloom.period import DateWindow
 from revloom.sources import scratch
 from revloom.sources.literals import small_table
+from revloom.sources.tables import Table
 from tests.rows import day, rows_of
 
 COLUMNS = "id string, value int, event_date date"
@@ -79,6 +80,20 @@ def test_a_failed_merge_leaves_the_table_as_it_was(table):
     assert rows_of(table.read()) == before
 
 
+def test_an_upsert_survives_losing_all_shuffled_and_cached_rows(spark, table, frame, monkeypatch):
+    write, executor = Table._write, spark._jvm.org.apache.spark.SparkEnv.get()
+
+    def lose_and_write(*arguments):
+        executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+        for cached in spark.sparkContext._jsc.getPersistentRDDs():
+            executor.blockManager().removeRdd(cached)
+        write(*arguments)
+
+    monkeypatch.setattr(Table, "_write", lose_and_write)
+    table.upsert_better(frame(("a", 9, 4), ("c", 0, 4)).repartition(3), ["id"], ["value"])
+    assert rows_of(table.read()) == [("a", 1, day(1)), ("b", 2, day(2)), ("c", 0, day(4)), ("d", 4, day(3))]
+
+
 def test_files_that_a_killed_append_left_are_never_committed(table, frame):
     rows = frame(("e", 5, 5))
     finished_task = f"{table.path}/_temporary/0/task_202601010000000000_0001_m_000000"
