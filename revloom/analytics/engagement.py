@@ -57,9 +57,14 @@ def weekly_growth_accounting(events: DataFrame, window: DateWindow) -> DataFrame
             F.count_if(away > 7).alias("resurrected_users"),
         )
     )
-    weeks = window.calendar(events.sparkSession).select(week).distinct().join(counts, "week_start", "left").fillna(0)
-    active_before = F.lag("active_users", default=0).over(Window.orderBy("week_start"))
-    return weeks.withColumn("lapsed_users", active_before - F.col("retained_users"))
+    weeks = window.widened(before=7).calendar(events.sparkSession).select(week).distinct()
+    active_before = F.lag("active_users").over(Window.orderBy("week_start"))
+    return (
+        weeks.join(counts, "week_start", "left")
+        .fillna(0)
+        .withColumn("lapsed_users", active_before - F.col("retained_users"))
+        .where(F.col("week_start") >= week_start(F.lit(window.first)))
+    )
 
 
 def retention_by_channel(events: DataFrame, window: DateWindow) -> DataFrame:

@@ -8,20 +8,17 @@ from revloom.functions.money import HOME_CURRENCY, TOTAL, in_euros, ratio, to_ce
 from revloom.models.acquisition import daily_spend
 from revloom.models.currency import convert, cross_rates, euro_rates, is_euro_rate, is_purchase, is_refund, moves_money
 from revloom.models.revenue import gross_amount, net_amount
-from revloom.models.users import user_calendars, with_signup_channel
+from revloom.models.users import with_signup_channel
 from revloom.operators.calendar import side_by_side, so_far
 from revloom.operators.joins import salted_join
 from revloom.period import DateWindow
 from revloom.sources.scratch import materialize, materialize_counting
 
 
-def daily_kpi_summary(events: DataFrame, amounts: DataFrame, spend: DataFrame, window: DateWindow) -> DataFrame:
+def daily_kpi_summary(active_users: DataFrame, amounts: DataFrame, spend: DataFrame, window: DateWindow) -> DataFrame:
     """Activity, buyers, revenue and marketing spend for every day of the window, 0 where missing."""
-    activity = (
-        user_calendars(events)
-        .select(F.posexplode(F.sort_array("active_days")).alias("visit", "event_date"))
-        .groupBy("event_date")
-        .agg(F.count("*").alias("active_users"), F.count_if(F.col("visit") == 0).alias("new_users"))
+    activity = active_users.groupBy("event_date").agg(
+        F.count("*").alias("active_users"), F.sum("is_new_user").alias("new_users")
     )
     money = amounts.groupBy("event_date").agg(
         F.count_distinct(F.when(is_purchase(), F.col("user_id"))).alias("paying_users"),

@@ -114,11 +114,17 @@ class Tables:
         """All of a model, whichever run wrote it."""
         return self._model(name, None)
 
-    def events(self, through: str) -> DataFrame:
-        """The window's staged events, with their key and at least the columns up to ``through``."""
+    def history(self, name: str) -> DataFrame:
+        """A model as far back as it is known, through the window's last day."""
+        stored = self.if_stored(name)
+        return self[name] if stored is None else stored.where(F.col(MODELS[name].partition_by) <= self.run.window.last)
+
+    def events(self, through: str, days: DateWindow | None = None) -> DataFrame:
+        """The history of staged events, or some ``days`` of it, with at least the columns up to ``through``."""
         if "stage_events" in self._stored:
-            return self["stage_events"]
-        return stage_events(self["raw_events"], self.run.window, through)
+            return self.during("stage_events", days) if days else self.history("stage_events")
+        events = stage_events(self["raw_events"], self.run.window, through)
+        return events.where(days.covers_instant("o_ts")) if days else events
 
     @cached_property
     def signup_events(self) -> DataFrame:

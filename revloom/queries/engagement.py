@@ -12,13 +12,14 @@ from revloom.sources.tables import Layout
 def rolling_active_users(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Daily, weekly and monthly active users, and the stickiness of the product."""
     tables = Tables.open(spark, data_dir, run)
-    return engagement.rolling_active_users(tables["stage_events"], run.window)
+    reach = run.window.widened(before=max(engagement.TRAILING_DAYS.values()))
+    return engagement.rolling_active_users(tables.during("stage_events", reach), run.window)
 
 
 def weekly_growth_accounting(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Each week's users as new, retained or resurrected, and those who lapsed."""
     tables = Tables.open(spark, data_dir, run)
-    return engagement.weekly_growth_accounting(tables["stage_events"], run.window)
+    return engagement.weekly_growth_accounting(tables.history("stage_events"), run.window)
 
 
 def retention_by_channel(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
@@ -36,7 +37,7 @@ def signup_to_purchase_funnel(spark: SparkSession, data_dir: str, run: Run = DEF
 def user_sessions(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Each user's visits, with their entry page and purchases."""
     tables = Tables.open(spark, data_dir, run)
-    return engagement.user_sessions(tables.events(through="page"))
+    return engagement.user_sessions(tables.events(through="page", days=run.window))
 
 
 def approx_active_users(

@@ -18,34 +18,36 @@ def _cutoff(run: Run) -> date:
     return run.window.last - timedelta(OUTCOME_DAYS)
 
 
+def _events_and_amounts(spark: SparkSession, data_dir: str, run: Run) -> tuple[DataFrame, DataFrame]:
+    tables = Tables.open(spark, data_dir, run)
+    return tables.events(through="channel"), tables.history("amounts_to_euros")
+
+
 def predict_user_churn(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
-    """Each user's chance of going silent for the last two weeks, judged from the days before."""
-    return predictions.predict_user_churn(Tables.open(spark, data_dir, run)["stage_events"], _cutoff(run))
+    """Each user's chance of going silent for the last two weeks, going by the days before."""
+    return predictions.predict_user_churn(Tables.open(spark, data_dir, run).history("stage_events"), _cutoff(run))
 
 
 def current_churn_risk(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Each user's chance of going silent for the two weeks after the window, beside what they are worth."""
-    tables = Tables.open(spark, data_dir, run)
-    events, amounts = tables["stage_events"], tables["amounts_to_euros"]
-    return predictions.current_churn_risk(events, amounts, _cutoff(run), run.window.last)
+    return predictions.current_churn_risk(*_events_and_amounts(spark, data_dir, run), _cutoff(run), run.window.last)
 
 
 def predict_user_ltv(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """The revenue of each user's second to fourth week, predicted from their first."""
-    tables = Tables.open(spark, data_dir, run)
-    return predictions.predict_user_ltv(tables.events(through="channel"), tables["amounts_to_euros"], run.window.last)
+    return predictions.predict_user_ltv(*_events_and_amounts(spark, data_dir, run), run.window.last)
 
 
 def predict_subscription_cancel(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Each running subscription's chance of being canceled in the last two weeks."""
     tables = Tables.open(spark, data_dir, run)
-    return predictions.predict_subscription_cancel(tables["stage_subscriptions"], tables["stage_events"], _cutoff(run))
+    records, events = tables.history("stage_subscriptions"), tables.history("stage_events")
+    return predictions.predict_subscription_cancel(records, events, _cutoff(run))
 
 
 def segment_users(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Users in five segments by recency, frequency and value."""
-    tables = Tables.open(spark, data_dir, run)
-    return segments.segment_users(tables["stage_events"], tables["amounts_to_euros"], run.window.last)
+    return segments.segment_users(*_events_and_amounts(spark, data_dir, run), run.window.last)
 
 
 def forecast_daily_revenue(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
@@ -62,6 +64,5 @@ def spend_response_by_channel(spark: SparkSession, data_dir: str, run: Run = DEF
 
 def plan_channel_budget(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """The division of the daily marketing budget that is expected to bring the most lifetime value."""
-    tables = Tables.open(spark, data_dir, run)
-    events = tables.events(through="channel")
-    return marketing.plan_channel_budget(tables["cac_by_channel"], events, tables["amounts_to_euros"])
+    cac = Tables.open(spark, data_dir, run)["cac_by_channel"]
+    return marketing.plan_channel_budget(cac, *_events_and_amounts(spark, data_dir, run))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from revloom.analytics import attribution, links, revenue
+from revloom.functions.dates import DAY
 from revloom.models import currency, staging
 from revloom.period import Run
 from revloom.plans.warehouse import Tables
@@ -15,7 +16,7 @@ def daily_kpi_summary(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN
     """Activity, buyers, revenue and marketing spend in one gap-free daily table."""
     tables = Tables.open(spark, data_dir, run)
     return revenue.daily_kpi_summary(
-        tables["stage_events"], tables["amounts_to_euros"], tables["stage_marketing_spend"], run.window
+        tables["daily_active_users"], tables["amounts_to_euros"], tables["stage_marketing_spend"], run.window
     )
 
 
@@ -48,7 +49,7 @@ def missing_revenue_at_cross_rates(spark: SparkSession, data_dir: str, run: Run
 def match_refunds_to_purchases(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Every refund traced to its purchase, with orphaned, misplaced and repeated ones flagged."""
     tables = Tables.open(spark, data_dir, run)
-    return revenue.match_refunds(tables["stage_events"], tables["stage_currency_rates"])
+    return revenue.match_refunds(tables.history("stage_events"), tables["stage_currency_rates"])
 
 
 def purchase_chain_roots(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
@@ -60,7 +61,8 @@ def purchase_chain_roots(spark: SparkSession, data_dir: str, run: Run = DEFAULT_
 def revenue_attribution(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Purchase revenue credited to channels by first touch, last touch and equal shares."""
     tables = Tables.open(spark, data_dir, run)
-    return attribution.revenue_attribution(tables.events(through="channel"), tables["amounts_to_euros"])
+    reach = run.window.widened(before=attribution.LOOKBACK // DAY)
+    return attribution.revenue_attribution(tables.events(through="channel", days=reach), tables["amounts_to_euros"])
 
 
 def markov_channel_attribution(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:

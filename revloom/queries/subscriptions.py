@@ -11,48 +11,48 @@ from revloom.queries import DEFAULT_RUN
 def subscription_status_history(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """The versions of each subscription, each with the time in which it held."""
     tables = Tables.open(spark, data_dir, run)
-    return subscriptions.status_history(tables["stage_subscriptions"])
+    return subscriptions.status_history(tables.history("stage_subscriptions"))
 
 
 def mrr_by_plan_in_euros(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Recurring revenue in euros per day and plan, as it was known on that day."""
     tables = Tables.open(spark, data_dir, run)
     return subscriptions.mrr_by_plan_in_euros(
-        tables["stage_subscriptions"], tables["stage_currency_rates"], run.ledger_days
+        tables.history("stage_subscriptions"), tables["stage_currency_rates"], run.ledger_days
     )
 
 
 def mrr_movements(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Each day's change in recurring revenue: new, reactivated, expanded, contracted and churned."""
     tables = Tables.open(spark, data_dir, run)
-    return subscriptions.mrr_movements(tables["stage_subscriptions"], run.ledger_days)
+    return subscriptions.mrr_movements(tables.history("stage_subscriptions"), run.ledger_days)
 
 
 def recurring_revenue_retention(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Net and gross retention of recurring revenue, per weekly cohort of customers and day."""
     tables = Tables.open(spark, data_dir, run)
-    return subscriptions.revenue_retention(tables["stage_subscriptions"], run.ledger_days)
+    return subscriptions.revenue_retention(tables.history("stage_subscriptions"), run.ledger_days)
 
 
 def trial_conversion(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """How many of each week's trials on each plan turn into paid subscriptions, and how soon."""
     tables = Tables.open(spark, data_dir, run)
-    return subscriptions.trial_conversion(tables["stage_subscriptions"])
+    return subscriptions.trial_conversion(tables.history("stage_subscriptions"))
 
 
 def subscription_survival(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """How long new subscriptions last on each plan, allowing for those still running."""
     tables = Tables.open(spark, data_dir, run)
-    return subscriptions.survival(tables["stage_subscriptions"], run.window)
+    return subscriptions.survival(tables.history("stage_subscriptions"), run.window)
 
 
 def overlapping_subscriptions(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Subscriptions for which a user is billed at the same time as for another."""
     tables = Tables.open(spark, data_dir, run)
-    return subscriptions.overlaps(tables["stage_subscriptions"])
+    return subscriptions.overlaps(tables.history("stage_subscriptions"))
 
 
 def revenue_by_subscriber_state(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Daily purchase revenue by the plan and status that the buyer had when buying."""
     tables = Tables.open(spark, data_dir, run)
-    return subscriptions.revenue_by_subscriber_state(tables["amounts_to_euros"], tables["stage_subscriptions"])
+    return subscriptions.revenue_by_subscriber_state(tables["amounts_to_euros"], tables.history("stage_subscriptions"))

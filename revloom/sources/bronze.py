@@ -74,7 +74,7 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_bronze(
     spark: SparkSession, data_dir: str, names: Iterable[str] = SOURCE_FIELDS
 ) -> dict[str, DataFrame]:
-    """Bronze tables with the columns that their files really have, for ``check_schemas`` to judge."""
+    """Bronze tables with the columns that their files really have, ready for ``check_schemas``."""
     return {name: spark.read.parquet(f"{data_dir}/{name}.parquet") for name in names}
 
 
