@@ -17,7 +17,7 @@ from revloom.plans import catalog, ingest
 from revloom.plans.backfill import absorb_new_loads
 from revloom.plans.build import build, published_totals
 from revloom.plans.warehouse import Tables, Warehouse
-from revloom.quality import suite
+from revloom.quality import checks, suite
 from revloom.session import local_session, submitted_session
 from revloom.sources.bronze import SOURCE_FIELDS, read_bronze
 from revloom.sources.deliveries import stream_lines
@@ -72,7 +72,7 @@ def _sources(spark: SparkSession, options: argparse.Namespace) -> Callable[[str]
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> int:
     delivery = ingest.open_delivery(spark, options.source, options.path)
-    table = ingest.load(Warehouse(spark, options.warehouse), options.source, delivery, options.append)
+    table = ingest.load(Warehouse(spark, options.warehouse), options.source, delivery, options.append, options.fields)
     table.read().groupBy("is_corrupt").count().show()
     return 0
 
@@ -100,6 +100,8 @@ def _test(spark: SparkSession, options: argparse.Namespace) -> int:
     declared = suite.DATA_TESTS + (suite.RECONCILIATIONS if options.reconcile else ())
     outcomes = suite.run_tests(tables, options.select, declared)
     suite.outcome_table(spark, outcomes).show(len(outcomes), truncate=False)
+    if options.save_failures:
+        checks.save_offenders(suite.failure_rows(tables, outcomes), options.save_failures)
     return int(not suite.all_passed(outcomes))
 
 
@@ -161,6 +163,7 @@ def _parser() -> argparse.ArgumentParser:
     loading.add_argument("source", choices=SOURCE_FIELDS)
     loading.add_argument("path", help="a file, a folder or a glob")
     loading.add_argument("--append", action="store_true", help="keep the rows that are stored already")
+    loading.add_argument("--fields", nargs="+", default=(), metavar="NAME", help="further event fields to keep")
 
     ingesting = command("ingest", _ingest, "load the event files that are new in a folder into bronze, exactly once")
     ingesting.add_argument("path", help="the folder where the files land")
@@ -178,6 +181,7 @@ def _parser() -> argparse.ArgumentParser:
 
     testing = command("test", _test, "run the data tests over stored tables, and exit with 1 if any fails")
     testing.add_argument("--reconcile", action="store_true", help="also recompute lifetime value and week 0")
+    testing.add_argument("--save-failures", metavar="FOLDER", help="write the rows of each failed test here")
 
     refreshing = command("refresh", _refresh, "bring a live table up to date with the Parquet files in a folder")
     refreshing.add_argument("table", choices=LIVE_TABLES)

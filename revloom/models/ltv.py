@@ -47,11 +47,12 @@ def ltv_per_user(
     without new revenue are carried forward, so cutting a period into windows changes nothing.
     ``events`` supply the signup channel and should reach as far back as signups do.
     """
-    movements = amounts.select("user_id", "event_date", lifetime_amount().alias("revenue"))
+    revenue = daily_user_revenue(amounts)
     if opening is not None:
+        # Partitioned by user from the start, the many carried rows are shuffled only once.
         carried = opening.select("user_id", F.lit(window.first).alias("event_date"), F.col("ltv").alias("revenue"))
-        movements = movements.unionByName(carried)
-    revenue = movements.groupBy("user_id", "event_date").agg(total("revenue").alias("revenue"))
+        together = revenue.unionByName(carried).repartition("user_id")
+        revenue = together.groupBy("user_id", "event_date").agg(total("revenue").alias("revenue"))
     return _snapshots(with_signup_channel(accumulate(revenue), events), window.last)
 
 

@@ -59,9 +59,20 @@ class Model:
 
 
 def _retention(tables: Tables) -> DataFrame:
-    """Recompute whole cohorts, from every stored event that bears on them."""
+    """Recompute whole cohorts. That takes five weeks of activity, so stored user days stand in for events."""
     cohorts = retention.open_cohorts(tables.run.window)
-    return retention.retention_of_cohorts(tables.during("stage_events", retention.deciding_days(cohorts)), cohorts)
+    days = retention.deciding_days(cohorts)
+    activity = tables.during("stage_events", days)
+    if tables.is_stored("daily_active_users"):
+        user_days = tables.during("daily_active_users", days).select("user_id", "event_date")
+        activity = activity.where(users.is_signup()).unionByName(user_days, allowMissingColumns=True)
+    return retention.retention_of_cohorts(activity, cohorts)
+
+
+def _active_users(tables: Tables) -> DataFrame:
+    """Without stored first days there are none before the window, and its own events tell them."""
+    first_events = tables["users_first_event"] if tables.is_stored("users_first_event") else None
+    return users.daily_active_users(tables["stage_events"], first_events)
 
 
 def _ledger(tables: Tables) -> DataFrame:
@@ -151,7 +162,7 @@ DAILY_ACTIVE_USERS = Model(
     "gold",
     reads=("stage_events", "users_first_event"),
     columns="user_id string, event_date date, first_event_date date, is_new_user int",
-    rows=lambda tables: users.daily_active_users(tables["stage_events"], tables.if_stored("users_first_event")),
+    rows=_active_users,
     layout=Layout.SHUFFLED,
 )
 DAILY_REVENUE_GROSS = Model(
@@ -184,7 +195,7 @@ MRR_DAILY = Model(
 WEEKLY_COHORT_RETENTION = Model(
     "weekly_cohort_retention",
     "gold",
-    reads=("stage_events",),
+    reads=("stage_events", "daily_active_users"),
     columns="""cohort_week date, week_0 decimal(10,2), week_1 decimal(10,2), week_2 decimal(10,2),
         week_3 decimal(10,2), week_4 decimal(10,2)""",
     rows=_retention,

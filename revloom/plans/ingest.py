@@ -1,6 +1,7 @@
 """Loading delivered files into the bronze layer."""
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,13 +42,28 @@ def _on_every_core(delivery: DataFrame) -> DataFrame:
     return delivery.repartition(cores) if delivery.rdd.getNumPartitions() < cores else delivery
 
 
-def load(warehouse: Warehouse, source: str, delivery: DataFrame, append: bool = False) -> Table:
+def load(
+    warehouse: Warehouse,
+    source: str,
+    delivery: DataFrame,
+    append: bool = False,
+    added_fields: Sequence[str] = (),
+    load_number: int | None = None,
+) -> Table:
     """Parse a delivery into the source's bronze table, replacing it unless told to ``append``.
 
-    Corrupt input is stored as flagged rows, which keeps it countable and out of the models.
+    Corrupt input is stored as flagged rows, which keeps it countable and out of the models. Events may
+    bring ``added_fields`` that earlier loads did not have, and any load may be stamped with its
+    ``load_number``. Stored files are not rewritten for those columns, and read as null in them.
     """
-    table = warehouse.bronze(source)
-    rows = PARSERS[source](_on_every_core(delivery)).withColumn("loaded_at", F.current_timestamp())
+    if added_fields and source != "raw_events":
+        raise ValueError(f"only raw_events takes added fields, not {source}")
+    parse = partial(records.parse_event_lines, added_fields=added_fields) if added_fields else PARSERS[source]
+    stamps = {"loaded_at": F.current_timestamp(), "load_number": F.lit(load_number)}
+    rows = parse(_on_every_core(delivery)).withColumns(stamps)
+
+    numbered = [] if load_number is None else ["load_number int"]
+    table = warehouse.bronze(source, *(f"{field} string" for field in added_fields), *numbered)
     if append:
         table.append(rows)
     else:
@@ -59,14 +75,3 @@ def load_all(warehouse: Warehouse, deliveries: Mapping[str, DataFrame]) -> dict[
     """Load the deliveries of several sources side by side, and return the readable rows of each."""
     in_parallel(warehouse.spark, lambda source: load(warehouse, source, deliveries[source]), deliveries)
     return {source: warehouse.source(source) for source in deliveries}
-
-
-def append_events(warehouse: Warehouse, lines: DataFrame, load_number: int, added_fields: Sequence[str] = ()) -> Table:
-    """Append a numbered load of events, with fields that earlier loads did not have.
-
-    Stored files are not rewritten. The returned table has the added columns, null on older rows.
-    """
-    table = warehouse.bronze("raw_events", *(f"{field} string" for field in added_fields), "load_number int")
-    events = records.parse_event_lines(_on_every_core(lines), added_fields)
-    table.append(events.withColumns({"loaded_at": F.current_timestamp(), "load_number": F.lit(load_number)}))
-    return table

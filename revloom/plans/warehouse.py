@@ -110,18 +110,26 @@ class Tables:
             return rows.where(F.col("loaded_at") < self.run.loaded_before)
         return rows
 
+    def is_stored(self, name: str) -> bool:
+        return name in self._stored
+
     def whole(self, name: str) -> DataFrame:
         """All of a model, whichever run wrote it."""
         return self._model(name, None)
 
     def history(self, name: str) -> DataFrame:
         """A model as far back as it is known, through the window's last day."""
-        stored = self.if_stored(name)
-        return self[name] if stored is None else stored.where(F.col(MODELS[name].partition_by) <= self.run.window.last)
+        if not self.is_stored(name):
+            return self[name]
+        return self.whole(name).where(F.col(MODELS[name].partition_by) <= self.run.window.last)
+
+    def during(self, name: str, days: DateWindow) -> DataFrame:
+        """The partitions of a model that fall in ``days``."""
+        return self._model(name, days).where(days.covers(MODELS[name].partition_by))
 
     def events(self, through: str, days: DateWindow | None = None) -> DataFrame:
         """The history of staged events, or some ``days`` of it, with at least the columns up to ``through``."""
-        if "stage_events" in self._stored:
+        if self.is_stored("stage_events"):
             return self.during("stage_events", days) if days else self.history("stage_events")
         events = stage_events(self["raw_events"], self.run.window, through)
         return events.where(days.covers_instant("o_ts")) if days else events
@@ -129,25 +137,17 @@ class Tables:
     @cached_property
     def signup_events(self) -> DataFrame:
         """Every known signup with its channel, whichever run staged it."""
-        stored = self.if_stored("stage_events")
-        return (self.events(through="channel") if stored is None else stored).where(is_signup())
+        events = self.whole("stage_events") if self.is_stored("stage_events") else self.events(through="channel")
+        return events.where(is_signup())
 
     def share(self, name: str) -> None:
         """Compute a model that is not stored just once, for several plans that are about to read it."""
-        if name not in self._stored:
+        if not self.is_stored(name):
             self._opened[name, None] = materialize(self[name], name)
 
-    def if_stored(self, name: str) -> DataFrame | None:
-        """All of a stored model. One that is computed on the fly knows nothing beyond the window."""
-        return self.whole(name) if name in self._stored else None
-
-    def during(self, name: str, days: DateWindow) -> DataFrame:
-        """The partitions of a model that fall in ``days``."""
-        return self._model(name, days).where(days.covers(MODELS[name].partition_by))
-
     def last_day_before_window(self, name: str) -> DataFrame | None:
         """The latest partition that earlier runs stored before this run's window, if there is one."""
-        if self._fresh or name not in self._stored:
+        if self._fresh or not self.is_stored(name):
             return None
         table = self._warehouse.model(name)
         earlier = [day for day in table.partitions() if day < self.run.window.first]
@@ -158,9 +158,9 @@ class Tables:
         return table.read(earlier[-1:])
 
     def _model(self, name: str, days: DateWindow | None) -> DataFrame:
-        key = (name, days if name in self._stored else None)
+        key = (name, days if self.is_stored(name) else None)
         if key not in self._opened:
-            self._opened[key] = self._read(name, days) if name in self._stored else MODELS[name].rows(self)
+            self._opened[key] = self._read(name, days) if self.is_stored(name) else MODELS[name].rows(self)
         return self._opened[key]
 
     def _read(self, name: str, days: DateWindow | None) -> DataFrame:

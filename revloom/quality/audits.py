@@ -76,10 +76,10 @@ def required_values(bronze: TablesByName) -> DataFrame:
     return reduce(DataFrame.union, per_source)
 
 
-def required_value_offenders(bronze: TablesByName) -> dict[tuple[str, str], DataFrame]:
-    """The raw rows behind each count of nulls in ``required_values``, by source and field."""
+def required_value_offenders(bronze: TablesByName) -> dict[str, DataFrame]:
+    """The raw rows behind each count of nulls in ``required_values``, by ``source.field``."""
     return {
-        (source, field): checks.null_rows(bronze[source], field)
+        f"{source}.{field}": checks.null_rows(bronze[source], field)
         for source, fields in REQUIRED_FIELDS.items()
         for field in fields
     }

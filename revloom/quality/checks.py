@@ -1,6 +1,6 @@
 """Generic checks. Each returns the rows that offend, so an empty result is a pass."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,3 +32,9 @@ def count_differences(left: DataFrame, right: DataFrame, left_count: str, right_
 def unmatched_rows(left: DataFrame, right: DataFrame) -> DataFrame:
     """The rows of either table that are left over when equal rows are paired off."""
     return left.exceptAll(right).union(right.exceptAll(left))
+
+
+def save_offenders(offenders: Mapping[str, DataFrame], folder: str) -> None:
+    """Write each check's offending rows to a new subfolder of its name, for someone to look into."""
+    for name, rows in offenders.items():
+        rows.write.parquet(f"{folder}/{name}")

@@ -63,8 +63,7 @@ def _wrong_cac(tables: Tables) -> DataFrame:
 def drifted_ltv(published: Tables, current: Tables) -> DataFrame:
     """Users whose ``published`` value on the window's last day is off from all their ``current`` amounts."""
     last_day = DateWindow.of(published.run.window.last, 0)
-    amounts = current.whole("amounts_to_euros").where(F.col("event_date") <= last_day.last)
-    return reconcile.ltv_mismatches(published.during("ltv_per_user", last_day), amounts)
+    return reconcile.ltv_mismatches(published.during("ltv_per_user", last_day), current.history("amounts_to_euros"))
 
 
 def week0(tables: Tables) -> DataFrame:
@@ -119,6 +118,13 @@ def run_tests(tables: Tables, models: Collection[str], declared: Sequence[DataTe
     return outcomes
 
 
+def failure_rows(tables: Tables, outcomes: Sequence[Outcome]) -> dict[str, DataFrame]:
+    """The offending rows of each test that failed, under a name made of its model, kind and subject."""
+    failed = {outcome[:3] for outcome in outcomes if not outcome.passed}
+    named = (((test.model, test.test, test.subject), test) for test in (*DATA_TESTS, *RECONCILIATIONS))
+    return {".".join(filter(None, name)): test.offenders(tables) for name, test in named if name in failed}
+
+
 def all_passed(outcomes: Sequence[Outcome]) -> bool:
     return all(outcome.passed for outcome in outcomes)
 

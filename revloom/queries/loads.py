@@ -47,10 +47,13 @@ def evolve_event_schema(
     data_dir: str,
     first_wider_file: str = "events-2026-01-28",
     added_fields: tuple[str, ...] = ("device", "campaign"),
+    output: str | None = None,
 ) -> DataFrame:
     """Store two loads of events, the second with more fields, and read them back as one table."""
-    warehouse, lines = Warehouse.at(spark), read_input(spark, data_dir, "event_lines")
+    warehouse, lines = Warehouse.at(spark, output), read_input(spark, data_dir, "event_lines")
     older = F.col("file_name") < first_wider_file
-    ingest.append_events(warehouse, lines.where(older), 1)
-    table = ingest.append_events(warehouse, lines.where(~older), 2, added_fields)
+    ingest.load(warehouse, "raw_events", lines.where(older), load_number=1)
+    table = ingest.load(
+        warehouse, "raw_events", lines.where(~older), append=True, added_fields=added_fields, load_number=2
+    )
     return sound(table.read()).drop("file_name", "loaded_at")

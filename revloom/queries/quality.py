@@ -55,9 +55,17 @@ def reconcile_net_revenue_with_ltv(spark: SparkSession, data_dir: str, run: Run
     return reconcile.net_revenue_against_ltv(net, snapshots, tables["amounts_to_euros"], run.window)
 
 
-def check_required_values(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
-    """Null and blank values in the required fields of the four raw sources."""
-    return audits.required_values(Tables.open(spark, data_dir, run))
+def check_required_values(
+    spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN, offenders: str | None = None
+) -> DataFrame:
+    """Null and blank values in the required fields of the four raw sources.
+
+    The rows that fail are also written to the folder ``offenders``, if one is given.
+    """
+    tables = Tables.open(spark, data_dir, run)
+    if offenders:
+        checks.save_offenders(audits.required_value_offenders(tables), offenders)
+    return audits.required_values(tables)
 
 
 def check_unique_event_ids(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
@@ -77,9 +85,17 @@ def check_rates_equality(spark: SparkSession, data_dir: str, run: Run = DEFAULT_
     return checks.count_differences(stored, delivered, "stored_count", "delivered_count")
 
 
-def check_row_expressions(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
-    """How many rows meet, break or cannot answer each rule on money, subscriptions and acquisition cost."""
-    return audits.row_rules(Tables.open(spark, data_dir, run))
+def check_row_expressions(
+    spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN, offenders: str | None = None
+) -> DataFrame:
+    """How many rows meet, break or cannot answer each rule on money, subscriptions and acquisition cost.
+
+    The rows that break a rule are also written to the folder ``offenders``, if one is given.
+    """
+    tables = Tables.open(spark, data_dir, run)
+    if offenders:
+        checks.save_offenders(audits.row_rule_offenders(tables), offenders)
+    return audits.row_rules(tables)
 
 
 def staging_loss_report(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:

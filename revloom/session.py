@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 # No result depends on these. A build runs many short queries, which share much of their generated code.
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.codegen.cache.maxEntries": 2_000,
     "spark.ui.enabled": False,
 }

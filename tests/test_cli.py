@@ -55,11 +55,12 @@ def test_files_become_gold_tables(built):
     assert rows_of(built.model("mrr_daily").read(), "date_day", "subscription_id") == [(day(2), "s")]
 
 
-def test_the_exit_status_tells_whether_data_tests_passed(revloom, built):
+def test_the_exit_status_tells_whether_data_tests_passed(spark, revloom, built, tmp_path):
     place = f"--warehouse {built.root} --select stage_events --start 2026-01-01"
     assert revloom(f"test {place} --interval 2") == 0
     assert revloom(f"build {place} --interval 2") == 0
-    assert revloom(f"test {place} --interval 2") == 1
+    assert revloom(f"test {place} --interval 2 --save-failures {tmp_path}") == 1
+    assert rows_of(spark.read.parquet(f"{tmp_path}/stage_events.unique.event_id")) == [("2", 2)]
     assert revloom(f"build {place} --interval 2 --strict") == 1
 
 
@@ -86,6 +87,17 @@ def test_a_live_table_is_refreshed(spark, revloom, built, tmp_path, capsys):
     assert "12.34" in capsys.readouterr().out
 
 
+def test_events_are_loaded_with_a_further_field_or_as_a_stream(spark, revloom, tmp_path):
+    (tmp_path / "new").mkdir()
+    (tmp_path / "new" / "events.ndjson").write_text('{"user_id": "a", "device": "phone"}')
+    for options in ("", "--append --fields device"):
+        assert revloom(f"load raw_events {tmp_path}/new --warehouse {tmp_path}/loaded {options}") == 0
+        assert revloom(f"ingest {tmp_path}/new --warehouse {tmp_path}/streamed") == 0
+    loaded = spark.read.parquet(f"{tmp_path}/loaded/bronze/raw_events", mergeSchema=True)
+    assert rows_of(loaded, "user_id", "device") == [("a", "phone"), ("a", None)]
+    assert rows_of(Warehouse(spark, f"{tmp_path}/streamed").source("raw_events"), "user_id") == [("a",)]
+
+
 def test_missing_input_is_reported_without_a_trace(revloom, tmp_path, caplog):
     assert revloom(f"build --warehouse {tmp_path} --start 20260101") == 2
     assert "raw_events has not been loaded" in caplog.text

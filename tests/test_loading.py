@@ -131,8 +131,8 @@ def test_both_subscription_layouts_are_read_from_one_folder(spark, warehouse, tm
 
 def test_added_fields_leave_stored_files_alone(spark, warehouse):
     lines = small_table(spark, [("f", '{"user_id": "a", "device": "phone"}')], "file_name string, raw_line string")
-    first_files = set(ingest.append_events(warehouse, lines, 1).read().inputFiles())
-    widened = ingest.append_events(warehouse, lines, 2, ["device"]).read()
+    first_files = set(ingest.load(warehouse, "raw_events", lines, load_number=1).read().inputFiles())
+    widened = ingest.load(warehouse, "raw_events", lines, append=True, added_fields=["device"], load_number=2).read()
     assert rows_of(widened, "load_number", "user_id", "device") == [(1, "a", None), (2, "a", "phone")]
     assert first_files < set(widened.inputFiles())
 

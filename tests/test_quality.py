@@ -45,7 +45,7 @@ def test_the_rows_behind_a_failed_audit_can_be_looked_at(spark):
         "stage_subscriptions": staged_records(spark, record("s", "a", 1, price=None)),
         "cac_by_channel": spark.sql("select 1.0 as cac, 1d as spend, 1 as new_user_count"),
     }
-    assert rows_of(audits.required_value_offenders(tables)["raw_events", "user_id"], "event_type") == [("login",)]
+    assert rows_of(audits.required_value_offenders(tables)["raw_events.user_id"], "event_type") == [("login",)]
     assert [name for name, rows in audits.row_rule_offenders(tables).items() if rows.count()] == ["tax_within_amount"]
 
 
