@@ -9,7 +9,8 @@ from revloom.models.ltv import final_ltv
 from revloom.operators.dedupe import keep_least
 from revloom.operators.graph import connected_components, find_roots
 from revloom.operators.joins import salted_join
-from revloom.sources.scratch import materialize_counting
+from revloom.session import together
+from revloom.sources.scratch import materialize, materialize_counting
 
 
 def purchase_chain_roots(events: DataFrame) -> DataFrame:
@@ -57,13 +58,15 @@ def account_links(events: DataFrame, subscriptions: DataFrame) -> DataFrame:
 
 def linked_account_ltv(events: DataFrame, subscriptions: DataFrame, amounts: DataFrame) -> DataFrame:
     """Every user with the group of accounts that links connect them to, and its size and lifetime value."""
-    groups = connected_components(account_links(events, subscriptions)).withColumnRenamed("node", "user_id")
     everyone = events.select("user_id").distinct().union(subscriptions.select("user_id").distinct()).distinct()
+    groups, values = together(
+        events.sparkSession,
+        lambda: connected_components(account_links(events, subscriptions)).withColumnRenamed("node", "user_id"),
+        lambda: materialize(everyone.join(final_ltv(amounts), "user_id", "left"), "user-values"),
+    )
+    group_id = F.coalesce("component", "user_id").alias("group_id")
     members, member_count = materialize_counting(
-        everyone.join(groups, "user_id", "left")
-        .join(final_ltv(amounts), "user_id", "left")
-        .select("user_id", F.coalesce("component", "user_id").alias("group_id"), "ltv"),
-        "members",
+        values.join(groups, "user_id", "left").select("user_id", group_id, "ltv"), "members"
     )
     totals = members.groupBy("group_id").agg(F.count("*").alias("group_size"), total_or_zero("ltv").alias("group_ltv"))
     return salted_join(members.drop("ltv"), totals, ["group_id"], row_count=member_count)

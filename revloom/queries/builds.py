@@ -85,7 +85,7 @@ def absorb_late_loads(
     spark: SparkSession,
     data_dir: str,
     run: Run = DEFAULT_RUN,
-    run_days: Sequence[Day] = ("2026-01-21", "2026-02-11", "2026-03-01"),
+    run_days: Sequence[Day] = ("2026-02-01", "2026-03-01"),
     output: str | None = None,
 ) -> DataFrame:
     """Run on some mornings, each time reaching back just as far as the new loads do, and report daily figures.

@@ -6,19 +6,22 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# No result depends on these. A build runs many short queries, which share much of their generated code.
+# No result depends on these. A build's many short queries share much of their generated code, and stream
+# state per user belongs on disk and not on the heap.
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.codegen.cache.maxEntries": 2_000,
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.ui.enabled": False,
 }
 
-# On one machine, folders are listed faster than a job starts, files need no checksum files beside them,
-# and tasks are cheap enough to give every core a share of a small table.
+# On one machine, folders are listed faster than a job starts, and tasks are cheap enough to give every
+# core a share of a small table.
 LOCAL_SETTINGS = {
     "spark.sql.sources.parallelPartitionDiscovery.threshold": 10_000,
-    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
     "spark.sql.artifact.isolation.enabled": False,
     "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",

@@ -7,7 +7,7 @@ from pyspark.errors import StreamingQueryException
 
 from revloom.sources.deliveries import stream_lines
 from revloom.sources.tables import Table
-from revloom.streaming import refresh
+from revloom.streaming import refresh, revenue
 from revloom.streaming.runner import stream_source
 from revloom.streaming.staging import Feed
 from tests.rows import PERIOD, at, day, event, record, rows_of, source, staged_rates
@@ -94,6 +94,29 @@ def test_revenue_jobs_share_a_feed_and_count_nothing_twice(spark, deliver, deliv
     assert rows_of(days) == [(day(2), 1, 1, 20, 15)]
 
 
+def test_gold_streams_follow_a_feed_while_it_is_being_filled(spark, warehouse, tmp_path):
+    landing, feed = tmp_path / "landing", Feed.of_sales(warehouse)
+    landing.mkdir()
+    writers = [
+        feed.fill(stream_source(spark, "raw_events", str(landing)), PERIOD),
+        revenue.update_daily_revenue(feed, staged_rates(spark)),
+        revenue.update_user_ltv(feed, staged_rates(spark)),
+    ]
+    streams = [writer.trigger(processingTime="100 milliseconds").start() for writer in writers]
+    try:
+        for number in range(1, 5):
+            purchases = (event("a", "purchase", n, event_id=f"e{n}", amount="5") for n in range(1, number + 1))
+            source(spark, "raw_events", *purchases).coalesce(1).write.mode("append").parquet(str(landing))
+            streams[0].processAllAvailable()
+        for stream in streams:
+            stream.processAllAvailable()
+    finally:
+        for stream in streams:
+            stream.stop()
+    assert rows_of(revenue.daily_revenue(warehouse).read(), "gross_revenue") == [(5,)] * 4
+    assert rows_of(revenue.user_ltv(warehouse).read(), "ltv", "purchases") == [(20, 4)]
+
+
 def test_a_refund_is_matched_when_its_purchase_arrives(deliver, deliver_with_crash):
     def matches(table):
         return rows_of(table, "refund_id", "purchase_id")
