@@ -6,6 +6,7 @@ that: one event from a clock that runs ahead would push it forward and drop soun
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -18,9 +19,10 @@ from revloom.operators.dedupe import keep_least
 from revloom.period import DateWindow
 from revloom.plans.catalog import STAGE_EVENTS
 from revloom.plans.warehouse import Warehouse
+from revloom.session import together
 from revloom.sources import folders
 from revloom.sources.scratch import cached
-from revloom.sources.tables import Table
+from revloom.sources.tables import Partition, Table, distinct_values
 from revloom.streaming.runner import for_each_batch
 
 ALLOWED_DELAY = 72 * HOUR
@@ -58,21 +60,23 @@ class Feed:
         return for_each_batch(clean_events(raw, window, carry=["loaded_at"]), self.warehouse, self.name, self.store)
 
     def store(self, events: DataFrame, batch_id: int) -> None:
-        """Store one batch of clean events.
-
-        The table itself remembers what was seen: only keys that it lacks are appended, so a replay
-        adds nothing twice. Only the batch's own days are looked at, which the allowed delay keeps few.
-        """
+        """Store one batch of clean events. Storing it again changes nothing."""
         is_late = F.unix_micros("loaded_at") - F.unix_micros("o_ts") > self.allowed_delay
         with cached(events):
-            days = events.select("event_date", is_late).distinct().collect()
-            if any(late for _, late in days):
-                self.too_late.replace_partitions(events.where(is_late).withColumn("batch_id", F.lit(batch_id)))
-
-            arrivals = keep_least(events.where(~is_late), EVENT_KEY, ["loaded_at", *EVENT_PREFERENCE])
-            stored = self.table.read({day for day, late in days if not late})
-            same_event = [arrivals[name].eqNullSafe(stored[name]) for name in EVENT_KEY]
-            self.table.append(arrivals.join(stored, same_event, "left_anti"))
+            on_time, set_aside = events.where(~is_late), events.where(is_late).withColumn("batch_id", F.lit(batch_id))
+            days = distinct_values(on_time, "event_date")
+            together(
+                self.warehouse.spark,
+                lambda: self.too_late.replace_partitions(set_aside),
+                lambda: self._append_unseen(on_time, days),
+            )
+
+    def _append_unseen(self, events: DataFrame, days: Collection[Partition]) -> None:
+        """The table itself remembers what was seen, and the allowed delay keeps the days to look at few."""
+        arrivals = keep_least(events, EVENT_KEY, ["loaded_at", *EVENT_PREFERENCE])
+        stored = self.table.read(days)
+        same_event = [arrivals[name].eqNullSafe(stored[name]) for name in EVENT_KEY]
+        self.table.append(arrivals.join(stored, same_event, "left_anti"))
 
     def follow(self) -> DataFrame:
         """The table as a stream, in which every event appears once.

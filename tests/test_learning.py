@@ -15,7 +15,7 @@ from revloom.queries import DEFAULT_RUN, learning
 from revloom.queries.statements import SQL_FOLDER, Statements
 from revloom.sources.literals import small_table
 from tests.comparing import assert_same_rows, run_sql
-from tests.rows import PERIOD, day, euro_amounts, event, rows_of, staged_events
+from tests.rows import PERIOD, day, euro_amounts, event, record, rows_of, staged_events, staged_records
 
 SQL = Statements(SQL_FOLDER)
 
@@ -92,6 +92,33 @@ def test_awkward_rows_all_get_a_finite_value(spark, inputs, query, facts):
     checked(query(spark, inputs["awkward"]), facts, inputs["awkward"])
 
 
+def test_planted_habits_are_learned(spark):
+    """Regulars visit, buy and stay subscribed. The others come once and cancel. One user has an empty id."""
+    regulars, visitors = ["", *(f"regular {n}" for n in range(20))], [f"visitor {n}" for n in range(20)]
+    signups = [event(user, "signup", 1) for user in regulars + visitors]
+    purchases = [event(user, "purchase", n, amount=str(n)) for user in regulars for n in range(2, 41, 4)]
+    events = staged_events(spark, *signups, *signups, *purchases, event("visitor 1", None, 2, amount="n/a"))
+    records = staged_records(
+        spark,
+        *(record(f"of {user}", user, 1) for user in [*regulars, *visitors, "without events"]),
+        *(record(f"of {user}", user, 30, status="canceled") for user in visitors),
+    )
+
+    def regulars_and_visitors(result, score):
+        scores = dict(rows_of(result, "user_id", score))
+        assert None not in scores.values()
+        return [scores[user] for user in regulars], [scores[user] for user in visitors]
+
+    low, high = regulars_and_visitors(predictions.predict_user_churn(events, day(27)), "churn_score")
+    assert max(low) < 0.1 and min(high) > 0.9
+    low, high = regulars_and_visitors(predictions.predict_subscription_cancel(records, events, day(27)), "cancel_score")
+    assert max(low) < 0.5 < min(high)
+    spent = predictions.predict_user_ltv(events, euro_amounts(events), day(41))
+    high, low = regulars_and_visitors(spent, "predicted_revenue")
+    assert high == pytest.approx([10 + 14 + 18 + 22 + 26] * len(regulars), rel=0.1)
+    assert max(low) < 9
+
+
 def test_a_groups_own_outcomes_never_change_its_scores(spark):
     def scores(outcome_of_group_7):
         outcome = f"if(id div 3 = 7, {outcome_of_group_7}, id % 5 > id % 3)"
