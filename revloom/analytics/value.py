@@ -4,7 +4,7 @@ These reports work from the days on which money moved. None of them expands user
 snapshots, whose number grows with users times days.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from revloom.functions.dates import week_start
@@ -107,10 +107,10 @@ def ltv_deciles(amounts: DataFrame) -> DataFrame:
     ranked = value_ranks(final_ltv(amounts), [], "ltv")
     ahead, through = count - F.col("last_position"), count - F.col("first_position") + 1
 
-    def decile_of(users_ahead):
+    def decile_of(users_ahead: Column) -> Column:
         return F.call_function("div", users_ahead * DECILES, count) + 1
 
-    def users_through(decile):
+    def users_through(decile: Column) -> Column:
         return F.call_function("div", decile * count + DECILES - 1, F.lit(DECILES))
 
     decile = F.col("decile")

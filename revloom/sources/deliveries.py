@@ -1,10 +1,10 @@
 """Opening delivered text files in the shapes that the record parsers take."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def _file_name():
+def _file_name() -> Column:
     """The name of the file being read. Spark reports it escaped as in a URI, where ``+`` is itself."""
     return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))).alias("file_name")
 
@@ -19,11 +19,6 @@ def read_files(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path, wholetext=True).select(_file_name(), F.col("value").alias("file_text"))
 
 
-def stream_lines(spark: SparkSession, path: str, in_parts: bool = False) -> DataFrame:
-    """As ``read_lines``, for files as they land.
-
-    With ``in_parts``, a delivery is a folder ``file_name=<name>`` that holds the file in pieces.
-    """
-    schema = "value string, file_name string" if in_parts else "value string"
-    lines = spark.readStream.schema(schema).option("lineSep", "\n").format("text").load(path)
-    return lines.select("file_name" if in_parts else _file_name(), F.col("value").alias("raw_line"))
+def stream_lines(spark: SparkSession, path: str) -> DataFrame:
+    """As ``read_lines``, for files as they land."""
+    return spark.readStream.text(path, lineSep="\n").select(_file_name(), F.col("value").alias("raw_line"))

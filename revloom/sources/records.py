@@ -5,7 +5,7 @@ cannot be read never fails them: it gives one row with ``is_corrupt`` true and n
 """
 
 import secrets
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -106,7 +106,7 @@ def _json_records(
     )
 
 
-def _with_numbers_quoted(text: Column, names) -> Column:
+def _with_numbers_quoted(text: Column, names: Iterable[str]) -> Column:
     """Quote the fields' bare numbers, which Spark would respell: ``12.50`` as ``12.5``."""
     field = rf'[{{,]\s*"(?:{"|".join(names)})"\s*:\s*'
     return F.regexp_replace(text, rf"({field})({_JSON_NUMBER})(?=\s*[,}}])", '$1"$2"')

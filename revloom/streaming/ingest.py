@@ -11,7 +11,7 @@ from revloom.streaming.runner import checkpointed
 
 def ingest_event_lines(lines: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Append every line to the bronze event table exactly once, by the file sink's own commit log."""
-    events = parse_event_lines(lines).withColumn("loaded_at", F.current_timestamp())
+    events = parse_event_lines(lines.select("file_name", "raw_line")).withColumn("loaded_at", F.current_timestamp())
     writer = checkpointed(events, warehouse, "ingest_event_lines")
     return writer.format("parquet").option("path", warehouse.bronze("raw_events").path)
 

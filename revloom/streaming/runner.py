@@ -10,7 +10,7 @@ from revloom.sources.bronze import SCHEMAS
 
 
 def stream_source(spark: SparkSession, source: str, folder: str) -> DataFrame:
-    """The rows of a bronze source, with its declared columns, as Parquet files land in a folder."""
+    """The rows of an input table, with its declared columns, as Parquet files land in a folder."""
     return spark.readStream.schema(SCHEMAS[source]).parquet(folder)
 
 

@@ -133,7 +133,7 @@ def tables(seed: int) -> dict[str, list[dict]]:
         event["timestamp"] = event.pop("event_time")
         extra = draw.choice([{}, {"device": "phone", "campaign": None}, {"context": {"user_id": "nested"}}])
         lines.append(json.dumps(event | extra, ensure_ascii=draw.random() < 0.5))
-    line_files = ["events-2026-01-03.ndjson", "events-2026-01-28 a+b%.ndjson", "events-2026-02-02.ndjson"]
+    line_files = ["events-2026-01-03.ndjson", "events-2026-01-28 a+b%.ndjson", "events-2026-02-02.ndjson", ""]
 
     documents = {
         "array.json": json.dumps(draw.subscriptions(30), indent=2),
