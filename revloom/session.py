@@ -43,6 +43,11 @@ def local_session(cores: int | str = "*", partitions: int = 8, memory: str = "8g
     return spark
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions the session gives a shuffle, which its owner sizes to the data."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def in_parallel(spark: SparkSession, job: Callable, items: Collection) -> list:
     """Run a job for each of a few items, a thread each, so that Spark overlaps their stages."""
     with ThreadPoolExecutor(max(len(items), 1)) as pool:
