@@ -48,6 +48,12 @@ def fit_amount(examples: DataFrame, features: Sequence[str], amount: Column) ->
     return F.greatest(F.least(F.exp(_linear(model, features)), F.lit(greatest)), F.lit(least))
 
 
+def rescaled(examples: DataFrame, prediction: Column, amount: Column) -> Column:
+    """The prediction scaled to give the examples' total ``amount``, which a fit on logarithms falls short of."""
+    actual, predicted = examples.agg(F.sum(amount).cast("double"), F.sum(prediction)).first()
+    return prediction * (max(actual, 0.0) / predicted) if predicted else prediction
+
+
 def as_vector(features: Sequence[str]) -> Column:
     return array_to_vector(F.array(*(F.col(name).cast("double") for name in features))).alias("features")
 

@@ -2,34 +2,36 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from revloom.functions.dates import each_day
 from revloom.functions.money import or_zero, total
 from revloom.models.currency import is_purchase
 from revloom.period import DateWindow
-from revloom.sources.scratch import materialize
+from revloom.sources.scratch import materialize_measuring
 
 HORIZON_DAYS = 7
-TREND_DAYS = 28
+# A day weighs half as much in the fit as one that is this much more recent.
+HALF_LIFE_DAYS = 14
 # How much of the fitted trend is expected to go on.
 DAMPING = 0.8
-# A day counts for at most this many times the median of the week around it.
-OUTLIER_FACTOR = 1.6
 
 
 def forecast_daily_revenue(amounts: DataFrame, window: DateWindow) -> DataFrame:
-    """Forecast the window's last week from the days before it, beside what came in and the week before.
+    """Forecast the window's last week from all earlier ``amounts``, beside what came in and the week before.
 
     Purchases are first summed per currency and day, and all fitting is done on those sums.
     """
     cutoff = window.last - timedelta(HORIZON_DAYS)
     sums = amounts.where(is_purchase() & F.col("amount_in_euros").isNotNull()).groupBy("currency", "event_date")
-    sums = materialize(sums.agg(total("amount_in_euros").alias("revenue")), "daily-revenue")
+    sums, seen = materialize_measuring(
+        sums.agg(total("amount_in_euros").alias("revenue")), "daily-revenue", first_day=F.min("event_date")
+    )
+    first_day = min(seen["first_day"] or cutoff, cutoff - timedelta(6))
     currencies = sums.where(F.col("event_date") <= cutoff).select("currency").distinct()
     days = (
-        currencies.withColumn("event_date", each_day(F.lit(window.first), F.lit(window.last)))
+        currencies.withColumn("event_date", each_day(F.lit(first_day), F.lit(window.last)))
         .join(sums, ["currency", "event_date"], "left")
         .withColumn("revenue", or_zero("revenue"))
     )
@@ -45,42 +47,64 @@ def forecast_daily_revenue(amounts: DataFrame, window: DateWindow) -> DataFrame:
 
 
 def project(history: DataFrame, cutoff: date) -> DataFrame:
-    """Continue gap-free daily ``revenue`` per currency: a damped linear trend times a weekday pattern.
+    """Continue gap-free daily ``revenue`` per currency, by its trend and its own weekday pattern.
 
-    The pattern is shared by all currencies, since the small ones have too few purchases to show it.
+    The pattern is pulled towards that of all currencies as far as noise explains their difference. So
+    a currency that sells on three days a week keeps its rhythm, and one with few purchases borrows it.
     """
-    weekday = F.weekday("event_date").alias("weekday")
-    pattern = _weekday_pattern(history)
-    factor = F.coalesce(F.nullif(F.col("factor"), F.lit(0.0)), F.lit(1.0))
-    level = F.col("revenue").cast("double") / factor
-    week_around = Window.partitionBy("currency").orderBy("event_date").rowsBetween(-3, 3)
-    recent = (
-        history.select("*", weekday)
-        .join(pattern, "weekday", "left")
-        .withColumn("level", F.least(level, OUTLIER_FACTOR * F.percentile(level, 0.5).over(week_around)))
-        .withColumn("day", F.datediff("event_date", F.lit(cutoff)))
-        .where(F.col("day") > -TREND_DAYS)
+    own = _weekday_estimates(history, cutoff)
+    shared = own.groupBy("ahead").agg(F.sum("estimate").alias("overall"))
+    pooled = own.join(shared, "ahead").withColumn(
+        "pooled", _over_week("estimate") * _quotient("overall", _over_week("overall"))
     )
-    trends = recent.groupBy("currency").agg(
-        F.coalesce(F.regr_intercept("level", "day"), F.avg("level")).alias("latest"),
-        F.coalesce(F.regr_slope("level", "day"), F.lit(0.0)).alias("slope"),
+    difference = F.col("estimate") - F.col("pooled")
+    trust = F.greatest(1 - _quotient(_over_week("variance"), _over_week(difference**2)), F.lit(0.0))
+    return pooled.select(
+        "currency",
+        F.date_add(F.lit(cutoff), "ahead").alias("event_date"),
+        F.round(F.col("pooled") + trust * difference, 2).alias("forecast_revenue"),
     )
 
-    next_week = each_day(F.lit(cutoff + timedelta(1)), F.lit(cutoff + timedelta(HORIZON_DAYS)))
-    ahead = trends.withColumn("event_date", next_week)
-    trend = F.col("latest") + DAMPING * F.col("slope") * F.datediff("event_date", F.lit(cutoff))
+
+def _weekday_estimates(history: DataFrame, cutoff: date) -> DataFrame:
+    """For each currency and number of days ``ahead``, an ``estimate`` from that weekday and its ``variance``.
+
+    Each weekday's weighted mean is carried forward at the currency's rate of growth. The rate is fitted
+    within weekdays, and counts for less the more easily chance could have produced it.
+    """
+    day, revenue = F.datediff("event_date", F.lit(cutoff)), F.col("revenue").cast("double")
+    weight = F.pow(2.0, day / HALF_LIFE_DAYS)
+
+    def mean(value: Column) -> Column:
+        return F.sum(weight * value) / F.sum(weight)
+
+    def covariance(one: Column, other: Column) -> Column:
+        return mean(one * other) - mean(one) * mean(other)
+
+    weekdays = history.groupBy("currency", (F.pmod(day - 1, F.lit(7)) + 1).alias("ahead")).agg(
+        mean(revenue).alias("level"),
+        mean(day).alias("centre"),
+        covariance(day, day).alias("day_spread"),
+        covariance(day, revenue).alias("rise"),
+        covariance(revenue, revenue).alias("spread"),
+        (F.sum(weight) / mean(weight)).alias("samples"),
+    )
+    level, growth, day_spread = F.col("level"), F.col("growth"), F.col("day_spread")
+    leverage = _over_week(day_spread * level)
+    unexplained = F.col("spread") - 2 * growth * level * F.col("rise") + (growth * level) ** 2 * day_spread
+    growth_variance = _quotient(_over_week(F.col("variance") * day_spread), leverage**2)
+    trusted_growth = growth * _quotient(growth**2, growth**2 + growth_variance)
+    estimate = level * (1 + trusted_growth * (DAMPING * F.col("ahead") - F.col("centre")))
     return (
-        ahead.select("*", weekday)
-        .join(pattern, "weekday", "left")
-        .select("currency", "event_date", F.round(F.greatest(trend * factor, F.lit(0.0)), 2).alias("forecast_revenue"))
+        weekdays.withColumn("growth", _quotient(_over_week("rise"), leverage))
+        .withColumn("variance", F.greatest(unexplained, F.lit(0.0)) / F.greatest(F.col("samples") - 1, F.lit(1.0)))
+        .select("currency", "ahead", F.greatest(estimate, F.lit(0.0)).alias("estimate"), "variance")
     )
 
 
-def _weekday_pattern(history: DataFrame) -> DataFrame:
-    """The median ``factor`` by which each weekday exceeds the mean of the whole week around it."""
-    totals = history.groupBy("event_date").agg(F.sum("revenue").alias("revenue"))
-    week_around = Window.orderBy("event_date").rowsBetween(-3, 3)
-    usual = F.when(F.count("*").over(week_around) == 7, F.avg("revenue").over(week_around))
-    excess = F.try_divide("revenue", F.when(usual > 0, usual))
-    ratios = totals.select(F.weekday("event_date").alias("weekday"), excess.alias("ratio"))
-    return ratios.groupBy("weekday").agg(F.median(F.col("ratio").cast("double")).alias("factor"))
+def _over_week(value: str | Column) -> Column:
+    return F.sum(value).over(Window.partitionBy("currency"))
+
+
+def _quotient(numerator: str | Column, denominator: Column) -> Column:
+    return F.coalesce(F.try_divide(numerator, denominator), F.lit(0.0))

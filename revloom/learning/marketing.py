@@ -11,16 +11,16 @@ from pyspark.sql import functions as F
 from revloom.functions.money import TOTAL
 from revloom.models.ltv import final_ltv
 from revloom.models.users import signups
-from revloom.sources.scratch import materialize, materialize_measuring
+from revloom.operators.calendar import so_far
+from revloom.sources.scratch import materialize
 
 # The candidates for the share of an effect that lasts into the next day, and for the power of spend.
 CARRYOVERS = tuple(tenths / 10 for tenths in range(8))
 ELASTICITIES = tuple(tenths / 10 for tenths in range(2, 11))
-MEMORY_DAYS = 21
-# A channel with fewer spend figures keeps its budget, since nothing can be learned about it.
-MIN_DAYS = 10
+# A fitted lift counts half when it is this many standard errors above zero.
+HALF_TRUST_ERRORS = 2
 
-# A channel may get between these multiples of its mean daily spend, in equal steps.
+# A channel with a long record may get between these multiples of its mean daily spend, in equal steps.
 LEAST_SPEND, MOST_SPEND, SPEND_STEP = 0.5, 2.0, 0.025
 # A channel's value per user is pulled towards the overall one as if by this many further users.
 PRIOR_USERS = 50
@@ -46,53 +46,49 @@ def spend_response(cac: DataFrame) -> DataFrame:
 def response_curves(cac: DataFrame) -> DataFrame:
     """Per channel, the best fit of ``new users = base_users + lift * pressure ^ elasticity``.
 
-    Pressure is the mean of recent spend, each day weighing ``carryover`` times the next. Days without
+    Pressure is the mean of all spend so far, each day weighing ``carryover`` times the next. Days without
     a figure are unknown and left out of it. Every pair of candidates is fitted by least squares.
-    Where no rising curve fits, or there are too few days, ``lift`` is 0.
+    The ``lift`` shrinks smoothly with the evidence for it, and is 0 where no rising curve fits.
     """
-    recent = Window.partitionBy("channel").orderBy(F.unix_date("event_date")).rangeBetween(-MEMORY_DAYS, 0)
     days = cac.select(
         "channel",
         "event_date",
         "spend",
         _new_users().alias("users"),
-        F.collect_list(F.struct("event_date", "spend")).over(recent).alias("recent"),
+        F.collect_list(F.struct("event_date", "spend")).over(so_far("event_date", "channel")).alias("earlier"),
     ).withColumn("carryover", F.explode(F.lit(list(CARRYOVERS))))
 
     def weight(day: Column) -> Column:
         return F.pow("carryover", F.datediff("event_date", day["event_date"]))
 
     def weighted(value: Callable[[Column], Column | float]) -> Column:
-        return F.aggregate("recent", F.lit(0.0), lambda so_far, day: so_far + weight(day) * value(day))
+        return F.aggregate("earlier", F.lit(0.0), lambda summed, day: summed + weight(day) * value(day))
 
     pressed = days.withColumn("pressure", weighted(lambda day: day["spend"]) / weighted(lambda day: 1.0))
     candidates = pressed.withColumn("elasticity", F.explode(F.lit(list(ELASTICITIES)))).withColumn(
         "x", F.pow("pressure", "elasticity")
     )
-    rises = (F.count("*") >= MIN_DAYS) & (F.min("spend") < F.max("spend")) & (F.regr_slope("users", "x") > 0)
+    rises = (F.min("spend") < F.max("spend")) & (F.regr_slope("users", "x") > 0)
+    count, r_squared = F.count("*"), F.when(rises, F.regr_r2("users", "x")).otherwise(0.0)
+    # The squared t statistic, with one day's worth of doubt so that a perfect fit to few days proves little.
+    evidence = r_squared * (count - 2) / (1 - r_squared + 1 / count)
+    lift = F.when(rises, F.regr_slope("users", "x") * evidence / (evidence + HALF_TRUST_ERRORS**2)).otherwise(0.0)
     fits = candidates.groupBy("channel", "carryover", "elasticity").agg(
-        F.count("*").alias("days"),
+        count.alias("days"),
         F.avg("spend").alias("current_spend"),
-        F.when(rises, F.regr_intercept("users", "x")).otherwise(F.avg("users")).alias("base_users"),
-        F.when(rises, F.regr_slope("users", "x")).otherwise(0.0).alias("lift"),
-        F.when(rises, F.regr_r2("users", "x")).otherwise(0.0).alias("r_squared"),
+        (F.avg("users") - lift * F.avg("x")).alias("base_users"),
+        lift.alias("lift"),
+        r_squared.alias("r_squared"),
     )
     best_first = Window.partitionBy("channel").orderBy(F.desc("r_squared"), "carryover", F.desc("elasticity"))
     return fits.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") == 1).drop("rank")
 
 
 def value_per_user(events: DataFrame, amounts: DataFrame) -> DataFrame:
-    """The mean lifetime value of each channel's signed-up users, made robust for planning.
-
-    A user counts for at most the 99th percentile of buyers, so one shared account cannot draw a budget.
-    """
-    users, seen = materialize_measuring(
-        signups(events).join(final_ltv(amounts), "user_id", "left").select("channel", F.col("ltv").cast("double")),
-        "user-values",
-        cap=F.percentile_approx("ltv", 0.99),
-    )
-    capped = F.least(F.coalesce("ltv", F.lit(0.0)), F.lit(seen["cap"]).cast("double"))
-    channels = users.groupBy("channel").agg(F.count("*").alias("users"), F.sum(capped).alias("value"))
+    """The mean lifetime value of each channel's signed-up users, that of a small channel pulled towards all."""
+    users = signups(events).join(final_ltv(amounts), "user_id", "left")
+    value = F.sum(F.coalesce(F.col("ltv").cast("double"), F.lit(0.0)))
+    channels = users.groupBy("channel").agg(F.count("*").alias("users"), value.alias("value"))
     overall = F.sum("value").over(Window.partitionBy()) / F.sum("users").over(Window.partitionBy())
     shrunk = (F.col("value") + PRIOR_USERS * overall) / (F.col("users") + PRIOR_USERS)
     return channels.select("channel", shrunk.alias("value_per_user"))
@@ -106,16 +102,18 @@ def divide_budget(curves: DataFrame) -> DataFrame:
     """Add the ``proposed_spend`` that gets the most value out of the channels' current daily total.
 
     Every channel starts at its least spend, and the rest goes step by step to wherever a euro buys the
-    most value. As the curves are concave, that is the best division.
+    most value. As the curves are concave, that is the best division. The fewer days a channel has, the
+    closer it stays to its current spend.
     """
-    movable = F.col("days") >= MIN_DAYS
+    leeway = F.col("current_spend") * (F.col("days") - 1) / (F.col("days") + 1)
+    least = F.col("current_spend") - (1 - LEAST_SPEND) * leeway
     step_count = round((MOST_SPEND - LEAST_SPEND) / SPEND_STEP)
-    size = F.col("current_spend") * SPEND_STEP
-    start = F.col("current_spend") * LEAST_SPEND + F.col("step") * size
+    size = leeway * SPEND_STEP
+    start = least + F.col("step") * size
     gain = F.col("lift") * (F.pow(start + size, "elasticity") - F.pow(start, "elasticity")) * F.col("value_per_user")
     spent_now = F.col("step") < round((1 - LEAST_SPEND) / SPEND_STEP)
     steps = (
-        curves.where(movable & (F.col("current_spend") > 0))
+        curves.where(size > 0)
         .withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(step_count - 1))))
         .select("channel", "step", size.alias("size"), (gain / size).alias("gain"), spent_now.alias("spent_now"))
     )
@@ -125,7 +123,7 @@ def divide_budget(curves: DataFrame) -> DataFrame:
     left = budget - F.coalesce(F.sum("size").over(best_first.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
     granted = steps.select("channel", F.greatest(F.least(left, F.col("size")), F.lit(0.0)).alias("granted"))
     extra = granted.groupBy("channel").agg(F.sum("granted").alias("extra"))
-    proposed = F.coalesce(F.col("current_spend") * LEAST_SPEND + F.col("extra"), F.col("current_spend"))
+    proposed = F.coalesce(least + F.col("extra"), F.col("current_spend"))
     return curves.join(extra, "channel", "left").withColumn("proposed_spend", proposed).drop("extra")
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revloom.functions.money import or_zero, total_or_zero
-from revloom.learning.crossfit import fit_amount, fit_probability, held_out
+from revloom.learning.crossfit import fit_amount, fit_probability, held_out, rescaled
 from revloom.learning.features import activity_features, daily_counts
 from revloom.models.ltv import daily_user_revenue, final_ltv
 from revloom.models.subscriptions import SUBSCRIPTION_KEY, running_spans
@@ -87,7 +87,8 @@ def predict_user_ltv(events: DataFrame, amounts: DataFrame, last_day: date) -> D
 
     def fit(fold: DataFrame) -> Column:
         later = F.col("later_revenue")
-        return fit_probability(fold, features, later > 0) * fit_amount(fold.where(later > 0), features, later)
+        typical = fit_probability(fold, features, later > 0) * fit_amount(fold.where(later > 0), features, later)
+        return rescaled(fold, typical, later)
 
     prediction = held_out(examples, "user_id", fit).alias("predicted_revenue")
     return examples.select("user_id", "early_revenue", "later_revenue", prediction)

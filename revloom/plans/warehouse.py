@@ -123,6 +123,11 @@ class Tables:
             return self[name]
         return self.whole(name).where(F.col(MODELS[name].partition_by) <= self.run.window.last)
 
+    def history_days(self, name: str) -> DateWindow:
+        """The days that ``history`` may hold."""
+        stored = self._warehouse.model(name).partitions() if self.is_stored(name) else []
+        return DateWindow(min([self.run.window.first, *stored]), self.run.window.last)
+
     def during(self, name: str, days: DateWindow) -> DataFrame:
         """The partitions of a model that fall in ``days``."""
         return self._model(name, days).where(days.covers(MODELS[name].partition_by))

@@ -53,7 +53,8 @@ def segment_users(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) ->
 def forecast_daily_revenue(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """The last week's gross revenue per currency as forecast, as it came in, and as it was a week earlier."""
     tables = Tables.open(spark, data_dir, run)
-    amounts = currency.amounts_at_last_known_rate(tables["stage_events"], tables["stage_currency_rates"], run.window)
+    events, rates = tables.history("stage_events"), tables["stage_currency_rates"]
+    amounts = currency.amounts_at_last_known_rate(events, rates, tables.history_days("stage_events"))
     return forecast.forecast_daily_revenue(amounts, run.window)
 
 

@@ -53,6 +53,7 @@ def test_later_revenue_is_predicted(spark, inputs):
     later = users.later_revenue.astype(float)
     assert area_under_curve(users.predicted_revenue, later > 0) >= 0.70
     assert (users.predicted_revenue - later).abs().mean() < (later.mean() - later).abs().mean()
+    assert users.predicted_revenue.mean() == pytest.approx(later.mean(), rel=0.15)
 
 
 def test_cancellations_are_predicted(spark, inputs):
@@ -155,6 +156,35 @@ def test_the_forecast_continues_a_weekly_pattern_whatever_came_in(spark):
     assert forecasts == pytest.approx({day(n): usual(n) for n in range(35, 42)}, abs=0.02)
 
 
+def test_each_currency_keeps_its_own_selling_days(spark):
+    draw = random.Random(1)
+    sales = [
+        ("purchase", currency, day(n), round(draw.gauss(size, size / 20)))
+        for n in range(1, 42)
+        for currency, size, weekdays in [("EUR", 900, range(7)), ("GBP", 5_000, (0, 2, 4)), ("JPY", 50, (6,))]
+        if day(n).weekday() in weekdays
+    ]
+    amounts = small_table(spark, sales, "event_type string, currency string, event_date date, amount_in_euros bigint")
+    days = forecast.forecast_daily_revenue(amounts, PERIOD).toPandas()
+    actual, baseline = days.actual_revenue.astype(float), days.baseline_revenue.astype(float)
+    assert (days.forecast_revenue - actual).abs().sum() <= 1.1 * (baseline - actual).abs().sum()
+    assert days.forecast_revenue[days.currency == "JPY"].sum() == pytest.approx(50, rel=0.2)
+
+
+def test_a_channel_with_nine_days_is_fitted(spark):
+    spend = [100.0, 900.0, 400.0, 2500.0, 1600.0, 100.0, 3600.0, 400.0, 2500.0]
+    days = [(day(n), "New", round(10 * paid**0.5), paid) for n, paid in enumerate(spend, 1)]
+    cac = small_table(spark, days, "event_date date, channel string, new_user_count bigint, spend double")
+    assert rows_of(marketing.response_curves(cac), "elasticity", "lift") == [(0.5, pytest.approx(10 * 63 / 67))]
+
+
+def test_the_most_valuable_user_counts_in_full(spark):
+    users = range(200)
+    signups = (event(f"u{n}", "signup", 1, acquisition_channel="Search") for n in users)
+    events = staged_events(spark, *signups, *(event(f"u{n}", "purchase", 2, amount="1" if n else "801") for n in users))
+    assert rows_of(marketing.value_per_user(events, euro_amounts(events))) == [("Search", 5.0)]
+
+
 def test_a_planted_response_curve_is_recovered(spark):
     draw = random.Random(4)
     spend = [draw.uniform(100, 5000) for _ in range(41)]
@@ -168,7 +198,7 @@ def test_a_planted_response_curve_is_recovered(spark):
 
 
 def test_the_budget_is_divided_as_well_as_by_trying_every_split(spark):
-    curves = [("a", 40, 100.0, 3.0, 0.5, 10.0), ("b", 40, 200.0, 1.0, 0.7, 11.0), ("too new", 2, 50.0, 0.0, 1.0, 99.0)]
+    curves = [("a", 40, 100.0, 3.0, 0.5, 10.0), ("b", 40, 200.0, 1.0, 0.7, 11.0), ("too new", 1, 50.0, 0.0, 1.0, 99.0)]
     columns = "channel string, days int, current_spend double, lift double, elasticity double, value_per_user double"
     proposed = dict(rows_of(marketing.divide_budget(small_table(spark, curves, columns)), "channel", "proposed_spend"))
 

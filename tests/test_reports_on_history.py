@@ -36,12 +36,16 @@ EXPECTED_ROWS = {
 
 
 @pytest.fixture(scope="module")
-def results(request, spark, inputs, tmp_path_factory):
+def history(spark, inputs, tmp_path_factory) -> Warehouse:
     warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("history")))
     build(read_bronze(spark, inputs["awkward"]), warehouse, DEFAULT_RUN, test=False)
+    return warehouse
 
+
+@pytest.fixture(scope="module")
+def results(request, spark, history):
     def compute(name):
-        return all_queries()[name](spark, warehouse.root, LAST_DAYS).toArrow()
+        return all_queries()[name](spark, history.root, LAST_DAYS).toArrow()
 
     with computed_ahead(request, compute, "name") as jobs:
         yield jobs
@@ -57,3 +61,8 @@ def test_a_short_window_still_sees_history(results, inputs, name):
     statement = f"select * from ({Statements(SQL_FOLDER)[name]}) where {EXPECTED_ROWS[name]}"
     expected = run_sql(statement, inputs["awkward"])
     assert_same_rows(without_window_totals(results[name,].result()), without_window_totals(expected))
+
+
+def test_a_forecast_for_one_week_learns_from_stored_history(spark, inputs, history):
+    forecast = all_queries()["forecast_daily_revenue"]
+    assert_same_rows(forecast(spark, history.root, LAST_DAYS).toArrow(), forecast(spark, inputs["awkward"]).toArrow())
