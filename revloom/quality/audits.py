@@ -14,7 +14,7 @@ from revloom.models.currency import euro_rates, moves_money
 from revloom.models.staging import EVENT_KEY, SUBSCRIPTION_RECORD_KEY, clean_events
 from revloom.models.users import is_signup
 from revloom.operators.calendar import so_far
-from revloom.period import DateWindow
+from revloom.period import DateWindow, midnight
 from revloom.quality import checks
 from revloom.sources.bronze import EVENT_FIELDS, SOURCE_FIELDS
 from revloom.sources.scratch import materialize
@@ -217,12 +217,13 @@ def load_volumes(raw: DataFrame, window: DateWindow) -> DataFrame:
     """The rows loaded in every hour of the window, beside the median of that hour over the week before.
 
     An hour is low or high if it is off by more than a factor of two and by more than chance explains,
-    which for a count is four times its square root. The first three days have too little to go by.
+    which for a count is four times its square root. A feed's first three days have too little to go by.
     """
-    loads = raw.where(window.covers_instant("loaded_at")).groupBy(time_slot("loaded_at", HOUR).alias("hour"))
+    days = _with_week_before(raw, window)
+    loads = raw.where(days.covers_instant("loaded_at")).groupBy(time_slot("loaded_at", HOUR).alias("hour"))
     first_hour = F.unix_date("event_date").cast("long") * 24
     hours = (
-        window.calendar(raw.sparkSession)
+        days.calendar(raw.sparkSession)
         .select(F.explode(F.sequence(first_hour, first_hour + 23)).alias("hour"))
         .join(loads.agg(F.count("*").alias("row_count")), "hour", "left")
         .fillna(0)
@@ -238,7 +239,17 @@ def load_volumes(raw: DataFrame, window: DateWindow) -> DataFrame:
         .otherwise("normal")
     )
     load_hour = F.timestamp_micros(F.col("hour") * HOUR).alias("load_hour")
-    return hours.select(load_hour, rows, median.alias("usual_rows")).withColumn("status", status)
+    compared = hours.select(load_hour, rows, median.alias("usual_rows")).withColumn("status", status)
+    return compared.where(window.covers_instant("load_hour"))
+
+
+def _with_week_before(raw: DataFrame, window: DateWindow) -> DateWindow:
+    """The window and the seven days before it, except for those before the feed's very first load."""
+    days = window.widened(before=7)
+    if not raw.where(F.col("loaded_at") < midnight(days.first)).isEmpty():
+        return days
+    (first_load,) = raw.where(F.col("loaded_at") < midnight(window.first)).agg(utc_date(F.min("loaded_at"))).first()
+    return DateWindow(first_load or window.first, window.last)
 
 
 def calendar_gaps(events: DataFrame, rates: DataFrame, spend: DataFrame, window: DateWindow) -> DataFrame:

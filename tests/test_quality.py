@@ -1,5 +1,6 @@
 """Checks and reconciliations must find the faults that are planted for them."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from revloom.models import ltv, retention, revenue
@@ -87,6 +88,14 @@ def test_an_outage_and_a_double_delivery_stand_out(spark):
     assert rows_of(hours.where("status in ('low', 'high')")) == [(at(4, 13), 0, 30, "low"), (at(6, 13), 70, 30, "high")]
 
 
+@pytest.mark.parametrize("first", [3, 6, 10])
+def test_a_short_run_judges_its_hours_as_the_full_run_does(spark, first):
+    sizes = [30, 34, 0, 28, 31, 70, 29, 33, 30, 90, 2]
+    raw = source(spark, "raw_events", *(event("a", None, n) for n, size in enumerate(sizes, 1) for _ in range(size)))
+    days, whole = DateWindow.of(day(first)), audits.load_volumes(raw, DateWindow(day(1), day(11)))
+    assert rows_of(audits.load_volumes(raw, days)) == rows_of(whole.where(days.covers_instant("load_hour")))
+
+
 def test_a_faulty_event_is_given_its_first_fault(spark):
     raw = source(
         spark,
