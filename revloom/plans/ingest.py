@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from revloom.plans.warehouse import Warehouse
 from revloom.session import in_parallel
 from revloom.sources import records
-from revloom.sources.deliveries import read_files, read_lines
+from revloom.sources.deliveries import read_files, read_lines, read_lines_after_header
 from revloom.sources.tables import Table
 
 PARSERS = {
@@ -30,7 +30,8 @@ def open_delivery(spark: SparkSession, source: str, path: str) -> DataFrame:
     if source == "raw_events":
         return read_lines(spark, path)
     if source != "raw_subscriptions":
-        return read_files(spark, path)
+        under_empty_header = F.concat(F.lit("\n"), "raw_line").alias("file_text")
+        return read_lines_after_header(spark, path).select("file_name", under_empty_header)
     by_line = F.col("file_name").endswith(".ndjson")
     lines = read_lines(spark, path).where(by_line).withColumnRenamed("raw_line", "file_text")
     return read_files(spark, path).where(~by_line).unionByName(lines)

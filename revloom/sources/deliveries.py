@@ -1,5 +1,7 @@
 """Opening delivered text files in the shapes that the record parsers take."""
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,15 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path, lineSep="\n").select(_file_name(), F.col("value").alias("raw_line"))
 
 
+def read_lines_after_header(spark: SparkSession, path: str) -> DataFrame:
+    """As ``read_lines``, without each file's first line and without blank ones.
+
+    Only the CSV reader knows which task has a file's top. It is given a separator that never occurs.
+    """
+    whole_lines = {"sep": f"\x1f{secrets.token_hex(8)}", "quote": "", "header": True}
+    return spark.read.csv(path, "raw_line string", **whole_lines).select(_file_name(), "raw_line")
+
+
 def read_files(spark: SparkSession, path: str) -> DataFrame:
     """``file_name`` and ``file_text`` for every file, for formats that must be read from the top."""
     return spark.read.text(path, wholetext=True).select(_file_name(), F.col("value").alias("file_text"))

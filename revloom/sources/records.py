@@ -6,6 +6,7 @@ cannot be read never fails them: it gives one row with ``is_corrupt`` true and n
 
 import secrets
 from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from revloom.sources.bronze import (
 _EVENT_FEED_NAMES = {"event_time": "timestamp"}
 
 _CORRUPT = "_corrupt_record"
-_END = f"_end_{secrets.token_hex(8)}"
+_PARTS, _END = (f"_{name}_{secrets.token_hex(8)}" for name in ("parts", "end"))
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -34,6 +35,15 @@ _NOT_BLANK = r"(?U)\S"
 _CSV_FIELD = r'(?:"(?:[^"]++|"")*+")?+[^,]*+'
 _JSON_ARRAY = r"\A\s*\["
 _JSON_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
+_JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
+
+# Java's patterns cannot recurse, so one for nested values is built up level by level. A value that is
+# nested even deeper keeps its meaning, but in Spark's spelling.
+_JSON_DEPTH = 64
+_JSON_NESTED = reduce(
+    lambda inner, _: rf'[\[{{](?:[^"\[\]{{}}]++|{_JSON_STRING}|{inner})*+[\]}}]', range(_JSON_DEPTH), "(?!)"
+)
+_JSON_MEMBER = rf'\G\s*+[{{,]\s*+({_JSON_STRING})\s*+:\s*+({_JSON_STRING}|{_JSON_NESTED}|[^\s,}}]++)'
 
 
 def parse_event_lines(lines: DataFrame, added_fields: Sequence[str] = ()) -> DataFrame:
@@ -76,20 +86,20 @@ def _json_records(
     """One row per object in the JSON text; ``fields`` maps output columns to top-level names.
 
     ``from_json`` stops after the first value and ignores what follows it. The text is therefore
-    parsed inside an envelope that closes with an end mark that no sender can guess. Only a single
-    whole value leaves that mark in its place.
+    parsed inside an envelope whose key and end mark no sender can guess. Only a single whole value
+    leaves that mark in its place.
     """
     text = _with_numbers_quoted(F.col(column), fields.values())
     is_array = may_be_array & F.col(column).rlike(_JSON_ARRAY)
     as_array = F.when(is_array, text).otherwise(F.concat(F.lit("["), text, F.lit("]")))
-    envelope = F.concat(F.lit('{"parts":['), as_array, F.lit(f',[{{"{_END}":""}}]]}}'))
+    envelope = F.concat(F.lit(f'{{"{_PARTS}":['), as_array, F.lit(f',[{{"{_END}":""}}]]}}'))
     record = text_columns(f"`{name}`" for name in (*fields.values(), _END))
-    schema = f"parts array<array<struct<{record}>>>, {_CORRUPT} string"
+    schema = f"{_PARTS} array<array<struct<{record}>>>, {_CORRUPT} string"
     parsed = texts.where(F.col(column).rlike(_NOT_BLANK)).withColumns(
         {"_is_array": is_array, "_parsed": F.from_json(envelope, schema, _STRICT_JSON)}
     )
 
-    parts = F.col("_parsed.parts")
+    parts = F.col(f"_parsed.{_PARTS}")
     objects = F.get(parts, 0)
     whole = (
         F.col(f"_parsed.{_CORRUPT}").isNull()
@@ -98,7 +108,8 @@ def _json_records(
         & (F.col("_is_array") | (F.size(objects) == 1))
         & (F.array_size(F.array_compact(objects)) == F.size(objects))
     )
-    records = parsed.withColumn("_record", F.explode(F.when(whole, objects).otherwise(F.array(F.lit(None)))))
+    exact = F.coalesce(_objects_as_written(F.col(column), fields.values(), f"struct<{record}>"), objects)
+    records = parsed.withColumn("_record", F.explode(F.when(whole, exact).otherwise(F.array(F.lit(None)))))
     return records.select(
         *(name for name in texts.columns if name != column),
         *(F.col("_record")[source].alias(name) for name, source in fields.items()),
@@ -112,6 +123,26 @@ def _with_numbers_quoted(text: Column, names: Iterable[str]) -> Column:
     return F.regexp_replace(text, rf"({field})({_JSON_NUMBER})(?=\s*[,}}])", '$1"$2"')
 
 
+def _objects_as_written(text: Column, names: Iterable[str], schema: str) -> Column:
+    """The objects of sound JSON text that has a nested value or an escape in a field's name, else null.
+
+    Spark would respell such values. So each object is taken apart, and read again with the text of
+    every value that is no string in quotes.
+    """
+
+    def quoted(name: Column, value: Column) -> Column:
+        in_quotes = F.btrim(F.to_json(F.array(value)), F.lit("[]"))
+        return F.concat_ws(":", name, F.when(value.startswith('"') | (value == "null"), value).otherwise(in_quotes))
+
+    def read_again(written: Column) -> Column:
+        members = F.zip_with(*(F.regexp_extract_all(written, F.lit(_JSON_MEMBER), part) for part in (1, 2)), quoted)
+        return F.from_json(F.concat(F.lit("{"), F.array_join(members, ","), F.lit("}")), schema)
+
+    unusual = text.rlike(rf'"(?:{"|".join(names)})"\s*:\s*[\[{{]|\\u00[^"]*+"\s*:')
+    objects = F.regexp_extract_all(F.regexp_replace(text, _JSON_ARRAY, ""), F.lit(_JSON_NESTED), 0)
+    return F.when(unusual & text.rlike(rf"\A\s*+{_JSON_NESTED}"), F.transform(objects, read_again))
+
+
 def _csv_records(files: DataFrame, fields: Sequence[str]) -> DataFrame:
     """One row per non-empty line after the header, which takes any byte order mark with it.
 

@@ -32,6 +32,14 @@ def test_event_fields_keep_their_json_text(spark):
         '{"amount": true}': "true",
         '{"amount": [1,"a"]}': '[1,"a"]',
         '\t{"amount": " \\u00e9\\n\\"x\\" "} \r': ' é\n"x" ',
+        '{"amount": [1.50, 1e3]}': "[1.50, 1e3]",
+        '{"amount":{"amount":1.50,"x":2.50} , "tax":null}': '{"amount":1.50,"x":2.50}',
+        '{"amount": {"a": [ {"b": "]}\\" \\u00e9"},\t[] ]}}': '{"a": [ {"b": "]}\\" \\u00e9"},\t[] ]}',
+        '{"page": [], "amount": "[1.0]"}': "[1.0]",
+        '{"amount": [1], "amount": 2.50}': "2.50",
+        '{"\\u0061mount": 1.50}': "1.50",
+        '{"amount":%s}' % ("[" * 99 + "]" * 99): "[" * 99 + "]" * 99,
+        '{"amount":[%s0]}' % ("1.0, " * 50_000): "[%s0]" % ("1.0, " * 50_000),
         '{"amount": ""}': "",
         '{"amount": 1.0, "amount": 2.0}': "2.0",
         '{"amount": 1, "amount": null}': None,
@@ -54,6 +62,8 @@ def test_anything_but_one_object_is_a_corrupt_line(spark):
         '{"user_id": "a"},{"user_id": "b"}',
         '{"user_id": "a"}],[{"user_id": "b"}',
         '{"user_id": "a"}]]}',
+        '{"user_id":"a"}]],"parts":[[{"user_id":"b"}',
+        '{"user_id": "a", "page": [1,]}',
         '{"user_id": "a", "amount": NaN}',
         '{"user_id": "a", "amount": 01}',
         "{'user_id': 'a'}",
@@ -75,6 +85,7 @@ def test_subscription_files_are_documents_or_lines(spark):
         cut_json='[{"user_id": "c"}, {"user_id"',
         mixed_json='[{"user_id": "d"}, 5]',
         holed_json='[{"user_id": "d"}, null]',
+        nested_json='[{"user_id": "g", "price": {"net":\n 1.10}}, {}, {"price": 2.20}]',
         none_json="[]",
         blank_json=" \n",
         lines_ndjson='{"user_id": "e"}\r\n\r\n[{"user_id": "f"}]\n',
@@ -87,6 +98,9 @@ def test_subscription_files_are_documents_or_lines(spark):
         ("lines.ndjson", "e", None, False),
         ("lines.ndjson", None, None, True),
         ("mixed.json", None, None, True),
+        ("nested.json", "g", '{"net":\n 1.10}', False),
+        ("nested.json", None, "2.20", False),
+        ("nested.json", None, None, False),
         ("single.json", "b", None, False),
     ]
 
@@ -129,6 +143,17 @@ def test_both_subscription_layouts_are_read_from_one_folder(spark, warehouse, tm
     assert rows_of(loaded, "user_id", "is_corrupt") == [(user, False) for user in "abcd"]
 
 
+def test_a_csv_file_on_disk_is_shared_by_several_tasks(spark, tmp_path):
+    lines = [f'2026-01-01," a, ""{number}""", 5' for number in range(300)]
+    (tmp_path / "spend.csv").write_text("\r\n".join(["\ufeffdate,channel,spend", *lines, "", "too,few"]), "utf-8")
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 2_000)
+    delivery = ingest.open_delivery(session, "marketing_spend", str(tmp_path))
+    assert delivery.rdd.getNumPartitions() > 3
+    expected = sorted(("2026-01-01", f' a, "{number}"', " 5", False) for number in range(300))
+    assert rows_of(records.parse_spend_files(delivery).drop("file_name")) == [*expected, (None, None, None, True)]
+
+
 def test_added_fields_leave_stored_files_alone(spark, warehouse):
     lines = small_table(spark, [("f", '{"user_id": "a", "device": "phone"}')], "file_name string, raw_line string")
     first_files = set(ingest.load(warehouse, "raw_events", lines, load_number=1).read().inputFiles())
