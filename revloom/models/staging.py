@@ -94,17 +94,18 @@ def stage_subscriptions(raw: DataFrame, window: DateWindow) -> DataFrame:
     return keep_least(clean_subscriptions(raw, window), key, SUBSCRIPTION_PREFERENCE)
 
 
-def stage_marketing_spend(raw: DataFrame, window: DateWindow, run_date: date) -> DataFrame:
-    """One row per day and channel. Repeats restate a figure, so the largest wins and none is added."""
+def stage_marketing_spend(raw: DataFrame, window: DateWindow, run_date: date, per: Sequence[str] = ()) -> DataFrame:
+    """One row per day, channel and ``per`` column. Repeats restate a figure, so the largest wins."""
     typed = raw.select(
         parse_date("spend_date").alias("spend_date"),
         F.trim("channel").alias("channel"),
         parse_number("spend").alias("spend"),
+        *per,
     )
     return (
         typed.dropna()
         .where(window.covers("spend_date"))
-        .groupBy("spend_date", "channel")
+        .groupBy("spend_date", "channel", *per)
         .agg(F.max("spend").alias("spend"))
         .withColumn("event_date", F.lit(run_date))
     )

@@ -59,11 +59,14 @@ def start_spend(warehouse: Warehouse, spend: DataFrame) -> Table:
     return table
 
 
-def merge_spend_file(warehouse: Warehouse, spend: DataFrame, file_id: int) -> Table:
-    """Apply one file's staged spend: its figures replace the stored ones, even with smaller ones."""
+def merge_spend_files(warehouse: Warehouse, spend: DataFrame) -> Table:
+    """Apply the staged spend of any number of files, whose figures replace stored ones even if smaller.
+
+    Each day and channel takes the figure of its greatest ``file_id``, as merging the files in turn would.
+    """
     table = restated_spend(warehouse)
-    restated = table.look_up(spend, _SPEND_KEY, original_spend=F.col("original_spend"))
-    table.upsert(restated.withColumn("file_id", F.lit(file_id)), _SPEND_KEY)
+    latest = spend.groupBy(*_SPEND_KEY).agg(F.max("file_id").alias("file_id"), F.max_by("spend", "file_id").alias("spend"))
+    table.upsert(table.look_up(latest, _SPEND_KEY, original_spend=F.col("original_spend")), _SPEND_KEY)
     return table
 
 

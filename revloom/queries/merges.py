@@ -16,7 +16,7 @@ from revloom.plans.warehouse import Tables, Warehouse
 from revloom.queries import DEFAULT_RUN
 from revloom.sources.bronze import read_input
 from revloom.sources.records import parse_spend_files, sound
-from revloom.sources.scratch import cached, materialize
+from revloom.sources.scratch import materialize
 
 DELIVERY_CUTOFFS = (midnight("2026-01-15"), midnight("2026-02-01"))
 
@@ -72,12 +72,10 @@ def merge_marketing_spend(
 ) -> DataFrame:
     """Apply restated spend files in order of delivery, keeping the original figure beside the final one."""
     warehouse = Warehouse.at(spark, output)
-    table = merges.start_spend(warehouse, Tables.open(spark, data_dir, run)["stage_marketing_spend"])
-    with cached(sound(parse_spend_files(read_input(spark, data_dir, "spend_files")))) as lines:
-        for (file_id,) in sorted(lines.select("file_id").distinct().collect()):
-            spend = staging.stage_marketing_spend(lines.where(F.col("file_id") == file_id), run.window, run.run_date)
-            merges.merge_spend_file(warehouse, spend, file_id)
-    return table.read()
+    merges.start_spend(warehouse, Tables.open(spark, data_dir, run)["stage_marketing_spend"])
+    lines = sound(parse_spend_files(read_input(spark, data_dir, "spend_files")))
+    spend = staging.stage_marketing_spend(lines, run.window, run.run_date, per=["file_id"])
+    return merges.merge_spend_files(warehouse, spend).read()
 
 
 def insert_new_users(
