@@ -7,12 +7,12 @@ from revloom.functions.dates import HOUR
 from revloom.functions.money import ratio, total_or_zero
 from revloom.models.currency import is_purchase
 from revloom.models.staging import UNKNOWN_CHANNEL
-from revloom.operators.markov import expected_visits
+from revloom.operators.joins import salted_join
+from revloom.operators.markov import DENSE_STATES, expected_visits
 from revloom.operators.ordered import Measure, following, previous, running_least, running_sum, scan, time_slice
 from revloom.sources.scratch import materialize, materialize_measuring
 
 LOOKBACK = 168 * HOUR
-BUSY_CHANNELS = 300
 
 # The states of a path. A channel's state is its name after a prefix, so no name is taken for another state.
 _START, _CONVERSION, _LOSS, _CHANNEL = "start", "conversion", "loss", "channel "
@@ -131,25 +131,20 @@ def path_steps(events: DataFrame) -> DataFrame:
     )
 
 
-def markov_attribution(events: DataFrame, busy_channels: int = BUSY_CHANNELS) -> DataFrame:
+def markov_attribution(events: DataFrame, dense_states: int = DENSE_STATES) -> DataFrame:
     """Per channel, the share of first purchases that a Markov chain of the paths loses without it.
 
     The conversions lost with a channel are those that pass through it, so the chain is solved once
     and not once per channel. The paths that ever reach a channel are its touches over the visits that
-    each of them makes to it. ``busy_channels`` only decides how the work is divided.
+    each of them makes to it. ``dense_states`` only decides how the work is divided.
     """
     source, target = F.col("source"), F.col("target")
     conversions = F.sum(F.when(target == _CONVERSION, F.col("steps")))
-    steps, counted = materialize_measuring(path_steps(events), "steps", conversions=conversions)
+    steps, counted = materialize_measuring(path_steps(events), "steps", conversions=conversions, steps=F.count("*"))
     leaving = materialize(steps.groupBy("source").agg(F.sum("steps").alias("touches")), "states")
     channels = leaving.where(source != _START)
-    busiest = channels.orderBy(F.desc("touches"), "source").limit(busy_channels).collect()
-    moves = steps.where(target != _LOSS).join(leaving, "source")
-    visits = expected_visits(
-        moves.select("source", "target", (F.col("steps") / F.col("touches")).alias("weight")),
-        [_START, _CONVERSION, *(channel.source for channel in busiest)],
-        _CONVERSION,
-    )
+    moves = salted_join(steps.where(target != _LOSS), leaving, ["source"], row_count=counted["steps"])
+    visits = expected_visits(moves.withColumn("weight", F.col("steps") / F.col("touches")), _CONVERSION, dense_states)
 
     lost = F.col("touches") / F.col("own_visits") * F.col("goal_visits") / F.lit(counted["conversions"]).cast("long")
     effects, summed = materialize_measuring(

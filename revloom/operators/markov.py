@@ -1,88 +1,124 @@
-"""Expected visits in a Markov chain with a few busy states and any number of rare ones.
+"""Expected visits in a sparse Markov chain with any number of states.
 
-Matrices are DataFrames of ``source``, ``target`` and ``weight`` without their zeros. The visits are the
-inverse of I - Q, where Q holds the chances of the moves. Spark folds every detour through rare states
-into a direct move between busy ones, which is the Schur complement. So the only matrix that is
-inverted in one place has a row per busy state.
-"""
+The visits are the inverse of I - Q, where Q holds the chances of the moves, and only its diagonal and
+one column are wanted. States with few neighbours are eliminated in passes: each detour through one
+becomes a direct move. The core that remains is inverted as a matrix of a bounded size. Undoing the
+passes then gives the inverse on just the cells that mirror a move, by the recurrences of Takahashi,
+Fagan and Chin (1973). So no table ever holds all pairs of states.
 
-from collections.abc import Sequence
+Moves are DataFrames of ``source``, ``target`` and ``weight``. Solved moves have ``visits`` in place of
+the weight: how often a walk that starts at the target is at the source.
+"""
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revloom.sources.literals import small_table
-from revloom.sources.scratch import materialize, materialize_measuring
+from revloom.operators.joins import salted_join
+from revloom.sources.scratch import materialize, materialize_counting, materialize_measuring
 
-# A chance below this no longer changes a sum of doubles.
-NEGLIGIBLE = 1e-16
+DENSE_STATES = 1_000
+# A larger core is inverted too, within these bounds, once a pass would remove less than a share of it.
+MAX_DENSE_STATES, MAX_DENSE_MOVES, WORTHWHILE_SHARE = 4_000, 2_000_000, 0.1
 
 
-def expected_visits(moves: DataFrame, busy: Sequence[str], goal: str) -> DataFrame:
+def expected_visits(moves: DataFrame, goal: str, dense_states: int = DENSE_STATES) -> DataFrame:
     """For a walk from each ``state``, its expected ``own_visits``, the first included, and ``goal_visits``.
 
     A walk ends with whatever chance a state's ``moves`` leave over, and every walk must end.
-    ``busy`` lists a few hundred states at most, the ``goal`` among them.
+    ``dense_states`` only decides how the work is divided.
     """
-    from_busy, to_busy = F.col("source").isin(*busy), F.col("target").isin(*busy)
-    direct = moves.where(from_busy & to_busy)
-    if moves.where(~to_busy | ~from_busy).isEmpty():
-        visits = _invert(direct, busy)
-        return _per_state(visits.where(F.col("source") == F.col("target")), visits, goal)
-
-    rare = moves.select(F.explode(F.array("source", "target")).alias("source")).where(~from_busy).distinct()
-    among_rare = _geometric_series(moves.where(~from_busy & ~to_busy), rare)
-    leaving, entering = moves.where(from_busy & ~to_busy), moves.where(~from_busy & to_busy)
-    staying = _identity(small_table(moves.sparkSession, [(state,) for state in busy], "source string"))
-    next_busy = materialize(_product(among_rare, entering).union(staying), "next-busy")
-    since_busy = _product(leaving, among_rare).union(staying)
-
-    among_busy = _invert(_summed(direct.union(_product(leaving, next_busy))), busy)
-    to_each_busy = materialize(_product(next_busy, F.broadcast(among_busy)), "visits")
-    way_back = since_busy.toDF("target", "source", "back")
-    round_trips = to_each_busy.join(way_back, ["source", "target"]).select(
-        "source", "target", F.col("weight") * F.col("back")
+    source, target = F.col("source"), F.col("target")
+    moves, passes = _with_wanted_cells(moves, goal), []
+    while True:
+        moves, size = materialize_measuring(moves, "moves", moves=F.count("*"), states=F.count_if(source == target))
+        if size["states"] <= max(dense_states, 1):
+            break
+        chosen, count = materialize_counting(_cheapest_states(moves, goal, size["moves"]), "eliminated")
+        fits = size["states"] <= MAX_DENSE_STATES and size["moves"] <= MAX_DENSE_MOVES
+        if fits and count < WORTHWHILE_SHARE * size["states"]:
+            break
+        detours, detour_count = materialize_counting(_detours(moves, chosen), "detours")
+        passes.append((chosen, detours, detour_count))
+        moves = _bypassing(moves, chosen, detours, size["moves"])
+
+    solved = _invert(moves)
+    for chosen, detours, detour_count in reversed(passes):
+        solved = solved.unionByName(materialize(_restore(solved, chosen, detours, detour_count), "visits"))
+    return solved.groupBy(target.alias("state")).agg(
+        F.sum(F.when(source == target, F.col("visits"))).alias("own_visits"),
+        F.sum(F.when(source == goal, F.col("visits")).otherwise(0.0)).alias("goal_visits"),
     )
-    return _per_state(among_rare.where(F.col("source") == F.col("target")).union(round_trips), to_each_busy, goal)
 
 
-def _per_state(own: DataFrame, onward: DataFrame, goal: str) -> DataFrame:
-    parts = own.select(F.col("source").alias("state"), F.col("weight").alias("own"), F.lit(0.0).alias("goal")).union(
-        onward.where(F.col("target") == goal).select("source", F.lit(0.0), "weight")
+def _with_wanted_cells(moves: DataFrame, goal: str) -> DataFrame:
+    """Add moves of no weight into each state, from itself and from the goal, so that their mirrors are solved."""
+    states = moves.select(F.explode(F.array("source", "target")).alias("target"))
+    wanted = states.select(F.explode(F.array("target", F.lit(goal))).alias("source"), "target", F.lit(0.0))
+    at_goal = moves.sparkSession.range(1).select(F.lit(goal), F.lit(goal), F.lit(0.0))
+    return _summed(moves.select("source", "target", "weight").union(wanted).union(at_goal), "weight")
+
+
+def _cheapest_states(moves: DataFrame, goal: str, move_count: int) -> DataFrame:
+    """The states ``via`` which lead fewer detours than via any neighbour, and the visits that one ``stay`` lasts."""
+    source, target = F.col("source"), F.col("target")
+    ends = moves.withColumn("via", F.explode(F.array_distinct(F.array(source, target)))).where(F.col("via") != goal)
+    detour_count = F.count_if(source != F.col("via")) * F.count_if(target != F.col("via"))
+    states = materialize(
+        ends.groupBy("via").agg(
+            F.struct(detour_count.alias("detours"), F.xxhash64("via").alias("lot"), "via").alias("cost"),
+            (1 / (1 - F.sum(F.when(source == target, F.col("weight"))))).alias("stay"),
+        ),
+        "states",
     )
-    return parts.groupBy("state").agg(F.sum("own").alias("own_visits"), F.sum("goal").alias("goal_visits"))
-
-
-def _invert(moves: DataFrame, states: Sequence[str]) -> DataFrame:
-    position = {state: number for number, state in enumerate(states)}
-    matrix = np.eye(len(states))
-    for source, target, weight in moves.collect():
-        matrix[position[source], position[target]] -= weight
-    inverse = np.ndenumerate(np.linalg.inv(matrix))
-    cells = [(states[row], states[column], weight) for (row, column), weight in inverse if weight]
-    return small_table(moves.sparkSession, cells, "source string, target string, weight double")
+    neighbours = ends.where(source != target).select("via", F.when(source == F.col("via"), target).otherwise(source))
+    rivals = states.select("via", "cost").toDF("neighbour", "rival")
+    cheapest_rivals = (
+        salted_join(neighbours.toDF("via", "neighbour"), rivals, ["neighbour"], row_count=2 * move_count)
+        .groupBy("via")
+        .agg(F.min("rival").alias("rival"))
+    )
+    unrivalled = F.col("rival").isNull() | (F.col("cost") < F.col("rival"))
+    return states.join(cheapest_rivals, "via", "left").where(unrivalled).select("via", "stay")
 
 
-def _geometric_series(moves: DataFrame, states: DataFrame) -> DataFrame:
-    """I + Q + Q^2 + ..., where each pass doubles the number of terms."""
-    series, power = _identity(states), moves
-    while True:
-        power, seen = materialize_measuring(power, "power", left=F.count_if(F.col("weight") > NEGLIGIBLE))
-        if not seen["left"]:
-            return series
-        series = materialize(_summed(series.union(_product(series, power))), "series")
-        power = _product(power, power)
+def _detours(moves: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Each way from a ``source`` via a chosen state to a ``target``. No two chosen states are neighbours."""
+    proper = moves.where(F.col("source") != F.col("target"))
+    return chosen.join(proper.toDF("source", "via", "entering"), "via").join(proper.toDF("via", "target", "leaving"), "via")
 
 
-def _identity(states: DataFrame) -> DataFrame:
-    return states.select("source", F.col("source").alias("target"), F.lit(1.0).alias("weight"))
+def _bypassing(moves: DataFrame, chosen: DataFrame, detours: DataFrame, move_count: int) -> DataFrame:
+    for end in ("source", "target"):
+        marked = salted_join(moves, chosen.withColumnRenamed("via", end), [end], "left", move_count)
+        moves = marked.where(F.col("stay").isNull()).drop("stay")
+    direct = detours.select("source", "target", (F.col("entering") * F.col("stay") * F.col("leaving")).alias("weight"))
+    return _summed(moves.unionByName(direct), "weight")
 
 
-def _product(left: DataFrame, right: DataFrame) -> DataFrame:
-    joined = left.toDF("source", "via", "first").join(right.toDF("via", "target", "second"), "via")
-    return _summed(joined.withColumn("weight", F.col("first") * F.col("second")))
+def _invert(moves: DataFrame) -> DataFrame:
+    cells = moves.toArrow()
+    states = pc.unique(cells["source"])
+    source, target = (pc.index_in(cells[end], states).to_numpy() for end in ("source", "target"))
+    matrix = np.eye(len(states))
+    matrix[source, target] -= cells["weight"].to_numpy()
+    visits = pa.array(np.linalg.inv(matrix)[target, source])
+    return moves.sparkSession.createDataFrame(cells.select(["source", "target"]).append_column("visits", visits))
+
+
+def _restore(solved: DataFrame, chosen: DataFrame, detours: DataFrame, detour_count: int) -> DataFrame:
+    """Solve the moves into, out of and within the chosen states, from the solved moves that bypass them."""
+    around = salted_join(detours, solved, ["source", "target"], row_count=detour_count)
+    entering, leaving = F.col("entering") * F.col("stay"), F.col("leaving") * F.col("stay")
+    cells = [("source", "via", leaving), ("via", "target", entering), ("via", "via", entering * leaving)]
+    shares = (
+        F.struct(F.col(source).alias("source"), F.col(target).alias("target"), (factor * F.col("visits")).alias("visits"))
+        for source, target, factor in cells
+    )
+    return _summed(around.select(F.inline(F.array(*shares))).union(chosen.select("via", "via", "stay")), "visits")
 
 
-def _summed(cells: DataFrame) -> DataFrame:
-    return cells.groupBy("source", "target").agg(F.sum("weight").alias("weight"))
+def _summed(cells: DataFrame, value: str) -> DataFrame:
+    return cells.groupBy("source", "target").agg(F.sum(value).alias(value))

@@ -8,9 +8,11 @@ import numpy as np
 import pytest
 
 from revloom.analytics import attribution, sketches
+from revloom.operators import markov
 from revloom.plans.warehouse import Tables
 from revloom.queries import DEFAULT_RUN, engagement, value
 from revloom.queries.statements import SQL_FOLDER, Statements
+from revloom.sources.literals import small_table
 from tests.comparing import run_sql
 from tests.rows import rows_of
 
@@ -74,8 +76,8 @@ def test_heavy_users_are_found_among_more_users_than_are_tracked(spark):
     assert found == pytest.approx({"shared": 120_000, "heavy": 2_000}, abs=900)
 
 
-@pytest.mark.parametrize("busy_channels", [attribution.BUSY_CHANNELS, 2])
-def test_removal_effects_equal_those_of_solving_a_chain_per_channel(spark, data, busy_channels):
+@pytest.mark.parametrize("dense_states", [markov.DENSE_STATES, 2])
+def test_removal_effects_equal_those_of_solving_a_chain_per_channel(spark, data, dense_states):
     paths = f"""
         with events as ({SQL["stage_events"]}),
             bought as (select user_id, min(o_ts) as at from events where event_type = 'purchase' group by all)
@@ -98,7 +100,39 @@ def test_removal_effects_equal_those_of_solving_a_chain_per_channel(spark, data,
 
     effects = {channel: 1 - chance(channel) / chance() for channel in sorted(touches)}
     events = Tables.open(spark, data, DEFAULT_RUN)["stage_events"]
-    assert rows_of(attribution.markov_attribution(events, busy_channels)) == [
+    assert rows_of(attribution.markov_attribution(events, dense_states)) == [
         (channel, touches[channel], pytest.approx(effect), pytest.approx(effect / sum(effects.values())))
         for channel, effect in effects.items()
     ]
+
+
+def test_a_long_tail_of_states_is_solved_exactly_without_a_table_of_all_pairs(spark, monkeypatch):
+    count, draw = 5_000, np.random.default_rng(3)
+    sources = np.concatenate([np.repeat(np.arange(1, count), 3), draw.integers(1, 10, count)])
+    nearby, busy = (np.arange(1, count) + draw.integers(-3, 4, (2, count - 1))) % count, draw.integers(0, 10, count - 1)
+    targets = np.concatenate([np.column_stack([*nearby, busy]).ravel(), np.arange(count)])
+    weights = 0.9 / np.bincount(sources)[sources]
+    moves = small_table(
+        spark, list(zip(map(str, sources), map(str, targets), weights)), "source string, target string, weight double"
+    )
+
+    sizes, measure = [], markov.materialize_measuring
+
+    def noting_size(*arguments, **measures):
+        rows, size = measure(*arguments, **measures)
+        sizes.append(size["moves"])
+        return rows, size
+
+    monkeypatch.setattr(markov, "materialize_measuring", noting_size)
+    found = {int(state): visits for state, *visits in markov.expected_visits(moves, "0", dense_states=2_000).collect()}
+    assert len(found) == count and len(sizes) > 2 and max(sizes) < 10 * count
+
+    def visits_to(state):
+        visits = np.zeros(count)
+        for _ in range(400):
+            visits = np.bincount(sources, weights * visits[targets], count) + (np.arange(count) == state)
+        return visits
+
+    assert [found[state][1] for state in range(count)] == pytest.approx(visits_to(0), rel=1e-9)
+    for state in (*range(12), *range(100, count, 150)):
+        assert found[state][0] == pytest.approx(visits_to(state)[state], rel=1e-9)
