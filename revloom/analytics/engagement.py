@@ -10,13 +10,12 @@ from pyspark.sql import functions as F
 from revloom.functions.dates import MINUTE, SECOND, time_slot, week_start
 from revloom.functions.money import ratio
 from revloom.models.currency import is_purchase
-from revloom.models.retention import WEEKS
 from revloom.models.users import active_between, active_days, signups, user_calendars
 from revloom.operators.calendar import side_by_side, so_far
 from revloom.operators.dedupe import ranking
 from revloom.operators.joins import salted_join
 from revloom.operators.ordered import value_ranks
-from revloom.period import DateWindow
+from revloom.period import RETENTION_WEEKS, DateWindow
 from revloom.sources.scratch import materialize
 
 TRAILING_DAYS = {"dau": 1, "wau": 7, "mau": 28}
@@ -73,7 +72,7 @@ def retention_by_channel(events: DataFrame, window: DateWindow) -> DataFrame:
     weeks = (
         signups(events)
         .join(user_calendars(events).select("user_id", "active_days"), "user_id")
-        .withColumn("week_number", F.explode(F.sequence(F.lit(0), F.lit(WEEKS))))
+        .withColumn("week_number", F.explode(F.sequence(F.lit(0), F.lit(RETENTION_WEEKS))))
         .where(F.date_add("signup_date", first_day + 6) <= window.last)
     )
     return (

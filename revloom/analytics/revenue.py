@@ -1,5 +1,7 @@
 """Revenue by day, channel and currency, its restatement, and the refunds against it."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -157,3 +159,15 @@ def match_refunds(events: DataFrame, rates: DataFrame) -> DataFrame:
     return salted_join(matched, claims, purchase_key, "left", refund_count).select(
         *kept, outcome.alias("outcome"), "purchase_user_id", "purchase_ts", "purchase_in_euros", "refunds_of_purchase"
     )
+
+
+def activity_by_fields(events: DataFrame, amounts: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Events, distinct users and gross revenue per day and combination of some event fields, nulls included."""
+    key = ("event_date", *fields)
+    purchases = amounts.select(*key, "user_id", gross_amount().alias("paid"))
+    together = events.select(*key, "user_id", F.lit(1).alias("event")).unionByName(purchases, allowMissingColumns=True)
+    return together.groupBy(*key).agg(
+        F.count("event").alias("event_count"),
+        F.count_distinct("user_id").alias("active_users"),
+        total_or_zero("paid").alias("gross_revenue"),
+    )

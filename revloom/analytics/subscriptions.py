@@ -269,8 +269,8 @@ def revenue_by_subscriber_state(amounts: DataFrame, subscriptions: DataFrame) ->
     )
 
 
-def current_mrr(current: DataFrame) -> DataFrame:
-    """Current records and their unconverted prices, summed by plan, status and currency."""
-    return current.groupBy("plan_id", "status", "currency").agg(
+def current_mrr(current: DataFrame, *per: str) -> DataFrame:
+    """Current records and their unconverted prices, summed by plan, status, currency and any ``per`` columns."""
+    return current.groupBy("plan_id", "status", "currency", *per).agg(
         F.count("*").alias("subscriptions"), total_or_zero(to_cents("price")).alias("mrr")
     )

@@ -5,6 +5,7 @@ import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import UTC, datetime
 from importlib import import_module
 
@@ -12,9 +13,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from revloom import queries
-from revloom.period import DateWindow, Run, as_date
+from revloom.period import RETENTION_WEEKS, DateWindow, Run, as_date
 from revloom.plans import catalog, ingest
-from revloom.plans.backfill import absorb_new_loads
+from revloom.plans.backfill import absorb_new_loads, grow, seamless_window
 from revloom.plans.build import build, published_totals
 from revloom.plans.warehouse import Tables, Warehouse
 from revloom.quality import checks, suite
@@ -64,29 +65,47 @@ def _run(options: argparse.Namespace) -> Run:
     return Run(DateWindow.of(options.start, options.interval), calendar, options.run_date, options.loaded_before)
 
 
-def _sources(spark: SparkSession, options: argparse.Namespace) -> Callable[[str], DataFrame]:
+def _sources(
+    spark: SparkSession, options: argparse.Namespace, days: DateWindow | None = None
+) -> Callable[[str], DataFrame]:
     if options.bronze:
         return lambda name: read_bronze(spark, options.bronze, [name])[name]
-    return Warehouse(spark, options.warehouse).source
+    return lambda name: Warehouse(spark, options.warehouse).source(name, days)
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> int:
-    delivery = ingest.open_delivery(spark, options.source, options.path)
-    table = ingest.load(Warehouse(spark, options.warehouse), options.source, delivery, options.append, options.fields)
-    table.read().groupBy("is_corrupt").count().show()
+    warehouse, delivery = Warehouse(spark, options.warehouse), ingest.open_delivery(spark, options.source, options.path)
+    if not options.backfill:
+        table = ingest.load(warehouse, options.source, delivery, options.append, options.fields)
+        table.read().groupBy("is_corrupt").count().show()
+    elif options.source == "raw_events":
+        warehouse.add_columns(options.source, dict.fromkeys(options.fields, "string"))
+        for days in DateWindow.runs_of(ingest.backfill_fields(warehouse, delivery)):
+            log.info("backfilled %s", days)
+    else:
+        raise ValueError(f"only raw_events can be backfilled, not {options.source}")
     return 0
 
 
 def _build(spark: SparkSession, options: argparse.Namespace) -> int:
-    warehouse, run = Warehouse(spark, options.warehouse), _run(options)
+    warehouse = Warehouse(spark, options.warehouse)
+    run = replace(_run(options), retention_weeks=options.retention_weeks, added_fields=tuple(options.fields))
     ingest.load_all(warehouse, {name: ingest.open_delivery(spark, name, path) for name, path in options.files})
-    models = catalog.select(*options.select, upstream=options.upstream)
-    source = _sources(spark, options)
+    models = catalog.select(*options.select, upstream=options.upstream or options.only_stale)
+    if options.changed:
+        models = [model for model in catalog.affected_by(*options.changed) if model in models]
+    days = seamless_window(warehouse, run.window, models)
+    if options.window_only and days.first < run.window.first:
+        raise ValueError(f"the days from {days.first} on are not built, so start there or drop --window-only")
+
+    source = _sources(spark, options, None if options.only_stale else days)
     bronze = {name: source(name) for model in models for name in model.reads if name in SOURCE_FIELDS}
     if options.only_stale:
         report = absorb_new_loads(bronze, warehouse, run, models)
-    else:
+    elif options.full_refresh or options.window_only:
         report = build(bronze, warehouse, run, models, full_refresh=options.full_refresh, resume=not options.restart)
+    else:
+        report = grow(bronze, warehouse, run, models, resume=not options.restart)
     if report is None:
         log.info("no day of %s is stale", run.window)
         return 0
@@ -97,6 +116,8 @@ def _build(spark: SparkSession, options: argparse.Namespace) -> int:
 def _test(spark: SparkSession, options: argparse.Namespace) -> int:
     warehouse = Warehouse(spark, options.warehouse)
     tables = Tables(spark, _sources(spark, options), _run(options), warehouse, stored=catalog.MODELS)
+    if options.whole_tables:
+        tables = tables.unscoped()
     declared = suite.DATA_TESTS + (suite.RECONCILIATIONS if options.reconcile else ())
     outcomes = suite.run_tests(tables, options.select, declared)
     suite.outcome_table(spark, outcomes).show(len(outcomes), truncate=False)
@@ -144,7 +165,7 @@ def _add_run_options(parser: argparse.ArgumentParser, required: bool = True) ->
     add = parser.add_argument
     add("--start", type=as_date, required=required, help="first day of the window, as yyyyMMdd or yyyy-MM-dd")
     add("--interval", type=int, default=1, help="days after the start that also belong to it (default: 1)")
-    add("--calendar", type=as_date, nargs=2, metavar=("FIRST", "LAST"), help="ledger days (default: the window)")
+    add("--calendar", type=as_date, nargs=2, metavar=("FIRST", "LAST"), help="ledger days (default: all built)")
     add("--run-date", type=as_date, default=datetime.now(UTC).date(), help="stamped on spend (default: today)")
     add("--loaded-before", type=_instant, metavar="INSTANT", help="leave out the events loaded from then on")
 
@@ -165,21 +186,28 @@ def _parser() -> argparse.ArgumentParser:
     loading.add_argument("--append", action="store_true", help="keep the rows that are stored already")
     loading.add_argument("--fields", nargs="+", default=(), metavar="NAME", help="further event fields to keep")
 
+    loading.add_argument("--backfill", action="store_true", help="give stored event files the fields added since")
+
     ingesting = command("ingest", _ingest, "load the event files that are new in a folder into bronze, exactly once")
     ingesting.add_argument("path", help="the folder where the files land")
 
-    building = command("build", _build, "merge a date window into the silver and gold tables, and test them")
+    building = command("build", _build, "add a date window to the silver and gold tables, and test them")
     building.add_argument(
         "--files", nargs=2, action="append", default=[], metavar=("SOURCE", "PATH"), help="load these first"
     )
     building.add_argument("--upstream", action="store_true", help="also build what the selected models read")
+    building.add_argument("--fields", nargs="+", default=(), metavar="NAME", help="event fields to carry into silver")
+    building.add_argument("--retention-weeks", type=int, default=RETENTION_WEEKS, help="how far to follow cohorts")
     building.add_argument("--restart", action="store_true", help="do not continue a build that stopped")
     building.add_argument("--strict", action="store_true", help="exit with 1 if a data test fails")
     extent = building.add_mutually_exclusive_group()
     extent.add_argument("--full-refresh", action="store_true", help="replace the tables, keeping no other day")
+    extent.add_argument("--window-only", action="store_true", help="restate no day outside the window")
+    extent.add_argument("--changed", nargs="+", metavar="TABLE", help="build just what depends on these")
     extent.add_argument("--only-stale", action="store_true", help="begin at the first day that new loads change")
 
     testing = command("test", _test, "run the data tests over stored tables, and exit with 1 if any fails")
+    testing.add_argument("--whole-tables", action="store_true", help="test all stored days, not just the window")
     testing.add_argument("--reconcile", action="store_true", help="also recompute lifetime value and week 0")
     testing.add_argument("--save-failures", metavar="FOLDER", help="write the rows of each failed test here")
 
@@ -192,7 +220,7 @@ def _parser() -> argparse.ArgumentParser:
     querying.add_argument("data", help="a built warehouse, or a folder of input tables")
     _add_run_options(querying, required=False)
 
-    selecting = command("sql", _sql, "show or save the result of Spark SQL over the built models")
+    selecting = command("sql", _sql, "show or save the result of Spark SQL over the stored tables")
     selecting.add_argument("statement")
 
     for each in (querying, selecting):

@@ -4,13 +4,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revloom.functions.money import to_cents
-from revloom.models.users import signups
+from revloom.models.users import earliest_signup, signups
 
 CAC_TOLERANCE = 0.0001
 
 
-def acquired_users(events: DataFrame, first_events: DataFrame) -> DataFrame:
-    """Each signed-up user once, under their signup ``channel`` and first active ``event_date``."""
+def acquired_users(events: DataFrame, first_events: DataFrame | None = None) -> DataFrame:
+    """Each signed-up user once, under their signup ``channel`` and first active ``event_date``.
+
+    Events that do not reach back to every user's first day need the stored ``first_events``.
+    """
+    if first_events is None:
+        users = events.groupBy("user_id").agg(F.min("event_date").alias("event_date"), earliest_signup().alias("signup"))
+        return users.where(F.col("signup").isNotNull()).select("user_id", "event_date", "signup.channel")
     first_days = first_events.select("user_id", F.col("first_event_date").alias("event_date"))
     return first_days.join(signups(events).select("user_id", "channel"), "user_id")
 
@@ -22,7 +28,7 @@ def daily_spend(spend: DataFrame) -> DataFrame:
     )
 
 
-def cac_by_channel(spend: DataFrame, events: DataFrame, first_events: DataFrame) -> DataFrame:
+def cac_by_channel(spend: DataFrame, events: DataFrame, first_events: DataFrame | None = None) -> DataFrame:
     """The cost per new user of each day and channel with a spend figure, null without new users."""
     new_users = (
         acquired_users(events, first_events).groupBy("event_date", "channel").agg(F.count("*").alias("new_user_count"))

@@ -4,6 +4,8 @@ Rates are reduced to one row per currency and day before they meet the events, s
 never multiplies rows. The joins carry no hint: Spark broadcasts the rates when their size allows.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -70,8 +72,8 @@ def convert(events: DataFrame, daily_rates: DataFrame) -> DataFrame:
     )
 
 
-def amounts_to_euros(events: DataFrame, rates: DataFrame, window: DateWindow) -> DataFrame:
-    """Every purchase and refund at the rate of its own day. No other day's rate stands in."""
+def amounts_to_euros(events: DataFrame, rates: DataFrame, window: DateWindow, carry: Sequence[str] = ()) -> DataFrame:
+    """Every purchase and refund at the rate of its own day, and no other's, plus the ``carry`` columns."""
     return convert(events.where(moves_money()), euro_rates(rates).where(window.covers("event_date"))).select(
         "event_id",
         "user_id",
@@ -85,6 +87,7 @@ def amounts_to_euros(events: DataFrame, rates: DataFrame, window: DateWindow) ->
         "rate",
         "amount_in_euros",
         "tax_in_euros",
+        *carry,
     )
 
 

@@ -1,17 +1,19 @@
 """Cumulative lifetime value per user."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from revloom.functions.dates import OPEN_END, each_day
 from revloom.functions.money import TOTAL, total
+from revloom.models.currency import moves_money
 from revloom.models.revenue import lifetime_amount
-from revloom.models.users import with_signup_channel
-from revloom.operators.calendar import so_far
+from revloom.models.staging import UNKNOWN_CHANNEL
+from revloom.models.users import earliest_signup, is_signup
+from revloom.operators.calendar import carry_forward, so_far
 from revloom.period import DateWindow
 
+STRETCH_DAYS = 5
+
 
 def daily_user_revenue(amounts: DataFrame) -> DataFrame:
     """``revenue`` per user and day on which money moved, 0 if none of it could be converted."""
@@ -38,24 +40,53 @@ def ltv_revenue_days(amounts: DataFrame) -> DataFrame:
     return accumulate(daily_user_revenue(amounts))
 
 
-def ltv_per_user(
-    amounts: DataFrame, events: DataFrame, window: DateWindow, opening: DataFrame | None = None
-) -> DataFrame:
+def with_signups(amounts: DataFrame, events: DataFrame) -> DataFrame:
+    """The sales events: amounts in euros, and the signups among ``events``, which supply the channels."""
+    return amounts.unionByName(events.where(is_signup()), allowMissingColumns=True)
+
+
+def ltv_per_user(sales: DataFrame, window: DateWindow, opening: DataFrame | None = None) -> DataFrame:
     """A snapshot for every buyer and day of the window, from their first purchase or refund on.
 
-    ``amounts`` are the window's, and ``opening`` holds each user's last ``ltv`` before it. Users
-    without new revenue are carried forward, so cutting a period into windows changes nothing.
-    ``events`` supply the signup channel and should reach as far back as signups do.
+    ``sales`` holds the window's amounts and all known signups, and ``opening`` each user's last ``ltv``
+    before the window. Users without new revenue are carried forward, so cutting a period into windows
+    changes nothing. A task gets only a few days, so the snapshots can be written without a shuffle.
     """
-    revenue = daily_user_revenue(amounts)
+    steps = accumulate(_buyer_days(sales, window, opening))
+    steps = steps.select("user_id", "channel", "event_date", "ltv", F.least("valid_to", F.lit(window.last)).alias("last"))
+    if window.length > STRETCH_DAYS:
+        steps = _by_stretch(steps, window)
+    return steps.select("user_id", "channel", each_day(F.col("event_date"), F.col("last")).alias("event_date"), "ltv")
+
+
+def ltv_per_channel(sales: DataFrame, window: DateWindow) -> DataFrame:
+    """The sum of each channel's snapshots on each day, as a running total that never makes the snapshots."""
+    days = _buyer_days(sales, window).groupBy("channel", "event_date").agg(F.sum("revenue").alias("revenue"))
+    steps = days.withColumn("ltv", F.sum("revenue").over(so_far("event_date", "channel")))
+    return carry_forward(steps, ["channel"], "event_date", window, "event_date")
+
+
+def _buyer_days(sales: DataFrame, window: DateWindow, opening: DataFrame | None = None) -> DataFrame:
+    """``revenue`` per user and day on which money moved, with the user's signup ``channel``."""
+    days = sales.groupBy("user_id", "event_date").agg(
+        total(F.when(moves_money(), lifetime_amount())).alias("revenue"), earliest_signup().alias("signup")
+    )
     if opening is not None:
         # Partitioned by user from the start, the many carried rows are shuffled only once.
         carried = opening.select("user_id", F.lit(window.first).alias("event_date"), F.col("ltv").alias("revenue"))
-        together = revenue.unionByName(carried).repartition("user_id")
-        revenue = together.groupBy("user_id", "event_date").agg(total("revenue").alias("revenue"))
-    return _snapshots(with_signup_channel(accumulate(revenue), events), window.last)
-
-
-def _snapshots(steps: DataFrame, last_day: date) -> DataFrame:
-    days = each_day(F.col("event_date"), F.least("valid_to", F.lit(last_day)))
-    return steps.select("user_id", "channel", days.alias("event_date"), "ltv")
+        together = days.unionByName(carried, allowMissingColumns=True).repartition("user_id")
+        days = together.groupBy("user_id", "event_date").agg(
+            total("revenue").alias("revenue"), F.min("signup").alias("signup")
+        )
+    channel = F.coalesce(F.min("signup").over(Window.partitionBy("user_id"))["channel"], F.lit(UNKNOWN_CHANNEL))
+    return days.withColumn("channel", channel).where(F.col("revenue").isNotNull()).drop("signup")
+
+
+def _by_stretch(steps: DataFrame, window: DateWindow) -> DataFrame:
+    """Cut steps every few days, and bring together those of one stretch while they are still sparse."""
+    first, last = (F.floor(F.datediff(day, F.lit(window.first)) / STRETCH_DAYS) for day in ("event_date", "last"))
+    opens = F.date_add(F.lit(window.first), F.col("stretch").cast("int") * STRETCH_DAYS)
+    cut = steps.withColumn("stretch", F.explode(F.sequence(first, last))).withColumns(
+        {"event_date": F.greatest("event_date", opens), "last": F.least("last", F.date_add(opens, STRETCH_DAYS - 1))}
+    )
+    return cut.hint("rebalance", "stretch")

@@ -7,47 +7,48 @@ from pyspark.sql import functions as F
 
 from revloom.functions.dates import week_start
 from revloom.models.users import active_between, user_calendars
-from revloom.period import DateWindow
+from revloom.period import RETENTION_WEEKS, DateWindow
 
-WEEKS = 4
-HORIZON_DAYS = 7 * WEEKS
+SHARE = "decimal(10,2)"
 
-# A cohort's last signup is on its Sunday, so events can change it this long after its Monday.
-COHORT_REACH_DAYS = 6 + HORIZON_DAYS
 
+def _reach_days(weeks: int) -> int:
+    """A cohort's last signup is on its Sunday, so events can change it this long after its Monday."""
+    return 6 + 7 * weeks
 
-def open_cohorts(window: DateWindow) -> DateWindow:
+
+def open_cohorts(window: DateWindow, weeks: int = RETENTION_WEEKS) -> DateWindow:
     """The stretch that holds the Monday of every cohort which the window's events can change."""
-    earliest = window.first - timedelta(COHORT_REACH_DAYS)
+    earliest = window.first - timedelta(_reach_days(weeks))
     return DateWindow(earliest + timedelta(-earliest.weekday() % 7), window.last)
 
 
-def deciding_days(cohorts: DateWindow) -> DateWindow:
+def deciding_days(cohorts: DateWindow, weeks: int = RETENTION_WEEKS) -> DateWindow:
     """The days whose events decide the cohorts of a stretch."""
-    return cohorts.widened(after=COHORT_REACH_DAYS)
+    return cohorts.widened(after=_reach_days(weeks))
 
 
-def retention_of_cohorts(events: DataFrame, cohorts: DateWindow) -> DataFrame:
+def retention_of_cohorts(events: DataFrame, cohorts: DateWindow, weeks: int = RETENTION_WEEKS) -> DataFrame:
     """The retention of whole cohorts, so that a window which splits a week leaves no half cohort."""
-    deciding = events.where(deciding_days(cohorts).covers("event_date"))
-    return weekly_cohort_retention(deciding).where(cohorts.covers("cohort_week"))
+    deciding = events.where(deciding_days(cohorts, weeks).covers("event_date"))
+    return weekly_cohort_retention(deciding, weeks).where(cohorts.covers("cohort_week"))
 
 
-def weekly_cohort_retention(events: DataFrame) -> DataFrame:
-    """The share of each cohort that is active in weeks 0 to 4, null where nobody is.
+def weekly_cohort_retention(events: DataFrame, weeks: int = RETENTION_WEEKS) -> DataFrame:
+    """The share of each cohort that is active in week 0 and each of the ``weeks`` after, null where nobody is.
 
-    Every signup puts its user in that week's cohort and starts a clock of its own. The horizon is
-    28 days, so week 4 is a single day. Each clock is checked against its user's list of active
-    days, so events are never joined with signups.
+    Every signup puts its user in that week's cohort and starts a clock of its own. The clock stops
+    after so many whole weeks, so the last week is a single day. Each clock is checked against its
+    user's list of active days, so events are never joined with signups.
     """
     clocks = user_calendars(events).withColumn("signup_date", F.explode("signup_days"))
-    weeks = {f"week_{week}": (7 * week, min(7 * week + 6, HORIZON_DAYS)) for week in range(WEEKS + 1)}
+    spans = {f"week_{week}": (7 * week, min(7 * week + 6, 7 * weeks)) for week in range(weeks + 1)}
     members = clocks.groupBy("user_id", week_start("signup_date").alias("cohort_week")).agg(
-        *(F.max(active_between(*days)).alias(name) for name, days in weeks.items())
+        *(F.max(active_between(*days)).alias(name) for name, days in spans.items())
     )
-    return members.groupBy("cohort_week").agg(*(_share(name) for name in weeks))
+    return members.groupBy("cohort_week").agg(*(_share(name) for name in spans))
 
 
 def _share(flag: str) -> Column:
     retained = F.nullif(F.count_if(flag), F.lit(0))
-    return (retained.cast("decimal(20,0)") / F.count("*")).cast("decimal(10,2)").alias(flag)
+    return (retained.cast("decimal(20,0)") / F.count("*")).cast(SHARE).alias(flag)

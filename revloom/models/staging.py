@@ -10,6 +10,7 @@ from revloom.functions.dates import OPEN_END, utc_date
 from revloom.functions.parsing import once, parse_date, parse_instant, parse_number
 from revloom.operators.dedupe import keep_least
 from revloom.period import DateWindow
+from revloom.sources.bronze import BRONZE_DAY
 
 # What an event means when it names no channel or no currency.
 UNKNOWN_CHANNEL = "unknown"
@@ -27,8 +28,11 @@ def _dated(raw: DataFrame, text: str, name: str, window: DateWindow) -> DataFram
     """The rows whose time falls in the window, with it as ``name`` and its day as ``event_date``.
 
     An offset moves an instant by less than a day, so comparing the text first rules out most other
-    days before anything is parsed, and reaches the Parquet scan.
+    days before anything is parsed, and reaches the Parquet scan. Bronze that is partitioned by day
+    has the files of other days left unopened.
     """
+    if BRONZE_DAY in raw.columns:
+        raw = raw.where(window.covers(BRONZE_DAY))
     spelled = F.col(text)
     nearby = (spelled >= str(window.first - timedelta(1))) & (spelled < str(window.last + timedelta(2)))
     return (
@@ -60,15 +64,27 @@ def clean_events(raw: DataFrame, window: DateWindow, carry: Sequence[str] = ())
     )
 
 
-def stage_events(raw: DataFrame, window: DateWindow, through: str = EVENT_PREFERENCE[-1]) -> DataFrame:
-    """One clean row per event id, user, type and instant.
+def stage_events(
+    raw: DataFrame, window: DateWindow, through: str = EVENT_PREFERENCE[-1], carry: Sequence[str] = ()
+) -> DataFrame:
+    """One clean row per event id, user, type and instant. The ``carry`` columns break the last ties.
 
     The columns that decide later than ``through`` cannot change the earlier ones. They are left out,
     which saves a job that does not need them from reading and shuffling them.
     """
     deciding = EVENT_PREFERENCE.index(through) + 1
-    events = clean_events(raw, window).drop(*EVENT_PREFERENCE[deciding:])
-    return keep_least(events, (*EVENT_KEY, "event_date"), EVENT_PREFERENCE[:deciding])
+    events = clean_events(raw, window, carry).drop(*EVENT_PREFERENCE[deciding:])
+    return keep_least(events, (*EVENT_KEY, "event_date"), (*EVENT_PREFERENCE[:deciding], *carry))
+
+
+def stage_signups_and_days(raw: DataFrame, window: DateWindow) -> DataFrame:
+    """The staged signups up to their channel, and in place of all other events one row per user and day."""
+    signed_up = F.col("event_type") == "signup"
+    details = ("o_ts", "event_id", "event_type", "refers_to_event_id", "channel")
+    events = clean_events(raw, window).select(
+        "user_id", "event_date", *(F.when(signed_up, F.col(name)).alias(name) for name in details)
+    )
+    return keep_least(events.distinct(), (*EVENT_KEY, "event_date"), ["refers_to_event_id", "channel"])
 
 
 def clean_subscriptions(raw: DataFrame, window: DateWindow) -> DataFrame:

@@ -18,16 +18,15 @@ def newest_record() -> Order:
     return [latest_first("created_at"), "status", *SUBSCRIPTION_PREFERENCE]
 
 
-def mrr_daily(subscriptions: DataFrame, calendar: DataFrame) -> DataFrame:
+def mrr_daily(subscriptions: DataFrame, calendar: DateWindow) -> DataFrame:
     """One row per subscription record and ``date_day`` of the calendar from its start through its end.
 
     Each record generates its own days, so the work equals the output and no record is compared
     with every day.
     """
-    first, last = calendar.agg(F.min("date_day"), F.max("date_day")).first()
-    days = each_day(F.greatest("start_date", F.lit(first)), F.least("end_date", F.lit(last)))
-    started = subscriptions.where(F.col("start_date").isNotNull() & F.lit(first is not None))
-    ledger = started.select(
+    running = subscriptions.where((F.col("start_date") <= calendar.last) & (F.col("end_date") >= calendar.first))
+    days = each_day(F.greatest("start_date", F.lit(calendar.first)), F.least("end_date", F.lit(calendar.last)))
+    return running.select(
         days.alias("date_day"),
         "subscription_id",
         "user_id",
@@ -35,7 +34,6 @@ def mrr_daily(subscriptions: DataFrame, calendar: DataFrame) -> DataFrame:
         "status",
         "event_date",
     )
-    return ledger.join(calendar, "date_day", "left_semi")
 
 
 def current_records(subscriptions: DataFrame) -> DataFrame:

@@ -57,6 +57,12 @@ def earliest_signup() -> Column:
     return F.min(F.when(is_signup(), F.struct("o_ts", "event_id", "channel", "event_date")))
 
 
+def daily_signups(events: DataFrame) -> DataFrame:
+    """Each user's earliest signup of each day on which they signed up, which for most users is one row."""
+    days = events.where(is_signup()).groupBy("user_id", "event_date").agg(earliest_signup().alias("signup"))
+    return days.select("user_id", "signup.*")
+
+
 def signups(events: DataFrame) -> DataFrame:
     """One row per user who signed up, with the ``channel`` and time of their earliest signup."""
     first = events.where(is_signup()).groupBy("user_id").agg(earliest_signup().alias("signup"))

@@ -1,4 +1,4 @@
-"""An equi-join that spreads its busiest keys over many tasks."""
+"""Equi-joins that spread their busiest keys over many tasks, or that cost only as much as their small side."""
 
 from collections.abc import Sequence
 from functools import reduce
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 ROWS_PER_SALT = 50_000
 MAX_SALTS = 10_000
 MAX_HOT_KEYS = 10_000
+MAX_NARROWING_KEYS = 2_000_000
 
 
 def salted_join(
@@ -43,6 +44,17 @@ def salted_join(
     return _join(dealt, copied, [*on, "_salt"], how, condition).drop("_salt")
 
 
+def narrowed(stored: DataFrame, wanted: DataFrame, on: Sequence[str], wanted_count: int) -> DataFrame:
+    """Stored rows that include all with a ``wanted`` key, so that a join with them shuffles little.
+
+    The keys' hashes are broadcast, at eight bytes each. If there are too many, nothing is left out.
+    """
+    if wanted_count > MAX_NARROWING_KEYS:
+        return stored
+    hashes = F.broadcast(wanted.select(F.xxhash64(*on).alias("_wanted")))
+    return stored.join(hashes, F.xxhash64(*on) == F.col("_wanted"), "left_semi")
+
+
 def _hot_keys(rows: DataFrame, on: Sequence[str], rows_per_salt: int) -> DataFrame:
     """The busiest keys with the number of ``_salts`` that each needs.
 

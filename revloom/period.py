@@ -5,12 +5,15 @@ from __future__ import annotations
 from collections.abc import Collection
 from dataclasses import dataclass, field
 from datetime import UTC, date, datetime, time, timedelta
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 Day = date | str | int
 
+RETENTION_WEEKS = 4
+
 
 def as_date(day: Day) -> date:
     """Read a day given as a date, as ``yyyyMMdd`` or as ``yyyy-MM-dd``."""
@@ -36,6 +39,9 @@ class DateWindow:
     def __str__(self) -> str:
         return f"{self.first}..{self.last}"
 
+    def __contains__(self, day: date) -> bool:
+        return self.first <= day <= self.last
+
     @classmethod
     def of(cls, start: Day, interval: int = 1) -> DateWindow:
         """The start day and the ``interval`` days after it, so an interval of 1 is two days."""
@@ -45,11 +51,22 @@ class DateWindow:
     def between(cls, first: Day, last: Day) -> DateWindow:
         return cls(as_date(first), as_date(last))
 
+    @classmethod
+    def parse(cls, text: str) -> DateWindow:
+        """The window that ``str`` spelled."""
+        return cls.between(*text.split(".."))
+
     @classmethod
     def spanning(cls, windows: Collection[DateWindow]) -> DateWindow:
         """The shortest window that holds all the given ones."""
         return cls(min(window.first for window in windows), max(window.last for window in windows))
 
+    @classmethod
+    def runs_of(cls, days: Collection[date]) -> list[DateWindow]:
+        """The unbroken stretches that some distinct days form."""
+        runs = (list(run) for _, run in groupby(enumerate(sorted(days)), lambda day: day[1].toordinal() - day[0]))
+        return [cls(run[0][1], run[-1][1]) for run in runs]
+
     @property
     def length(self) -> int:
         return (self.last - self.first).days + 1
@@ -79,20 +96,27 @@ class DateWindow:
         return offsets.select(F.date_add(F.lit(self.first), F.col("id").cast("int")).alias(name))
 
 
+# Every day on which a row may really have happened, however wrong the clock of the run.
+ANY_DAY = DateWindow(date(1900, 1, 1), date(9000, 1, 1))
+
+
 @dataclass(frozen=True)
 class Run:
     """Everything that decides what a run computes.
 
     ``window`` holds the days to process. ``calendar`` holds the days over which subscriptions are
-    spread, and is the window unless given. ``run_date`` is stamped on staged spend.
-    ``loaded_before`` hides events loaded from that instant on, so that a run can be repeated with
-    exactly the input it had.
+    spread. Unless given, it is the window joined to the stored calendar. ``run_date`` is stamped on
+    staged spend. ``loaded_before`` hides events loaded from that instant on, so that a run can be
+    repeated with exactly the input it had. ``retention_weeks`` is how far cohorts are followed, and
+    ``added_fields`` are further text fields of the events that the silver tables carry along.
     """
 
     window: DateWindow
     calendar: DateWindow | None = None
     run_date: date = field(default_factory=lambda: datetime.now(UTC).date())
     loaded_before: datetime | None = None
+    retention_weeks: int = RETENTION_WEEKS
+    added_fields: tuple[str, ...] = ()
 
     @classmethod
     def of(cls, start: Day, interval: int = 1, **options) -> Run:

@@ -1,42 +1,110 @@
-"""Runs that work out their own window from what was loaded since the last one."""
+"""Runs that work out for themselves which stored days they have to rebuild."""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
-from datetime import timedelta
+from datetime import UTC, date, datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revloom.models.staging import clean_events
+from revloom.models.users import signups, with_signup_channel
 from revloom.period import DateWindow, Run
+from revloom.plans import catalog, ingest
 from revloom.plans.build import ALL_MODELS, BuildReport, build
 from revloom.plans.catalog import Model
-from revloom.plans.warehouse import Warehouse
+from revloom.plans.warehouse import Tables, Warehouse
+from revloom.sources.bronze import BRONZE_DAY, bronze_day
 from revloom.sources.literals import small_table
 from revloom.sources.tables import Table
 
+# The models whose past days change when a user signs up, since the signup gives the user a channel.
+_BY_CHANNEL = ("cac_by_channel", "ltv_per_user", "ltv_cac_ratio")
+
+
+def seamless_window(warehouse: Warehouse, window: DateWindow, models: Sequence[Model] = ALL_MODELS) -> DateWindow:
+    """The window with any unbuilt days between it and the stored ones, and with all stored days after it.
+
+    Lifetime value and first days are carried from each day to the next, so they bear no gap.
+    """
+    tables = [warehouse.model(model.name) for model in models if model.name in ("stage_events", "ltv_per_user")]
+    last_days = [days[-1] for table in tables if (days := table.partitions())]
+    return DateWindow(min([window.first, *(day + timedelta(1) for day in last_days)]), max([window.last, *last_days]))
+
+
+def grow(
+    bronze: Mapping[str, DataFrame], warehouse: Warehouse, run: Run, models: Sequence[Model] = ALL_MODELS, **options
+) -> BuildReport:
+    """Add the run's window so that the tables equal one build of all their days. This is the daily run.
+
+    Only the ``seamless_window`` is staged. Earlier costs and snapshots are then restated from the stored
+    tables, as far back as the window's signups change them. The ``options`` are those of ``build``.
+    """
+    run = replace(run, window=seamless_window(warehouse, run.window, models))
+    by_channel = [model for model in models if model.name in _BY_CHANNEL]
+    if not by_channel or not any(day < run.window.first for day in warehouse.model("stage_events").partitions()):
+        return build(bronze, warehouse, run, models, **options)
+
+    staged = build(bronze, warehouse, run, [model for model in models if model not in by_channel], **options)
+    reach = DateWindow(_first_restated_day(staged.tables, by_channel), run.window.last)
+    restated = build({}, warehouse, replace(run, window=reach), by_channel, **options)
+    return BuildReport(
+        staged.built + restated.built, staged.resumed + restated.resumed, staged.tests + restated.tests, restated.tables
+    )
+
+
+def _first_restated_day(tables: Tables, models: Sequence[Model]) -> date:
+    """The first stored day that may show a user under another channel than that of their earliest signup.
+
+    It is found from the stored tables alone, so a run that is repeated after a failure finds it again.
+    """
+    window, names = tables.run.window, {model.name for model in models}
+    moved = signups(tables.signup_events).where(F.col("signup_date") >= window.first).select("user_id")
+    if "ltv_per_user" in names and (opening := tables.last_day_before_window("ltv_per_user")) is not None:
+        compared = with_signup_channel(opening.select("user_id", F.col("channel").alias("stored")), tables.signup_events)
+        moved = moved.union(compared.where(F.col("stored") != F.col("channel")).select("user_id"))
+    days = tables.whole("users_first_event").join(moved, "user_id", "left_semi")
+    return days.agg(F.least(F.min("first_event_date"), F.lit(window.first))).first()[0]
+
 
 def load_log(warehouse: Warehouse) -> Table:
-    """One row per finished run: the loads that it had seen, and the days that it rebuilt."""
-    return warehouse.table("control", "load_log", "loaded_before timestamp, first_day date, last_day date")
+    """One row per finished run and model: the loads that it had seen, and the days that it staged anew."""
+    return warehouse.table("control", "load_log", "loaded_before timestamp, first_day date, last_day date, model string")
 
 
-def stale_days(raw: DataFrame, warehouse: Warehouse, run: Run) -> DateWindow | None:
-    """The run's days from the first that is not built yet or has newly loaded events, if there is one.
+def stale_days(
+    bronze: Mapping[str, DataFrame], warehouse: Warehouse, run: Run, models: Sequence[Model] = ALL_MODELS
+) -> DateWindow | None:
+    """The run's days from the first that some model lacks or that has newly loaded rows, if there is one.
 
-    The days after that one go with it, because lifetime value is carried from each day to the next.
+    Every source that says when its rows were loaded is watched.
     """
-    runs = load_log(warehouse).read()
-    seen_until, built_through = runs.agg(F.unix_micros(F.max("loaded_before")), F.max("last_day")).first()
-    if built_through is None:
+    runs = load_log(warehouse).read().where(F.col("model").isin([model.name for model in models]))
+    progress = runs.groupBy("model").agg(F.max("loaded_before"), F.max("last_day")).collect()
+    if len(progress) < len(models):
         return run.window
-    loaded_at = F.col("loaded_at")
-    new = raw.where((loaded_at >= F.timestamp_micros(F.lit(seen_until))) & (loaded_at < run.loaded_before))
-    earliest = F.least(F.min("event_date"), F.lit(built_through + timedelta(1)))
-    (first,) = clean_events(new, run.window).agg(earliest).first()
+    _, seen_until, built_through = map(min, zip(*progress))
+    loaded = [
+        _days_loaded(warehouse, source, bronze[source], seen_until.astimezone(UTC), run)
+        for source in catalog.sources_of(models)
+        if "loaded_at" in bronze[source].columns
+    ]
+    unbuilt = small_table(warehouse.spark, [(built_through + timedelta(1),)], "day date")
+    (first,) = reduce(DataFrame.union, loaded, unbuilt).agg(F.min("day")).first()
     return DateWindow(first, run.window.last) if first <= run.window.last else None
 
 
+def _days_loaded(warehouse: Warehouse, source: str, raw: DataFrame, since: datetime, run: Run) -> DataFrame:
+    """The day of each newly loaded row of the window. Only the days that those loads touched are read."""
+    new = raw.where((F.col("loaded_at") >= since) & (F.col("loaded_at") < run.loaded_before))
+    if BRONZE_DAY in raw.columns and (touched := ingest.days_touched(warehouse, source, since)) is not None:
+        new = new.where(F.col(BRONZE_DAY).isin(sorted(touched)))
+    if source == "raw_events":
+        return clean_events(new, run.window).select("event_date")
+    return new.select(bronze_day(source).alias("day")).where(run.window.covers("day"))
+
+
 def absorb_new_loads(
     bronze: Mapping[str, DataFrame],
     warehouse: Warehouse,
@@ -44,17 +112,18 @@ def absorb_new_loads(
     models: Sequence[Model] = ALL_MODELS,
     test: bool = True,
 ) -> BuildReport | None:
-    """Rebuild the ``stale_days``, so that no event loaded before ``run.loaded_before`` stays missing.
+    """Grow the models and all they read by the ``stale_days``, so that no row loaded so far stays missing.
 
-    The run's window is all the history that may be corrected. The run is logged only once its build
+    The run's window is all the history that may be staged anew. The run is logged only once its build
     is complete, so after a failure the next one covers its loads too.
     """
     if run.loaded_before is None:
         raise ValueError("give the run a loaded_before, from which the next run goes on")
-    window = stale_days(bronze["raw_events"], warehouse, run)
+    models = catalog.select(*(model.name for model in models), upstream=True)
+    window = stale_days(bronze, warehouse, run, models)
     if window is None:
         return None
-    report = build(bronze, warehouse, replace(run, window=window, calendar=run.ledger_days), models, test=test)
-    log = load_log(warehouse)
-    log.append(small_table(warehouse.spark, [(run.loaded_before, window.first, window.last)], log.columns))
+    report = grow(bronze, warehouse, replace(run, window=window), models, test=test)
+    log, entries = load_log(warehouse), [(run.loaded_before, window.first, window.last, model.name) for model in models]
+    log.append(small_table(warehouse.spark, entries, log.columns).coalesce(1))
     return report

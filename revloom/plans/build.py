@@ -3,7 +3,8 @@
 import logging
 from collections.abc import Mapping, Sequence
 from concurrent.futures import Future
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from datetime import date
 from functools import reduce
 from itertools import chain
 
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revloom.period import Run
-from revloom.plans.catalog import MODELS, Model
+from revloom.plans.catalog import MODELS, Model, with_indexes
 from revloom.plans.journal import Journal
 from revloom.plans.warehouse import Tables, Warehouse
 from revloom.quality.suite import Outcome, all_passed, run_tests
@@ -50,28 +51,35 @@ def build(
 ) -> BuildReport:
     """Merge the run's window into each model's table, and run the model's data tests.
 
-    Days outside the window stay untouched, and repeating a run changes nothing. ``full_refresh``
-    replaces the tables instead, leaving what a first build would. Models that are read but not built
-    come from the warehouse; without ``store_upstream`` they are computed from bronze for the window
-    alone, which suits a one-off run. A build that stopped is continued when it is started again with
-    the same parameters. A failed test is reported and stops nothing.
+    Days outside the window stay untouched, except that the ledger follows its calendar, and repeating
+    a run changes nothing. ``full_refresh`` replaces the tables instead, leaving what a first build
+    would. Models that are read but not built come from the warehouse; without ``store_upstream`` they
+    are computed from bronze for the window alone, which suits a one-off run. A build that stopped is
+    continued when it is started again with the same parameters, whatever the run date. A failed test
+    is reported and stops nothing.
     """
     check_schemas(bronze)
+    models = with_indexes(models) if store_upstream else models
     names = [model.name for model in models]
     stored = set(MODELS if store_upstream else names)
     tables = Tables(warehouse.spark, bronze.__getitem__, run, warehouse, stored, fresh=full_refresh)
-    journal = Journal.open(warehouse, repr((run, names, full_refresh, store_upstream)), resume)
+    parameters = (replace(run, run_date=date.min), names, full_refresh, store_upstream)
+    journal = Journal.open(warehouse, repr(parameters), resume)
     finished = journal.finished()
     published = {name: Future() for name in names}
 
     def publish(model: Model) -> None:
         for name in published.keys() & model.reads:
             published[name].result()
-        table, rows = warehouse.model(model.name), model.rows(tables)
+        rows = model.rows(tables)
+        warehouse.add_columns(model.name, model.added_columns(tables.run))
+        table = warehouse.model(model.name)
         if full_refresh:
             table.replace(rows)
         else:
-            model.merge(table, rows, model.scope(run))
+            model.merge(table, rows, model.scope(tables.run))
+        if model.afterwards:
+            model.afterwards(warehouse, tables)
         journal.finish(model.name)
         log.info("built %s for %s", model.name, run.window)
 
@@ -104,4 +112,4 @@ def published_totals(tables: Tables, models: Sequence[Model] = ALL_MODELS) -> Da
             control.cast("decimal(24,2)").alias("control_total"),
         )
 
-    return reduce(DataFrame.union, map(totals, models))
+    return reduce(DataFrame.union, (totals(model) for model in models if not model.index_of))

@@ -1,19 +1,22 @@
-"""The fifteen stored models: what each reads, its columns, and how a run is merged into it."""
+"""The stored models: what each reads, its columns, and how a run is merged into it."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from typing import TYPE_CHECKING
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from revloom.models import acquisition, currency, ltv, retention, revenue, staging, subscriptions, users
-from revloom.period import DateWindow, Run
+from revloom.models import acquisition, currency, ltv, retention, revenue, staging, users
+from revloom.period import RETENTION_WEEKS, DateWindow, Run
+from revloom.plans import ledger
+from revloom.sources.bronze import SOURCE_FIELDS
 from revloom.sources.tables import Layout, Table
 
 if TYPE_CHECKING:
-    from revloom.plans.warehouse import Tables
+    from revloom.plans.warehouse import Tables, Warehouse
 
 
 def _run_window(run: Run) -> DateWindow:
@@ -24,6 +27,22 @@ def _whole_table(run: Run) -> None:
     return None
 
 
+def _open_cohorts(run: Run) -> DateWindow:
+    return retention.open_cohorts(run.window, run.retention_weeks)
+
+
+def _no_columns(run: Run) -> Mapping[str, str]:
+    return {}
+
+
+def _event_fields(run: Run) -> Mapping[str, str]:
+    return dict.fromkeys(run.added_fields, "string")
+
+
+def _later_weeks(run: Run) -> Mapping[str, str]:
+    return {f"week_{week + 1}": retention.SHARE for week in range(RETENTION_WEEKS, run.retention_weeks)}
+
+
 def _swap_scope(table: Table, rows: DataFrame, scope: DateWindow | None) -> None:
     if scope is None:
         table.replace(rows)
@@ -42,7 +61,9 @@ class Model:
 
     ``rows`` computes that share from the tables named in ``reads``. ``scope`` gives the partitions
     that the run answers for, or None for the whole table, and ``merge`` brings the rows in.
-    ``control_column`` is the amount whose total is reported after a build.
+    ``afterwards`` brings other partitions in line, and ``added_columns`` names what a run adds to the
+    declared ones. ``control_column`` is the amount whose total is reported after a build. A model that
+    is an ``index_of`` another is built whenever that one is, and is left out of reports.
     """
 
     name: str
@@ -55,18 +76,22 @@ class Model:
     cluster_by: str | None = None
     scope: Callable[[Run], DateWindow | None] = _run_window
     merge: Callable[[Table, DataFrame, DateWindow | None], None] = _swap_scope
+    afterwards: Callable[[Warehouse, Tables], None] | None = None
+    added_columns: Callable[[Run], Mapping[str, str]] = _no_columns
     control_column: str | None = None
+    index_of: str | None = None
 
 
 def _retention(tables: Tables) -> DataFrame:
     """Recompute whole cohorts. That takes five weeks of activity, so stored user days stand in for events."""
-    cohorts = retention.open_cohorts(tables.run.window)
-    days = retention.deciding_days(cohorts)
+    cohorts, weeks = _open_cohorts(tables.run), tables.run.retention_weeks
+    days = retention.deciding_days(cohorts, weeks)
     activity = tables.during("stage_events", days)
     if tables.is_stored("daily_active_users"):
         user_days = tables.during("daily_active_users", days).select("user_id", "event_date")
         activity = activity.where(users.is_signup()).unionByName(user_days, allowMissingColumns=True)
-    return retention.retention_of_cohorts(activity, cohorts)
+    beyond_horizon = {f"week_{week + 1}": F.lit(None) for week in range(weeks, RETENTION_WEEKS)}
+    return retention.retention_of_cohorts(activity, cohorts, weeks).withColumns(beyond_horizon)
 
 
 def _active_users(tables: Tables) -> DataFrame:
@@ -75,16 +100,31 @@ def _active_users(tables: Tables) -> DataFrame:
     return users.daily_active_users(tables["stage_events"], first_events)
 
 
-def _ledger(tables: Tables) -> DataFrame:
-    """Records are cut into even runs of days before they are expanded, so the ledger is never shuffled."""
-    records = tables["stage_subscriptions"].repartitionByRange("event_date", "subscription_id", "user_id", "created_at")
-    return subscriptions.mrr_daily(records, tables["date_spine"])
+def _acquisition_cost(tables: Tables) -> DataFrame:
+    """Without stored first days, one pass over the window's events finds both them and the signups."""
+    spend = tables["stage_marketing_spend"]
+    if not tables.is_stored("users_first_event"):
+        return acquisition.cac_by_channel(spend, staging.stage_signups_and_days(tables["raw_events"], tables.run.window))
+    return acquisition.cac_by_channel(spend, tables.signup_events, tables.during("users_first_event", tables.run.window))
+
+
+def _sales(tables: Tables) -> DataFrame:
+    """The window's amounts and all signups. Where neither is stored, they are staged together."""
+    if tables.is_stored("amounts_to_euros"):
+        return ltv.with_signups(tables["amounts_to_euros"], tables.signup_events)
+    events = tables["stage_events"].where(currency.moves_money() | users.is_signup())
+    return currency.convert(events, currency.euro_rates(tables["stage_currency_rates"]))
 
 
 def _lifetime_value(tables: Tables) -> DataFrame:
     """Snapshots leave no user out, so the last stored day before the window is all the history."""
-    opening = tables.last_day_before_window("ltv_per_user")
-    return ltv.ltv_per_user(tables["amounts_to_euros"], tables.signup_events, tables.run.window, opening)
+    return ltv.ltv_per_user(_sales(tables), tables.run.window, tables.last_day_before_window("ltv_per_user"))
+
+
+def _value_against_cost(tables: Tables) -> DataFrame:
+    stored = tables.is_stored("ltv_per_user")
+    values = tables["ltv_per_user"] if stored else ltv.ltv_per_channel(_sales(tables), tables.run.window)
+    return acquisition.ltv_cac_ratio(values, tables["cac_by_channel"])
 
 
 STAGE_EVENTS = Model(
@@ -94,9 +134,20 @@ STAGE_EVENTS = Model(
     columns="""event_id string, user_id string, refers_to_event_id string, channel string, event_type string,
         page string, schema_version string, amount double, currency string, tax double, o_ts timestamp,
         event_date date""",
-    rows=lambda tables: staging.stage_events(tables["raw_events"], tables.run.window),
+    rows=lambda tables: staging.stage_events(tables["raw_events"], tables.run.window, carry=tables.run.added_fields),
     layout=Layout.SHUFFLED,
     cluster_by="event_type",
+    added_columns=_event_fields,
+)
+# Kept by day, so that restaging a day also corrects or withdraws its signups.
+USER_SIGNUPS = Model(
+    "user_signups",
+    "silver",
+    reads=("stage_events",),
+    columns="user_id string, o_ts timestamp, event_id string, channel string, event_date date",
+    rows=lambda tables: users.daily_signups(tables["stage_events"]),
+    layout=Layout.SHUFFLED,
+    index_of="stage_events",
 )
 STAGE_SUBSCRIPTIONS = Model(
     "stage_subscriptions",
@@ -134,8 +185,9 @@ AMOUNTS_TO_EUROS = Model(
         event_type string, o_ts timestamp, event_date date, rate double, amount_in_euros decimal(12,2),
         tax_in_euros decimal(12,2)""",
     rows=lambda tables: currency.amounts_to_euros(
-        tables["stage_events"], tables["stage_currency_rates"], tables.run.window
+        tables["stage_events"], tables["stage_currency_rates"], tables.run.window, tables.run.added_fields
     ),
+    added_columns=_event_fields,
     control_column="amount_in_euros",
 )
 USERS_FIRST_EVENT = Model(
@@ -153,7 +205,7 @@ DATE_SPINE = Model(
     "silver",
     reads=(),
     columns="date_day date",
-    rows=lambda tables: tables.run.ledger_days.calendar(tables.spark, "date_day"),
+    rows=lambda tables: tables.calendar.calendar(tables.spark, "date_day"),
     partition_by=None,
     scope=_whole_table,
 )
@@ -189,8 +241,9 @@ MRR_DAILY = Model(
     reads=("stage_subscriptions", "date_spine"),
     columns="""date_day date, subscription_id string, user_id string, mrr_value double, status string,
         event_date date""",
-    rows=_ledger,
+    rows=lambda tables: ledger.entries(tables["stage_subscriptions"], tables.calendar),
     layout=Layout.AS_GIVEN,
+    afterwards=lambda warehouse, tables: ledger.extend_other_days(warehouse, tables.run.window, tables.calendar),
 )
 WEEKLY_COHORT_RETENTION = Model(
     "weekly_cohort_retention",
@@ -201,27 +254,25 @@ WEEKLY_COHORT_RETENTION = Model(
     rows=_retention,
     partition_by="cohort_week",
     layout=Layout.SUMMARY,
-    scope=lambda run: retention.open_cohorts(run.window),
+    scope=_open_cohorts,
+    added_columns=_later_weeks,
 )
 CAC_BY_CHANNEL = Model(
     "cac_by_channel",
     "gold",
-    reads=("stage_marketing_spend", "stage_events", "users_first_event"),
+    reads=("stage_marketing_spend", "user_signups", "users_first_event"),
     columns="event_date date, channel string, new_user_count bigint, spend double, cac decimal(12,4)",
-    rows=lambda tables: acquisition.cac_by_channel(
-        tables["stage_marketing_spend"],
-        tables.signup_events,
-        tables.during("users_first_event", tables.run.window),
-    ),
+    rows=_acquisition_cost,
     layout=Layout.SUMMARY,
 )
+# First days tell how far back a later signup restates the snapshots.
 LTV_PER_USER = Model(
     "ltv_per_user",
     "gold",
-    reads=("amounts_to_euros", "stage_events"),
+    reads=("amounts_to_euros", "user_signups", "users_first_event"),
     columns="user_id string, channel string, event_date date, ltv decimal(18,2)",
     rows=_lifetime_value,
-    layout=Layout.SHUFFLED,
+    layout=Layout.AS_GIVEN,
     control_column="ltv",
 )
 LTV_CAC_RATIO = Model(
@@ -230,7 +281,7 @@ LTV_CAC_RATIO = Model(
     reads=("ltv_per_user", "cac_by_channel"),
     columns="""event_date date, channel string, total_ltv decimal(22,4), cac decimal(12,4),
         ltv_cac_ratio decimal(24,2)""",
-    rows=lambda tables: acquisition.ltv_cac_ratio(tables["ltv_per_user"], tables["cac_by_channel"]),
+    rows=_value_against_cost,
     layout=Layout.SUMMARY,
     control_column="total_ltv",
 )
@@ -240,6 +291,7 @@ MODELS = {
     model.name: model
     for model in (
         STAGE_EVENTS,
+        USER_SIGNUPS,
         STAGE_SUBSCRIPTIONS,
         STAGE_MARKETING_SPEND,
         STAGE_CURRENCY_RATES,
@@ -270,6 +322,24 @@ def select(*names: str, upstream: bool = False) -> list[Model]:
     return [model for model in MODELS.values() if model.name in wanted]
 
 
+def affected_by(*changed: str) -> list[Model]:
+    """The changed models and all that are made from them or from a changed source, in building order."""
+    unknown = sorted(set(changed) - {*MODELS, *SOURCE_FIELDS})
+    if unknown:
+        raise ValueError(f"unknown tables {unknown}; choose from {[*SOURCE_FIELDS, *MODELS]}")
+    affected = set(changed)
+    for model in MODELS.values():
+        if affected.intersection(model.reads):
+            affected.add(model.name)
+    return [model for model in MODELS.values() if model.name in affected]
+
+
+def with_indexes(models: Iterable[Model]) -> list[Model]:
+    """The models and their indexes, in building order."""
+    given = {model.name: model for model in models}
+    return [given.get(name, model) for name, model in MODELS.items() if name in given or model.index_of in given]
+
+
 def sources_of(models: Iterable[Model]) -> list[str]:
     """The bronze tables that some models are ultimately made from."""
     lineage = select(*(model.name for model in models), upstream=True)

@@ -1,6 +1,7 @@
-"""Daily control figures read from the stored tables, to compare a warehouse before and after a run."""
+"""Control figures read from the stored tables, to compare a warehouse before and after a run."""
 
 from collections.abc import Callable
+from functools import reduce
 from itertools import groupby
 from typing import NamedTuple
 
@@ -10,8 +11,13 @@ from pyspark.sql import functions as F
 from revloom.functions.money import total
 from revloom.operators.calendar import side_by_side
 from revloom.period import DateWindow
+from revloom.plans.catalog import MODELS, Model
 from revloom.plans.warehouse import Warehouse
 
+# How the metric columns begin, in the models whose metric is a quotient and not an amount.
+_METRICS = {"cac_by_channel": "cac", "weekly_cohort_retention": "week_", "ltv_cac_ratio": "ltv_cac_ratio"}
+_CONTROL = "decimal(28,4)"
+
 
 class Figure(NamedTuple):
     """An aggregate over a model's rows of one day. A count is 0 on a day without rows, an amount null."""
@@ -57,3 +63,17 @@ def daily_figures(warehouse: Warehouse, window: DateWindow, *names: str) -> Data
     ]
     counts = [name for name in names if FIGURES[name].is_count]
     return side_by_side(window, *per_model).fillna(0, counts).select("event_date", *names)
+
+
+def table_totals(warehouse: Warehouse) -> DataFrame:
+    """For each model, the ``row_count`` of its whole table and as ``control_total`` the sum of its metrics."""
+
+    def totals(model: Model) -> DataFrame:
+        rows = warehouse.model(model.name).read()
+        metric = _METRICS.get(model.name, model.control_column)
+        sums = F.array_compact(F.array(*(F.sum(name) for name in rows.columns if metric and name.startswith(metric))))
+        added = F.aggregate(sums, F.lit(0).cast(_CONTROL), lambda so_far, value: (so_far + value).cast(_CONTROL))
+        control = F.when(F.size(sums) > 0, added).alias("control_total")
+        return rows.agg(F.lit(model.name).alias("model"), F.count("*").alias("row_count"), control)
+
+    return reduce(DataFrame.union, (totals(model) for model in MODELS.values() if not model.index_of))

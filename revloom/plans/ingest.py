@@ -1,16 +1,19 @@
 """Loading delivered files into the bronze layer."""
 
 from collections.abc import Mapping, Sequence
-from functools import partial
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from revloom.period import DateWindow
 from revloom.plans.warehouse import Warehouse
 from revloom.session import in_parallel
-from revloom.sources import records
+from revloom.sources import folders, records
+from revloom.sources.bronze import BRONZE_DAY, bronze_day
 from revloom.sources.deliveries import read_files, read_lines, read_lines_after_header
-from revloom.sources.tables import Table
+from revloom.sources.scratch import materialize
+from revloom.sources.tables import Table, distinct_values
 
 PARSERS = {
     "raw_events": records.parse_event_lines,
@@ -19,6 +22,10 @@ PARSERS = {
     "currency_rates": records.parse_rate_files,
 }
 
+# A load's markers lie under its time. They are these two with the stretches of its days in between.
+_STAMP = "%Y%m%dT%H%M%S%f"
+_BEGUN, _COMPLETE = "begun", "complete"
+
 
 def open_delivery(spark: SparkSession, source: str, path: str) -> DataFrame:
     """The files of a source under ``path``, in the shape that ``load`` takes.
@@ -54,24 +61,61 @@ def load(
     """Parse a delivery into the source's bronze table, replacing it unless told to ``append``.
 
     Corrupt input is stored as flagged rows, which keeps it countable and out of the models. Events may
-    bring ``added_fields`` that earlier loads did not have, and any load may be stamped with its
-    ``load_number``. Stored files are not rewritten for those columns, and read as null in them.
+    bring ``added_fields``, which all later loads keep too, and any load may be stamped with its
+    ``load_number``. Stored files are not rewritten for those columns, and read as null in them. A load
+    that fails leaves the stored rows as they were.
     """
     if added_fields and source != "raw_events":
         raise ValueError(f"only raw_events takes added fields, not {source}")
-    parse = partial(records.parse_event_lines, added_fields=added_fields) if added_fields else PARSERS[source]
-    stamps = {"loaded_at": F.current_timestamp(), "load_number": F.lit(load_number)}
-    rows = parse(_on_every_core(delivery)).withColumns(stamps)
-
-    numbered = [] if load_number is None else ["load_number int"]
-    table = warehouse.bronze(source, *(f"{field} string" for field in added_fields), *numbered)
-    if append:
-        table.append(rows)
-    else:
-        table.replace(rows)
+    warehouse.add_columns(source, dict.fromkeys(added_fields, "string"))
+    warehouse.add_columns(source, {} if load_number is None else {"load_number": "int"})
+    table, now = warehouse.bronze(source), datetime.now(UTC)
+    rows = parse(warehouse, source, _on_every_core(delivery))
+    rows = rows.withColumns({"loaded_at": F.lit(now), "load_number": F.lit(load_number)})
+    if table.partition_by is None:
+        (table.append if append else table.replace)(rows)
+        return table
+
+    notes = warehouse.markers(f"loads/{source}/{now:{_STAMP}}")
+    notes.add(_BEGUN)
+    days = table.append_to_partitions(rows) if append else table.replace_partitions(rows, table.partitions())
+    notes.add(*map(str, DateWindow.runs_of(days)), _COMPLETE)
     return table
 
 
+def parse(warehouse: Warehouse, source: str, delivery: DataFrame) -> DataFrame:
+    """The records of a delivery with their bronze day, and with the fields that the source has gained."""
+    if source == "raw_events":
+        added = [name for name, kind in warehouse.added_columns(source).items() if kind == "string"]
+        return records.parse_event_lines(delivery, added).withColumn(BRONZE_DAY, bronze_day(source))
+    return PARSERS[source](delivery).withColumn(BRONZE_DAY, bronze_day(source))
+
+
+def days_touched(warehouse: Warehouse, source: str, since: datetime) -> set[date] | None:
+    """The days that gained rows by the loads from an instant on, or None if the log cannot tell."""
+    stamps = folders.names_in(warehouse.spark, warehouse.markers(f"loads/{source}").folder)
+    loads = [warehouse.markers(f"loads/{source}/{stamp}").read() for stamp in stamps if stamp >= f"{since:{_STAMP}}"]
+    if not stamps or any(notes[-1:] != [_COMPLETE] for notes in loads):
+        return None
+    return {day for notes in loads for days in notes[1:-1] for day in DateWindow.parse(days).days()}
+
+
+def backfill_fields(warehouse: Warehouse, lines: DataFrame) -> set[date]:
+    """Read stored event files again, so that their rows get the fields added since. Returns their days.
+
+    ``lines`` holds whole files as they were delivered. Each keeps the stamps of its loads, and one that
+    was never loaded is ignored. So no row is added or lost, and repeating a backfill changes nothing.
+    """
+    table = warehouse.bronze("raw_events")
+    stamps = [name for name in table.schema.names if name in ("file_name", "loaded_at", "load_number")]
+    reread = materialize(parse(warehouse, "raw_events", _on_every_core(lines.select("file_name", "raw_line"))), "reread")
+    days = distinct_values(reread, BRONZE_DAY)
+    stored = table.read(days)
+    others = stored.join(reread.select("file_name").distinct(), "file_name", "left_anti")
+    table.replace_partitions(others.unionByName(reread.join(stored.select(*stamps).distinct(), "file_name")), days)
+    return days
+
+
 def load_all(warehouse: Warehouse, deliveries: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """Load the deliveries of several sources side by side, and return the readable rows of each."""
     in_parallel(warehouse.spark, lambda source: load(warehouse, source, deliveries[source]), deliveries)

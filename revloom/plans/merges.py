@@ -15,7 +15,7 @@ from revloom.operators.dedupe import keep_least, latest_first
 from revloom.period import DateWindow
 from revloom.plans.catalog import STAGE_EVENTS, STAGE_SUBSCRIPTIONS
 from revloom.plans.warehouse import Warehouse
-from revloom.sources.tables import Layout, Partition, Table
+from revloom.sources.tables import Layout, Partition, Summariser, Table
 
 _SPEND_KEY = ["spend_date", "channel"]
 
@@ -40,10 +40,10 @@ def current_subscriptions(warehouse: Warehouse) -> Table:
     return warehouse.table("silver", "current_subscriptions", STAGE_SUBSCRIPTIONS.columns, "event_date")
 
 
-def merge_subscription_records(warehouse: Warehouse, records: DataFrame) -> Table:
+def merge_subscription_records(warehouse: Warehouse, records: DataFrame, summarise: Summariser | None = None) -> Table:
     """Keep each subscription's newest record, so that the order of the merges does not matter."""
     table = current_subscriptions(warehouse)
-    table.upsert_better(current_records(records), SUBSCRIPTION_KEY, newest_record())
+    table.upsert_better(current_records(records), SUBSCRIPTION_KEY, newest_record(), summarise)
     return table
 
 

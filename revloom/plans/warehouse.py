@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import copy
 import logging
-from collections.abc import Callable, Collection
-from dataclasses import dataclass
+import re
+from collections.abc import Callable, Collection, Mapping
+from dataclasses import dataclass, replace
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,16 +14,19 @@ from pyspark.sql import functions as F
 
 from revloom.models.staging import stage_events
 from revloom.models.users import is_signup
-from revloom.period import DateWindow, Run
+from revloom.period import RETENTION_WEEKS, DateWindow, Run
 from revloom.plans.catalog import MODELS
 from revloom.sources import folders
-from revloom.sources.bronze import SOURCE_FIELDS, TIME_FIELDS, read_input, text_columns
+from revloom.sources.bronze import BRONZE_DAY, GROWING_SOURCES, SOURCE_FIELDS, read_input, text_columns
+from revloom.sources.markers import Markers
 from revloom.sources.records import sound
 from revloom.sources.scratch import materialize, new_folder
 from revloom.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
+_COLUMN_NAME = re.compile("[A-Za-z][A-Za-z0-9_]*")
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -41,32 +46,64 @@ class Warehouse:
     def table(self, layer: str, name: str, columns: str, partition_by: str | None = None, **storage) -> Table:
         return Table(self.spark, f"{self.root}/{layer}/{name}", columns, partition_by, **storage)
 
+    def markers(self, name: str) -> Markers:
+        return Markers(self.spark, f"{self.root}/_markers/{name}")
+
+    def added_columns(self, name: str) -> dict[str, str]:
+        """The columns that a source or model has gained since it was declared, with their types."""
+        return dict(column.split("=") for column in self.markers(f"columns/{name}").read())
+
+    def add_columns(self, name: str, columns: Mapping[str, str]) -> None:
+        """Widen a source or model for good. Its stored files stay as they are, and read as null there."""
+        if not columns:
+            return
+        added = self.added_columns(name)
+        taken = {column.lower() for column in (self.model if name in MODELS else self.bronze)(name).schema.names}
+        new = [column for column in columns if column not in added]
+        if unfit := [column for column in new if column.lower() in taken or not _COLUMN_NAME.fullmatch(column)]:
+            raise ValueError(f"{name} cannot take columns named {unfit}")
+        self.markers(f"columns/{name}").add(*(f"{column}={columns[column]}" for column in new))
+
+    def with_lasting_settings(self, run: Run) -> Run:
+        """The run with the event fields and the retention horizon that earlier runs have added."""
+        fields = dict.fromkeys((*self.added_columns("stage_events"), *run.added_fields))
+        weeks = len(self.added_columns("weekly_cohort_retention"))
+        horizon = max(run.retention_weeks, RETENTION_WEEKS + weeks if weeks else 0)
+        return replace(run, added_fields=tuple(fields), retention_weeks=horizon)
+
     def model(self, name: str) -> Table:
         """The table of a silver or gold model."""
         model = MODELS[name]
         storage = {"layout": model.layout, "cluster_by": model.cluster_by}
-        return self.table(model.layer, name, model.columns, model.partition_by, **storage)
+        return self.table(model.layer, name, self._widened(name, model.columns), model.partition_by, **storage)
 
-    def bronze(self, name: str, *added_columns: str) -> Table:
-        """The table that a source's files are loaded into, corrupt rows included.
+    def bronze(self, name: str) -> Table:
+        """The table that a source's files are loaded into, corrupt rows included, by day if the source grows."""
+        fields = text_columns(("file_name", *SOURCE_FIELDS[name]))
+        columns = self._widened(name, f"{fields}, is_corrupt boolean, loaded_at timestamp")
+        if name in GROWING_SOURCES:
+            return self.table("bronze", name, f"{columns}, {BRONZE_DAY} date", BRONZE_DAY)
+        return self.table("bronze", name, columns)
 
-        Files are sorted by their time as it is written. A run then skips the pages of other days,
-        which a single wrong clock in each would otherwise prevent.
-        """
-        columns = (text_columns(("file_name", *SOURCE_FIELDS[name])), "is_corrupt boolean", "loaded_at timestamp")
-        return self.table("bronze", name, ", ".join((*columns, *added_columns)), cluster_by=TIME_FIELDS.get(name))
+    def source(self, name: str, days: DateWindow | None = None) -> DataFrame:
+        """The readable rows of a bronze table, or at least those of some ``days``, which are listed faster.
 
-    def source(self, name: str) -> DataFrame:
-        """The readable rows of a bronze table."""
-        if name not in SOURCE_FIELDS or not self.bronze(name).exists():
+        A table that a stream fills is always opened whole, since only its log tells which files count.
+        """
+        if name not in SOURCE_FIELDS or not (table := self.bronze(name)).exists():
             raise FileNotFoundError(f"{name} has not been loaded into {self.root}")
-        return sound(self.bronze(name).read()).drop("file_name")
+        by_day = days and table.partition_by and not folders.exists(self.spark, f"{table.path}/_spark_metadata")
+        return sound(table.read(set(days.days()) if by_day else None)).drop("file_name")
 
     def create_views(self) -> None:
-        """Let the session's SQL read every built model under its name."""
-        for name in MODELS:
-            if self.model(name).exists():
-                self.model(name).read().createOrReplaceTempView(name)
+        """Let the session's SQL read every loaded source and built model under its name."""
+        tables = {name: self.bronze(name) for name in SOURCE_FIELDS} | {name: self.model(name) for name in MODELS}
+        for name, table in tables.items():
+            if table.exists():
+                table.read().createOrReplaceTempView(name)
+
+    def _widened(self, name: str, columns: str) -> str:
+        return ", ".join([columns, *(f"{column} {kind}" for column, kind in self.added_columns(name).items())])
 
 
 class Tables:
@@ -86,11 +123,12 @@ class Tables:
         fresh: bool = False,
     ):
         self.spark = spark
-        self.run = run
+        self.run = warehouse.with_lasting_settings(run) if warehouse else run
         self._source = source
         self._warehouse = warehouse
         self._stored = stored
         self._fresh = fresh
+        self._scoped = True
         self._opened: dict[tuple[str, DateWindow | None], DataFrame] = {}
 
     @classmethod
@@ -104,12 +142,18 @@ class Tables:
     def __getitem__(self, name: str) -> DataFrame:
         """A source, or the part of a model that the run answers for."""
         if name in MODELS:
-            return self._model(name, MODELS[name].scope(self.run))
+            return self._model(name, MODELS[name].scope(self.run) if self._scoped else None)
         rows = self._source(name)
         if name == "raw_events" and self.run.loaded_before is not None:
             return rows.where(F.col("loaded_at") < self.run.loaded_before)
         return rows
 
+    def unscoped(self) -> Tables:
+        """The same tables, with every model given whole and not just for the run's days."""
+        everything = copy.copy(self)
+        everything._scoped = False
+        return everything
+
     def is_stored(self, name: str) -> bool:
         return name in self._stored
 
@@ -142,9 +186,19 @@ class Tables:
     @cached_property
     def signup_events(self) -> DataFrame:
         """Every known signup with its channel, whichever run staged it."""
+        if self.is_stored("user_signups"):
+            return self.whole("user_signups").withColumn("event_type", F.lit("signup"))
         events = self.whole("stage_events") if self.is_stored("stage_events") else self.events(through="channel")
         return events.where(is_signup())
 
+    @cached_property
+    def calendar(self) -> DateWindow:
+        """The days of the ledger: the run's calendar, or else its window joined to the stored calendar."""
+        if self.run.calendar or self._fresh or not self.is_stored("date_spine"):
+            return self.run.ledger_days
+        first, last = self._warehouse.model("date_spine").read().agg(F.min("date_day"), F.max("date_day")).first()
+        return DateWindow.spanning([self.run.window, DateWindow(first, last)]) if first else self.run.window
+
     def share(self, name: str) -> None:
         """Compute a model that is not stored just once, for several plans that are about to read it."""
         if not self.is_stored(name):

@@ -68,8 +68,9 @@ def drifted_ltv(published: Tables, current: Tables) -> DataFrame:
 
 def week0(tables: Tables) -> DataFrame:
     """The cohorts that the window can change, each beside a recount of its week 0."""
-    cohort_days = deciding_days(open_cohorts(tables.run.window))
-    return reconcile.week0_recount(tables["weekly_cohort_retention"], tables.during("stage_events", cohort_days))
+    cohorts = open_cohorts(tables.run.window)
+    events = tables.during("stage_events", deciding_days(cohorts))
+    return reconcile.week0_recount(tables.during("weekly_cohort_retention", cohorts), events)
 
 
 DATA_TESTS = (
@@ -101,7 +102,8 @@ TESTED_MODELS = tuple(dict.fromkeys(test.model for test in DATA_TESTS))
 def run_tests(tables: Tables, models: Collection[str], declared: Sequence[DataTest] = DATA_TESTS) -> list[Outcome]:
     """Count the failures of the models' tests in the run's window, and log the tests that fail.
 
-    All the tests run as one Spark query, which returns one count for each.
+    All the tests run as one Spark query, which returns one count for each. Give ``tables.unscoped()``
+    to test all stored days, which also finds a key that is repeated across windows.
     """
     tests = [test for test in declared if test.model in models]
     if not tests:

@@ -3,25 +3,36 @@
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from revloom.analytics.revenue import activity_by_fields
 from revloom.functions.dates import each_day, utc_date
 from revloom.period import DateWindow, Day, Run, as_date, midnight
 from revloom.plans import catalog, ingest
-from revloom.plans.backfill import absorb_new_loads, load_log
+from revloom.plans.backfill import absorb_new_loads, grow, load_log
 from revloom.plans.build import build, published_totals
-from revloom.plans.figures import daily_figures
+from revloom.plans.figures import daily_figures, table_totals
 from revloom.plans.warehouse import Warehouse
+from revloom.quality import suite
 from revloom.queries import DEFAULT_RUN
-from revloom.queries.loads import DELIVERIES
-from revloom.sources.bronze import read_bronze, read_input
+from revloom.queries.loads import ADDED_FIELDS, DELIVERIES, FIRST_WIDER_FILE, evolve_event_schema
+from revloom.sources.bronze import SOURCE_FIELDS, read_bronze, read_input
 from revloom.sources.scratch import materialize
 
 # Consecutive runs over the reporting period. Neighbours share a day, as both ends count.
 TEN_DAY_WINDOWS = tuple(DateWindow.of(start, 10) for start in ("2026-01-01", "2026-01-11", "2026-01-21", "2026-01-31"))
 
+# Two long runs and then two daily ones.
+GROWING_WINDOWS = (
+    DateWindow.between("2026-01-01", "2026-01-20"),
+    DateWindow.between("2026-01-21", "2026-02-08"),
+    DateWindow.of("2026-02-08"),
+    DateWindow.of("2026-02-09"),
+)
+
 
 def _as_it_was(window: DateWindow) -> Run:
     """The run made when a window's last day ended, which saw nothing that was loaded later."""
@@ -118,3 +129,70 @@ def ltv_incremental_merge(
     for window in windows:
         build(bronze, warehouse, replace(DEFAULT_RUN, window=window), catalog.select("ltv_per_user"), test=False)
     return warehouse.model("ltv_per_user").read()
+
+
+def grow_all_layers(
+    spark: SparkSession,
+    data_dir: str,
+    windows: Sequence[DateWindow] = GROWING_WINDOWS,
+    calendar_start: Day = DEFAULT_RUN.calendar.first,
+    output: str | None = None,
+) -> DataFrame:
+    """Add one window after another to the whole warehouse, and after each total and test the whole tables."""
+    bronze, warehouse, states = read_bronze(spark, data_dir), Warehouse.at(spark, output), []
+    for number, window in enumerate(windows, start=1):
+        run = replace(DEFAULT_RUN, window=window, calendar=DateWindow.between(calendar_start, window.last))
+        outcomes = suite.run_tests(grow(bronze, warehouse, run, test=False).tables.unscoped(), suite.TESTED_MODELS)
+        failures = suite.outcome_table(spark, outcomes).groupBy("model").agg(F.sum("failures").alias("test_failures"))
+        state = table_totals(warehouse).join(failures, "model", "left").fillna(0, ["test_failures"])
+        states.append(materialize(state.select(F.lit(number).alias("run_number"), "*"), "totals"))
+    return reduce(DataFrame.union, states)
+
+
+def rebuild_affected_models(
+    spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN, retention_weeks: int = 5, output: str | None = None
+) -> DataFrame:
+    """Build everything, then reload spend, reload rates and lengthen retention, rebuilding only what each affects."""
+    bronze, warehouse, states = read_bronze(spark, data_dir), Warehouse.at(spark, output), []
+
+    def rebuild(run: Run, *changed: str) -> None:
+        built = build(bronze, warehouse, run, catalog.affected_by(*changed)).built
+        which = F.lit(len(states) + 1).alias("run_number"), "model", F.col("model").isin(built).alias("rebuilt")
+        states.append(materialize(table_totals(warehouse).select(*which, "row_count", "control_total"), "totals"))
+
+    rebuild(run, *SOURCE_FIELDS, "date_spine")
+    for source in ("marketing_spend", "currency_rates"):
+        bronze |= ingest.load_all(warehouse, {source: read_input(spark, data_dir, DELIVERIES[source])})
+        rebuild(run, source)
+    rebuild(replace(run, retention_weeks=retention_weeks), "weekly_cohort_retention")
+    return reduce(DataFrame.union, states)
+
+
+def backfill_added_columns(
+    spark: SparkSession,
+    data_dir: str,
+    run: Run = DEFAULT_RUN,
+    first_wider_file: str = FIRST_WIDER_FILE,
+    added_fields: tuple[str, ...] = ADDED_FIELDS,
+    output: str | None = None,
+) -> DataFrame:
+    """Break activity down by newly added event fields, before and after older files are read again for them."""
+    warehouse, run = Warehouse.at(spark, output), replace(run, added_fields=added_fields)
+    fields = ", ".join(f"{field} string" for field in added_fields)
+    columns = f"event_date date, {fields}, event_count bigint, active_users bigint, gross_revenue decimal(18,2)"
+    gold = warehouse.table("gold", f"activity_by_{'_'.join(added_fields)}", columns, "event_date")
+
+    def publish(window: DateWindow) -> None:
+        bronze = read_bronze(spark, data_dir, ["currency_rates"]) | {"raw_events": warehouse.source("raw_events", window)}
+        models = catalog.select("amounts_to_euros", upstream=True)
+        tables = build(bronze, warehouse, replace(run, window=window), models, test=False).tables
+        gold.merge_window(activity_by_fields(tables["stage_events"], tables["amounts_to_euros"], added_fields), window)
+
+    evolve_event_schema(spark, data_dir, first_wider_file, added_fields, warehouse.root)
+    publish(run.window)
+    before = materialize(gold.read().select(F.lit("before").alias("phase"), "*"), "before-backfill")
+
+    older = read_input(spark, data_dir, "event_lines").where(F.col("file_name") < first_wider_file)
+    if days := [day for day in ingest.backfill_fields(warehouse, older) if day in run.window]:
+        publish(DateWindow(min(days), max(days)))
+    return before.union(gold.read().select(F.lit("after"), "*"))

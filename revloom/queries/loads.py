@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from revloom.plans import ingest
 from revloom.plans.warehouse import Warehouse
-from revloom.sources.bronze import read_input
+from revloom.sources.bronze import BRONZE_DAY, EVENT_FIELDS, read_input
 from revloom.sources.records import sound
 
 # The table of delivered files that feeds each bronze source.
@@ -16,10 +16,13 @@ DELIVERIES = {
     "currency_rates": "rate_files",
 }
 
+# The event fields that are kept from this file on.
+FIRST_WIDER_FILE, ADDED_FIELDS = "events-2026-01-28", ("device", "campaign")
+
 
 def _load(spark: SparkSession, data_dir: str, source: str, output: str | None) -> DataFrame:
     delivery = read_input(spark, data_dir, DELIVERIES[source])
-    return ingest.load(Warehouse.at(spark, output), source, delivery).read().drop("loaded_at")
+    return ingest.load(Warehouse.at(spark, output), source, delivery).read().drop("loaded_at", BRONZE_DAY)
 
 
 def ingest_event_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -45,8 +48,8 @@ def load_rate_files(spark: SparkSession, data_dir: str, output: str | None = Non
 def evolve_event_schema(
     spark: SparkSession,
     data_dir: str,
-    first_wider_file: str = "events-2026-01-28",
-    added_fields: tuple[str, ...] = ("device", "campaign"),
+    first_wider_file: str = FIRST_WIDER_FILE,
+    added_fields: tuple[str, ...] = ADDED_FIELDS,
     output: str | None = None,
 ) -> DataFrame:
     """Store two loads of events, the second with more fields, and read them back as one table."""
@@ -56,4 +59,4 @@ def evolve_event_schema(
     table = ingest.load(
         warehouse, "raw_events", lines.where(~older), append=True, added_fields=added_fields, load_number=2
     )
-    return sound(table.read()).drop("file_name", "loaded_at")
+    return sound(table.read()).select(*EVENT_FIELDS, *added_fields, "load_number")

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from revloom.period import Run
 from revloom.plans import catalog
+from revloom.plans.backfill import grow
 from revloom.plans.build import build
-from revloom.plans.warehouse import Warehouse
+from revloom.plans.warehouse import Tables, Warehouse
 from revloom.queries import DEFAULT_RUN
 from revloom.sources.bronze import read_bronze
 
@@ -13,13 +14,15 @@ from revloom.sources.bronze import read_bronze
 def _publish(spark: SparkSession, data_dir: str, run: Run, output: str | None, *names: str) -> DataFrame:
     """Build the named models and return the last.
 
-    A lasting ``output`` also gets the models they are made from, which later windows need as history.
-    A one-off run computes those on the fly.
+    A lasting ``output`` also gets the models they are made from, and grows with each window. A one-off
+    run computes those on the fly.
     """
     models = catalog.select(*names, upstream=output is not None)
     bronze = read_bronze(spark, data_dir, catalog.sources_of(models))
-    report = build(bronze, Warehouse.at(spark, output), run, models, store_upstream=output is not None)
-    return report.tables[names[-1]]
+    if output is None:
+        return build(bronze, Warehouse.at(spark), run, models, store_upstream=False).tables[names[-1]]
+    grow(bronze, Warehouse(spark, output), run, models)
+    return Tables.open(spark, output, run)[names[-1]]
 
 
 def stage_events(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN, output: str | None = None) -> DataFrame:

@@ -2,7 +2,12 @@
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from revloom.functions.dates import OPEN_END, utc_date
+from revloom.functions.parsing import parse_instant
+from revloom.period import ANY_DAY
 
 # The fields of the four sources. All of them arrive as text.
 EVENT_FIELDS = (
@@ -39,8 +44,23 @@ SOURCE_FIELDS = {
     "currency_rates": RATE_FIELDS,
 }
 
-# The field that dates a row, in the sources that grow.
-TIME_FIELDS = {"raw_events": "event_time", "raw_subscriptions": "created_at"}
+# The field that dates a row.
+TIME_FIELDS = {
+    "raw_events": "event_time",
+    "raw_subscriptions": "created_at",
+    "marketing_spend": "spend_date",
+    "currency_rates": "rate_date",
+}
+
+# The sources that grow are stored by day, in this column.
+GROWING_SOURCES = ("raw_events", "raw_subscriptions")
+BRONZE_DAY = "bronze_day"
+
+
+def bronze_day(source: str) -> Column:
+    """The UTC day of a raw row. All rows whose time is unreadable share 9999-12-31."""
+    day = utc_date(parse_instant(TIME_FIELDS[source]))
+    return F.greatest(F.least(day, F.lit(OPEN_END)), F.lit(ANY_DAY.first))
 
 
 def text_columns(fields: Iterable[str]) -> str:

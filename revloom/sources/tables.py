@@ -8,7 +8,7 @@ may be repeated with the same outcome. A table has one writer at a time.
 from __future__ import annotations
 
 import secrets
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
 from enum import Enum, auto
@@ -19,11 +19,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
 from revloom.operators.dedupe import Order, ranking
+from revloom.operators.joins import narrowed
 from revloom.period import DateWindow
 from revloom.sources import folders
-from revloom.sources.scratch import cached
+from revloom.sources.scratch import cached, materialize
 
 Partition = date | int
+# Is given all the rows that some partitions are about to hold, and those partitions.
+Summariser = Callable[[DataFrame, set[Partition]], object]
 
 _STORED_IN = "_stored_in"
 _FEW_PARTITIONS = 3
@@ -97,13 +100,19 @@ class Table:
         return reader.parquet(*paths).select(*self.schema.names)
 
     def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table. It is cleared first, so they must not be derived from it."""
+        """Make ``rows`` the whole table. A stored one gives way only once they are all safely written."""
+        if self.exists():
+            rows = materialize(self._typed(rows), "replacement")
         self._write(self._arranged(rows), "overwrite", "static")
 
     def append(self, rows: DataFrame) -> None:
         """Add rows and leave the stored files as they are."""
         self._write(self._arranged(rows), "append", "static")
 
+    def append_to_partitions(self, rows: DataFrame) -> set[Partition]:
+        """As ``append``, returning the partitions that gained a row."""
+        return self._fill(self._arranged(rows), "append", "static")
+
     def merge_window(self, rows: DataFrame, window: DateWindow) -> set[Partition]:
         """Merge all the rows of a window's days into a table whose key includes the day.
 
@@ -115,32 +124,31 @@ class Table:
     def replace_partitions(self, rows: DataFrame, scope: Collection[Partition] = ()) -> set[Partition]:
         """Swap in the partitions that ``rows`` fill, empty the rest of ``scope``, return the former."""
         stored = set(self.partitions()).intersection(scope)
-        observation = Observation()
-        observed = self._arranged(rows, scope).observe(observation, F.collect_set(self.partition_by).alias("filled"))
-        self._write(observed, "overwrite", "dynamic")
-        filled = set(observation.get["filled"])
+        filled = self._fill(self._arranged(rows, scope), "overwrite", "dynamic")
         for value in stored - filled:
             nothing = self.read(()).drop(self.partition_by)
             nothing.write.mode("overwrite").parquet(self._folder(value))
         return filled
 
-    def look_up(self, rows: DataFrame, key: Sequence[str], **values: Column) -> DataFrame:
+    def look_up(self, rows: DataFrame, key: Sequence[str], row_count: int | None = None, **values: Column) -> DataFrame:
         """``rows`` with ``values`` of the stored row that has their key, null where there is none.
 
-        The result remembers where that row lies, which spares ``upsert`` a second search.
+        The result remembers where that row lies, which spares ``upsert`` a second search. Given a small
+        ``row_count``, only the matching stored rows are shuffled.
         """
         wanted = {_STORED_IN: F.col(self.partition_by)} | values
         stored = self.read().select(*key, *(value.alias(name) for name, value in wanted.items()))
-        return rows.join(stored, list(key), "left")
+        return rows.join(stored if row_count is None else narrowed(stored, rows, key, row_count), list(key), "left")
 
-    def upsert(self, changes: DataFrame, key: Sequence[str]) -> None:
+    def upsert(self, changes: DataFrame, key: Sequence[str], summarise: Summariser | None = None) -> None:
         """Insert each row of ``changes``, or let it replace the stored row with its key.
 
         ``changes`` has one row per key. The stored row may lie in another partition, and leaves no
-        copy there. Only partitions that gain or lose a row are rewritten.
+        copy there. Only partitions that gain or lose a row are rewritten. They are summarised first, so
+        that a repeat which finds nothing left to change finds the summary current too.
         """
         stored = set(self.partitions())
-        if not stored:
+        if not stored and not summarise:
             self.replace_partitions(changes)
             return
         origin = [_STORED_IN] if _STORED_IN in changes.columns else []
@@ -152,13 +160,22 @@ class Table:
                 displaced = self.read(stored - touched).join(changes, list(key), "left_semi")
                 touched |= distinct_values(displaced, self.partition_by)
             kept = self.read(touched).join(changes, list(key), "left_anti")
-            self.replace_partitions(kept.unionByName(changes.drop(_STORED_IN)), touched)
-
-    def upsert_better(self, rows: DataFrame, key: Sequence[str], order: Order) -> None:
+            merged = kept.unionByName(changes.drop(_STORED_IN))
+            if summarise:
+                summarise(merged, touched)
+            self.replace_partitions(merged, touched)
+
+    def upsert_better(
+        self, rows: DataFrame, key: Sequence[str], order: Order, summarise: Summariser | None = None
+    ) -> None:
         """As ``upsert``, but a stored row only gives way to one that comes before it in ``order``."""
+        if not self.partitions():
+            self.upsert(rows, key, summarise)
+            return
         rank = F.struct(*ranking(order))
-        compared = self.look_up(rows, key, _to_beat=rank)
-        self.upsert(compared.where(F.col("_to_beat").isNull() | (rank < F.col("_to_beat"))), key)
+        with cached(rows):
+            compared = self.look_up(rows, key, rows.count(), _to_beat=rank)
+            self.upsert(compared.where(F.col("_to_beat").isNull() | (rank < F.col("_to_beat"))), key, summarise)
 
     def _folder(self, value: Partition) -> str:
         return f"{self.path}/{self.partition_by}={value}"
@@ -177,6 +194,11 @@ class Table:
             return rows.repartition(self.spark.sparkContext.defaultParallelism, F.xxhash64(self.partition_by))
         return rows.hint("rebalance", self.partition_by)
 
+    def _fill(self, rows: DataFrame, mode: str, overwrite: str) -> set[Partition]:
+        observation = Observation()
+        self._write(rows.observe(observation, F.collect_set(self.partition_by).alias("filled")), mode, overwrite)
+        return set(observation.get["filled"])
+
     def _write(self, rows: DataFrame, mode: str, overwrite: str) -> None:
         partitioning = [self.partition_by] if self.partition_by else []
         if self.cluster_by:

@@ -4,16 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from revloom.plans.ingest import parse
 from revloom.plans.warehouse import Warehouse
-from revloom.sources.records import parse_event_lines
 from revloom.streaming.runner import checkpointed
 
 
 def ingest_event_lines(lines: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Append every line to the bronze event table exactly once, by the file sink's own commit log."""
-    events = parse_event_lines(lines.select("file_name", "raw_line")).withColumn("loaded_at", F.current_timestamp())
-    writer = checkpointed(events, warehouse, "ingest_event_lines")
-    return writer.format("parquet").option("path", warehouse.bronze("raw_events").path)
+    table, events = warehouse.bronze("raw_events"), parse(warehouse, "raw_events", lines.select("file_name", "raw_line"))
+    writer = checkpointed(events.withColumn("loaded_at", F.current_timestamp()), warehouse, "ingest_event_lines")
+    return writer.format("parquet").partitionBy(table.partition_by).option("path", table.path)
 
 
 def load_report(warehouse: Warehouse) -> DataFrame:

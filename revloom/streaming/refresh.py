@@ -1,7 +1,8 @@
 """Refreshing a live table on a schedule: process what has arrived, stop, and return the table.
 
 Each function starts its streams from their checkpoints in the warehouse, so it can be called again
-and again. To run without stopping, start the same writers with another trigger.
+and again. To run without stopping, start the same writers with another trigger. A table covers every
+window that it was ever refreshed with, and rows of later days wait for theirs.
 """
 
 from pyspark.sql import DataFrame
@@ -43,7 +44,7 @@ def user_ltv(raw: DataFrame, warehouse: Warehouse, window: DateWindow, rates: Da
     """Every buyer's current lifetime value and signup channel."""
     feed = Feed.of_sales(warehouse)
     catch_up(feed.fill(raw, window), revenue.update_user_ltv(feed, rates))
-    return revenue.user_ltv(warehouse).read().drop("user_bucket")
+    return revenue.user_ltv(warehouse).read()
 
 
 def refund_matches(raw: DataFrame, warehouse: Warehouse, window: DateWindow) -> DataFrame:
@@ -56,4 +57,4 @@ def refund_matches(raw: DataFrame, warehouse: Warehouse, window: DateWindow) ->
 def current_mrr(raw: DataFrame, warehouse: Warehouse, window: DateWindow) -> DataFrame:
     """Subscriptions and their recurring revenue by current plan, status and currency."""
     catch_up(subscriptions.update_mrr_totals(raw, warehouse, window))
-    return subscriptions.mrr_totals(warehouse).read()
+    return subscriptions.mrr_totals(warehouse)

@@ -1,8 +1,8 @@
 """Daily revenue, lifetime value and refund matching, kept current from a feed of staged events."""
 
-from datetime import date, timedelta
+from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -12,15 +12,18 @@ from revloom.models.currency import convert, euro_rates, is_purchase, is_refund,
 from revloom.models.revenue import gross_amount, lifetime_amount, net_amount
 from revloom.models.staging import UNKNOWN_CHANNEL
 from revloom.models.users import earliest_signup, is_signup
-from revloom.operators.joins import salted_join
+from revloom.operators.joins import narrowed, salted_join
 from revloom.plans.warehouse import Warehouse
+from revloom.sources.scratch import cached
 from revloom.sources.tables import Layout, Table
+from revloom.streaming.changelog import BOOKKEEPING_COLUMNS, Changelog
 from revloom.streaming.runner import for_each_batch
 from revloom.streaming.staging import Feed
 
-USER_BUCKETS = 16
 REFUND_DAYS = 14
 
+_REFUND_KEY = ["refund_date", "refund_id", "user_id", "refund_ts"]
+
 
 def daily_revenue(warehouse: Warehouse) -> Table:
     columns = """event_date date, purchases bigint, refunds bigint, gross_revenue decimal(18,2),
@@ -41,18 +44,14 @@ def update_daily_revenue(feed: Feed, rates: DataFrame) -> DataStreamWriter:
     return for_each_batch(days, feed.warehouse, "daily_revenue", lambda changed, _: table.replace_partitions(changed))
 
 
-def user_ltv(warehouse: Warehouse) -> Table:
-    columns = """user_id string, channel string, ltv decimal(18,2), purchases bigint, refunds bigint,
-        last_money_ts timestamp, user_bucket int"""
-    return warehouse.table("gold", "live_user_ltv", columns, "user_bucket")
-
+def user_ltv(warehouse: Warehouse) -> Changelog:
+    columns = f"""user_id string, channel string, ltv decimal(18,2), purchases bigint, refunds bigint,
+        last_money_ts timestamp, {BOOKKEEPING_COLUMNS}"""
+    return Changelog(warehouse.table("gold", "live_user_ltv", columns, "slot", layout=Layout.SHUFFLED), ["user_id"])
 
-def update_user_ltv(feed: Feed, rates: DataFrame, buckets: int = USER_BUCKETS) -> DataStreamWriter:
-    """Keep ``user_ltv`` current. The state is a row per user, so a late signup still sets the channel.
 
-    A batch rewrites the ``buckets`` that hold a changed user. Their number is fixed for the life of
-    the table.
-    """
+def update_user_ltv(feed: Feed, rates: DataFrame) -> DataStreamWriter:
+    """Keep ``user_ltv`` current. The state is a row per user, so a late signup still sets the channel."""
     events = convert(feed.follow().where(moves_money() | is_signup()), euro_rates(rates))
     users = events.groupBy("user_id").agg(
         F.coalesce(earliest_signup()["channel"], F.lit(UNKNOWN_CHANNEL)).alias("channel"),
@@ -61,11 +60,8 @@ def update_user_ltv(feed: Feed, rates: DataFrame, buckets: int = USER_BUCKETS) -
         F.count_if(is_refund()).alias("refunds"),
         F.max(F.when(moves_money(), F.col("o_ts"))).alias("last_money_ts"),
     )
-    buyers = users.where(F.col("last_money_ts").isNotNull()).withColumn(
-        "user_bucket", F.pmod(F.xxhash64("user_id"), F.lit(buckets))
-    )
-    table, key = user_ltv(feed.warehouse), ["user_bucket", "user_id"]
-    return for_each_batch(buyers, feed.warehouse, "user_ltv", lambda changed, _: table.upsert(changed, key))
+    buyers = users.where(F.col("last_money_ts").isNotNull())
+    return for_each_batch(buyers, feed.warehouse, "user_ltv", user_ltv(feed.warehouse).upsert)
 
 
 def refund_matches(warehouse: Warehouse) -> Table:
@@ -74,7 +70,7 @@ def refund_matches(warehouse: Warehouse) -> Table:
     return warehouse.table("gold", "live_refund_matches", columns, "refund_date")
 
 
-def pair_refunds(refunds: DataFrame, purchases: DataFrame) -> DataFrame:
+def pair_refunds(refunds: DataFrame, purchases: DataFrame, refund_count: int | None = None) -> DataFrame:
     """Each refund with its own user's purchases of the id it names, made 0 to 14 days before it.
 
     A refund without such a purchase has one row of nulls.
@@ -95,27 +91,35 @@ def pair_refunds(refunds: DataFrame, purchases: DataFrame) -> DataFrame:
         F.col("amount").alias("purchase_amount"),
     )
     in_time = (F.unix_micros("refund_ts") - F.unix_micros("purchase_ts")).between(0, REFUND_DAYS * DAY)
-    return salted_join(claims, candidates, ["named_id", "user_id"], "left", condition=in_time).drop("named_id")
+    return salted_join(claims, candidates, ["named_id", "user_id"], "left", refund_count, in_time).drop("named_id")
 
 
 def update_refund_matches(feed: Feed) -> DataStreamWriter:
     """Keep ``refund_matches`` current, whichever of a refund and its purchase arrives first.
 
-    A batch rematches the refund days that its events bear on. A refund thus shows as unmatched at
-    once and is corrected when its purchase comes, where a stream-stream outer join would withhold it
-    until a watermark passed, and for ever at the end of the stream.
+    A batch rematches just its own refunds and those that name one of its purchases. A refund thus shows
+    as unmatched at once and is corrected when its purchase comes, where a stream-stream outer join
+    would withhold it until a watermark passed, and for ever at the end of the stream.
     """
     events, matches = feed.table, refund_matches(feed.warehouse)
+    link = ["link_id", "user_id"]
+
+    def linked(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("link_id", F.when(is_refund(), F.col("refers_to_event_id")).otherwise(F.col("event_id")))
 
-    def reach(day: date, direction: int) -> set[date]:
-        return {day + timedelta(direction * offset) for offset in range(REFUND_DAYS + 1)}
+    def partners(rows: DataFrame, kind: Column, direction: int) -> tuple[DataFrame, int]:
+        """The stored events of a kind that may match some rows, later or earlier ones, and the rows' number."""
+        per_day = dict(rows.groupBy("event_date").count().collect())
+        days = {day + timedelta(direction * offset) for day in per_day for offset in range(REFUND_DAYS + 1)}
+        count = sum(per_day.values())
+        return narrowed(linked(events.read(days).where(kind)), rows, link, count), count
 
     def rematch(batch: DataFrame, _: int) -> None:
-        arrived = batch.groupBy("event_date").agg(F.max(is_purchase())).collect()
-        refund_days = set().union(*(reach(day, +1) if has_purchase else {day} for day, has_purchase in arrived))
-        purchase_days = set().union(*(reach(day, -1) for day in refund_days))
-        refunds = events.read(refund_days).where(is_refund())
-        purchases = events.read(purchase_days).where(is_purchase())
-        matches.replace_partitions(pair_refunds(refunds, purchases), refund_days)
+        with cached(linked(batch)) as arrived:
+            reopened, _ = partners(arrived.where(is_purchase()), is_refund(), +1)
+            with cached(arrived.where(is_refund()).unionByName(reopened).distinct()) as refunds:
+                purchases, count = partners(refunds, is_purchase(), -1)
+                if count:
+                    matches.upsert(pair_refunds(refunds, purchases, count), _REFUND_KEY)
 
     return for_each_batch(feed.follow().where(moves_money()), feed.warehouse, "refund_matches", rematch)

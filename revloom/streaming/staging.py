@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Collection
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,13 +17,14 @@ from pyspark.sql.streaming import DataStreamWriter
 from revloom.functions.dates import HOUR, utc_date
 from revloom.models.staging import EVENT_KEY, EVENT_PREFERENCE, clean_events
 from revloom.operators.dedupe import keep_least
-from revloom.period import DateWindow
+from revloom.period import ANY_DAY, DateWindow
 from revloom.plans.catalog import STAGE_EVENTS
 from revloom.plans.warehouse import Warehouse
 from revloom.session import together
 from revloom.sources import folders
 from revloom.sources.scratch import cached
-from revloom.sources.tables import Partition, Table, distinct_values
+from revloom.sources.tables import Partition, Table
+from revloom.streaming.gate import Gate, open_gate
 from revloom.streaming.runner import for_each_batch
 
 ALLOWED_DELAY = 72 * HOUR
@@ -54,21 +56,24 @@ class Feed:
         return self.warehouse.table("silver", f"{self.name}_too_late", f"{_COLUMNS}, batch_id bigint", "batch_id")
 
     def fill(self, raw: DataFrame, window: DateWindow) -> DataStreamWriter:
-        """Append the first arrival of every event to the table. Loads must come whole and in order."""
+        """Append the first arrival of every event to the table. Loads must come whole and in order.
+
+        Events outside the window wait until the job is started with one that covers them.
+        """
         if self.event_types is not None:
             raw = raw.where(F.col("event_type").isin(*self.event_types))
-        return for_each_batch(clean_events(raw, window, carry=["loaded_at"]), self.warehouse, self.name, self.store)
+        events = clean_events(raw, ANY_DAY, carry=["loaded_at"])
+        gate = open_gate(self.warehouse, self.name, events.schema, window, self._append_unseen)
+        return for_each_batch(events, self.warehouse, self.name, partial(self._store, gate))
 
-    def store(self, events: DataFrame, batch_id: int) -> None:
+    def _store(self, gate: Gate, events: DataFrame, batch_id: int) -> None:
         """Store one batch of clean events. Storing it again changes nothing."""
         is_late = F.unix_micros("loaded_at") - F.unix_micros("o_ts") > self.allowed_delay
         with cached(events):
-            on_time, set_aside = events.where(~is_late), events.where(is_late).withColumn("batch_id", F.lit(batch_id))
-            days = distinct_values(on_time, "event_date")
             together(
                 self.warehouse.spark,
-                lambda: self.too_late.replace_partitions(set_aside),
-                lambda: self._append_unseen(on_time, days),
+                lambda: self.too_late.replace_partitions(events.where(is_late).withColumn("batch_id", F.lit(batch_id))),
+                lambda: gate.admit(events.where(~is_late)),
             )
 
     def _append_unseen(self, events: DataFrame, days: Collection[Partition]) -> None:

@@ -1,31 +1,45 @@
 """Recurring revenue kept current from a stream of subscription records."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from revloom.analytics.subscriptions import current_mrr
+from revloom.functions.money import total
 from revloom.models.staging import clean_subscriptions
-from revloom.period import DateWindow
+from revloom.period import ANY_DAY, DateWindow
 from revloom.plans.merges import merge_subscription_records
 from revloom.plans.warehouse import Warehouse
-from revloom.sources.tables import Table
+from revloom.sources.tables import Layout, Partition, Table
+from revloom.streaming.gate import open_gate
 from revloom.streaming.runner import for_each_batch
 
 
-def mrr_totals(warehouse: Warehouse) -> Table:
-    columns = "plan_id string, status string, currency string, subscriptions bigint, mrr decimal(18,2)"
-    return warehouse.table("gold", "live_mrr", columns)
+def mrr_subtotals(warehouse: Warehouse) -> Table:
+    """The totals of the current records that were made on each ``event_date``."""
+    columns = "plan_id string, status string, currency string, subscriptions bigint, mrr decimal(18,2), event_date date"
+    return warehouse.table("gold", "live_mrr_subtotals", columns, "event_date", layout=Layout.SUMMARY)
+
+
+def mrr_totals(warehouse: Warehouse) -> DataFrame:
+    groups = mrr_subtotals(warehouse).read().groupBy("plan_id", "status", "currency")
+    return groups.agg(F.sum("subscriptions").alias("subscriptions"), total("mrr").alias("mrr"))
 
 
 def update_mrr_totals(raw: DataFrame, warehouse: Warehouse, window: DateWindow) -> DataStreamWriter:
     """Keep ``mrr_totals`` current, whatever the order in which records arrive.
 
-    Each batch is merged into the table of current records, where only a newer record wins, and the
-    totals are taken from that table. A subscription that changes group thus leaves its old one.
+    Each batch is merged into the table of current records, where only a newer record wins, and just
+    the partitions that it rewrites are totalled anew. A subscription that changes group thus leaves
+    its old one.
     """
 
-    def store(records: DataFrame, _: int) -> None:
-        current = merge_subscription_records(warehouse, records)
-        mrr_totals(warehouse).replace(current_mrr(current.read()))
+    def recount(current: DataFrame, days: set[Partition]) -> None:
+        mrr_subtotals(warehouse).replace_partitions(current_mrr(current, "event_date"), days)
+
+    def store(records: DataFrame, _: set[Partition]) -> None:
+        merge_subscription_records(warehouse, records, recount)
 
-    return for_each_batch(clean_subscriptions(raw, window), warehouse, "mrr_totals", store)
+    records = clean_subscriptions(raw, ANY_DAY)
+    gate = open_gate(warehouse, "mrr_totals", records.schema, window, store)
+    return for_each_batch(records, warehouse, "mrr_totals", lambda batch, _: gate.admit(batch))

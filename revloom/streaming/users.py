@@ -4,18 +4,20 @@ No event is too late, so nothing that was seen may ever be forgotten. That memor
 silver tables and not as stream state, which would grow on the executors without end.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from revloom.models.staging import clean_events
 from revloom.models.users import active_days, users_first_event
-from revloom.period import DateWindow
+from revloom.period import ANY_DAY, DateWindow
 from revloom.plans.catalog import USERS_FIRST_EVENT
 from revloom.plans.warehouse import Warehouse
 from revloom.session import together
-from revloom.sources.scratch import cached
-from revloom.sources.tables import Layout, Table, distinct_values
+from revloom.sources.tables import Layout, Partition, Table
+from revloom.streaming.gate import open_gate
 from revloom.streaming.runner import for_each_batch
 
 
@@ -26,28 +28,29 @@ def daily_users(warehouse: Warehouse) -> Table:
 
 def update_daily_users(raw: DataFrame, warehouse: Warehouse, window: DateWindow) -> DataStreamWriter:
     """Keep ``daily_users`` current."""
-    events = clean_events(raw, window).select("user_id", "event_date")
-    return for_each_batch(events, warehouse, "daily_users", lambda batch, _: store_activity(batch, warehouse))
+    events = clean_events(raw, ANY_DAY).select("user_id", "event_date")
+    gate = open_gate(warehouse, "daily_users", events.schema, window, partial(store_activity, warehouse))
+    return for_each_batch(events, warehouse, "daily_users", lambda batch, _: gate.admit(active_days(batch)))
 
 
-def store_activity(events: DataFrame, warehouse: Warehouse) -> None:
-    """Add a batch's unseen user days, lower first days, and count the days anew from what is stored.
+def store_activity(warehouse: Warehouse, user_days: DataFrame, days: set[Partition]) -> None:
+    """Add unseen user days, lower first days, and recount just the days that gain or lose a user.
 
     A replay finds nothing to add or lower. A late event moves its user from one day's new users to
     an earlier day's.
     """
     activity = warehouse.table("silver", "live_activity", "user_id string, event_date date", "event_date")
     first_days = warehouse.table("silver", "live_first_event", USERS_FIRST_EVENT.columns, "first_event_date")
-    with cached(active_days(events)) as days:
-        touched = distinct_values(days, "event_date")
-        together(
-            warehouse.spark,
-            lambda: activity.append(days.join(activity.read(touched), days.columns, "left_anti")),
-            lambda: first_days.upsert_better(users_first_event(days), ["user_id"], ["first_event_date"]),
-        )
-
     counts = daily_users(warehouse)
-    recounted = activity.read(touched).groupBy("event_date").agg(F.count("*").alias("active_users"))
-    active = recounted.union(counts.read(set(counts.partitions()) - touched).select(*recounted.columns))
-    new = first_days.read().groupBy(F.col("first_event_date").alias("event_date")).agg(F.count("*").alias("new_users"))
-    counts.replace_partitions(active.join(new, "event_date", "left").fillna(0))
+
+    def recount(column: str, day: str, rows: DataFrame, days: set[Partition]) -> None:
+        counted = rows.groupBy(F.col(day).alias("event_date")).agg(F.count("*").alias(column))
+        counts.replace_partitions(counts.read(days).drop(column).join(counted, "event_date", "full").fillna(0))
+
+    recount_new = partial(recount, "new_users", "first_event_date")
+    together(
+        warehouse.spark,
+        lambda: activity.append(user_days.subtract(activity.read(days))),
+        lambda: first_days.upsert_better(users_first_event(user_days), ["user_id"], ["first_event_date"], recount_new),
+    )
+    recount("active_users", "event_date", activity.read(days), days)

@@ -104,7 +104,8 @@ def test_a_stopped_build_goes_on_where_it_was(bronze, warehouse, built):
         build(bronze, warehouse, RUN, doomed, test=False)
     staged_files = warehouse.model("stage_events").read().inputFiles()
 
-    assert build(bronze, warehouse, RUN, VALUE_MODELS, test=False).built == ["ltv_per_user"]
+    after_midnight = replace(RUN, run_date=day(8))
+    assert build(bronze, warehouse, after_midnight, VALUE_MODELS, test=False).built == ["ltv_per_user"]
     assert warehouse.model("stage_events").read().inputFiles() == staged_files
     assert contents(warehouse, VALUE_MODELS) == contents(built[0], VALUE_MODELS)
     assert build(bronze, warehouse, RUN, VALUE_MODELS, test=False).resumed == []
@@ -127,7 +128,7 @@ def test_runs_reach_back_as_far_as_new_loads_do(bronze, warehouse, built):
         return absorb_new_loads(bronze, warehouse, run, VALUE_MODELS, test=False)
 
     assert [run_on(number) is not None for number in (5, 7, 8, 10)] == [True, True, False, True]
-    assert rows_of(load_log(warehouse).read()) == [
+    assert rows_of(load_log(warehouse).read().drop("model").distinct()) == [
         (at(5), day(1), day(4)),
         (at(7), day(5), day(6)),
         (at(10), day(3), day(6)),

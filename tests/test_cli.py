@@ -62,6 +62,13 @@ def test_the_exit_status_tells_whether_data_tests_passed(spark, revloom, built,
     assert revloom(f"test {place} --interval 2 --save-failures {tmp_path}") == 1
     assert rows_of(spark.read.parquet(f"{tmp_path}/stage_events.unique.event_id")) == [("2", 2)]
     assert revloom(f"build {place} --interval 2 --strict") == 1
+    assert revloom(f"test {place} --interval 0") == 0
+    assert revloom(f"test {place} --interval 0 --whole-tables") == 1
+
+
+def test_a_fixed_window_that_would_leave_a_gap_is_refused(revloom, built, caplog):
+    assert revloom(f"build --warehouse {built.root} --start 20260109 --window-only") == 2
+    assert "the days from 2026-01-03 on are not built" in caplog.text
 
 
 def test_lifetime_value_and_retention_reconcile(revloom, built, capsys):
@@ -98,6 +105,20 @@ def test_events_are_loaded_with_a_further_field_or_as_a_stream(spark, revloom, t
     assert rows_of(Warehouse(spark, f"{tmp_path}/streamed").source("raw_events"), "user_id") == [("a",)]
 
 
+def test_a_backfilled_field_reaches_silver_and_sql(revloom, tmp_path, capsys):
+    file, place = tmp_path / "events.ndjson", f"--warehouse {tmp_path}/warehouse"
+    file.write_text(json.dumps(EVENTS[0] | {"device": "tablet"}))
+    assert revloom(f"load raw_events {file} {place}") == 0
+    assert revloom(f"load raw_events {file} {place} --backfill --fields device") == 0
+    assert revloom(f"load raw_events {file} {place} --backfill") == 0
+    assert revloom(f"load raw_events {file} {place} --append --fields user_id") == 2
+    for options in ("--fields device", ""):
+        assert revloom(f"build {place} --start 20260101 --changed raw_events --select stage_events {options}") == 0
+    both = "select count(device) || max(device) from (select device from raw_events union all select device from stage_events)"
+    assert revloom(f"sql '{both}' {place}") == 0
+    assert "2tablet" in capsys.readouterr().out
+
+
 def test_missing_input_is_reported_without_a_trace(revloom, tmp_path, caplog):
     assert revloom(f"build --warehouse {tmp_path} --start 20260101") == 2
     assert "raw_events has not been loaded" in caplog.text

@@ -123,10 +123,11 @@ def test_the_ledger_has_a_row_per_record_and_covered_day(spark):
         record("reversed", "a", 9, start_date="2026-01-04", end_date="2026-01-02"),
         record("unstarted", "a", 9, start_date=None),
     )
-    calendar = small_table(spark, [(day(2),), (day(3),), (day(5),)], "date_day date")
+    calendar = DateWindow(day(2), day(5))
     assert rows_of(subscriptions.mrr_daily(records, calendar), "subscription_id", "date_day") == [
         ("open", day(2)),
         ("open", day(3)),
+        ("open", day(4)),
         ("open", day(5)),
         ("short", day(3)),
     ]
@@ -169,7 +170,8 @@ def test_lifetime_value_is_carried_forward_from_its_opening(spark):
         event("new", "signup", 9, acquisition_channel="Search"),
     )
     opening = spark.sql("select 'old' as user_id, 5.00 as ltv")
-    assert rows_of(ltv.ltv_per_user(euro_amounts(events), events, DateWindow(day(2), day(4)), opening)) == [
+    sales = ltv.with_signups(euro_amounts(events), events)
+    assert rows_of(ltv.ltv_per_user(sales, DateWindow(day(2), day(4)), opening)) == [
         ("new", "Search", day(3), 0.0),
         ("new", "Search", day(4), 0.0),
         ("old", "unknown", day(2), 5.0),

@@ -12,8 +12,10 @@ from revloom.period import Run
 from revloom.plans import catalog
 from revloom.plans.build import build
 from revloom.plans.warehouse import Tables
-from revloom.queries import DEFAULT_RUN, value
+from revloom.quality import audits
+from revloom.queries import DEFAULT_RUN, loads, merges, value
 from revloom.sources.bronze import read_bronze
+from tests import awkward
 
 PAIRING_OR_PYTHON = re.compile("CartesianProduct|BroadcastNestedLoopJoin|EvalPython|InPandas|InArrow")
 
@@ -74,16 +76,53 @@ def test_a_later_run_opens_only_its_own_days_and_one_of_history(spark, inputs, w
     build(read_bronze(spark, inputs["sf0.001"]), warehouse, Run.of("2026-01-01", 9), models, test=False)
     later = Tables.open(spark, warehouse.root, Run.of("2026-01-09"))
     opened = {tuple(path.split("/")[-3:-1]) for path in catalog.LTV_PER_USER.rows(later).inputFiles()}
-    assert {(table, day) for table, day in opened if table != "stage_events"} == {
+    assert opened == {
+        *(("user_signups", f"event_date={day}") for day in warehouse.model("user_signups").partitions()),
         ("ltv_per_user", "event_date=2026-01-08"),
         ("amounts_to_euros", "event_date=2026-01-09"),
         ("amounts_to_euros", "event_date=2026-01-10"),
     }
 
 
+@pytest.mark.parametrize(("model", "scans"), [("cac_by_channel", 1), ("ltv_per_user", 1), ("ltv_cac_ratio", 2)])
+def test_raw_events_are_scanned_no_more_than_needed(tables, plan, model, scans):
+    assert len(re.findall(r"Location: .*raw_events", plan(tables[model]))) == scans
+
+
+def test_rates_are_broadcast_to_the_events(tables, plan):
+    conversion = plan(tables["amounts_to_euros"])
+    assert "BroadcastHashJoin" in conversion and "SortMergeJoin" not in conversion
+
+
+def test_a_daily_run_opens_only_its_own_days_of_bronze(spark, inputs, warehouse, plan):
+    loaded = loads.ingest_event_files(spark, inputs["sf0.001"], warehouse.root).where("not is_corrupt")
+    run = Run.of("2026-01-09")
+    opened = {path.split("/")[-2] for path in warehouse.source("raw_events", run.window).inputFiles()}
+    assert opened == {"bronze_day=2026-01-09", "bronze_day=2026-01-10"}
+
+    tables = Tables(spark, warehouse.source, run)
+    assert re.search(r"PartitionFilters: .*bronze_day#\d+ >= 2026-01-09", plan(tables["stage_events"]))
+    outcomes = audits.staging_losses(tables["raw_events"], run.window).groupBy("outcome").sum("row_count")
+    accounted = dict(outcomes.collect())
+    assert accounted["bad_time"] > 0 and sum(accounted.values()) == loaded.count()
+
+
+def test_many_spend_files_take_no_more_jobs_than_a_few(spark, tmp_path):
+    def jobs_for(count: int) -> int:
+        files = [{"file_id": n, "file_name": f"{n}.csv", "file_text": f"header\n2026-01-02,Search,{n}"} for n in range(count)]
+        (folder := tmp_path / str(count)).mkdir()
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", str(folder))
+        merged = merges.merge_marketing_spend(spark, awkward.write(folder, {"spend_files": files}))
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        assert merged.select("spend", "file_id").collect() == [(count - 1, count - 1)]
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(str(folder)))
+
+    assert jobs_for(500) <= jobs_for(5) + 1
+
+
 def test_the_ledger_equals_pairing_every_record_with_every_day(tables):
     records, calendar = tables["stage_subscriptions"], tables["date_spine"]
-    ledger = subscriptions.mrr_daily(records, calendar)
+    ledger = subscriptions.mrr_daily(records, tables.calendar)
     paired = records.join(calendar, F.col("date_day").between(F.col("start_date"), F.col("end_date")))
     expected = paired.withColumnRenamed("price", "mrr_value").select(*ledger.columns)
     assert ledger.exceptAll(expected).isEmpty()

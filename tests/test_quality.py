@@ -54,7 +54,7 @@ def test_lifetime_value_may_be_off_by_one_cent_and_no_more(spark):
     events = staged_events(spark, *(event(user, "purchase", 1, amount="10") for user in ("0.00", "0.01", "-0.02")))
     amounts = euro_amounts(events)
     drift = F.when(F.col("event_date") == PERIOD.last, F.col("user_id").cast("decimal(3,2)")).otherwise(99)
-    published = ltv.ltv_per_user(amounts, events, PERIOD).withColumn("ltv", F.col("ltv") + drift)
+    published = ltv.ltv_per_user(ltv.with_signups(amounts, events), PERIOD).withColumn("ltv", F.col("ltv") + drift)
     mismatches = reconcile.ltv_mismatches(published, amounts)
     assert rows_of(mismatches) == [("-0.02", 9.98, 10.0)]
     assert not reconcile.verdict("lifetime value", mismatches)
@@ -72,7 +72,8 @@ def test_lost_net_revenue_shows_as_unexplained(spark):
     events = staged_events(spark, untaxed, taxed)
     amounts, window = euro_amounts(events), DateWindow(day(1), day(3))
     net = revenue.daily_revenue_net(amounts).where(F.col("event_date") != day(2))
-    days = reconcile.net_revenue_against_ltv(net, ltv.ltv_per_user(amounts, events, window), amounts, window)
+    snapshots = ltv.ltv_per_user(ltv.with_signups(amounts, events), window)
+    days = reconcile.net_revenue_against_ltv(net, snapshots, amounts, window)
     assert rows_of(days, "event_date", "untaxed_amount", "unexplained") == [
         (day(1), 10, 0),
         (day(2), 0, 5),

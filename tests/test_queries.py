@@ -5,6 +5,7 @@ import pytest
 from revloom.cli import all_queries
 from revloom.queries.statements import SQL_FOLDER, Statements
 from tests.comparing import assert_same_rows, computed_ahead, run_sql
+from tests.test_successive_runs import STATEMENTS as SUCCESSIVE_RUNS
 
 QUERIES = all_queries()
 STATEMENTS = Statements(SQL_FOLDER)
@@ -25,7 +26,7 @@ def test_query_equals_its_sql(results, inputs, name, data):
     assert_same_rows(results[name, data].result(), run_sql(STATEMENTS[name], inputs[data]))
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if name not in STATEMENTS])
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in STATEMENTS and name not in SUCCESSIVE_RUNS])
 @pytest.mark.parametrize("data", ["awkward", "empty"])
 def test_estimate_has_rows_just_when_its_input_has(results, name, data):
     assert (results[name, data].result().num_rows == 0) == (data == "empty")

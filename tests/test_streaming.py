@@ -1,13 +1,17 @@
 """Streams that are stopped after every delivery, and batches that are replayed after a failure."""
 
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from revloom.period import DateWindow
 from revloom.sources.deliveries import stream_lines
+from revloom.sources.literals import small_table
 from revloom.sources.tables import Table
 from revloom.streaming import refresh, revenue
+from revloom.streaming.changelog import BOOKKEEPING_COLUMNS, Changelog
 from revloom.streaming.runner import stream_source
 from revloom.streaming.staging import Feed
 from tests.rows import PERIOD, at, day, event, record, rows_of, source, staged_rates
@@ -17,10 +21,10 @@ from tests.rows import PERIOD, at, day, event, record, rows_of, source, staged_r
 def deliver(spark, warehouse, tmp_path):
     """Land rows as a new file, restart a job, and return its table."""
 
-    def run(job, *rows, name="raw_events", **options):
+    def run(job, *rows, name="raw_events", window=PERIOD, **options):
         landing = str(tmp_path / name)
         source(spark, name, *rows).coalesce(1).write.mode("append").parquet(landing)
-        return job(stream_source(spark, name, landing), warehouse, PERIOD, **options)
+        return job(stream_source(spark, name, landing), warehouse, window, **options)
 
     return run
 
@@ -143,3 +147,45 @@ def test_a_newer_record_empties_its_old_group_and_an_older_one_changes_nothing(d
     totals = deliver_with_crash("current_subscriptions", refresh.current_mrr, newer, name="raw_subscriptions")
     assert rows_of(totals) == expected
     assert rows_of(deliver(refresh.current_mrr, record("s", "a", 7), name="raw_subscriptions")) == expected
+
+
+@pytest.mark.parametrize(
+    ("job", "name", "figure"),
+    [
+        (refresh.staged_events, "raw_events", "count(*)"),
+        (refresh.daily_users, "raw_events", "sum(new_users)"),
+        (refresh.current_mrr, "raw_subscriptions", "sum(subscriptions)"),
+    ],
+)
+def test_no_row_is_lost_when_the_window_moves(deliver, job, name, figure):
+    def counted(first_day, **days):
+        rows = (event(user, "login", n) if name == "raw_events" else record("s", user, n) for user, n in days.items())
+        return deliver(job, *rows, name=name, window=DateWindow.of(day(first_day))).selectExpr(figure).first()[0]
+
+    assert counted(1, timely=1, early=3) == 1
+    assert counted(3, late=2) == 3
+
+
+@pytest.mark.parametrize("job", [refresh.user_ltv, refresh.daily_users, refresh.refund_matches, refresh.current_mrr])
+def test_a_small_batch_leaves_most_stored_files_untouched(spark, deliver, warehouse, job):
+    def files_after(users, number):
+        if job is refresh.current_mrr:
+            deliver(job, *(record("s", f"u{n}", number(n)) for n in users), name="raw_subscriptions")
+        else:
+            kinds = ("purchase", "refund")
+            rows = (event(f"u{n}", kind, number(n), event_id=kind, refers_to_event_id="purchase") for n in users for kind in kinds)
+            deliver(job, *rows, **({"rates": staged_rates(spark)} if job is refresh.user_ltv else {}))
+        return set(Path(warehouse.root, "gold").rglob("*.parquet"))
+
+    before = files_after(range(400), lambda n: 5 + n % 20)
+    after = files_after(range(0, 400, 20), lambda n: 30 if job is refresh.current_mrr else 4)
+    assert after != before and len(before - after) <= len(before) / 10
+
+
+def test_a_changelog_keeps_the_latest_rows_through_replays_and_compactions(spark, warehouse):
+    log = Changelog(warehouse.table("gold", "things", f"id int, value int, {BOOKKEEPING_COLUMNS}", "slot"), ["id"], slots=2)
+    batches = [[(1, 10), (2, 20)], [(2, 21)], [], [(3, 30), (2, 5)], [(3, 31)]]
+    for number in (0, 1, 1, 2, 3, 4, 4):
+        log.upsert(small_table(spark, batches[number], "id int, value int"), number)
+    assert rows_of(log.read()) == [(1, 10), (2, 5), (3, 31)]
+    assert log.table.partitions() == [0, 1, 2]

@@ -80,6 +80,13 @@ def test_a_failed_merge_leaves_the_table_as_it_was(table):
     assert rows_of(table.read()) == before
 
 
+def test_a_failed_replacement_leaves_the_table_as_it_was(table, frame):
+    before = rows_of(table.read())
+    with pytest.raises(PySparkException):
+        table.replace(frame(("e", 5, 5)).repartition(2).withColumn("value", F.raise_error("lost")))
+    assert rows_of(table.read()) == before
+
+
 def test_an_upsert_survives_losing_all_shuffled_and_cached_rows(spark, table, frame, monkeypatch):
     write, executor = Table._write, spark._jvm.org.apache.spark.SparkEnv.get()
 
