@@ -185,7 +185,6 @@ def _parser() -> argparse.ArgumentParser:
     loading.add_argument("path", help="a file, a folder or a glob")
     loading.add_argument("--append", action="store_true", help="keep the rows that are stored already")
     loading.add_argument("--fields", nargs="+", default=(), metavar="NAME", help="further event fields to keep")
-
     loading.add_argument("--backfill", action="store_true", help="give stored event files the fields added since")
 
     ingesting = command("ingest", _ingest, "load the event files that are new in a folder into bronze, exactly once")
