@@ -48,7 +48,7 @@ def grow(
 
     staged = build(bronze, warehouse, run, [model for model in models if model not in by_channel], **options)
     reach = DateWindow(_first_restated_day(staged.tables, by_channel), run.window.last)
-    restated = build({}, warehouse, replace(run, window=reach), by_channel, **options)
+    restated = build(bronze, warehouse, replace(run, window=reach), by_channel, **options)
     return BuildReport(
         staged.built + restated.built, staged.resumed + restated.resumed, staged.tests + restated.tests, restated.tables
     )
