@@ -9,6 +9,8 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from revloom.sources import folders
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -30,6 +32,17 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A ``new_folder`` that is removed when the block ends, so no DataFrame that reads it may outlive the block."""
+    path = new_folder(spark, label)
+    try:
+        yield path
+    finally:
+        system, location = folders.locate(spark, path)
+        system.delete(location, True)
+
+
 def materialize(rows: DataFrame, label: str = "rows") -> DataFrame:
     """Compute rows once and read them back, which cuts their lineage and tells Spark their size."""
     path = new_folder(rows.sparkSession, label)

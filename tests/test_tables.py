@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from revloom.period import DateWindow
 from revloom.sources import scratch
+from revloom.sources import folders, scratch
 from revloom.sources.literals import small_table
 from revloom.sources.tables import Table
 from tests.rows import day, rows_of
@@ -123,3 +124,10 @@ def test_a_cluster_must_name_its_shared_folder():
     assert scratch.shared_folder(cluster({"spark.checkpoint.dir": "/shared"})) == "/shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.shared_folder(cluster({}))
+
+
+def test_a_temporary_folder_goes_and_its_neighbours_stay(spark):
+    with scratch.temporary_folder(spark, "numbers") as path:
+        spark.range(3).write.parquet(path)
+        kept = scratch.materialize(spark.read.parquet(path), "numbers")
+    assert not folders.exists(spark, path) and kept.count() == 3
