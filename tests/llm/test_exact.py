@@ -1,7 +1,6 @@
 from collections import Counter, defaultdict
 
 import pytest
-from pyspark.sql import functions as F
 
 from revloom.llm import exact
 from revloom.llm.exact import drop_copies, find_copies, fold_case_and_blanks
