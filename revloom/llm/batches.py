@@ -1,8 +1,9 @@
 """Running NumPy and Arrow code over documents, a bounded amount of text at a time."""
 
 import os
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from pathlib import Path
+from typing import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,8 @@ from pyspark.sql.types import StructType
 from revloom.llm.arrays import bounded_slices
 
 CHUNK_BYTES = 4 << 20
+BATCH_BYTES = 2 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Columns = Sequence[pa.Array | np.ndarray | list]
 
@@ -31,13 +34,15 @@ def identified_texts(docs: DataFrame) -> DataFrame:
 
 def per_text(spark: SparkSession, work: Callable[[pa.Array], Columns], fields: str) -> Column:
     """A struct of ``fields`` that ``work`` derives from each ``text``. No other column leaves the JVM."""
-    _expose_library(spark)
+    _prepare_workers(spark)
     struct = StructType.fromDDL(fields)
     schema = to_arrow_schema(struct)
 
-    def apply(texts: pa.Array) -> pa.Array:
-        results = [_batch(work(texts[chunk]), schema) for chunk in chunks_of(texts)]
-        return pa.concat_batches(results).to_struct_array()
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            results = [_batch(work(texts[chunk]), schema) for chunk in chunks_of(texts)]
+            yield pa.concat_batches(results).to_struct_array()
+        _release_memory()
 
     # The result is repeatable. The mark keeps the optimizer from copying the call into later filters.
     return F.arrow_udf(apply, struct).asNondeterministic()(text_bytes())
@@ -53,10 +58,15 @@ def map_batches(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], columns: str
 ) -> DataFrame:
     """The rows that ``work`` makes from the batches of each partition."""
-    _expose_library(rows.sparkSession)
+    _prepare_workers(rows.sparkSession)
     struct = StructType.fromDDL(columns)
     schema = to_arrow_schema(struct)
-    return rows.mapInArrow(lambda batches: (_batch(result, schema) for result in work(batches)), struct)
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from (_batch(result, schema) for result in work(batches))
+        _release_memory()
+
+    return rows.mapInArrow(apply, struct)
 
 
 def map_texts(rows: DataFrame, work: Callable[[pa.RecordBatch], Columns], columns: str) -> DataFrame:
@@ -79,6 +89,19 @@ def _batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     return pa.record_batch([pa.array(values, field.type) for values, field in zip(columns, schema)], schema=schema)
 
 
+def _release_memory() -> None:
+    """Hand freed memory back, since a worker outlives its task and may idle beside busy ones."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
+def _prepare_workers(spark: SparkSession) -> None:
+    """Unless the session says otherwise, send small batches: each is held several times over on both sides."""
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+    _expose_library(spark)
+
+
 def _expose_library(spark: SparkSession) -> None:
     """Let Python workers import this package from a checkout, where it is not installed for them."""
     environment = spark.sparkContext.environment

@@ -21,10 +21,10 @@ from revloom.llm.batches import per_text
 from revloom.llm.words import encode_pieces, raw_bytes
 
 ID_BYTES = 4
-REMEMBERED_BYTES = 160 << 20
+REMEMBERED_BYTES = 48 << 20
 
 _ENTRY_OVERHEAD_BYTES = 130
-_CHARACTERS_AT_ONCE = 1 << 17
+_CHARACTERS_AT_ONCE = 1 << 15
 
 
 def tokenizer_file(name: str = "byte_bpe_50k.json", folder: str | None = None) -> str:
