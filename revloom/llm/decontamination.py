@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revloom.llm.phrase_index import build_index, indexed_documents, search
+from revloom.sources.scratch import temporary_folder
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, window_words: int = 10, slop: int = 0) -> DataFrame:
@@ -34,7 +35,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window_words: int
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int = 10, slop: int = 0) -> DataFrame:
     """The rows, unchanged, that ``find_contamination`` searches without a hit."""
-    contaminated = search(build_index(docs), benchmark, window_words, slop).select("doc_id").distinct()
+    with temporary_folder(docs.sparkSession, "index") as path:
+        contaminated = search(build_index(docs, path), benchmark, window_words, slop).select("doc_id").distinct()
     rows = docs.where(F.col("doc_id").isNotNull()).select("doc_id", F.struct("*").alias("row"))
     return rows.join(contaminated, "doc_id", "anti").select("row.*")
 

@@ -60,7 +60,8 @@ def search(index: DataFrame, items: DataFrame, window_words: int, slop: int = 0)
     The phrases of an item are each ``window_words`` consecutive words of its ``text``, or all of them
     if it has fewer. A match has a phrase's words in order, with at most ``slop`` other words between
     them in all. For each place of a phrase's rarest word, the tightest match around it is returned.
-    Items are broadcast in blocks of a bounded size, and each block reads the index once.
+    Items are broadcast in blocks of a bounded size, and each block reads the index once. The matches
+    are stored, so the result does not read the index again.
     """
     if window_words < 1 or slop < 0:
         raise ValueError("window_words must be at least 1 and slop at least 0")
