@@ -28,8 +28,9 @@ def seamless_window(warehouse: Warehouse, window: DateWindow, models: Sequence[M
 
     Lifetime value and first days are carried from each day to the next, so they bear no gap.
     """
-    tables = [warehouse.model(model.name) for model in models if model.name in ("stage_events", "ltv_per_user")]
-    last_days = [days[-1] for table in tables if (days := table.partitions())]
+    carried = [model.name for model in models if model.name in ("stage_events", "ltv_per_user")]
+    known = ([warehouse.built_through(name), *warehouse.model(name).partitions()] for name in carried)
+    last_days = [max(filter(None, days)) for days in known if any(days)]
     return DateWindow(min([window.first, *(day + timedelta(1) for day in last_days)]), max([window.last, *last_days]))
 
 

@@ -80,6 +80,7 @@ def build(
             model.merge(table, rows, model.scope(tables.run))
         if model.afterwards:
             model.afterwards(warehouse, tables)
+        warehouse.note_built(model.name, run.window.last, afresh=full_refresh)
         journal.finish(model.name)
         log.info("built %s for %s", model.name, run.window)
 

@@ -7,6 +7,7 @@ import logging
 import re
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, replace
+from datetime import date
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,6 +50,16 @@ class Warehouse:
     def markers(self, name: str) -> Markers:
         return Markers(self.spark, f"{self.root}/_markers/{name}")
 
+    def built_through(self, name: str) -> date | None:
+        """The last day that a model was built for. Its partitions cannot tell, since a quiet day has none."""
+        noted = self.markers(f"built/{name}").read()
+        return date.fromisoformat(noted[-1]) if noted else None
+
+    def note_built(self, name: str, day: date, afresh: bool = False) -> None:
+        """Move ``built_through`` on to a day. Only a table that was built ``afresh`` can move back."""
+        if afresh or day > (self.built_through(name) or date.min):
+            self.markers(f"built/{name}").add(str(day))
+
     def added_columns(self, name: str) -> dict[str, str]:
         """The columns that a source or model has gained since it was declared, with their types."""
         return dict(column.split("=") for column in self.markers(f"columns/{name}").read())
