@@ -11,7 +11,7 @@ from revloom.models.currency import is_purchase, last_known_rates
 from revloom.models.subscriptions import SUBSCRIPTION_KEY, current_records, running_spans
 from revloom.operators.calendar import carry_forward, so_far
 from revloom.operators.dedupe import keep_least
-from revloom.operators.joins import salted_join
+from revloom.operators.joins import ROWS_PER_SALT, salted_join, split_by_load
 from revloom.operators.ordered import following, previous, running_sum, scan, time_slice
 from revloom.period import DateWindow
 from revloom.sources.scratch import materialize_counting
@@ -23,12 +23,20 @@ TERMS = ("status", "plan_id", "price", "currency", "start_date", "end_date")
 CUSTOMER = ("user_id", "currency")
 
 
-def status_history(subscriptions: DataFrame) -> DataFrame:
-    """Numbered versions of each subscription, valid from one change of its terms until the next."""
-    in_time = (SUBSCRIPTION_KEY, ["created_at"], time_slice("created_at"))
+def status_history(subscriptions: DataFrame, max_unsliced: int = ROWS_PER_SALT) -> DataFrame:
+    """Numbered versions of each subscription, valid from one change of its terms until the next.
+
+    Only subscriptions with over ``max_unsliced`` records are cut into time slices, which changes no result.
+    """
     records = keep_least(subscriptions, (*SUBSCRIPTION_KEY, "created_at"), ["status"]).select(
         *SUBSCRIPTION_KEY, "created_at", F.struct(*TERMS).alias("terms")
     )
+    quiet, busy = split_by_load(records, SUBSCRIPTION_KEY, max_unsliced)
+    return _versions(quiet, None).union(_versions(busy, time_slice("created_at")))
+
+
+def _versions(records: DataFrame, slice_by: Column | None) -> DataFrame:
+    in_time = (SUBSCRIPTION_KEY, ["created_at"], slice_by)
     changes = scan(records, *in_time, before=previous("terms")).where(~F.col("terms").eqNullSafe(F.col("before")))
     versions = scan(changes.drop("before"), *in_time, number=running_sum(F.lit(1)), valid_to=following("created_at"))
     return versions.select(

@@ -7,6 +7,8 @@ from operator import and_, or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from revloom.sources.scratch import materialize_counting
+
 ROWS_PER_SALT = 50_000
 MAX_SALTS = 10_000
 MAX_HOT_KEYS = 10_000
@@ -55,6 +57,18 @@ def narrowed(stored: DataFrame, wanted: DataFrame, on: Sequence[str], wanted_cou
     return stored.join(hashes, F.xxhash64(*on) == F.col("_wanted"), "left_semi")
 
 
+def split_by_load(rows: DataFrame, on: Sequence[str], max_rows: int) -> tuple[DataFrame, DataFrame]:
+    """The rows of quiet keys, and those of the busiest keys with over ``max_rows``, for plans that treat them apart.
+
+    Null is a key like any other. If no key is busy, Spark drops every step taken on the second part.
+    """
+    hot_keys, hot_count = materialize_counting(_hot_keys(rows, on, max_rows).select(F.struct(*on).alias("_hot")), "keys")
+    if not hot_count:
+        return rows, rows.limit(0)
+    is_hot = F.struct(*on) == F.col("_hot")
+    return rows.join(F.broadcast(hot_keys), is_hot, "anti"), rows.join(F.broadcast(hot_keys), is_hot, "semi")
+
+
 def _hot_keys(rows: DataFrame, on: Sequence[str], rows_per_salt: int) -> DataFrame:
     """The busiest keys with the number of ``_salts`` that each needs.
 

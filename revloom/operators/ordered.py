@@ -66,13 +66,16 @@ def time_slice(instant: str | Column) -> Column:
 
 
 def scan(
-    rows: DataFrame, key: Sequence[str], order: Sequence[str], slice_by: Column, **measures: Measure
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], slice_by: Column | None, **measures: Measure
 ) -> DataFrame:
     """Add a column for each measure, taken over the rows of a key in ascending ``order``.
 
     ``order`` must tell a key's rows apart, and ``slice_by`` must be non-null and never fall along
-    it. Aggregate rows that tie in the order beforehand, as no slicing can part them.
+    it. Aggregate rows that tie in the order beforehand, as no slicing can part them. Keys that are
+    known to be small need no ``slice_by``, and then take one shuffle in place of three.
     """
+    if slice_by is None:
+        return rows.withColumns({name: _unsliced(measure, key, order) for name, measure in measures.items()})
 
     def within_slice(backwards: bool = False) -> WindowSpec:
         return Window.partitionBy(*key, _SLICE).orderBy(*_directed(order, backwards))
@@ -121,6 +124,12 @@ def value_ranks(rows: DataFrame, key: Sequence[str], value: str) -> DataFrame:
     return ranked.withColumn("first_position", F.col("last_position") - F.col("_rows") + 1).drop("_rows")
 
 
+def _unsliced(measure: Measure, key: Sequence[str], order: Sequence[str]) -> Column:
+    in_order = Window.partitionBy(*key).orderBy(*_directed(order, measure.backwards))
+    own = measure.aggregate(measure.value).over(in_order.rowsBetween(_FIRST, measure.reach))
+    return own if measure.reach == _LAST else measure.combine(own, F.lit(None))
+
+
 def _last_known(value: str | Column) -> Column:
     return F.last(value, ignorenulls=True)
 

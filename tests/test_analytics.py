@@ -2,6 +2,8 @@
 
 from datetime import timedelta
 
+import pytest
+
 from revloom.analytics import attribution, engagement, links, revenue, subscriptions, value
 from revloom.models.users import users_first_event
 from revloom.period import DateWindow
@@ -125,11 +127,14 @@ def test_a_reused_purchase_id_links_nobody_until_it_is_refunded(spark):
     assert rows_of(groups) == [("a", "a", 1, 1), ("b", "b", 1, 1), *((user, "c", 4, 2) for user in "cdef")]
 
 
-def test_going_back_to_earlier_terms_opens_a_new_version(spark):
+@pytest.mark.parametrize("max_unsliced", [1, 100])
+def test_going_back_to_earlier_terms_opens_a_new_version(spark, max_unsliced):
     statuses = ["active", "active", None, None, "active"]
-    records = staged_records(spark, *(record("s", "a", n, status=status) for n, status in enumerate(statuses, 1)))
-    assert rows_of(subscriptions.status_history(records), "version_number", "status", "valid_from", "valid_to") == [
+    changing = (record("s", "a", n, status=status) for n, status in enumerate(statuses, 1))
+    history = subscriptions.status_history(staged_records(spark, *changing, record("t", "a", 2)), max_unsliced)
+    assert rows_of(history, "version_number", "status", "valid_from", "valid_to") == [
         (1, "active", at(1, 12), at(3, 12)),
+        (1, "active", at(2, 12), None),
         (2, None, at(3, 12), at(5, 12)),
         (3, "active", at(5, 12), None),
     ]

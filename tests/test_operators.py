@@ -12,7 +12,7 @@ from revloom.operators import ordered
 from revloom.operators.calendar import carry_forward
 from revloom.operators.dedupe import keep_least
 from revloom.operators.graph import connected_components, find_roots
-from revloom.operators.joins import salted_join
+from revloom.operators.joins import salted_join, split_by_load
 from revloom.period import DateWindow
 from revloom.sources.literals import small_table
 from tests.rows import day, rows_of
@@ -39,7 +39,15 @@ def test_salting_does_not_change_a_join(spark, how):
     assert rows_of(salted_join(rows, lookup, ["key"], how, condition=condition, rows_per_salt=10)) == rows_of(plain)
 
 
-@pytest.mark.parametrize("slice_width", [1, 7, 1000])
+@pytest.mark.parametrize(("max_rows", "busy_keys"), [(2, {"hot", None}), (3, {"hot"}), (4, set())])
+def test_busy_keys_are_split_off_with_all_their_rows(spark, max_rows, busy_keys):
+    values = list(enumerate(["hot"] * 4 + [None] * 3 + ["a", "a", ""]))
+    quiet, busy = split_by_load(small_table(spark, values, "number int, key string"), ["key"], max_rows)
+    assert rows_of(quiet) == [row for row in values if row[1] not in busy_keys]
+    assert rows_of(busy) == [row for row in values if row[1] in busy_keys]
+
+
+@pytest.mark.parametrize("slice_width", [0, 1, 7, 1000])
 def test_a_scan_in_slices_equals_one_window(spark, slice_width):
     draw = random.Random(slice_width)
     values = [(draw.choice(KEYS), position, draw.choice([None, None, *range(-3, 4)])) for position in range(300)]
@@ -48,7 +56,7 @@ def test_a_scan_in_slices_equals_one_window(spark, slice_width):
         rows,
         ["key"],
         ["position"],
-        F.floor(F.col("position") / slice_width),
+        F.floor(F.col("position") / slice_width) if slice_width else None,
         running=ordered.running_sum("value"),
         least=ordered.running_least("value"),
         total=ordered.key_total("value"),

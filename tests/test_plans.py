@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from revloom.analytics.subscriptions import status_history
 from revloom.models import subscriptions
 from revloom.operators.joins import salted_join
 from revloom.period import Run
@@ -67,6 +68,10 @@ def test_copies_of_an_event_are_merged_before_the_shuffle(tables, plan):
     assert len(re.findall(r"\) Exchange", staging)) == 1
 
 
+def test_quiet_subscriptions_are_versioned_in_one_shuffle_after_two_deduplications(tables, plan):
+    assert len(re.findall(r"\) Exchange", plan(status_history(tables["stage_subscriptions"])))) == 3
+
+
 def test_each_task_keeps_only_its_own_top_users(spark, inputs, plan):
     assert "row_number(), 10, Partial" in plan(value.top_users_by_ltv(spark, inputs["sf0.001"]))
 
