@@ -5,6 +5,7 @@ the mean of its vectors, and a softmax over that mean gives its label, as in Jou
 Tricks for Efficient Text Classification" (2016). Case and punctuation are kept, since junk shows in them.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -22,6 +23,8 @@ from revloom.llm.words import BLANKS, Spellings, split_words
 FEATURE_BUCKETS = 1 << 18
 GRAM_SIZES = (2, 3)
 LABELS = (0, 1)
+# Every step moves the output layer. At the full rate, their noise shrinks it until all scores are alike.
+OUTPUT_RATE_SHARE = 0.002
 
 
 @dataclass(frozen=True)
@@ -45,12 +48,13 @@ def fit_quality(
     max_rows: int = 4_000,
     max_bytes: int = 16 << 20,
     dimensions: int = 8,
-    epochs: int = 6,
-    learning_rate: float = 0.2,
+    steps: int = 12_000,
+    learning_rate: float = 3.0,
     seed: int = 0,
 ) -> QualityModel:
     """Fit a model by stochastic gradient descent on at most ``max_rows`` texts of ``max_bytes`` in all.
 
+    Whole passes are made until ``steps`` are reached, so a small sample is learned as far as a large one.
     Only documents whose ``doc_id`` has a 0 or a 1 in ``labels`` count. If there are none, the model
     scores everything 0.5.
     """
@@ -58,12 +62,14 @@ def fit_quality(
     texts, truth = labelled_sample(docs, known, max_rows, max_bytes)
     examples = [bag for chunk in chunks_of(texts) for bag in _Bags(texts[chunk])]
     random = np.random.default_rng(seed)
+    output = random.normal(size=(dimensions, len(LABELS)))
     model = QualityModel(
         embeddings=np.zeros((FEATURE_BUCKETS, dimensions), np.float32),
-        output=random.normal(0, dimensions**-0.5, (dimensions, len(LABELS))).astype(np.float32),
+        output=(output / np.linalg.norm(np.diff(output))).astype(np.float32),
         bias=np.zeros(len(LABELS), np.float32),
     )
-    turns = np.concatenate([random.permutation(len(examples)) for _ in range(epochs)])
+    passes = math.ceil(steps / len(examples)) if examples else 1
+    turns = np.concatenate([random.permutation(len(examples)) for _ in range(passes)])
     for done, example in enumerate(turns):
         _descend(model, *examples[example], truth[example], learning_rate * (1 - done / len(turns)))
     return model
@@ -94,8 +100,8 @@ def _descend(model: QualityModel, features: np.ndarray, shares: np.ndarray, labe
     error[label] -= 1
     if len(features):
         model.embeddings[features] = vectors - np.outer(shares * (rate / (shares @ shares)), model.output @ error)
-    model.output[:] -= rate * np.outer(mean, error) / (1 + mean @ mean)
-    model.bias[:] -= rate * error
+    model.output[:] -= OUTPUT_RATE_SHARE * rate * np.outer(mean, error) / (1 + mean @ mean)
+    model.bias[:] -= OUTPUT_RATE_SHARE * rate * error
 
 
 class _Bags:

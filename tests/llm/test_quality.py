@@ -19,13 +19,15 @@ def model(spark):
     return fit_quality(docs, small_table(spark, labels, "doc_id long, quality int"))
 
 
-def test_held_out_documents_get_their_label(spark, samples):
-    truth = {row["doc_id"]: row["quality"] for row in read_rows(samples["sf0.01"], "labels")}
-    rows = queries.quality_scores(spark, samples["sf0.01"]).collect()
-    assert len(rows) == len(read_rows(samples["sf0.01"], "documents"))
+@pytest.mark.parametrize(("size", "recall"), [("sf0.01", 0.8), ("sf0.1", 0.95)])
+def test_held_out_documents_get_their_label(spark, samples, size, recall):
+    truth = {row["doc_id"]: row["quality"] for row in read_rows(samples[size], "labels")}
+    rows = queries.quality_scores(spark, samples[size]).collect()
+    assert len(rows) == len(read_rows(samples[size], "documents"))
     assert all(row.predicted == (row.score >= 0.3) for row in rows)
     for label in (0, 1):
-        assert np.mean([row.predicted == label for row in rows if row.held_out and truth.get(row.doc_id) == label]) > 0.8
+        right = [row.predicted == label for row in rows if row.held_out and truth.get(row.doc_id) == label]
+        assert np.mean(right) > recall
 
 
 def test_subwords_carry_over_to_unseen_words(model):
