@@ -10,7 +10,7 @@ group sends one row from each of its ranges to a second, small sort that joins t
 from collections.abc import Callable
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from revloom.llm.sampling import uniform
@@ -43,14 +43,9 @@ def find_copies(
     that row is repeated. A null id loses to any other. Columns that are not carried are ignored,
     whatever their names. An empty table gives no rows.
     """
-    if keep not in ("smallest", "largest"):
-        raise ValueError(f"keep must be 'smallest' or 'largest', not {keep!r}")
-    best_first = F.asc_nulls_last if keep == "smallest" else F.desc_nulls_last
-    content = normalise(F.coalesce("text", F.lit(""))).cast("binary")
+    best_first = _best_first(keep)
     values = F.struct("doc_id", *(value.alias(name) for name, value in carried.items()))
-    rows = docs.select("doc_id", content.alias("content"), values.alias("carried"))
-
-    runs = materialize(_runs_within_ranges(_into_ranges(rows), best_first), "runs")
+    runs = materialize(_runs_within_ranges(_into_ranges(_contents(docs, normalise, values)), best_first), "runs")
     joined = runs.join(F.broadcast(_runs_across_ranges(runs, best_first)), ["range", "run"], "left")
     return joined.select(
         "doc_id",
@@ -62,8 +57,36 @@ def find_copies(
 
 
 def drop_copies(docs: DataFrame, normalise: Normaliser = unchanged, keep: Keep = "smallest") -> DataFrame:
-    """The rows that ``find_copies`` keeps, with all their columns unchanged."""
-    return find_copies(docs, normalise, keep, row=F.struct("*")).where("kept").select("row.*")
+    """The rows that ``find_copies`` keeps, with all their columns unchanged.
+
+    Only the row that opens a run can stay, so runs need no counting and nothing is stored on the way.
+    """
+    best_id = _best_first(keep)("doc_id")
+    rows = _into_ranges(_contents(docs, normalise, F.struct("*")))
+    in_range = Window.partitionBy("range").orderBy("content", best_id)
+    settled = _openers(rows.where(~F.col("at_splitter")), in_range)
+    parts = _openers(rows.where("at_splitter"), in_range)
+    return settled.union(_openers(parts, Window.partitionBy("content").orderBy(best_id))).select("carried.*")
+
+
+def _best_first(keep: Keep) -> Callable[[str], Column]:
+    if keep not in ("smallest", "largest"):
+        raise ValueError(f"keep must be 'smallest' or 'largest', not {keep!r}")
+    return F.asc_nulls_last if keep == "smallest" else F.desc_nulls_last
+
+
+def _contents(docs: DataFrame, normalise: Normaliser, carried: Column) -> DataFrame:
+    content = normalise(F.coalesce("text", F.lit(""))).cast("binary")
+    return docs.select("doc_id", content.alias("content"), carried.alias("carried"))
+
+
+def _opens_run(in_order: WindowSpec) -> Column:
+    """Whether a text differs from its neighbour before it, compared in full."""
+    return ~F.col("content").eqNullSafe(F.lag("content").over(in_order))
+
+
+def _openers(rows: DataFrame, in_order: WindowSpec) -> DataFrame:
+    return rows.withColumn("opens", _opens_run(in_order)).where("opens").drop("opens")
 
 
 def _into_ranges(rows: DataFrame) -> DataFrame:
@@ -74,7 +97,8 @@ def _into_ranges(rows: DataFrame) -> DataFrame:
     """
     range_count = shuffle_partitions(rows.sparkSession)
     text_key = F.concat_ws("-", F.hex(F.substring("content", 1, SPLITTER_BYTES)), F.hex(F.xxhash64("content")))
-    keyed = rows.withColumn("key", F.concat_ws("-", text_key, F.hex(F.xxhash64("doc_id"))))
+    # As a generated column the key is hashed once. Otherwise filters would repeat that in every step of the search.
+    keyed = rows.withColumn("key", F.explode(F.array(F.concat_ws("-", text_key, F.hex(F.xxhash64("doc_id"))))))
 
     wanted = range_count * SAMPLES_PER_RANGE
     drawn = keyed.where(uniform("doc_id", F.lit("splitters")) * rows.count() < wanted)
@@ -108,7 +132,7 @@ def _runs_within_ranges(rows: DataFrame, best_first: Callable[[str], Column]) ->
     in_order = Window.partitionBy("range").orderBy("content", best_first("doc_id"))
     compared = rows.withColumns(
         {
-            "opens": ~F.col("content").eqNullSafe(F.lag("content").over(in_order)),
+            "opens": _opens_run(in_order),
             "place": F.row_number().over(in_order),
         }
     ).withColumn("content", F.when(F.col("opens") & F.col("at_splitter"), F.col("content")))

@@ -24,7 +24,12 @@ def test_groups_equal_grouping_by_text(spark, keep, best):
     for ids in groups.values():
         keeper = best((doc_id for doc_id in ids if doc_id is not None), default=None)
         expected.update((doc_id, keeper, len(ids), place == ids.index(keeper)) for place, doc_id in enumerate(ids))
-    assert Counter(map(tuple, find_copies(documents(spark, rows), keep=keep).collect())) == expected
+    docs = documents(spark, rows)
+    assert Counter(map(tuple, find_copies(docs, keep=keep).collect())) == expected
+
+    kept = drop_copies(docs, keep=keep).select("doc_id", "text").collect()
+    assert sorted(text or "" for _, text in kept) == sorted(groups)
+    assert Counter(doc_id for doc_id, _ in kept) == Counter(doc_id for doc_id, *_, stays in expected.elements() if stays)
 
 
 def test_a_large_group_is_spread_over_the_ranges_without_python(spark, monkeypatch):
@@ -40,6 +45,7 @@ def test_kept_rows_are_unchanged(spark):
     docs = documents(spark, [(1, " One  TEXT\n"), (2, "one text"), (3, None), (4, ""), (5, "other"), (5, "other")])
     kept = drop_copies(docs, fold_case_and_blanks)
     assert kept.dtypes == docs.dtypes
+    assert "Python" not in plan_of(kept) and "Arrow" not in plan_of(kept)
     assert sorted((row.doc_id, row.text, row.kept) for row in kept.collect()) == [
         (1, " One  TEXT\n", "kept"),
         (3, None, "kept"),
