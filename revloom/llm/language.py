@@ -6,7 +6,9 @@ whole text. Labels exist per document only, so the field is trained on code-swit
 are spliced together from runs of labelled documents.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -47,25 +49,28 @@ class LanguageModel:
     weights: np.ndarray
     transitions: np.ndarray
 
-    def features(self, vocabulary: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of a word's number and the row in ``weights`` of one of its features."""
+    def features(self, vocabulary: pa.StringArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Pairs of a word's number and the row in ``weights`` of one of its features, one kind at a time.
+
+        A word has dozens of features, so all kinds at once would take many times the memory of the text.
+        """
         spellings = Spellings(vocabulary)
         entries = pc.index_in(vocabulary, self.lexicon).fill_null(-1).to_numpy()
         listed = np.flatnonzero(entries >= 0)
-        words, hashes = zip(
-            *(spellings.grams(size) for size in GRAM_SIZES),
-            *(spellings.affixes(size, at_end) for size in AFFIX_SIZES for at_end in (False, True)),
-            (listed, self.listings[entries[listed]]),
-        )
-        return np.concatenate(words), (np.concatenate(hashes) & (FEATURE_BUCKETS - 1)).view(np.int64)
+        for words, hashes in chain(
+            (spellings.grams(size) for size in GRAM_SIZES),
+            (spellings.affixes(size, at_end) for size in AFFIX_SIZES for at_end in (False, True)),
+            [(listed, self.listings[entries[listed]])],
+        ):
+            yield words, (hashes & (FEATURE_BUCKETS - 1)).view(np.int64)
 
     def label(self, texts: pa.Array) -> Columns:
         """Each text's main language, that language's expected share of the words, and the runs of one language."""
         if not self.languages:
             return [UNDETERMINED] * len(texts), np.zeros(len(texts)), [[]] * len(texts)
         words = _letter_words(texts)
-        word, feature = self.features(words.vocabulary)
-        scores = sum_rows(self.weights, feature, word, len(words.vocabulary))
+        kinds = self.features(words.vocabulary)
+        scores = sum(sum_rows(self.weights, feature, word, len(words.vocabulary)) for word, feature in kinds)
         marginals = forward_backward(scores[words.codes], self.transitions, words.bounds).marginals()
 
         text = owners(words.counts)
@@ -158,7 +163,7 @@ def _train(model: LanguageModel, words: Words, language_of: np.ndarray, random:
     for _ in range(TRAINING_STEPS):
         codes, truth, bounds = _spliced_chains(words, language_of, random)
         used, codes = np.unique(codes, return_inverse=True)
-        word, feature = model.features(words.vocabulary.take(used))
+        word, feature = map(np.concatenate, zip(*model.features(words.vocabulary.take(used))))
         scores = sum_rows(model.weights, feature, word, len(used))
         messages = forward_backward(scores[codes], model.transitions, bounds)
 
