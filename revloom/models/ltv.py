@@ -59,6 +59,12 @@ def ltv_per_user(sales: DataFrame, window: DateWindow, opening: DataFrame | None
     return steps.select("user_id", "channel", each_day(F.col("event_date"), F.col("last")).alias("event_date"), "ltv")
 
 
+def with_channels(snapshots: DataFrame, channels: DataFrame) -> DataFrame:
+    """The snapshots, with those of the users in ``channels`` moved to their ``signup_channel``."""
+    joined = snapshots.join(channels, "user_id", "left")
+    return joined.withColumn("channel", F.coalesce("signup_channel", "channel")).drop("signup_channel")
+
+
 def ltv_per_channel(sales: DataFrame, window: DateWindow) -> DataFrame:
     """The sum of each channel's snapshots on each day, as a running total that never makes the snapshots."""
     days = _buyer_days(sales, window).groupBy("channel", "event_date").agg(F.sum("revenue").alias("revenue"))

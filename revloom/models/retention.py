@@ -1,16 +1,20 @@
 """Weekly retention of signup cohorts."""
 
-from datetime import timedelta
+from datetime import date, timedelta
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from revloom.functions.dates import week_start
-from revloom.models.users import active_between, user_calendars
+from revloom.models.users import is_signup
 from revloom.period import RETENTION_WEEKS, DateWindow
 
 SHARE = "decimal(10,2)"
 
+# A block is as many whole weeks as fit into a long, at one bit per day.
+_BLOCK_DAYS = 63
+_EPOCH = date(1970, 1, 1)
+
 
 def _reach_days(weeks: int) -> int:
     """A cohort's last signup is on its Sunday, so events can change it this long after its Monday."""
@@ -31,22 +35,61 @@ def deciding_days(cohorts: DateWindow, weeks: int = RETENTION_WEEKS) -> DateWind
 def retention_of_cohorts(events: DataFrame, cohorts: DateWindow, weeks: int = RETENTION_WEEKS) -> DataFrame:
     """The retention of whole cohorts, so that a window which splits a week leaves no half cohort."""
     deciding = events.where(deciding_days(cohorts, weeks).covers("event_date"))
-    return weekly_cohort_retention(deciding, weeks).where(cohorts.covers("cohort_week"))
+    return weekly_cohort_retention(deciding, weeks, cohorts.first).where(cohorts.covers("cohort_week"))
 
 
-def weekly_cohort_retention(events: DataFrame, weeks: int = RETENTION_WEEKS) -> DataFrame:
+def weekly_cohort_retention(events: DataFrame, weeks: int = RETENTION_WEEKS, since: date = date.min) -> DataFrame:
     """The share of each cohort that is active in week 0 and each of the ``weeks`` after, null where nobody is.
 
-    Every signup puts its user in that week's cohort and starts a clock of its own. The clock stops
-    after so many whole weeks, so the last week is a single day. Each clock is checked against its
-    user's list of active days, so events are never joined with signups.
+    Every signup from the week of ``since`` on puts its user in that week's cohort and starts a clock of
+    its own. The clock stops after so many whole weeks, so the last week is a single day. All the clocks
+    of a block are checked at once against the bits of their user's active days, so events are shuffled
+    once and never joined with signups.
     """
-    clocks = user_calendars(events).withColumn("signup_date", F.explode("signup_days"))
-    spans = {f"week_{week}": (7 * week, min(7 * week + 6, 7 * weeks)) for week in range(weeks + 1)}
-    members = clocks.groupBy("user_id", week_start("signup_date").alias("cohort_week")).agg(
-        *(F.max(active_between(*days)).alias(name) for name, days in spans.items())
+    monday = (since - _EPOCH).days - since.weekday()
+    spans = {f"week_{week}": range(7 * week, min(7 * week + 6, 7 * weeks) + 1) for week in range(weeks + 1)}
+    clocks = _day_bits(events, monday, 7 * weeks).withColumns(
+        {name: _signups_active_after(days) for name, days in spans.items()}
+    )
+    week_bits = F.call_function("shiftleft", F.lit(0b1111111).cast("long"), F.col("offset"))
+    cohort_week = F.date_from_unix_date(monday + F.col("block") * _BLOCK_DAYS + F.col("offset"))
+    members = clocks.withColumn("offset", F.explode(F.lit(list(range(0, _BLOCK_DAYS, 7))))).select(
+        cohort_week.alias("cohort_week"),
+        *((F.col(name).bitwiseAND(week_bits) != 0).alias(name) for name in ("signups", *spans)),
     )
-    return members.groupBy("cohort_week").agg(*(_share(name) for name in spans))
+    return members.where("signups").groupBy("cohort_week").agg(*(_share(name) for name in spans))
+
+
+def _day_bits(events: DataFrame, first_day: int, horizon: int) -> DataFrame:
+    """Per user and ``block`` in which they signed up, a bit for each day of ``signups`` and each active day.
+
+    Blocks count from the Unix day ``first_day``. ``active_0`` is for the block itself, and ``active_1``
+    onwards for those after it, as far as ``horizon`` days beyond its end.
+    """
+    day = F.unix_date("event_date") - first_day
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), day % _BLOCK_DAYS)
+    blocks_ahead = list(range(horizon // _BLOCK_DAYS + 2))
+    ahead = F.col("ahead")
+    return (
+        events.withColumn("ahead", F.explode(F.lit(blocks_ahead)))
+        .withColumn("block", F.floor(day / _BLOCK_DAYS).cast("int") - ahead)
+        .where((F.col("block") >= 0) & (day < (F.col("block") + 1) * _BLOCK_DAYS + horizon))
+        .groupBy("user_id", "block")
+        .agg(
+            F.bit_or(F.when(is_signup() & (ahead == 0), bit)).alias("signups"),
+            *(F.bit_or(F.when(ahead == number, bit)).alias(f"active_{number}") for number in blocks_ahead),
+        )
+        .where(F.col("signups").isNotNull())
+        .fillna(0, [f"active_{number}" for number in blocks_ahead])
+    )
+
+
+def _signups_active_after(days: range) -> Column:
+    """The bits of the signup days that are followed by an active day at one of these distances."""
+    later = []
+    for ahead, shift in (divmod(distance, _BLOCK_DAYS) for distance in days):
+        later += [F.shiftright(f"active_{ahead}", shift), F.shiftleft(f"active_{ahead + 1}", _BLOCK_DAYS - shift)]
+    return F.col("signups").bitwiseAND(reduce(lambda left, right: left.bitwiseOR(right), later))
 
 
 def _share(flag: str) -> Column:

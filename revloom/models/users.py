@@ -16,7 +16,7 @@ def active_days(events: DataFrame) -> DataFrame:
 
 
 def daily_digest(events: DataFrame) -> DataFrame:
-    """Events cut down to all that ``user_calendars`` needs: per user and day, one signup and one other."""
+    """Events cut down to all that retention needs: per user and day, one signup and one other."""
     return events.select("user_id", "event_date", F.when(is_signup(), "signup").alias("event_type")).distinct()
 
 

@@ -2,14 +2,15 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
-from datetime import UTC, date, datetime, timedelta
+from datetime import UTC, datetime, timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revloom.models.staging import clean_events
-from revloom.models.users import signups, with_signup_channel
+from revloom.models.ltv import with_channels
+from revloom.models.staging import UNKNOWN_CHANNEL, clean_events
+from revloom.models.users import signups
 from revloom.period import DateWindow, Run
 from revloom.plans import catalog, ingest
 from revloom.plans.build import ALL_MODELS, BuildReport, build
@@ -17,11 +18,15 @@ from revloom.plans.catalog import Model
 from revloom.plans.warehouse import Tables, Warehouse
 from revloom.sources.bronze import BRONZE_DAY, bronze_day
 from revloom.sources.literals import small_table
-from revloom.sources.tables import Table
+from revloom.sources.scratch import cached
+from revloom.sources.tables import Table, distinct_values
 
 # The models whose past days change when a user signs up, since the signup gives the user a channel.
 _BY_CHANNEL = ("cac_by_channel", "ltv_per_user", "ltv_cac_ratio")
 
+# The channels of up to this many users are broadcast. With more, snapshots are computed anew from the amounts.
+MAX_RELABELLED_USERS = 500_000
+
 
 def seamless_window(warehouse: Warehouse, window: DateWindow, models: Sequence[Model] = ALL_MODELS) -> DateWindow:
     """The window with any unbuilt days between it and the stored ones, and with all stored days after it.
@@ -48,25 +53,51 @@ def grow(
         return build(bronze, warehouse, run, models, **options)
 
     staged = build(bronze, warehouse, run, [model for model in models if model not in by_channel], **options)
-    reach = DateWindow(_first_restated_day(staged.tables, by_channel), run.window.last)
-    restated = build(bronze, warehouse, replace(run, window=reach), by_channel, **options)
+    with cached(_moved_users(staged.tables, by_channel)) as moved:
+        count, first_day = moved.agg(F.count("*"), F.min("first_event_date")).first()
+        reach = DateWindow(first_day or run.window.first, run.window.last)
+        if catalog.LTV_PER_USER in by_channel and 0 < count <= MAX_RELABELLED_USERS:
+            by_channel[by_channel.index(catalog.LTV_PER_USER)] = _relabelling(warehouse, staged.tables, moved, reach)
+        restated = build(bronze, warehouse, replace(run, window=reach), by_channel, **options)
     return BuildReport(
         staged.built + restated.built, staged.resumed + restated.resumed, staged.tests + restated.tests, restated.tables
     )
 
 
-def _first_restated_day(tables: Tables, models: Sequence[Model]) -> date:
-    """The first stored day that may show a user under another channel than that of their earliest signup.
+def _moved_users(tables: Tables, models: Sequence[Model]) -> DataFrame:
+    """The users whom stored days may show under another ``channel`` than that of their earliest signup.
 
-    It is found from the stored tables alone, so a run that is repeated after a failure finds it again.
+    They are found from the stored tables alone, so a run that is repeated after a failure finds them again.
     """
     window, names = tables.run.window, {model.name for model in models}
-    moved = signups(tables.signup_events).where(F.col("signup_date") >= window.first).select("user_id")
+    users, moved = signups(tables.signup_events), F.col("signup_date") >= window.first
     if "ltv_per_user" in names and (opening := tables.last_day_before_window("ltv_per_user")) is not None:
-        compared = with_signup_channel(opening.select("user_id", F.col("channel").alias("stored")), tables.signup_events)
-        moved = moved.union(compared.where(F.col("stored") != F.col("channel")).select("user_id"))
-    days = tables.whole("users_first_event").join(moved, "user_id", "left_semi")
-    return days.agg(F.least(F.min("first_event_date"), F.lit(window.first))).first()[0]
+        stored = opening.select("user_id", F.col("channel").alias("stored"))
+        users = users.join(stored, "user_id", "full").fillna(UNKNOWN_CHANNEL, ["channel"])
+        moved |= F.col("stored") != F.col("channel")
+    earlier = tables.whole("users_first_event").where(F.col("first_event_date") < window.first)
+    return users.where(moved).join(earlier, "user_id").select("user_id", "channel", "first_event_date")
+
+
+def _relabelling(warehouse: Warehouse, tables: Tables, moved: DataFrame, reach: DateWindow) -> Model:
+    """Lifetime value as a model that computes the window alone, and corrects the channels of earlier snapshots.
+
+    A signup changes no amount, so only days that show a wrong channel are rewritten, without a shuffle.
+    If a day is missing, as after an interrupted write, the plain model computes the whole ``reach`` anew.
+    """
+    model, table, window = catalog.LTV_PER_USER, warehouse.model("ltv_per_user"), tables.run.window
+    first_sale = min(warehouse.model("amounts_to_euros").partitions(), default=window.first)
+    earlier = {day for day in reach.days() if first_sale <= day < window.first}
+    if not earlier.issubset(table.partitions()) or tables.last_day_before_window(model.name) is None:
+        return model
+    channels = F.broadcast(moved.select("user_id", F.col("channel").alias("signup_channel")).distinct())
+    wrong = table.read(earlier).join(channels, "user_id").where(F.col("channel") != F.col("signup_channel"))
+    stale = distinct_values(wrong, "event_date")
+    return replace(
+        model,
+        rows=lambda _: model.rows(tables).unionByName(with_channels(table.read(stale), channels)),
+        merge=lambda target, rows, _: target.replace_partitions(rows, {*stale, *window.days()}),
+    )
 
 
 def load_log(warehouse: Warehouse) -> Table:

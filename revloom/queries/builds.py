@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import timedelta
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +19,7 @@ from revloom.plans.warehouse import Warehouse
 from revloom.quality import suite
 from revloom.queries import DEFAULT_RUN
 from revloom.queries.loads import ADDED_FIELDS, DELIVERIES, FIRST_WIDER_FILE, evolve_event_schema
+from revloom.session import together
 from revloom.sources.bronze import SOURCE_FIELDS, read_bronze, read_input
 from revloom.sources.scratch import materialize
 
@@ -142,10 +143,12 @@ def grow_all_layers(
     bronze, warehouse, states = read_bronze(spark, data_dir), Warehouse.at(spark, output), []
     for number, window in enumerate(windows, start=1):
         run = replace(DEFAULT_RUN, window=window, calendar=DateWindow.between(calendar_start, window.last))
-        outcomes = suite.run_tests(grow(bronze, warehouse, run, test=False).tables.unscoped(), suite.TESTED_MODELS)
+        tables = grow(bronze, warehouse, run, test=False).tables.unscoped()
+        test = partial(suite.run_tests, tables, suite.TESTED_MODELS)
+        outcomes, totals = together(spark, test, lambda: materialize(table_totals(warehouse), "totals"))
         failures = suite.outcome_table(spark, outcomes).groupBy("model").agg(F.sum("failures").alias("test_failures"))
-        state = table_totals(warehouse).join(failures, "model", "left").fillna(0, ["test_failures"])
-        states.append(materialize(state.select(F.lit(number).alias("run_number"), "*"), "totals"))
+        state = totals.join(failures, "model", "left").fillna(0, ["test_failures"])
+        states.append(state.select(F.lit(number).alias("run_number"), "*"))
     return reduce(DataFrame.union, states)
 
 

@@ -1,13 +1,14 @@
 """A warehouse that is kept day after day equals one that is built at once."""
 
 import json
+import shutil
 from dataclasses import replace
 from datetime import UTC, datetime
 
 import pytest
 
 from revloom.period import DateWindow, Run
-from revloom.plans import catalog, ingest
+from revloom.plans import backfill, catalog, ingest
 from revloom.plans.backfill import absorb_new_loads, grow, stale_days
 from revloom.plans.build import build
 from revloom.plans.warehouse import Tables
@@ -72,6 +73,36 @@ def test_daily_runs_fill_gaps_and_restate_what_a_later_signup_changes(spark, bro
     assert [outcome[1:4] for outcome in outcomes if not outcome.passed] == [("unique", "event_id", 1)]
 
 
+@pytest.mark.parametrize("case", ["usual", "too many users", "lost day"])
+def test_a_later_signup_rewrites_only_snapshots_with_a_wrong_channel(spark, bronze, warehouse, monkeypatch, case):
+    events = [
+        event("steady", "purchase", 1, amount="5"),
+        event("late", "login", 1),
+        event("late", "purchase", 3, amount="60"),
+        event("late", "signup", 5, acquisition_channel="Search"),
+    ]
+    bronze, table = bronze | {"raw_events": source(spark, "raw_events", *events)}, warehouse.model("ltv_per_user")
+    grow(bronze, warehouse, run(1, 4), RATIO_MODELS, test=False)
+    sound_files = set(table.read([day(1), day(2)]).inputFiles())
+    if case == "too many users":
+        monkeypatch.setattr(backfill, "MAX_RELABELLED_USERS", 0)
+    if case == "lost day":
+        shutil.rmtree(f"{table.path}/event_date={day(3)}")
+
+    grow(bronze, warehouse, run(5, 6), RATIO_MODELS, test=False)
+    restated = [catalog.LTV_PER_USER, catalog.LTV_CAC_RATIO]
+    assert contents(warehouse, restated) == at_once(spark, bronze, restated)
+    assert (sound_files < set(table.read().inputFiles())) == (case == "usual")
+
+
+def test_a_withdrawn_signup_takes_its_channel_from_earlier_snapshots(spark, bronze, warehouse):
+    chosen = catalog.select("ltv_per_user", upstream=True)
+    grow(bronze, warehouse, run(1, 3), chosen, test=False)
+    withdrawn = bronze | {"raw_events": bronze["raw_events"].where("event_type != 'signup'")}
+    grow(withdrawn, warehouse, run(3, 3), chosen, test=False)
+    assert rows_of(warehouse.model("ltv_per_user").read()) == [("a", "unknown", day(n), 60) for n in (1, 2, 3)]
+
+
 def test_a_ledger_published_in_windows_equals_one_published_at_once(spark, inputs, warehouse):
     for first, last in [(1, 11), (11, 21), (21, 31), (31, 41), (31, 41)]:
         models.mrr_daily(spark, inputs["sf0.01"], run(first, last), warehouse.root)

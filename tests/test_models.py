@@ -1,7 +1,10 @@
 """The rules of the silver and gold models, on a few rows each."""
 
+import random
 from datetime import date
 
+import pytest
+
 from revloom.models import acquisition, currency, ltv, retention, revenue, subscriptions, users
 from revloom.period import DateWindow
 from revloom.sources.literals import small_table
@@ -146,6 +149,27 @@ def test_every_signup_starts_a_clock_that_stops_on_day_28(spark):
     ]
 
 
+@pytest.mark.parametrize("weeks", [0, 4, 9, 20])
+def test_retention_over_many_months_equals_a_count_by_hand(spark, weeks):
+    draw, users, kinds = random.Random(weeks), [None, *"abcdefghijklmno"], ["signup", "login", None]
+    rows = [(draw.choice(users), draw.choice(kinds), draw.randrange(300)) for _ in range(500)]
+    cohorts = {}
+    for user, _, signup in (row for row in rows if row[1] == "signup"):
+        retained = cohorts.setdefault(day(signup - day(signup).weekday()), [set() for _ in range(weeks + 1)])
+        for other, _, active in rows:
+            if other == user and 0 <= active - signup <= 7 * weeks:
+                retained[(active - signup) // 7].add(user)
+    expected = [
+        (monday, *((200 * len(week) // len(retained[0]) + 1) // 2 / 100 or None for week in retained))
+        for monday, retained in sorted(cohorts.items())
+    ]
+    dated = [(user, kind, day(number)) for user, kind, number in rows]
+    events = small_table(spark, dated, "user_id string, event_type string, event_date date")
+    assert rows_of(retention.weekly_cohort_retention(events, weeks)) == expected
+    some = DateWindow(day(42), day(200))
+    assert rows_of(retention.retention_of_cohorts(events, some, weeks)) == [row for row in expected if row[0] in some]
+
+
 def test_users_are_acquired_on_their_first_day_through_their_first_signup(spark):
     events = staged_events(
         spark,

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revloom.analytics.subscriptions import status_history
-from revloom.models import subscriptions
+from revloom.models import retention, subscriptions
 from revloom.operators.joins import salted_join
 from revloom.period import Run
 from revloom.plans import catalog
@@ -72,6 +72,13 @@ def test_quiet_subscriptions_are_versioned_in_one_shuffle_after_two_deduplicatio
     assert len(re.findall(r"\) Exchange", plan(status_history(tables["stage_subscriptions"])))) == 3
 
 
+def test_retention_shuffles_users_once_and_collects_no_lists(spark, plan):
+    events = spark.range(9).selectExpr("id % 3 as user_id", "'signup' as event_type", "date_from_unix_date(id) as event_date")
+    shares = plan(retention.weekly_cohort_retention(events))
+    assert len(re.findall(r"hashpartitioning\(user_id", shares)) == 1
+    assert "collect_list" not in shares
+
+
 def test_each_task_keeps_only_its_own_top_users(spark, inputs, plan):
     assert "row_number(), 10, Partial" in plan(value.top_users_by_ltv(spark, inputs["sf0.001"]))
 
